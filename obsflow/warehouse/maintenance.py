@@ -1,0 +1,229 @@
+"""Ways to change the curated table other than the plain ingest, and to keep derived tables current.
+
+Each of them writes a new load and leaves earlier files alone, so stopping one midway loses
+nothing. Those that replace rows rewrite only the months concerned.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from obsflow import schemas
+from obsflow.functions import exprs
+from obsflow.functions.text import derived_uuid
+from obsflow.operators import ledger, loading, null_days, quality, views
+from obsflow.operators.partitioning import attach, first_per_key, nulls_last
+from obsflow.schemas import HIGH, KEY, LOW, MEASURES, PRECIPITATION, READING
+from obsflow.session import concurrently, materialize
+from obsflow.warehouse.layout import REQUEST_ID, Warehouse, new_load_name, now
+from obsflow.warehouse.records import record_checks
+from obsflow.warehouse.table import Table
+
+SUMMARY_PERIOD = "coalesce(left(year_month, 4), 'undated')"
+
+# Of several rows with one key, the first writer's is the earliest by these columns in turn.
+_FIRST_WRITER = nulls_last(
+    "updated_at", "batch_id", HIGH, LOW, PRECIPITATION, "weather_code", "weather_condition"
+)
+
+
+def _stamped(rows: DataFrame, codes: DataFrame, name: str, origin: str) -> DataFrame:
+    """Describe the codes, and give the rows a batch id per ``origin`` and the current time."""
+    return loading.describe_codes(rows, codes).selectExpr(
+        "*", f"{derived_uuid(name, origin)} AS batch_id", f"{now()} AS updated_at"
+    )
+
+
+def upsert(
+    warehouse: Warehouse, responses: DataFrame, cities: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Let each key's latest loadable response replace whatever is stored for it.
+
+    Returns the table afterwards, with the ``action`` taken for each row.
+    """
+    warehouse.require_idle()
+    name = new_load_name("upsert")
+    loadable = loading.loadable_responses(responses, cities)
+    latest = materialize(first_per_key(loadable, KEY, ["request_id"], last=True), "latest")
+    periods = warehouse.observations.periods_of(latest)
+    stored = warehouse.observations.read(periods)
+    changes = _stamped(loading.with_stored_flag(latest, stored), codes, name, "request_id")
+    changes = changes.selectExpr("*", "if(already_stored, 'updated', 'inserted') AS action")
+    kept = attach(stored, latest.select(*KEY), KEY, "left_anti")
+    untouched = warehouse.observations.read().where(f"NOT {loading.in_periods(periods)}")
+    table = warehouse.observations.with_columns(f"{REQUEST_ID}, action string")
+    table.replace(changes.unionByName(kept, allowMissingColumns=True), name, periods)
+    written = table.read(only=name).unionByName(untouched, allowMissingColumns=True)
+    return written.fillna({"action": "kept"})
+
+
+def quarantine_table(warehouse: Warehouse) -> Table:
+    """Loadable responses that were held back, with their values and the checks they break."""
+    columns = f"{schemas.OBSERVATIONS}, {REQUEST_ID}, failed_checks string"
+    return warehouse.table("quarantined_observations", columns)
+
+
+def load_with_quarantine(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    cities: DataFrame,
+    codes: DataFrame,
+    checks: Sequence[quality.RowCheck] = quality.ROW_CHECKS,
+) -> DataFrame:
+    """Check rows before they are written, so that a bad one can't fail all later runs.
+
+    Returns the ``disposition`` of each loadable request. A QUARANTINED request claims no key, so
+    a later good response for the same day is still PUBLISHED.
+    """
+    warehouse.require_idle()
+    name = new_load_name("screened")
+    requests = loading.loadable_responses(responses, cities).distinct()
+    screened = _stamped(requests, codes, name, "request_id").selectExpr(
+        "*", f"{quality.broken_checks(checks)} AS failed_checks"
+    )
+    screened = materialize(screened, "screened")
+    sound = screened.where("failed_checks IS NULL")
+    claimed = loading.with_key_claims(
+        screened, warehouse.observations_near(sound), sound, "request_id"
+    )
+    decided = claimed.selectExpr(
+        "* EXCEPT (first_turn, already_stored)",
+        """CASE WHEN failed_checks IS NOT NULL THEN 'QUARANTINED'
+                WHEN request_id = first_turn AND NOT already_stored THEN 'PUBLISHED'
+                ELSE 'SKIPPED'
+           END AS disposition""",
+    )
+    decided = materialize(decided, "decided")
+    curated = warehouse.observations.with_columns(REQUEST_ID)
+    concurrently(
+        warehouse.spark,
+        lambda: quarantine_table(warehouse).append(screened.where("failed_checks IS NOT NULL"), name),
+        lambda: curated.append(decided.where("disposition = 'PUBLISHED'"), name),
+    )
+    return decided.select("request_id", *KEY, "disposition", "failed_checks")
+
+
+def fill_from_archive(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    archive: DataFrame,
+    cities: DataFrame,
+    codes: DataFrame,
+) -> DataFrame:
+    """Load the days that the live service only had nulls for from the source's archive.
+
+    Returns one row per such day that isn't stored: FILLED with its values, or UNAVAILABLE.
+    """
+    warehouse.require_idle()
+    name = new_load_name("archive")
+    keys = null_days.days_only_null(responses, cities)
+    missing = materialize(loading.not_stored(keys, warehouse.observations_near(keys)), "missing")
+    days = materialize(null_days.from_archive(missing, archive), "archive-days")
+    filled = _stamped(days.where("status = 'FILLED'"), codes, name, "response_id")
+    warehouse.observations.append(filled, name)
+    return days.drop("code_text")
+
+
+def rebuild(warehouse: Warehouse, raw_events: DataFrame, codes: DataFrame) -> DataFrame:
+    """Make the curated table what ``raw_events`` alone imply, and record the checks on it.
+
+    Returns the rebuilt rows with the ``raw_event_id`` each came from.
+    """
+    warehouse.require_idle()
+    name = new_load_name("rebuild")
+    table = warehouse.observations.with_columns("raw_event_id bigint")
+    rows = loading.describe_codes(loading.first_raw_events(raw_events), codes)
+    table.replace(rows.selectExpr("*", f"{now()} AS updated_at"), name)
+    rebuilt = table.read(only=name)
+    record_checks(warehouse.quality_results, rebuilt, batch_id=name)
+    return rebuilt
+
+
+def deduplicate(warehouse: Warehouse, observations: DataFrame | None = None) -> DataFrame:
+    """Rewrite the curated table with only the first writer's row of each key.
+
+    The rows come from ``observations`` if given. Returns them with ``rows_removed`` per key.
+    """
+    warehouse.require_idle()
+    name = new_load_name("deduplicate")
+    table = warehouse.observations.with_columns("rows_removed bigint")
+    rows = warehouse.observations.read() if observations is None else observations
+    table.replace(first_per_key(rows, KEY, _FIRST_WRITER, "count(*) - 1 AS rows_removed"), name)
+    written = table.read(only=name)
+    quality.require_passing(written, [quality.UNIQUE_KEYS])
+    return written
+
+
+def repair_null_temperatures(
+    warehouse: Warehouse, raw_events: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Remove the rows without a temperature, and reload their keys where the raw layer can.
+
+    Returns one row per key that lost a row, with the ``action`` taken and any reloaded values.
+    """
+    warehouse.require_idle()
+    table = warehouse.observations
+    damaged = table.read().where(null_days.DAMAGED).groupBy(*KEY)
+    damaged = materialize(damaged.agg(*exprs("count(*) AS rows_removed")), "damaged")
+    periods = table.periods_of(damaged)
+    sound = table.read(periods).where(f"NOT {null_days.DAMAGED}")
+    series = damaged.select("city", "source").distinct()
+    events = loading.first_raw_events(attach(raw_events, series, ["city", "source"], "left_semi"))
+    reloadable = events.selectExpr("*", "false AS already_stored")
+    repairs = loading.with_stored_flag(damaged, sound).join(
+        reloadable, [*KEY, "already_stored"], "left"
+    )
+    repairs = repairs.selectExpr(
+        "*",
+        """CASE WHEN already_stored THEN 'kept_other'
+                WHEN raw_event_id IS NOT NULL THEN 'reloaded'
+                ELSE 'removed'
+           END AS action""",
+    )
+    repairs = materialize(repairs, "repairs")
+    reloaded = loading.describe_codes(repairs.where("action = 'reloaded'"), codes)
+    reloaded = reloaded.selectExpr(*READING, "batch_id", f"{now()} AS updated_at")
+    table.replace(sound.unionByName(reloaded), new_load_name("repair"), periods)
+    quality.require_passing(table.read(), [quality.HIGH_PRESENT, quality.LOW_PRESENT])
+    return repairs.select(*KEY, "rows_removed", "action", "raw_event_id", *MEASURES)
+
+
+def merge_run_updates(
+    warehouse: Warehouse, updates: DataFrame, runs: DataFrame | None = None
+) -> DataFrame:
+    """Apply finish reports to the ledger, or to ``runs`` if given, and return it as written."""
+    warehouse.require_idle()
+    name = new_load_name("reports")
+    table = warehouse.runs.with_columns("applied_update_id bigint")
+    runs = warehouse.runs.read() if runs is None else runs
+    table.replace(ledger.apply_updates(runs, updates), name)
+    return table.read(only=name)
+
+
+def monthly_summary_table(warehouse: Warehouse) -> Table:
+    """The stored monthly summary, partitioned by year."""
+    return warehouse.table("monthly_weather_summary", schemas.MONTHLY_SUMMARY, SUMMARY_PERIOD)
+
+
+def refresh_monthly_summary(summary: Table, stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Recompute the city months that gain the ``added`` rows, from those and the ``stored`` rows.
+
+    Returns these months as written, each with its number of ``rows_added``.
+    """
+    name = new_load_name("refresh")
+    values = ["city", "observation_date", HIGH, LOW, PRECIPITATION]
+    added = materialize(added.select(*values), "added")
+    same_months = loading.DateSpan.of(added).whole_months(stored).select(*values)
+    rows = added.selectExpr("*", "true AS added").unionByName(same_months, allowMissingColumns=True)
+    changes = views.monthly_summary(rows, "count(added) AS rows_added").where("rows_added > 0")
+    summary.merge(changes, views.CITY_MONTH, name, extra="rows_added bigint")
+    return summary.with_columns("rows_added bigint").read(only=name).where("rows_added > 0")
+
+
+def placeholder_table(warehouse: Warehouse) -> Table:
+    """The days that were skipped for null temperatures, see ``null_days.placeholders``."""
+    columns = """
+        city string, source string, observation_date string, status string, null_attempts bigint,
+        last_attempt_at timestamp, resolved_by bigint
+    """
+    return warehouse.table("pending_placeholders", columns)
