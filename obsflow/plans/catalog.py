@@ -2,16 +2,34 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.plans import audits, backfills, climate, ingestion, payloads, quality, recovery, serving
+from obsflow.plans import (
+    audits,
+    backfills,
+    climate,
+    ingestion,
+    payloads,
+    quality,
+    recovery,
+    serving,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (ingestion, backfills, payloads, quality, recovery, serving, audits, climate)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of these modules that take a session and a data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_in(ingestion, backfills, payloads, quality, recovery, serving, audits, climate)
