@@ -1,19 +1,47 @@
-"""Spark SQL expressions for dates, exact rounding, JSON, distances and text formats.
+"""Column expressions for dates, exact rounding, JSON, distances and text formats."""
 
-They take and return SQL text, for ``selectExpr``, ``where`` and ``expr``. A long expression
-then reaches Spark in one call instead of one call per operator.
-"""
+import operator
+from collections.abc import Iterable
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def exprs(*expressions: str) -> list[Column]:
-    """Columns from SQL text, for methods such as ``agg`` that don't take text."""
-    return [F.expr(expression) for expression in expressions]
 
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def literal(text: str) -> str:
-    """Any text as an SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def sum_of(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def is_true(condition: ColumnOrName) -> Column:
+    """The condition with null taken as false, so that it can be negated safely."""
+    return as_column(condition).eqNullSafe(True)
+
+
+def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
+    """The value of the first case whose condition holds, or null if none does."""
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+
+
+def computed_once(*columns: ColumnOrName) -> Column:
+    """Select costly columns so that later filters read their values.
+
+    The optimizer copies a plain column's expression into every filter on it, which would parse
+    a body once per condition. It can't do that with the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))

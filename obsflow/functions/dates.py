@@ -1,14 +1,17 @@
 """Dates kept as text, and instants read in UTC whatever the session's time zone is."""
 
 import re
-from datetime import date
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from obsflow.functions import ColumnOrName, as_column
 
 _WHOLE_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _STARTS_WITH_DATE = "^[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
-
-# The two forms in which instants are shown: that of the run ledger and that of row stamps.
-_LEDGER_TIME = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
-_STAMP_TIME = "yyyy-MM-dd HH:mm:ss"
+_SECONDS_PER_HOUR = 3_600
+_SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: str) -> date:
@@ -18,48 +21,59 @@ def parse_date(text: str) -> date:
     return date.fromisoformat(text)
 
 
-def real_date(text: str = "observation_date") -> str:
+def real_date(text: ColumnOrName = "observation_date") -> Column:
     """The date if the text is exactly YYYY-MM-DD and a day of the calendar, else null."""
-    return rf"if({text} RLIKE r'^{_WHOLE_DATE}\z', try_cast({text} AS date), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"^{_WHOLE_DATE}\z"), text.try_cast("date"))
 
 
-def year_month(text: str = "observation_date") -> str:
+def year_month(text: ColumnOrName = "observation_date") -> Column:
     """YYYY-MM of a text that starts like a date, so that '2024-02-30' counts, else null."""
-    return f"if({text} RLIKE '{_STARTS_WITH_DATE}', left({text}, 7), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_STARTS_WITH_DATE), F.substring(text, 1, 7))
 
 
-def each_day(first: str, last: str) -> str:
+def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     """One row per day from ``first`` to ``last``, both included, and none if they are reversed."""
-    return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))"
+    first, last = as_column(first), as_column(last)
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def day_count(first: str, last: str) -> str:
+def day_count(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The length of a range of days with both ends included."""
-    return f"bigint(datediff({last}, {first}) + 1)"
+    return F.datediff(last, first).cast("bigint") + 1
+
+
+def now() -> Column:
+    """The current second as a literal, so that all tasks and their retries agree on it."""
+    return F.lit(datetime.now(UTC).replace(microsecond=0))
 
 
-def utc_day(instant: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+def utc_day(instant: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
-    return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
+def utc_month(instant: ColumnOrName) -> Column:
+    """The month of an instant as YYYY-MM."""
+    return F.substring(utc_day(instant).cast("string"), 1, 7)
 
 
-def seconds_between(start: str, end: str) -> str:
-    return f"((unix_micros({end}) - unix_micros({start})) / 1e6)"
+def utc_hour(instant: ColumnOrName) -> Column:
+    """The start of the clock hour that an instant falls in."""
+    hours = F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)
+    return F.timestamp_seconds(hours * _SECONDS_PER_HOUR)
 
 
-def _utc_text(instant: str, pattern: str) -> str:
-    clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_seconds({instant}) * INTERVAL 1 SECOND"
-    return f'date_format({clock}, "{pattern}")'
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
-def ledger_time(instant: str) -> str:
-    """An instant as '2025-06-10T12:00:00+00:00'."""
-    return _utc_text(instant, _LEDGER_TIME)
+def stamp_time(instant: ColumnOrName) -> Column:
+    """An instant as rows are stamped with it: '2025-06-10 12:00:00' in UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
 
 
-def stamp_time(instant: str) -> str:
-    """An instant as '2025-06-10 12:00:00' in UTC."""
-    return _utc_text(instant, _STAMP_TIME)
+def ledger_time(instant: ColumnOrName) -> Column:
+    """An instant as the run ledger shows it: '2025-06-10T12:00:00+00:00'."""
+    return F.concat(F.replace(stamp_time(instant), F.lit(" "), F.lit("T")), F.lit("+00:00"))

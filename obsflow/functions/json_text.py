@@ -6,72 +6,71 @@ second holds a checksum of the text, and is found in its place only if the text
 JSON value.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'flawed'
-)"""
-_NUMBER = r"r'^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from obsflow.functions import is_true
 
-def _closing_item(text: str) -> str:
-    return f"""concat('{{"_checksum":', xxhash64({text}), '}}')"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
+_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# A double holds every whole number below this exactly.
+_EXACT_DOUBLES = 1e15
 
 
-def _parse_as_items(text: str, item_type: str) -> str:
-    enclosed = f"""concat('{{"items":[', {text}, ',', {_closing_item(text)}, ']}}')"""
-    return f"from_json({enclosed}, 'items array<{item_type}>, flawed string', {_STRICT})"
+@cache
+def _parsing_steps(column: str, members: str) -> dict[str, Column]:
+    text, checksum = F.col(column), F.xxhash64(column)
+    closing = F.concat(F.lit('{"_checksum":'), checksum.cast("string"), F.lit("}"))
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(","), closing, F.lit("]}"))
 
+    def parse(item_type: str) -> Column:
+        return F.from_json(enclosed, f"items array<{item_type}>, flawed string", _STRICT)
 
-def _is_one_value(text: str) -> str:
-    return f"""exists(
-        array({_parse_as_items(text, "string")}),
-        parsed -> parsed.flawed IS NULL AND size(parsed.items) = 2
-                  AND get(parsed.items, 1) = {_closing_item(text)}
-    )"""
+    def is_second_and_last(items: str, expected: Column) -> Column:
+        return (F.size(items) == 2) & (F.get(items, 1) == expected)
 
-
-def computed_once(**values: str) -> str:
-    """Select-list item that yields one column per named expression.
-
-    The optimizer copies a plain column's expression into every filter on it. It can't do that
-    with the output of a generator, so this is how costly expressions are selected.
-    """
-    fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return f"inline(array(named_struct({fields})))"
+    # Only the few texts that don't fit the declared types are parsed a second time.
+    fits = F.isnull("_typed.flawed")
+    is_json = F.when(fits, is_second_and_last("_typed.items._checksum", checksum)).otherwise(
+        F.isnull("_untyped.flawed") & is_second_and_last("_untyped.items", closing)
+    )
+    return {
+        "_typed": parse(f"struct<{members}, _checksum bigint>"),
+        "_untyped": F.when(~fits, parse("string")),
+        "is_json": is_true(is_json),
+        "json": F.when(F.col("is_json"), F.get("_typed.items", 0)),
+    }
 
 
 def with_json(rows: DataFrame, column: str, members: str) -> DataFrame:
     """Add ``is_json`` and ``json``, a struct of the declared members of the text in ``column``.
 
     ``json`` is null unless the text is a valid JSON object. A member of another type than
-    declared is null and doesn't spoil the others.
+    declared is null and doesn't spoil the others. Select what is needed with ``computed_once``
+    before filtering on it.
     """
-    parse = _parse_as_items(column, f"struct<{members}, _checksum bigint>")
-    closed = f"size(items) = 2 AND get(items, 1)._checksum = xxhash64({column})"
-    # Only the few texts that didn't fit the declared types are parsed a second time.
-    is_json = f"if(flawed IS NULL, {closed}, {_is_one_value(column)}) IS TRUE"
-    return (
-        rows.selectExpr("*", f"inline(array({parse}))")
-        .selectExpr("*", computed_once(is_json=is_json))
-        .selectExpr("* EXCEPT (items, flawed)", "if(is_json, get(items, 0), NULL) AS json")
-    )
+    for name, step in _parsing_steps(column, members).items():
+        rows = rows.withColumn(name, step)
+    return rows.drop("_typed", "_untyped")
 
 
-def number(element: str) -> str:
+def number(element: Column) -> Column:
     """An element that was read as text as a double, if it is a JSON number, quoted or not."""
-    return f"if({element} RLIKE {_NUMBER}, double({element}), NULL)"
+    return F.when(element.rlike(_NUMBER), element.try_cast("double"))
 
 
-def whole_number(element: str, value: str) -> str:
+def whole_number(element: Column, value: Column) -> Column:
     """An element as a bigint, given its ``number``: 61.0 gives 61 and 7.5 gives null."""
-    # Beyond 15 digits only the text is exact.
-    exact = f"if(abs({value}) < 1e15, bigint({value}), try_cast({element} AS bigint))"
-    return f"if({value} = rint({value}), {exact}, NULL)"
+    exact = F.when(F.abs(value) < _EXACT_DOUBLES, value.try_cast("bigint"))
+    return F.when(value == F.rint(value), exact.otherwise(element.try_cast("bigint")))
 
 
-def text_only(element: str) -> str:
+def text_only(element: Column) -> Column:
     """An element that was read as a variant as a string, if it is a JSON string."""
-    return f"if(schema_of_variant({element}) = 'STRING', string({element}), NULL)"
+    return F.when(F.schema_of_variant(element) == "STRING", element.cast("string"))

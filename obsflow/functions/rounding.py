@@ -6,35 +6,50 @@ thousandths and the billionths of a thousandth left over. Doubles add whole numb
 error, in any order, which makes the totals exact for values of up to twelve decimals.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _thousandths(*values: str) -> str:
-    return " + ".join(f"rint({value} * 1e3)" for value in values)
+from obsflow.functions import sum_of
 
+_REST_PER_THOUSANDTH = 1e9
+# Half of a sum of thousandths, in tenths, is that sum divided by this.
+_HALF_IN_TENTHS = 200
 
-def _rest(*values: str) -> str:
-    return " + ".join(
-        f"nanvl(rint(({value} - {_thousandths(value)} / 1e3) * 1e12), 0e0)" for value in values
-    )
 
+def _split(name: str) -> tuple[Column, Column]:
+    scaled = F.col(name) * 1000
+    thousandths = F.rint(scaled)
+    rest = F.rint((scaled - thousandths) * _REST_PER_THOUSANDTH)
+    return thousandths, F.nanvl(rest, F.lit(0.0))
 
-def _sum_in_thousandths(*values: str) -> str:
-    return f"(sum({_thousandths(*values)}) + sum({_rest(*values)}) / 1e9)"
 
+def _split_sum(*names: str) -> tuple[Column, Column]:
+    thousandths, rests = zip(*map(_split, names))
+    return sum_of(thousandths), sum_of(rests)
 
-def midpoint(high: str, low: str) -> str:
+
+def _total_in_thousandths(*names: str) -> Column:
+    thousandths, rest = _split_sum(*names)
+    return F.sum(thousandths) + F.sum(rest) / _REST_PER_THOUSANDTH
+
+
+def midpoint(high: str, low: str) -> Column:
     """(high + low) / 2 to one decimal, null if either is null."""
-    tenths = f"(({_thousandths(high, low)} + ({_rest(high, low)}) / 1e9) / 200)"
+    thousandths, rest = _split_sum(high, low)
+    tenths = (thousandths + rest / _REST_PER_THOUSANDTH) / _HALF_IN_TENTHS
     # The same as round(tenths), which would go through a BigDecimal for every row.
-    is_tie = f"abs({tenths} - rint({tenths})) = 0.5"
-    return f"((if({is_tie}, {tenths} + signum({tenths}) / 2, rint({tenths})) + 0e0) / 10)"
+    nearest = F.rint(tenths)
+    rounded = F.when(F.abs(tenths - nearest) == 0.5, tenths + F.signum(tenths) / 2)
+    # Adding zero turns -0.0 into 0.0.
+    return rounded.otherwise(nearest + 0.0) / 10
 
 
-def mean_midpoint(high: str, low: str) -> str:
+def mean_midpoint(high: str, low: str) -> Column:
     """Aggregate: the mean of (high + low) / 2 over rows that have both, to one decimal."""
-    tenths = f"try_divide({_sum_in_thousandths(high, low)}, count({high}, {low}) * 200)"
-    return f"(round({tenths}) / 10)"
+    rows = F.count_if(F.isnotnull(high) & F.isnotnull(low))
+    return F.round(F.try_divide(_total_in_thousandths(high, low), rows * _HALF_IN_TENTHS)) / 10
 
 
-def total(value: str) -> str:
+def total(value: str) -> Column:
     """Aggregate: the sum to three decimals, null if there are no values."""
-    return f"(round({_sum_in_thousandths(value)}) / 1000)"
+    return F.round(_total_in_thousandths(value)) / 1000

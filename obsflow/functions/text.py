@@ -1,42 +1,53 @@
-"""The text forms of numbers, URL parameters, CSV fields and batch ids."""
+"""The text forms of numbers, URL parameters and CSV fields."""
 
-from obsflow.functions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from obsflow.functions import ColumnOrName, any_of, as_column
 
-def plain_decimal(value: str) -> str:
+# The characters that make a CSV field need quotes.
+_CSV_SPECIALS = ',"\r\n'
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _shortest_scientific(size: Column) -> Column:
+    # A cast may print more digits than are needed to read the value back, so fewer are tried.
+    forms = [F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)]
+    return F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms])
+
+
+def _without_exponent(size: Column) -> Column:
+    form = _shortest_scientific(size)
+    digits = F.regexp_replace(form, r"\.|0*e.*", "")
+    point = F.substring_index(form, "e", -1).try_cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
+    return F.when(point <= 0, F.concat(F.rpad(F.lit("0."), 2 - point, "0"), digits)).otherwise(
+        F.overlay(padded, F.lit("."), point + 1, 0)
+    )
+
+
+def plain_decimal(value: ColumnOrName) -> Column:
     """A double in its shortest decimal form, with at least one decimal and no exponent."""
-    size = f"abs({value})"
-    needs_exponent = f"{size} > 0 AND {size} < 1e-3 OR {size} >= 1e7 AND {size} < double('inf')"
-    spelled_out = f"concat(if({value} < 0, '-', ''), {_without_exponent(size)})"
-    return f"if({needs_exponent}, {spelled_out}, string({value}))"
-
-
-def _without_exponent(size: str) -> str:
-    # Java may print more digits than are needed, so fewer are tried first.
-    forms = ", ".join(f"format_string('%.{decimals}e', {size})" for decimals in (14, 15, 16))
-    digits = r"regexp_replace(form, r'\.|0*e.*', '')"
-    point = "(int(substring_index(form, 'e', -1)) + 1)"
-    padded = f"rpad({digits}, greatest(length({digits}), {point} + 1), '0')"
-    return f"""transform(
-        filter(array({forms}), form -> double(form) = {size}),
-        form -> if({point} <= 0,
-                   concat('0.', repeat('0', -{point}), {digits}),
-                   concat(left({padded}, {point}), '.', substr({padded}, {point} + 1)))
-    )[0]"""
-
-
-def url_value(value: str) -> str:
-    """Form encoding that leaves only ASCII letters, digits and ``_.-~`` as they are."""
-    return f"replace(replace(url_encode({value}), '*', '%2A'), '%7E', '~')"
+    value = as_column(value)
+    size = F.abs(value)
+    # A cast to text uses an exponent outside of this range.
+    casts_well = (size >= 1e-3) & (size < 1e7) | size.isin(0.0, float("inf"), float("nan"))
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.when(casts_well, value.cast("string")).when(
+        value.isNotNull(), F.concat(sign, _without_exponent(size))
+    )
 
 
-def csv_field(value: str) -> str:
-    """Text as a CSV field: quoted only if it holds a comma, a quote or a line break."""
-    special = " OR ".join(f"contains({value}, '{mark}')" for mark in (",", '"', r"\r", r"\n"))
-    return f"""if({special}, concat('"', replace({value}, '"', '""'), '"'), {value})"""
+def url_value(value: ColumnOrName) -> Column:
+    """Form encoding that leaves only ASCII letters, digits and ``_.-~`` as they are."""
+    return _replace(_replace(F.url_encode(value), "*", "%2A"), "%7E", "~")
 
 
-def derived_uuid(seed: str, *parts: str) -> str:
-    """UUID text that follows from its inputs, so a retried task assigns the same ids again."""
-    digest = f"md5(concat_ws(':', {literal(seed)}, {', '.join(parts)}))"
-    return f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(...).(...)(.*)', '$1-$2-3$3-8$4-$5')"
+def csv_field(value: ColumnOrName) -> Column:
+    """Text as a CSV field: quoted only if it holds a comma, a quote or a line break."""
+    value, quote = as_column(value), F.lit('"')
+    quoted = F.concat(quote, _replace(value, '"', '""'), quote)
+    return F.when(any_of(map(value.contains, _CSV_SPECIALS)), quoted).otherwise(value)

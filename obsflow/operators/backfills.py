@@ -1,251 +1,155 @@
-"""Plan, check and replay backfill commands: ranges of days for one city and source.
+"""Plan and check backfill commands: ranges of days for one city and source.
 
-The windows here run over one row per day of a city and source, so the calendar bounds their
-size however many responses or commands there are. Ranges are expanded into days only where the
-days are the result.
+Days are handled as their numbers since 1970. Ranges are expanded into days only where the days
+are the result, so a command that spans centuries costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.functions.dates import day_count, each_day, real_date, utc_day
 from obsflow.operators import loading
-from obsflow.operators.partitioning import attach
-from obsflow.schemas import HIGH, KEY, LOW
-from obsflow.session import materialize
+from obsflow.operators.days import by_day, distinct_days, has_temperatures
+from obsflow.operators.partitioning import join_lookup, stacked
 
 # The service answers with data for the current day and this many days before it.
 HISTORY_DAYS = 35
 
 SERIES = ["city", "source"]
-_BY_DAY = "PARTITION BY city, source ORDER BY day"
-_LATER_DAYS = f"{_BY_DAY} DESC ROWS UNBOUNDED PRECEDING"
 
 
-def _day_number(text: str) -> str:
-    return f"unix_date({real_date(text)})"
+def day_number(text: str) -> Column:
+    """The number of the day that a column names, or null if that isn't a real date."""
+    return F.unix_date(real_date(text))
 
 
-def _day_text(number: str) -> str:
-    return f"string(date_from_unix_date({number}))"
+def _with_bounds(commands: DataFrame) -> DataFrame:
+    bounds = {"first_day": day_number("start_date"), "last_day": day_number("end_date")}
+    return commands.withColumns(bounds)
 
 
-def _with_bounds(commands: DataFrame) -> DataFrame:
-    return commands.selectExpr(
-        "*", f"{_day_number('start_date')} AS first_day", f"{_day_number('end_date')} AS last_day"
-    )
+def _lacks_bound() -> Column:
+    return F.isnull("first_day") | F.isnull("last_day")
 
 
 def valid_ranges(commands: DataFrame) -> DataFrame:
-    """The commands that cover at least one day, with their bounds as day numbers."""
-    bounded = _with_bounds(commands).where("first_day <= last_day")
+    """The commands that cover at least one day, with ``first_day`` and ``last_day`` as numbers."""
+    bounded = _with_bounds(commands).where(F.col("first_day") <= F.col("last_day"))
     return bounded.select("backfill_id", *SERIES, "first_day", "last_day")
 
 
 def malformed_commands(commands: DataFrame) -> DataFrame:
     """The commands that are rejected because a bound isn't a real date."""
-    bounded = _with_bounds(commands)
-    return bounded.where("first_day IS NULL OR last_day IS NULL").select(*commands.columns)
+    return _with_bounds(commands).where(_lacks_bound()).select(*commands.columns)
 
 
-def _days_of(ranges: DataFrame) -> DataFrame:
-    days = ranges.selectExpr("*", f"{each_day('first_day', 'last_day')} AS day")
-    return days.selectExpr("* EXCEPT (first_day, last_day)", f"{_day_text('day')} requested_date")
+def days_of(ranges: DataFrame) -> DataFrame:
+    """One row per range and ``day``, which is also given as the text ``requested_date``."""
+    return (
+        ranges.withColumn("day", each_day("first_day", "last_day"))
+        .withColumn("requested_date", F.date_from_unix_date("day").cast("string"))
+        .drop("first_day", "last_day")
+    )
 
 
 def requested_days(commands: DataFrame) -> DataFrame:
     """One row per command and day of its range."""
-    return _days_of(valid_ranges(commands)).drop("day")
+    return days_of(valid_ranges(commands)).drop("day")
 
 
-def responses_for(commands: DataFrame, responses: DataFrame) -> DataFrame:
-    """Narrow the landing zone to the stretches of days that the commands ask for."""
-    spans = valid_ranges(commands).groupBy(*SERIES)
-    spans = spans.agg(*exprs("min(first_day) AS first_day", "max(last_day) AS last_day"))
-    inside = f"{_day_number('requested_date')} BETWEEN first_day AND last_day"
-    return attach(responses, spans, SERIES, "inner").where(inside).drop("first_day", "last_day")
-
-
-def _with_next_stop(days: DataFrame, stops: str) -> DataFrame:
-    """Say where a walk that starts on each day ends.
-
-    ``next_stop`` is the first day on which ``stops`` holds or for which there is no row, and
-    ``last_tried`` the last day up to there that has a row.
-    """
-    precedes_hole = f"lag(day) OVER ({_BY_DAY} DESC) IS DISTINCT FROM day + 1"
-    stop = f"CASE WHEN {stops} THEN day WHEN {precedes_hole} THEN day + 1 END"
-    return days.selectExpr("*", f"{stop} AS stop").selectExpr(
-        "* EXCEPT (stop)",
-        f"min(stop) OVER ({_LATER_DAYS}) AS next_stop",
-        f"min(if(stop IS NULL, NULL, day)) OVER ({_LATER_DAYS}) AS last_tried",
+def within_reach(rows: DataFrame, date_column: str, ranges: DataFrame) -> DataFrame:
+    """The rows dated between the first and the last day that their city and source is wanted."""
+    spans = ranges.groupBy(*SERIES).agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
+    inside = day_number(date_column).between(F.col("first_day"), F.col("last_day"))
+    return join_lookup(rows, spans, SERIES, "inner").where(inside).drop("first_day", "last_day")
 
 
-def days_run(
-    commands: DataFrame, answers: DataFrame, observations: DataFrame, cities: DataFrame
+def availability(
+    commands: DataFrame, cities: DataFrame, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """The days that the commands run when they go one after another, each up to its first error.
-
-    ``answers`` holds the parsed response of each day, see ``loading.first_answers``.
-    """
-    listed = loading.of_listed_cities(answers, cities)
-    claimed = loading.with_key_claims(listed, observations, listed.where("problem IS NULL"), "0")
-    is_flawed = "problem IS NOT NULL AND problem != 'null_temperature'"
-    days = claimed.selectExpr(
-        *SERIES,
-        "requested_date",
-        f"{_day_number('requested_date')} AS day",
-        f"{is_flawed} AND NOT ({loading.REACHES_KEY} AND already_stored) AS may_fail",
-        f"{loading.REACHES_KEY} AND first_turn IS NOT NULL AS may_be_taken",
-    )
-    days = materialize(_with_next_stop(days, "may_fail AND NOT may_be_taken"), "backfill-days")
-    reach = days.selectExpr(*SERIES, "day AS first_day", "next_stop")
-    ranges = attach(valid_ranges(commands), reach, [*SERIES, "first_day"]).selectExpr(
-        "* EXCEPT (last_day, next_stop)", "least(last_day, coalesce(next_stop, first_day)) last_day"
+    """Judge each command against the days that the service covered when it was submitted."""
+    first, last, today = F.col("first_day"), F.col("last_day"), F.unix_date(utc_day("submitted_at"))
+    refusal = (
+        F.when(_lacks_bound(), "INVALID_DATES")
+        .when(~F.col("is_listed"), "UNKNOWN_CITY")
+        .when(first > last, "EMPTY")
     )
-    runs = loading.with_answers(_days_of(ranges), answers, cities)
-    doubtful = days.where("may_fail AND may_be_taken").select(*SERIES, "day")
-    if not doubtful.isEmpty():
-        runs = _stop_at_doubtful_days(materialize(runs, "backfill-runs"), doubtful)
-    return runs.drop("day")
+    first_covered, last_covered = F.greatest(first, today - history_days), F.least(last, today)
 
+    def length(start: Column, end: Column) -> Column:
+        days = F.when(F.isnull("refusal") & (start <= end), end - start + 1)
+        return days.otherwise(0).cast("bigint")
 
-def _stop_at_doubtful_days(runs: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Settle the flawed days whose key another day's response could load.
-
-    Such a day is skipped if that response ran earlier and ends its backfill otherwise, which in
-    turn decides what later commands find loaded. All are first assumed to fail, and those whose
-    key was loaded before them are released until none is left. A run depends only on earlier
-    runs, so this ends with the result of going one by one.
-    """
-    turn = "struct(backfill_id, day)"
-    failing = materialize(attach(runs, doubtful, [*SERIES, "day"], "left_semi"), "doubtful-days")
-    remaining = failing.count()
-    while True:
-        stops = failing.groupBy("backfill_id").agg(*exprs("min(day) AS stop"))
-        reached = attach(runs, stops, ["backfill_id"]).where("stop IS NULL OR day <= stop")
-        loads = reached.where("problem IS NULL").groupBy(*KEY).agg(*exprs(f"min({turn}) AS loaded"))
-        unsettled = attach(failing, loads, KEY).where(f"loaded IS NULL OR loaded > {turn}")
-        failing = materialize(unsettled.drop("loaded"), "doubtful-days")
-        before, remaining = remaining, failing.count()
-        if remaining == before:
-            return reached.drop("stop")
-
-
-def retry_rounds(commands: DataFrame, responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """How often each backfill has to be restarted from its failed day, and how far it gets.
-
-    Every restart uses up one failed attempt. So the rounds of a range are a difference of two
-    running totals of failed attempts, and no round is actually played.
-    """
-    ranges = loading.of_listed_cities(valid_ranges(commands), cities)
-    parsed = loading.parse_responses(responses_for(commands, responses), "requested_date")
-    attempts = parsed.selectExpr(
-        "request_id", *SERIES, f"{_day_number('requested_date')} AS day", "has_all_arrays AS works"
-    )
-    attempts = materialize(attempts.distinct(), "attempts")
-    day = [*SERIES, "day"]
-    working = attempts.where("works").groupBy(*day).agg(*exprs("min(request_id) AS first_working"))
-    wasted = attach(attempts.where("NOT works"), working, day)
-    wasted = wasted.where("first_working IS NULL OR request_id < first_working")
-    days = (
-        working.selectExpr(*day, "true AS passes", "0 AS failures")
-        .union(wasted.selectExpr(*day, "false", "1"))
-        .groupBy(*day)
-        .agg(*exprs("max(passes) AS passes", "sum(failures) AS failures"))
-        .selectExpr("*", "failures - if(passes, 0, 1) AS restarts")
-    )
-    days = _with_next_stop(days, "NOT passes").selectExpr(
-        "*", f"sum(restarts) OVER ({_LATER_DAYS}) AS restarts_from"
-    )
-    starts = days.selectExpr(*SERIES, "day AS first_day", "next_stop", "last_tried", "restarts_from")
-    ends = days.selectExpr(*SERIES, "day AS end_day", "restarts_from - restarts AS restarts_after")
-    walks = attach(ranges, starts, [*SERIES, "first_day"]).selectExpr(
-        "*", "least(last_day, last_tried) AS end_day", "coalesce(next_stop, first_day) AS stop"
-    )
-    return attach(walks, ends, [*SERIES, "end_day"]).selectExpr(
-        "backfill_id",
-        "1 + coalesce(restarts_from - restarts_after, 0) AS rounds",
-        "bigint(least(stop, last_day + 1) - first_day) AS days_done",
-        "if(stop <= last_day, date_from_unix_date(stop), NULL) AS stopped_at",
-        "stop > last_day AS completed",
+    requested, available = F.col("days_requested"), F.col("days_available")
+    coverage = F.when(available == requested, "AVAILABLE").when(available == 0, "UNAVAILABLE")
+    return (
+        _with_bounds(loading.with_listed_flag(commands, cities))
+        .withColumn("refusal", refusal)
+        .withColumn("days_requested", length(first, last))
+        .withColumn("days_available", length(first_covered, last_covered))
+        .select(
+            "backfill_id",
+            F.coalesce("refusal", coverage.otherwise("PARTIAL")).alias("verdict"),
+            requested,
+            available,
+            F.when(available > 0, F.date_from_unix_date(first_covered)).alias("first_available"),
+            F.when(available > 0, F.date_from_unix_date(last_covered)).alias("last_available"),
+        )
     )
 
 
-def availability(
-    commands: DataFrame, cities: DataFrame, history_days: int = HISTORY_DAYS
-) -> DataFrame:
-    """Judge each command against the days that the service covered when it was submitted."""
-    today = f"unix_date({utc_day('submitted_at')})"
-    listed = cities.selectExpr("city", "true AS is_listed")
-    judged = _with_bounds(commands.join(listed, "city", "left")).selectExpr(
-        "*",
-        """CASE WHEN first_day IS NULL OR last_day IS NULL THEN 'INVALID_DATES'
-                WHEN is_listed IS NULL THEN 'UNKNOWN_CITY'
-                WHEN first_day > last_day THEN 'EMPTY'
-           END AS refusal""",
-        f"greatest(first_day, {today} - {history_days:d}) AS first_covered",
-        f"least(last_day, {today}) AS last_covered",
-    )
-    return judged.selectExpr(
-        "*",
-        "if(refusal IS NULL, last_day - first_day + 1L, 0) AS days_requested",
-        "if(refusal IS NULL, greatest(last_covered - first_covered + 1L, 0), 0) AS days_available",
-    ).selectExpr(
-        "backfill_id",
-        """CASE WHEN refusal IS NOT NULL THEN refusal
-                WHEN days_available = days_requested THEN 'AVAILABLE'
-                WHEN days_available = 0 THEN 'UNAVAILABLE'
-                ELSE 'PARTIAL'
-           END AS verdict""",
-        "days_requested",
-        "days_available",
-        "if(days_available > 0, date_from_unix_date(first_covered), NULL) AS first_available",
-        "if(days_available > 0, date_from_unix_date(last_covered), NULL) AS last_available",
-    )
+def _marks(first: Column, last: Column, name: str) -> Column:
+    """Two rows of ``day`` and ``name``: +1 where a range begins and -1 after it ends."""
+    begins = F.struct(first.alias("day"), F.lit(1).alias(name))
+    ends = F.struct((last + 1).alias("day"), F.lit(-1).alias(name))
+    return F.inline(F.array(begins, ends))
 
 
 def missing_ranges(commands: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
     """The fewest ranges that cover the days some command wants and no observation has.
 
     Commands and stored days both become marks where they begin and end. One sweep over the marks
-    finds where a day is wanted and not stored, so the length of a range costs nothing.
+    finds where a day is wanted and not stored.
     """
     ranges = loading.of_listed_cities(valid_ranges(commands), cities)
-    spans = ranges.groupBy(*SERIES).agg(*exprs("min(first_day) first_day", "max(last_day) last_day"))
-    stored = attach(
-        observations.selectExpr(*SERIES, f"{_day_number('observation_date')} AS day"),
-        spans,
-        SERIES,
-        "inner",
-    ).where("day BETWEEN first_day AND last_day")
-    marks = ranges.selectExpr(
-        *SERIES, "stack(2, first_day, 1, 0, last_day + 1, -1, 0) AS (day, wanted, stored)"
-    ).union(stored.selectExpr(*SERIES, "stack(2, day, 0, 1, day + 1, 0, -1)"))
-    so_far = f"OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
+    stored = within_reach(observations, "observation_date", ranges)
+    stored_day = day_number("observation_date")
+    marks = stacked(
+        ranges.select(*SERIES, _marks(F.col("first_day"), F.col("last_day"), "wanted")),
+        stored.select(*SERIES, _marks(stored_day, stored_day, "stored")),
+    ).fillna(0, ["wanted", "stored"])
+    calendar = by_day(*SERIES)
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    missing = (F.sum("wanted").over(so_far) > 0) & (F.sum("stored").over(so_far) == 0)
     return (
         marks.groupBy(*SERIES, "day")
-        .agg(*exprs("sum(wanted) AS wanted", "sum(stored) AS stored"))
-        .selectExpr(*SERIES, "day", f"sum(wanted) {so_far} > 0 AND sum(stored) {so_far} = 0 missing")
-        .selectExpr("*", f"missing != lag(missing, 1, false) OVER ({_BY_DAY}) AS changes")
+        .agg(F.sum("wanted").alias("wanted"), F.sum("stored").alias("stored"))
+        .withColumn("missing", missing)
+        .withColumn("changes", F.col("missing") != F.lag("missing", 1, False).over(calendar))
         .where("changes")
-        .selectExpr("*", f"lead(day) OVER ({_BY_DAY}) AS next_change")
+        .withColumn("last_day", F.lead("day").over(calendar) - 1)
         .where("missing")
-        .selectExpr(
+        .select(
             *SERIES,
-            "date_from_unix_date(day) AS range_start",
-            "date_from_unix_date(next_change - 1) AS range_end",
-            "bigint(next_change - day) AS day_count",
+            F.date_from_unix_date("day").alias("range_start"),
+            F.date_from_unix_date("last_day").alias("range_end"),
         )
+        .withColumn("day_count", day_count("range_start", "range_end"))
     )
 
 
 def gap_ranges(observations: DataFrame) -> DataFrame:
     """The holes between the days on which a city and source has both temperatures."""
-    complete = observations.where(f"{HIGH} IS NOT NULL AND {LOW} IS NOT NULL")
-    days = complete.selectExpr(*SERIES, f"{real_date()} AS day").distinct()
+    next_day = F.lead("day").over(by_day(*SERIES))
     return (
-        days.selectExpr(*SERIES, "day + 1 AS gap_start", f"lead(day) OVER ({_BY_DAY}) - 1 gap_end")
-        .where("gap_start <= gap_end")
-        .selectExpr("*", f"{day_count('gap_start', 'gap_end')} AS day_count")
+        distinct_days(observations.where(has_temperatures()), SERIES)
+        .select(
+            *SERIES,
+            F.date_add("day", 1).alias("gap_start"),
+            F.date_sub(next_day, 1).alias("gap_end"),
+        )
+        .where(F.col("gap_start") <= F.col("gap_end"))
+        .withColumn("day_count", day_count("gap_start", "gap_end"))
     )

@@ -2,11 +2,17 @@
 
 A body holds five parallel arrays under ``daily``. An absent or empty array is an error, while a
 null element is a value, and the two lead to different outcomes.
+
+The expressions are long and don't depend on the data, so each process builds them only once.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions.json_text import computed_once, number, text_only, whole_number, with_json
+from obsflow.functions import all_of, any_of, computed_once, first_match, is_true
+from obsflow.functions.json_text import number, text_only, whole_number, with_json
 from obsflow.operators.partitioning import spread
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
 
@@ -16,50 +22,97 @@ MAXIMUM = "temperature_2m_max"
 MINIMUM = "temperature_2m_min"
 RAIN = "precipitation_sum"
 CODE = "weather_code"
+TEMPERATURE_ARRAYS = [MAXIMUM, MINIMUM]
 MEASURE_ARRAYS = [MAXIMUM, MINIMUM, RAIN, CODE]
 ARRAYS = [TIME, *MEASURE_ARRAYS]
 
 # Measures are read as text, which admits quoted numbers and keeps 61.0 apart from 61.
-_DAILY = "daily struct<time array<variant>, {}>".format(
-    ", ".join(f"{name} array<string>" for name in MEASURE_ARRAYS)
-)
-_FIRST_CODE = r"""r'("weather_code"\s*:\s*\[\s*)(-?[0-9][0-9.eE+-]*)'"""
-_NUMBER_OF = {MAXIMUM: HIGH, MINIMUM: LOW, RAIN: PRECIPITATION, CODE: "code_value"}
-
-# The member that holds the array of dates, for readers that need nothing else.
-TIME_ONLY = "daily struct<time array<variant>>"
-
-
-def first_date(body: str) -> str:
-    """Expression: the first element of a parsed body's dates, if it is a text."""
-    return text_only(f"get({body}.daily.time, 0)")
-
-
-def _nest(members: str, wrapped: bool) -> str:
-    return f"payload struct<{members}>" if wrapped else members
-
-
-def first_code_as_written(column: str, wrapped: bool = False) -> str:
-    """Expression: the first code's spelling. It is quoted before parsing, so 7.50 stays 7.50."""
-    quoted = f"""regexp_replace({column}, {_FIRST_CODE}, '$1"$2"')"""
-    parsed = f"from_json({quoted}, '{_nest(f'daily struct<{CODE} array<string>>', wrapped)}')"
-    return f"get({parsed}{'.payload' if wrapped else ''}.daily.{CODE}, 0)"
+_ALL_ARRAYS = f"""daily struct<
+    {TIME} array<variant>, {MAXIMUM} array<string>, {MINIMUM} array<string>,
+    {RAIN} array<string>, {CODE} array<string>
+>"""
+TIME_ONLY = f"daily struct<{TIME} array<variant>>"
+
+_UNQUOTED_FIRST_CODE = rf'("{CODE}"\s*:\s*\[\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def first_date(daily: str = "json.daily") -> Column:
+    """The first element of a parsed body's dates, if it is a text."""
+    return text_only(F.get(f"{daily}.{TIME}", 0))
+
+
+def first_code_as_written(column: str, path: str = "daily") -> Column:
+    """The first code of the JSON in ``column``. It is quoted before parsing, so 7.50 stays 7.50."""
+    quoted = F.regexp_replace(column, _UNQUOTED_FIRST_CODE, '$1"$2"')
+    members, steps = f"{CODE} array<string>", path.split(".")
+    for step in reversed(steps):
+        members = f"{step} struct<{members}>"
+    parsed = F.from_json(quoted, members)
+    for step in steps:
+        parsed = parsed[step]
+    return F.get(parsed[CODE], 0)
+
+
+@cache
+def _first_elements(column: str, path: str) -> dict[str, Column]:
+    """Whether each array ``has`` a first element, and that ``element`` as text."""
+    arrays = {name: f"json.{path}.{name}" for name in ARRAYS}
+    elements = {name: F.get(arrays[name], 0) for name in MEASURE_ARRAYS}
+    elements[TIME] = first_date(f"json.{path}")
+    code = elements[CODE]
+    may_be_respelled = code.contains(".") | code.contains("E")
+    elements[CODE] = F.when(may_be_respelled, first_code_as_written(column, path)).otherwise(code)
+    return {
+        "has_body": F.isnotnull(column),
+        "has_daily": F.isnotnull(f"json.{path}"),
+        **{f"has_{name}": is_true(F.size(array) > 0) for name, array in arrays.items()},
+        **{f"element_{name}": element for name, element in elements.items()},
+    }
+
+
+@cache
+def _numbers() -> dict[str, Column]:
+    return {f"number_{name}": number(F.col(f"element_{name}")) for name in MEASURE_ARRAYS}
+
+
+@cache
+def _reading() -> list[Column]:
+    """A day's elements and numbers under the names of the curated table."""
+    code_text = F.col(f"element_{CODE}")
+    return [
+        F.col(f"element_{TIME}").alias("observation_date"),
+        F.col(f"number_{MAXIMUM}").alias(HIGH),
+        F.col(f"number_{MINIMUM}").alias(LOW),
+        F.col(f"number_{RAIN}").alias(PRECIPITATION),
+        whole_number(code_text, F.col(f"number_{CODE}")).alias("weather_code"),
+        code_text.alias("code_text"),
+    ]
 
 
-def _flaws(column: str) -> list[tuple[str, str, str | None]]:
-    """Condition, problem and array, in the order in which a load runs into them."""
+@cache
+def _verdict() -> list[Column]:
+    has = {name: F.col(f"has_{name}") for name in ARRAYS}
+    is_null = {name: F.isnull(f"element_{name}") for name in ARRAYS}
+    is_word = {name: ~is_null[name] & F.isnull(f"number_{name}") for name in MEASURE_ARRAYS}
+    # Condition, problem and array, in the order in which a load runs into them.
+    flaws = [
+        (~F.col("has_body"), "fetch_failed", None),
+        (~F.col("is_json"), "invalid_json", None),
+        (~F.col("has_daily"), "no_daily", None),
+        *[(~has[name], "missing_array", name) for name in (TIME, MAXIMUM, MINIMUM)],
+        *[(is_null[name], "null_temperature", name) for name in TEMPERATURE_ARRAYS],
+        *[(~has[name], "missing_array", name) for name in (RAIN, CODE)],
+        (is_null[TIME], "null_time", TIME),
+        *[(is_word[name], "not_numeric", name) for name in MEASURE_ARRAYS],
+    ]
+    starts_null = [has[name] & is_null[name] for name in TEMPERATURE_ARRAYS]
     return [
-        (f"{column} IS NULL", "fetch_failed", None),
-        ("NOT is_json", "invalid_json", None),
-        ("NOT has_daily", "no_daily", None),
-        *[(f"NOT has_{name}", "missing_array", name) for name in (TIME, MAXIMUM, MINIMUM)],
-        *[(f"first_{name} IS NULL", "null_temperature", name) for name in (MAXIMUM, MINIMUM)],
-        *[(f"NOT has_{name}", "missing_array", name) for name in (RAIN, CODE)],
-        ("first_time IS NULL", "null_time", TIME),
-        *[
-            (f"first_{name} IS NOT NULL AND number_{name} IS NULL", "not_numeric", name)
-            for name in MEASURE_ARRAYS
-        ],
+        first_match((holds, problem) for holds, problem, _ in flaws).alias("problem"),
+        first_match((holds, array) for holds, _, array in flaws).alias("field"),
+        F.col("is_json"),
+        (has[TIME] & has[MAXIMUM] & has[MINIMUM]).alias("has_temperature_arrays"),
+        all_of(has.values()).alias("has_all_arrays"),
+        any_of(starts_null).alias("has_null_temperature"),
     ]
 
 
@@ -77,96 +130,48 @@ def with_first_day(rows: DataFrame, column: str, wrapped: bool = False) -> DataF
     - ``has_null_temperature``: one of the temperature arrays starts with null.
     """
     kept = [name for name in rows.columns if name != column]
-    body = "json.payload" if wrapped else "json"
-    code = f"get({body}.daily.{CODE}, 0)"
-    respelled = f"contains({code}, '.') OR contains({code}, 'E')"
-    parsed = with_json(spread(rows, kept[0]), column, _nest(_DAILY, wrapped))
-    elements = parsed.selectExpr(
-        "* EXCEPT (json)",
-        computed_once(
-            has_daily=f"{body}.daily IS NOT NULL",
-            **{f"has_{name}": f"(size({body}.daily.{name}) > 0) IS TRUE" for name in ARRAYS},
-            first_time=first_date(body),
-            **{f"first_{name}": f"get({body}.daily.{name}, 0)" for name in (MAXIMUM, MINIMUM, RAIN)},
-            first_weather_code=f"if({respelled}, {first_code_as_written(column, wrapped)}, {code})",
-        ),
-    )
-    numbers = elements.selectExpr(
-        "*", computed_once(**{f"number_{name}": number(f"first_{name}") for name in MEASURE_ARRAYS})
-    )
-    flaws = _flaws(column)
-    problem = " ".join(f"WHEN {broken} THEN '{name}'" for broken, name, _ in flaws)
-    field = " ".join(f"WHEN {broken} THEN {array!r}" for broken, _, array in flaws if array)
-    starts_null = [f"has_{name} AND first_{name} IS NULL" for name in (MAXIMUM, MINIMUM)]
-    return numbers.selectExpr(
-        *kept,
-        "first_time AS observation_date",
-        f"number_{MAXIMUM} AS {HIGH}",
-        f"number_{MINIMUM} AS {LOW}",
-        f"number_{RAIN} AS {PRECIPITATION}",
-        f"{whole_number(f'first_{CODE}', f'number_{CODE}')} AS weather_code",
-        f"first_{CODE} AS code_text",
-        f"CASE {problem} END AS problem",
-        f"if(has_daily, CASE {field} END, NULL) AS field",
-        "is_json",
-        f"has_{TIME} AND has_{MAXIMUM} AND has_{MINIMUM} AS has_temperature_arrays",
-        f"{' AND '.join(f'has_{name}' for name in ARRAYS)} AS has_all_arrays",
-        f"{' OR '.join(starts_null)} AS has_null_temperature",
+    members = f"payload struct<{_ALL_ARRAYS}>" if wrapped else _ALL_ARRAYS
+    return (
+        with_json(spread(rows, kept[0]), column, members)
+        .withColumns(_first_elements(column, "payload.daily" if wrapped else "daily"))
+        .withColumns(_numbers())
+        .select(*kept, computed_once(*_reading(), *_verdict()))
     )
 
 
 def _with_archive_verdict(archive: DataFrame) -> DataFrame:
-    absent = " ".join(f"WHEN json.daily.{name} IS NULL THEN '{name}'" for name in ARRAYS)
-    uneven = " ".join(
-        f"WHEN size(json.daily.{name}) != size(json.daily.time) THEN '{name}'"
-        for name in MEASURE_ARRAYS
-    )
-    answers = archive.select("response_id", "city", "source", "response_text")
-    return with_json(spread(answers, "response_id"), "response_text", _DAILY).selectExpr(
-        "*",
-        f"""CASE WHEN response_text IS NULL THEN 'fetch_failed'
-                 WHEN NOT is_json THEN 'invalid_json'
-                 WHEN json.daily IS NULL THEN 'no_daily'
-                 WHEN CASE {absent} END IS NOT NULL THEN 'missing_array'
-                 WHEN CASE {uneven} END IS NOT NULL THEN 'uneven_arrays'
-            END AS problem""",
-        f"if(json.daily IS NULL, NULL, CASE {absent} {uneven} END) AS field",
+    arrays = {name: F.col(f"json.daily.{name}") for name in ARRAYS}
+    days = F.size(arrays[TIME])
+    flaws = [
+        (F.isnull("response_text"), "fetch_failed", None),
+        (~F.col("is_json"), "invalid_json", None),
+        (F.isnull("json.daily"), "no_daily", None),
+        *[(arrays[name].isNull(), "missing_array", name) for name in ARRAYS],
+        *[(F.size(arrays[name]) != days, "uneven_arrays", name) for name in MEASURE_ARRAYS],
+    ]
+    verdict = computed_once(
+        "json.daily",
+        first_match((holds, problem) for holds, problem, _ in flaws).alias("problem"),
+        first_match((holds, array) for holds, _, array in flaws).alias("field"),
     )
+    kept = ["response_id", "city", "source"]
+    answers = spread(archive.select(*kept, "response_text"), "response_id")
+    return with_json(answers, "response_text", _ALL_ARRAYS).select(*kept, verdict)
 
 
 def archive_days(archive: DataFrame) -> DataFrame:
     """One row per array position of each answer whose five arrays are present and equally long."""
+    days = F.arrays_zip(*[F.col(f"daily.{name}").alias(f"element_{name}") for name in ARRAYS])
     return (
         _with_archive_verdict(archive)
-        .where("problem IS NULL")
-        .selectExpr("response_id", "city", "source", "json.daily.*")
-        .selectExpr(
-            "response_id",
-            "city",
-            "source",
-            f"posexplode(arrays_zip({', '.join(ARRAYS)})) AS (position, day)",
-        )
-        .selectExpr(
-            "response_id",
-            "position",
-            "city",
-            "source",
-            f"{text_only('day.time')} AS observation_date",
-            *[f"{number(f'day.{name}')} AS {column}" for name, column in _NUMBER_OF.items()],
-            f"day.{CODE} AS code_text",
-        )
-        .selectExpr(
-            "* EXCEPT (code_value, code_text)",
-            f"{whole_number('code_text', 'code_value')} AS weather_code",
-            "code_text",
-        )
+        .where(F.isnull("problem"))
+        .select("response_id", "city", "source", F.posexplode(days).alias("position", "day"))
+        .select("response_id", "position", "city", "source", "day.*")
+        .withColumns({f"element_{TIME}": text_only(F.col(f"element_{TIME}")), **_numbers()})
+        .select("response_id", "position", "city", "source", *_reading())
     )
 
 
 def rejected_archive_responses(archive: DataFrame) -> DataFrame:
     """The answers that ``archive_days`` leaves out, each with the reason."""
-    return (
-        _with_archive_verdict(archive)
-        .where("problem IS NOT NULL")
-        .select("response_id", "city", "source", "problem", "field")
-    )
+    return _with_archive_verdict(archive).where(F.isnotnull("problem")).drop("daily")

@@ -1,204 +1,186 @@
-"""Time series over the curated table: smoothing, anomalies, records, spells and freshness.
-
-Each of them first reduces a city's rows to one per day or month. The windows that follow are
-then bounded by the calendar, even for a city with thousands of stations.
-"""
+"""Time series over the curated table: smoothing, anomalies, records, spells and freshness."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from obsflow.functions import exprs
-from obsflow.functions.dates import real_date
-from obsflow.functions.json_text import computed_once
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from obsflow.operators.days import (
+    bit,
+    by_day,
+    city_days,
+    dated,
+    day_average,
+    has_temperatures,
+    trailing,
+    with_day_number,
+)
 from obsflow.operators.loading import describe_codes
 from obsflow.operators.views import CITY_MONTH, with_month
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
 
-HAS_TEMPERATURES = f"{HIGH} IS NOT NULL AND {LOW} IS NOT NULL"
-MIDPOINT = f"(({HIGH} + {LOW}) / 2)"
-
-# Temperatures beyond these are stand-ins or mistakes.
-PLAUSIBLE = "BETWEEN -80 AND 135"
-
-_BY_DAY = "PARTITION BY city ORDER BY day"
-
-
-def dated(observations: DataFrame) -> DataFrame:
-    """The rows whose date is a real one, with that date as ``day``."""
-    return observations.selectExpr("*", computed_once(day=real_date())).where("day IS NOT NULL")
-
-
-def city_days(observations: DataFrame, *figures: str) -> DataFrame:
-    return dated(observations).groupBy("city", "day").agg(*exprs(*figures))
-
-
-def trailing(days: int, until: int = 0) -> str:
-    """Window over a city's last ``days`` calendar days, which end ``until`` days before the row."""
-    end = f"{until} PRECEDING" if until else "CURRENT ROW"
-    return f"OVER ({_BY_DAY} RANGE BETWEEN {days - 1 + until} PRECEDING AND {end})"
+_RECENT_DAYS = 30
 
 
 def rolling_temperature(observations: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each day's average, and its mean over the days present in each trailing span of days."""
-    days = city_days(observations.where(HAS_TEMPERATURES), f"avg({MIDPOINT}) AS day_avg_f")
-    smoothed = [
-        figure
-        for span in spans
-        for figure in (
-            f"avg(day_avg_f) {trailing(span)} AS avg_{span}d_f",
-            f"count(*) {trailing(span)} AS days_{span}d",
-        )
-    ]
-    return days.selectExpr("city", "day AS observation_date", "day_avg_f", *smoothed)
+    complete = observations.where(has_temperatures())
+    days = with_day_number(city_days(complete, F.avg(day_average()).alias("day_avg_f")))
+    smoothed = []
+    for span in spans:
+        smoothed.append(F.avg("day_avg_f").over(trailing(span)).alias(f"avg_{span}d_f"))
+        smoothed.append(F.count("*").over(trailing(span)).alias(f"days_{span}d"))
+    return days.select("city", F.col("day").alias("observation_date"), "day_avg_f", *smoothed)
 
 
 def monthly_anomalies(observations: DataFrame) -> DataFrame:
     """Each month's average against that of the same calendar month in the city's other years."""
-    months = (
-        dated(observations.where(HAS_TEMPERATURES))
-        .groupBy("city", *exprs("left(observation_date, 7) AS year_month"))
-        .agg(*exprs(f"avg({MIDPOINT}) AS avg_temperature_f"))
-    )
-    years = "PARTITION BY city, right(year_month, 2) ORDER BY year_month ROWS BETWEEN"
-    others = " + ".join(
-        f"coalesce(sum(avg_temperature_f) OVER ({years} {frame}), 0)"
-        for frame in ("UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING")
-    )
-    all_years = f"count(*) OVER ({years} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    average = F.col("avg_temperature_f")
+    years = Window.partitionBy("city", "calendar_month").orderBy("year_month")
+    # Subtracting a month from the sum of all years would lose the others next to a huge value.
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
+    later = years.rowsBetween(1, Window.unboundedFollowing)
+    other_years = F.count("*").over(earlier) + F.count("*").over(later)
+    others = F.zeroifnull(F.sum(average).over(earlier)) + F.zeroifnull(F.sum(average).over(later))
     return (
-        months.selectExpr("*", f"{all_years} - 1 AS other_years", f"{others} AS others")
-        .selectExpr("* EXCEPT (others)", "try_divide(others, other_years) AS normal_f")
-        .selectExpr("*", "avg_temperature_f - normal_f AS anomaly_f")
+        dated(observations.where(has_temperatures()))
+        .groupBy("city", F.substring("observation_date", 1, 7).alias("year_month"))
+        .agg(F.avg(day_average()).alias("avg_temperature_f"))
+        .withColumn("calendar_month", F.substring("year_month", 6, 2))
+        .withColumns({"other_years": other_years, "normal_f": F.try_divide(others, other_years)})
+        .withColumn("anomaly_f", average - F.col("normal_f"))
+        .drop("calendar_month")
     )
 
 
 def broken_records(observations: DataFrame) -> DataFrame:
     """The days on which a city's high rose above, or its low fell below, all earlier ones."""
-    days = city_days(observations, f"max({HIGH}) AS high", f"min({LOW}) AS low")
-    earlier = f"OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    standing = days.selectExpr(
-        "*", f"max(high) {earlier} AS old_high", f"min(low) {earlier} AS old_low"
-    ).selectExpr(
-        "*",
-        "high > old_high OR high IS NOT NULL AND old_high IS NULL AS sets_high",
-        "low < old_low OR low IS NOT NULL AND old_low IS NULL AS sets_low",
-    )
-    # The record that falls was first reached on the last earlier day that set one.
-    records = standing.where("sets_high OR sets_low").selectExpr(
-        "*",
-        f"max(if(sets_high, day, NULL)) {earlier} AS high_since",
-        f"max(if(sets_low, day, NULL)) {earlier} AS low_since",
+    earlier = by_day("city").rowsBetween(Window.unboundedPreceding, -1)
+    breaks = {"high": F.col("high") > F.col("old_high"), "low": F.col("low") < F.col("old_low")}
+    # A city's first value sets a record without breaking one.
+    sets = {kind: F.coalesce(broken, F.isnotnull(kind)) for kind, broken in breaks.items()}
+
+    def record(kind: str) -> Column:
+        return F.struct(
+            breaks[kind].alias("broken"),
+            F.lit(kind).alias("record_type"),
+            F.col(kind).alias("temperature_f"),
+            F.col(f"old_{kind}").alias("previous_record_f"),
+            F.max(F.when(sets[kind], F.col("day"))).over(earlier).alias("previous_record_date"),
+        )
+
+    standing = {"old_high": F.max("high").over(earlier), "old_low": F.min("low").over(earlier)}
+    return (
+        city_days(observations, F.max(HIGH).alias("high"), F.min(LOW).alias("low"))
+        .withColumns(standing)
+        .where(sets["high"] | sets["low"])
+        .withColumn("records", F.array(record("high"), record("low")))
+        .select("city", F.col("day").alias("observation_date"), F.inline("records"))
+        .where("broken")
+        .drop("broken")
     )
-    both = """stack(2, 'high', high, old_high, high_since, high > old_high,
-                       'low', low, old_low, low_since, low < old_low)
-              AS (record_type, temperature_f, previous_record_f, previous_record_date, broken)"""
-    return records.selectExpr("city", "day AS observation_date", both).where("broken").drop("broken")
 
 
 def dry_spells(observations: DataFrame, min_days: int = 7) -> DataFrame:
     """Runs of consecutive days on which every usable precipitation value of a city is zero."""
-    usable = f"if({PRECIPITATION} >= 0, {PRECIPITATION}, NULL)"
-    days = city_days(observations, f"max({usable}) AS wettest", f"max({HIGH}) AS high")
+    # Negative values are unusable, and the greatest value is zero only if some value is.
+    days = city_days(observations, F.max(PRECIPITATION).alias("wettest"), F.max(HIGH).alias("high"))
     return (
-        days.where("wettest = 0")
-        .selectExpr("*", f"unix_date(day) - row_number() OVER ({_BY_DAY}) AS spell")
+        days.where(F.col("wettest") == 0)
+        .withColumn("spell", F.unix_date("day") - F.row_number().over(by_day("city")))
         .groupBy("city", "spell")
         .agg(
-            *exprs(
-                "min(day) AS spell_start",
-                "max(day) AS spell_end",
-                "count(*) AS day_count",
-                "max(high) AS max_high_f",
-            )
+            F.min("day").alias("spell_start"),
+            F.max("day").alias("spell_end"),
+            F.count("*").alias("day_count"),
+            F.max("high").alias("max_high_f"),
         )
-        .where(f"day_count >= {min_days:d}")
+        .where(F.col("day_count") >= min_days)
         .drop("spell")
     )
 
 
 def condition_mix(observations: DataFrame, codes: DataFrame) -> DataFrame:
     """Each city month's rows by weather code, in the codes' current wording."""
-    counts = with_month(observations).groupBy(*CITY_MONTH, "weather_code")
-    counts = counts.agg(*exprs("count(*) AS observation_count"))
-    month = "PARTITION BY city, year_month ORDER BY observation_count DESC, weather_code NULLS LAST"
-    whole = f"{month} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    described = describe_codes(counts.selectExpr("*", "string(weather_code) AS code_text"), codes)
-    return described.selectExpr(
+    counts = (
+        with_month(observations)
+        .groupBy(*CITY_MONTH, "weather_code")
+        .agg(F.count("*").alias("observation_count"))
+        .withColumn("code_text", F.col("weather_code").cast("string"))
+    )
+    count = F.col("observation_count")
+    ranking = Window.partitionBy(*CITY_MONTH).orderBy(count.desc(), F.asc_nulls_last("weather_code"))
+    whole_month = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return describe_codes(counts, codes).select(
         *CITY_MONTH,
         "weather_code",
         "weather_condition",
-        "observation_count",
-        f"observation_count / sum(observation_count) OVER ({whole}) AS share",
-        f"row_number() OVER ({month}) = 1 AS prevailing",
+        count,
+        (count / F.sum(count).over(whole_month)).alias("share"),
+        (F.row_number().over(ranking) == 1).alias("prevailing"),
     )
 
 
 def freshness(observations: DataFrame, cities: DataFrame, as_of: date) -> DataFrame:
     """How far behind each listed city is on a day, and how many of its last 30 days it has."""
-    present = dated(observations.where(f"{HAS_TEMPERATURES} AND observation_date <= '{as_of}'"))
-    ages = present.selectExpr("city", "day", f"datediff(DATE '{as_of}', day) AS age")
+    present = observations.where(has_temperatures() & (F.col("observation_date") <= str(as_of)))
+    age = F.datediff(F.lit(str(as_of)).cast("date"), "day")
     # One bit per recent day counts distinct days without a second shuffle.
-    latest = ages.groupBy("city").agg(
-        *exprs(
-            "max(day) AS last_date",
-            "min(age) AS days_behind",
-            "bit_count(bit_or(if(age < 30, shiftleft(1L, age), 0L))) AS recent_days",
+    recent_days = F.bit_count(F.bit_or(F.when(age < _RECENT_DAYS, bit(age))))
+    latest = (
+        dated(present)
+        .groupBy("city")
+        .agg(
+            F.max("day").alias("last_date"),
+            F.min(age).alias("days_behind"),
+            recent_days.cast("bigint").alias("days_present_30"),
         )
     )
+    status = F.when(F.isnull("last_date"), "NO_DATA").when(F.col("days_behind") == 0, "CURRENT")
     return (
         cities.select("city")
         .join(latest, "city", "left")
-        .selectExpr(
-            "* EXCEPT (recent_days)",
-            "bigint(coalesce(recent_days, 0)) AS days_present_30",
-            """CASE WHEN last_date IS NULL THEN 'NO_DATA'
-                    WHEN days_behind = 0 THEN 'CURRENT'
-                    ELSE 'BEHIND'
-               END AS status""",
-        )
+        .fillna({"days_present_30": 0})
+        .withColumn("status", status.otherwise("BEHIND"))
     )
 
 
 def source_disagreement(observations: DataFrame) -> DataFrame:
     """How far apart the sources are on the days for which a city has more than one."""
-    by_source = (
-        observations.where(HAS_TEMPERATURES)
+    warmest = F.min(F.struct(-F.col("top_high"), "source"))
+    coldest = F.min(F.struct("least_low", "source"))
+    return (
+        observations.where(has_temperatures())
         .groupBy("city", "observation_date", "source")
         .agg(
-            *exprs(
-                f"max({HIGH}) AS top_high",
-                f"min({HIGH}) AS least_high",
-                f"max({LOW}) AS top_low",
-                f"min({LOW}) AS least_low",
-            )
+            F.max(HIGH).alias("top_high"),
+            F.min(HIGH).alias("least_high"),
+            F.max(LOW).alias("top_low"),
+            F.min(LOW).alias("least_low"),
         )
-    )
-    return (
-        by_source.groupBy("city", "observation_date")
+        .groupBy("city", "observation_date")
         .agg(
-            *exprs(
-                "count(*) AS source_count",
-                "max(top_high) - min(least_high) AS high_spread_f",
-                "max(top_low) - min(least_low) AS low_spread_f",
-                "min(struct(-top_high, source)).source AS warmest_source",
-                "min(struct(least_low, source)).source AS coldest_source",
-            )
+            F.count("*").alias("source_count"),
+            (F.max("top_high") - F.min("least_high")).alias("high_spread_f"),
+            (F.max("top_low") - F.min("least_low")).alias("low_spread_f"),
+            warmest["source"].alias("warmest_source"),
+            coldest["source"].alias("coldest_source"),
         )
-        .where("source_count > 1")
+        .where(F.col("source_count") > 1)
     )
 
 
 def city_records(observations: DataFrame) -> DataFrame:
     """Each city's row count and record temperatures, with the least date that holds each."""
-    hottest = f"min(if({HIGH} IS NULL, NULL, struct(-{HIGH} AS rank, observation_date, {HIGH})))"
-    coldest = f"min(if({LOW} IS NULL, NULL, struct({LOW}, observation_date)))"
+
+    def date_of_least(rank: Column) -> Column:
+        ranked = F.when(rank.isNotNull(), F.struct(rank, "observation_date"))
+        return F.min(ranked)["observation_date"]
+
     return observations.groupBy("city").agg(
-        *exprs(
-            "count(*) AS total_observations",
-            f"{hottest}.{HIGH} AS record_high_f",
-            f"{hottest}.observation_date AS record_high_date",
-            f"{coldest}.{LOW} AS record_low_f",
-            f"{coldest}.observation_date AS record_low_date",
-        )
+        F.count("*").alias("total_observations"),
+        F.max(HIGH).alias("record_high_f"),
+        date_of_least(-F.col(HIGH)).alias("record_high_date"),
+        F.min(LOW).alias("record_low_f"),
+        date_of_least(F.col(LOW)).alias("record_low_date"),
     )

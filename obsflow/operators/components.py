@@ -1,64 +1,49 @@
-"""Connected components of a graph whose nodes are bigints."""
+"""Connected components of a graph that is given as a table of edges."""
 
-import sys
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
-from obsflow.operators.partitioning import attach
-from obsflow.session import materialize
+from obsflow.operators.partitioning import join_lookup
+from obsflow.scratch import materialize
 
-# Executors get the helper with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            smaller, larger = sorted((root(a), root(b)))
-            parent[larger] = smaller
-    labels = {"node": list(parent), "component": [root(node) for node in list(parent)]}
-    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in labels.items()})
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours has the least hash."""
+    ends = F.array("a", "b")
+    return (
+        edges.select(F.explode(ends).alias("node"), "a", "b")
+        .select("node", F.explode(ends).alias("neighbour"))
+        .groupBy("node")
+        .agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("component"))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renames = labels.selectExpr(f"node AS {column}", "component AS renamed")
-    columns = [f"coalesce(renamed, {c}) AS {c}" if c == column else c for c in rows.columns]
-    return attach(rows, renames, [column]).selectExpr(*columns)
+    renames = labels.select(F.col("node").alias(column), F.col("component").alias("_new"))
+    relabelled = join_lookup(rows, renames, [column]).withColumn(column, F.coalesce("_new", column))
+    return relabelled.select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
-    """Label each ``node`` of the edges (a, b) with a ``component``. Loops are ignored.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``) with a ``component``. Loops are ignored.
 
-    In every round each node merges into whichever of itself and its neighbours has the least
-    hash. That shrinks any graph, long chains included, by a constant share on average
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once at most
-    ``edges_per_task`` edges are left, one task finishes them.
+    In every pass each node merges into a random leader among itself and its neighbours. That
+    shrinks any graph, long chains included, by a constant share on average (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
-    contractions = []
+    passes = []
     for seed in count():
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = edges.where(F.col("a") != F.col("b"))
+        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(edges.distinct(), "edges")
-        if edges.count() <= edges_per_task:
+        leaders = _leaders(edges, seed)
+        if edges.isEmpty():
             break
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        leader = f"min_by(neighbour, xxhash64(neighbour, {seed})) AS component"
-        leaders = materialize(around.groupBy("node").agg(*exprs(leader)), "leaders")
-        contractions.append(leaders)
+        passes.append(leaders)
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
-    for leaders in reversed(contractions):
-        labels = materialize(_relabel(leaders, "component", labels), "labels")
+    labels = passes.pop() if passes else leaders
+    for leaders in reversed(passes):
+        labels = _relabel(leaders, "component", labels)
     return labels

@@ -1,43 +1,45 @@
 """Figures from mergeable sketches: one pass, and only small summaries are shuffled."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.functions.dates import utc_day
-from obsflow.operators.ledger import DURATION
+from obsflow.operators.ledger import duration
 from obsflow.schemas import HIGH
 
 # 2^14 registers give distinct counts a standard error of 0.8 %.
 _HLL_PRECISION = 14
 
 
-def _percentiles(value: str, shares: dict[str, float], accuracy: int) -> list[str]:
+def _percentiles(value: str, shares: Mapping[str, float], accuracy: int) -> list[Column]:
     """Each is one of the values, with a rank off by at most 1 / ``accuracy`` of their number."""
-    wanted = ", ".join(map(str, shares.values()))
-    sketch = f"approx_percentile({value}, array({wanted}), {accuracy})"
-    return [f"{sketch}[{index}] AS {name}" for index, name in enumerate(shares)]
+    sketch = F.percentile_approx(value, list(shares.values()), accuracy)
+    return [sketch[index].alias(name) for index, name in enumerate(shares)]
 
 
 def high_percentiles(observations: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each city's highs."""
     shares = {"p05_high_f": 0.05, "p50_high_f": 0.5, "p95_high_f": 0.95}
-    highs = observations.where(f"{HIGH} IS NOT NULL").groupBy("city")
-    return highs.agg(*exprs("count(*) AS value_count", *_percentiles(HIGH, shares, 1_000)))
+    return (
+        observations.where(F.isnotnull(HIGH))
+        .groupBy("city")
+        .agg(F.count("*").alias("value_count"), *_percentiles(HIGH, shares, 400))
+    )
 
 
 def run_durations(runs: DataFrame) -> DataFrame:
     """The median, tail and longest durations of finished runs by type and status."""
     shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
-    finished = runs.selectExpr("run_type", "status", f"{DURATION} AS seconds")
     return (
-        finished.where("seconds IS NOT NULL")
+        runs.withColumn("seconds", duration())
+        .where(F.isnotnull("seconds"))
         .groupBy("run_type", "status")
         .agg(
-            *exprs(
-                "count(*) AS run_count",
-                *_percentiles("seconds", shares, 10_000),
-                "max(seconds) AS max_seconds",
-            )
+            F.count("*").alias("run_count"),
+            *_percentiles("seconds", shares, 10_000),
+            F.max("seconds").alias("max_seconds"),
         )
     )
 
@@ -47,23 +49,24 @@ def request_coverage(responses: DataFrame) -> DataFrame:
 
     Only the days are sketched from the rows; months and the total are unions of their sketches.
     """
-    days = responses.groupBy(*exprs(f"{utc_day('requested_at')} AS day")).agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"hll_sketch_agg(xxhash64(city), {_HLL_PRECISION}) AS cities",
-            f"hll_sketch_agg(xxhash64(city, source, requested_date), {_HLL_PRECISION}) AS keys",
-        )
-    )
-    periods = "explode(array(string(day), left(string(day), 7), 'all')) AS period"
+
+    def sketch(*columns: str) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(*columns), _HLL_PRECISION)
+
+    day = F.col("day").cast("string")
     return (
-        days.selectExpr("*", periods)
+        responses.groupBy(utc_day("requested_at").alias("day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            sketch("city").alias("cities"),
+            sketch("city", "source", "requested_date").alias("keys"),
+        )
+        .withColumn("period", F.explode(F.array(day, F.substring(day, 1, 7), F.lit("all"))))
         .groupBy("period")
         .agg(
-            *exprs(
-                "sum(row_count) AS row_count",
-                "hll_sketch_estimate(hll_union_agg(cities)) AS distinct_cities",
-                "hll_sketch_estimate(hll_union_agg(keys)) AS distinct_keys",
-            )
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("distinct_cities"),
+            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),
         )
     )
 
@@ -72,14 +75,19 @@ def busiest_requesters(responses: DataFrame, share: float = 0.003) -> DataFrame:
     """The city and source pairs with about ``share`` of all rows or more.
 
     The frequent-items sketch tracks so many pairs that a count is off by less than a sixth of
-    that share, whatever the order of the rows.
+    that share, whatever the order of the rows. It lists twice as many as can have that share.
     """
-    most, tracked = int(2 / share), int(20 / share)
-    frequent = f"approx_top_k(to_json(array(city, source)), {most}, {tracked})"
+    listed, tracked = F.lit(int(2 / share)), F.lit(int(20 / share))
+    frequent = F.call_function("approx_top_k", F.to_json(F.array("city", "source")), listed, tracked)
+    pair = F.from_json("item", "array<string>")
     return (
-        responses.selectExpr(f"{frequent} AS frequent", "count(*) AS total_rows")
-        .selectExpr("inline(frequent)", "total_rows")
-        .where(f"count >= {share!r} * total_rows")
-        .selectExpr("from_json(item, 'array<string>') AS pair", "count", "total_rows")
-        .selectExpr("pair[0] city", "pair[1] source", "count AS estimated_rows", "total_rows")
+        responses.agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        .select(F.inline("frequent"), "total_rows")
+        .where(F.col("count") >= share * F.col("total_rows"))
+        .select(
+            pair[0].alias("city"),
+            pair[1].alias("source"),
+            F.col("count").alias("estimated_rows"),
+            "total_rows",
+        )
     )

@@ -2,39 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from obsflow.functions import literal
+from obsflow.functions import ColumnOrName
 from obsflow.functions.dates import ledger_time, stamp_time
 from obsflow.operators import views
 from obsflow.operators.ordering import with_position
-from obsflow.schemas import HIGH, LOW, PRECIPITATION
-from obsflow.session import concurrently, materialize
+from obsflow.operators.partitioning import stacked
+from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
+from obsflow.scratch import materialize
+from obsflow.session import concurrently
 
 
-def _latest(rows: DataFrame, limit: int, newest: str, ties: Sequence[str], *shown: str) -> DataFrame:
-    """The top rows by ``newest``. Each task keeps only its own top, so nothing is sorted whole.
-
-    ``ties`` are columns that sort ascending, or descending with a leading minus.
-    """
-    order = [f"-{newest}", *ties]
-    columns = [
-        rows[name[1:]].desc_nulls_last() if name[0] == "-" else rows[name].asc_nulls_last()
-        for name in order
-    ]
-    terms = ", ".join(
-        f"{name[1:]} DESC NULLS LAST" if name[0] == "-" else f"{name} NULLS LAST" for name in order
-    )
-    top = rows.orderBy(*columns).limit(limit)
-    return top.selectExpr(f"row_number() OVER (ORDER BY {terms}) AS position", *shown)
+def _top(
+    rows: DataFrame, limit: int, order: Sequence[Column], shown: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first rows with their ``position``. Each task keeps only its own top ``limit``."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(limit).select(position.alias("position"), *shown)
 
 
 def latest_runs(runs: DataFrame, limit: int = 10) -> DataFrame:
-    shown = ["batch_id", "run_type", "city", "requested_date", "status"]
-    started = f"{ledger_time('started_at')} AS started_at"
-    return _latest(runs, limit, "started_at", ["batch_id"], *shown, started, "rows_loaded")
+    started = ledger_time("started_at").alias("started_at")
+    shown = ["batch_id", "run_type", "city", "requested_date", "status", started, "rows_loaded"]
+    return _top(runs, limit, [F.desc("started_at"), F.asc("batch_id")], shown)
 
 
 def latest_observations(
@@ -43,80 +37,81 @@ def latest_observations(
     """Dates compare as text. ``by_source`` also shows the source and settles ties by it."""
     place = ["city", "source"] if by_source else ["city"]
     values = [HIGH, LOW, PRECIPITATION, "weather_condition"]
-    shown = [*place, "observation_date", *values, "batch_id"]
-    return _latest(observations, limit, "observation_date", [*place, "batch_id", *values], *shown)
+    order = [F.desc("observation_date"), *map(F.asc_nulls_last, [*place, "batch_id", *values])]
+    return _top(observations, limit, order, [*place, "observation_date", *values, "batch_id"])
 
 
 def latest_quality_results(results: DataFrame, limit: int = 10) -> DataFrame:
-    shown = ["batch_id", "check_name", "status", "failed_count"]
-    checked = f"{stamp_time('checked_at')} AS checked_at"
-    return _latest(results, limit, "checked_at", ["-check_id"], *shown, checked)
+    checked = stamp_time("checked_at").alias("checked_at")
+    shown = ["batch_id", "check_name", "status", "failed_count", checked]
+    return _top(results, limit, [F.desc_nulls_last("checked_at"), F.desc("check_id")], shown)
 
 
 def latest_raw_events(raw_events: DataFrame, limit: int = 5) -> DataFrame:
-    ingested = f"{ledger_time('ingestion_timestamp')} AS ingestion_timestamp"
+    ingested = ledger_time("ingestion_timestamp").alias("ingestion_timestamp")
     shown = ["raw_event_id", "city", "requested_date", ingested, "batch_id"]
-    return _latest(raw_events, limit, "ingestion_timestamp", ["-raw_event_id"], *shown)
+    return _top(raw_events, limit, [F.desc("ingestion_timestamp"), F.desc("raw_event_id")], shown)
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and of different runs in each table."""
-    counts = [
-        rows.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            "count(DISTINCT batch_id) AS batch_count",
-        )
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = F.count("*").alias("row_count"), F.count_distinct("batch_id").alias("batch_count")
+    return stacked(
+        *[rows.agg(F.lit(name).alias("table_name"), *counts) for name, rows in tables.items()]
+    )
 
 
 @dataclass(frozen=True)
 class Section:
-    """Part of the report. ``rows`` has a ``position``, and ``label`` is SQL that names a row."""
+    """Part of the report: the full columns of a listing or view, numbered by ``position``."""
 
-    name: str
     rows: DataFrame
     row_count: int
-    label: str
-    observation_count: str = "NULL"
-
-    def outline(self) -> DataFrame:
-        return self.rows.selectExpr(
-            f"{literal(self.name)} AS section",
-            "bigint(position) AS position",
-            f"{self.label} AS item",
-            f"bigint({self.observation_count}) AS observation_count",
-        )
 
 
-def _section(name: str, rows: DataFrame, order: Sequence[str], *description: str) -> Section:
-    rows = with_position(rows, order) if order else materialize(rows, "listing")
-    return Section(name, rows, rows.count(), *description)
+def _listing(rows: DataFrame) -> Section:
+    rows = materialize(rows, "listing")
+    return Section(rows, rows.count())
+
+
+def _view(rows: DataFrame, order: Sequence[str]) -> Section:
+    rows = with_position(rows, order).select("position", *rows.columns)
+    return Section(rows, rows.count())
 
 
 def report(
     runs: DataFrame, observations: DataFrame, results: DataFrame, raw_events: DataFrame
-) -> list[Section]:
+) -> dict[str, Section]:
     """Six sections: the latest runs and observations, two views, the latest checks and events."""
-    sections = [
-        ("runs", latest_runs(runs), [], "batch_id"),
-        (
-            "observations",
-            latest_observations(observations, by_source=True),
-            [],
-            "concat_ws('|', city, source, observation_date)",
-        ),
-        (
-            "monthly",
-            views.monthly_summary(observations),
-            views.CITY_MONTH,
-            "concat_ws('|', city, coalesce(year_month, 'None'))",
-            "observation_count",
-        ),
-        ("cities", views.city_dimension(observations), ["city"], "city", "total_observations"),
-        ("quality", latest_quality_results(results), [], "concat_ws('|', batch_id, check_name)"),
-        ("raw", latest_raw_events(raw_events), [], "batch_id"),
+    sections = {
+        "runs": partial(_listing, latest_runs(runs)),
+        "observations": partial(_listing, latest_observations(observations, by_source=True)),
+        "monthly": partial(_view, views.monthly_summary(observations), views.CITY_MONTH),
+        "cities": partial(_view, views.city_dimension(observations), ["city"]),
+        "quality": partial(_listing, latest_quality_results(results)),
+        "raw": partial(_listing, latest_raw_events(raw_events)),
+    }
+    return dict(zip(sections, concurrently(runs.sparkSession, *sections.values())))
+
+
+def outline(sections: Mapping[str, Section]) -> DataFrame:
+    """One line per row of a report, with an ``item`` that names it."""
+    items = {
+        "runs": ["batch_id"],
+        "observations": KEY,
+        "monthly": ["city", F.coalesce("year_month", F.lit("None"))],
+        "cities": ["city"],
+        "quality": ["batch_id", "check_name"],
+        "raw": ["batch_id"],
+    }
+    counts = {"monthly": F.col("observation_count"), "cities": F.col("total_observations")}
+    lines = [
+        section.rows.select(
+            F.lit(name).alias("section"),
+            F.col("position").cast("bigint"),
+            F.concat_ws("|", *items[name]).alias("item"),
+            counts.get(name, F.lit(None)).cast("bigint").alias("observation_count"),
+        )
+        for name, section in sections.items()
     ]
-    return concurrently(runs.sparkSession, *[partial(_section, *section) for section in sections])
+    return stacked(*lines)

@@ -1,79 +1,88 @@
 """Update the run ledger and report on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
+from obsflow.functions import is_true
 from obsflow.functions.dates import seconds_between, utc_day
 from obsflow.operators.loading import DateSpan
-from obsflow.operators.partitioning import attach, first_per_key
+from obsflow.operators.partitioning import first_per_key, join_lookup, last_per_key
 
 _REPORTED = ["status", "finished_at", "rows_loaded", "error_message"]
 
-# Null unless the run finished, and not before it started.
-DURATION = f"if(finished_at >= started_at, {seconds_between('started_at', 'finished_at')}, NULL)"
+
+def duration() -> Column:
+    """A run's length in seconds; null unless it finished, and not before it started."""
+    seconds = seconds_between("started_at", "finished_at")
+    return F.when(seconds >= 0, seconds)
 
 
 def apply_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """The ledger after each run's latest finish report, whose id is ``applied_update_id``."""
-    latest = first_per_key(updates, ["batch_id"], ["update_id"], last=True).selectExpr(
-        "batch_id", "update_id AS applied_update_id", f"struct({', '.join(_REPORTED)}) AS report"
+    reports = updates.select(
+        "batch_id",
+        F.col("update_id").alias("applied_update_id"),
+        F.struct(*_REPORTED).alias("report"),
+    )
+    reported = {
+        name: F.when(F.isnull("report"), F.col(name)).otherwise(F.col(f"report.{name}"))
+        for name in _REPORTED
+    }
+    return (
+        runs.join(last_per_key(reports, ["batch_id"], "applied_update_id"), "batch_id", "left")
+        .withColumns(reported)
+        .drop("report")
     )
-    columns = [
-        f"if(report IS NULL, {name}, report.{name}) AS {name}" if name in _REPORTED else name
-        for name in runs.columns
-    ]
-    return runs.join(latest, "batch_id", "left").selectExpr(*columns, "applied_update_id")
 
 
 def daily_health(runs: DataFrame) -> DataFrame:
     """The runs of each UTC day and type by outcome. A FAILED run that loaded failed its checks."""
-    return runs.groupBy(*exprs(f"{utc_day('started_at')} AS run_day", "run_type")).agg(
-        *exprs(
-            "count(*) AS run_count",
-            "count_if(status = 'SUCCESS') AS succeeded",
-            "count_if(status = 'SKIPPED') AS skipped",
-            "count_if(status = 'RUNNING') AS running",
-            "count_if(status = 'FAILED' AND rows_loaded > 0) AS quality_failures",
-            "count_if(status = 'FAILED' AND (rows_loaded > 0) IS NOT TRUE) AS errors",
-            "coalesce(sum(rows_loaded), 0) AS rows_loaded",
-            f"avg({DURATION}) AS avg_seconds",
-        )
+    status, loaded = F.col("status"), is_true(F.col("rows_loaded") > 0)
+    return runs.groupBy(utc_day("started_at").alias("run_day"), "run_type").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(status == "SUCCESS").alias("succeeded"),
+        F.count_if(status == "SKIPPED").alias("skipped"),
+        F.count_if(status == "RUNNING").alias("running"),
+        F.count_if((status == "FAILED") & loaded).alias("quality_failures"),
+        F.count_if((status == "FAILED") & ~loaded).alias("errors"),
+        F.zeroifnull(F.sum("rows_loaded")).alias("rows_loaded"),
+        F.avg(duration()).alias("avg_seconds"),
     )
 
 
 def retry_list(runs: DataFrame, observations: DataFrame) -> DataFrame:
     """The cities and dates with a run that hangs or failed to load, and still no observation."""
-    marked = runs.selectExpr(
-        "*", "status = 'RUNNING' OR status = 'FAILED' AND coalesce(rows_loaded, 0) = 0 AS broken"
-    )
-    newest_first = "if(broken, struct(-unix_micros(started_at), batch_id), NULL)"
-    groups = marked.groupBy("city", "requested_date").agg(
-        *exprs(
-            "count(*) AS attempts",
-            "count_if(broken) AS broken_runs",
-            f"min_by(struct(batch_id, status, error_message), {newest_first}) AS last",
-        )
+    status = F.col("status")
+    broken = (status == "RUNNING") | (status == "FAILED") & (F.zeroifnull("rows_loaded") == 0)
+    newest_first = F.when(broken, F.struct(-F.unix_micros("started_at"), "batch_id"))
+    described = F.struct(
+        F.col("batch_id").alias("last_batch_id"),
+        status.alias("last_status"),
+        F.col("error_message").alias("last_error"),
     )
-    span = DateSpan.of(marked.where("broken").selectExpr("requested_date AS observation_date"))
-    stored = span.restrict(observations).selectExpr("city", "observation_date AS requested_date")
+    span = DateSpan.of(runs.where(broken).select(F.col("requested_date").alias("observation_date")))
+    stored = span.restrict(observations).withColumnRenamed("observation_date", "requested_date")
+    request = ["city", "requested_date"]
     return (
-        groups.where("broken_runs > 0")
-        .join(stored.distinct(), ["city", "requested_date"], "left_anti")
-        .selectExpr(
-            "* EXCEPT (last)",
-            "last.batch_id AS last_batch_id",
-            "last.status AS last_status",
-            "last.error_message AS last_error",
+        runs.groupBy(*request)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(broken).alias("broken_runs"),
+            F.min_by(described, newest_first).alias("last"),
         )
+        .where(F.col("broken_runs") > 0)
+        .join(stored.select(*request).distinct(), request, "left_anti")
+        .select(*request, "attempts", "broken_runs", "last.*")
     )
 
 
 def timely_reports(open_runs: DataFrame, reports: DataFrame, seconds: int) -> DataFrame:
     """Match each open run with its earliest report from within ``seconds`` of its start."""
-    timely = attach(reports, open_runs.select("batch_id", "started_at"), ["batch_id"], "inner")
-    timely = timely.where(f"{DURATION} <= {seconds:d}")
-    reported = timely.selectExpr("batch_id", "update_id", "status AS final_status", "finished_at")
-    earliest = first_per_key(reported, ["batch_id"], ["finished_at", "update_id"])
-    return open_runs.join(earliest, "batch_id", "left").selectExpr(
-        "*", "update_id IS NULL AS timed_out"
+    timely = (
+        join_lookup(reports, open_runs.select("batch_id", "started_at"), ["batch_id"], "inner")
+        .where(duration() <= seconds)
+        .select("batch_id", "update_id", F.col("status").alias("final_status"), "finished_at")
     )
+    earliest = first_per_key(timely, ["batch_id"], F.struct("finished_at", "update_id"))
+    matched = open_runs.join(earliest, "batch_id", "left")
+    return matched.withColumn("timed_out", F.isnull("update_id"))

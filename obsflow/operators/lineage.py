@@ -4,58 +4,55 @@ Tables are reduced to one row per batch before they meet, so no row is ever mult
 bulk import that wrote much of a table weighs no more than any other run.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.operators import loading
-from obsflow.operators.partitioning import attach
+from obsflow.operators.partitioning import join_lookup, stacked
 from obsflow.operators.quality import STANDARD_CHECKS
 from obsflow.schemas import KEY, MEASURES
-from obsflow.session import materialize
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+from obsflow.scratch import materialize
 
 
 def trace(
     observations: DataFrame, runs: DataFrame, raw_events: DataFrame, results: DataFrame
 ) -> DataFrame:
     """Every observation with its run, its first raw event and the counts of its check results."""
-    evidence = _stacked(
+    evidence = stacked(
         raw_events.select("batch_id", "raw_event_id"),
-        results.selectExpr("batch_id", "status = 'FAIL' AS failed"),
+        results.select("batch_id", (F.col("status") == "FAIL").alias("failed")),
     )
-    figures = exprs(
-        "min(raw_event_id) AS raw_event_id",
-        "count(failed) AS check_results",
-        "count_if(failed) AS failed_results",
+    evidence = evidence.groupBy("batch_id").agg(
+        F.min("raw_event_id").alias("raw_event_id"),
+        F.count("failed").alias("check_results"),
+        F.count_if("failed").alias("failed_results"),
     )
-    ledger = runs.selectExpr(
-        "batch_id", "run_type", "status AS run_status", "started_at AS run_started_at"
+    ledger = runs.select(
+        "batch_id",
+        "run_type",
+        F.col("status").alias("run_status"),
+        F.col("started_at").alias("run_started_at"),
+    )
+    batches = ledger.join(evidence, "batch_id", "full")
+    return (
+        join_lookup(observations.select(*KEY, "batch_id"), batches, ["batch_id"])
+        .select(*KEY, *batches.columns)
+        .fillna(0, ["check_results", "failed_results"])
     )
-    batches = ledger.join(evidence.groupBy("batch_id").agg(*figures), "batch_id", "full")
-    traced = attach(observations.select(*KEY, "batch_id"), batches, ["batch_id"])
-    return traced.fillna({"check_results": 0, "failed_results": 0})
 
 
 def batch_counts(observations: DataFrame, raw_events: DataFrame, results: DataFrame) -> DataFrame:
     """Each batch's rows in the three tables beside the ledger, and its distinct check names."""
-    checks = results.groupBy("batch_id", "check_name").agg(*exprs("count(*) AS checks"))
-    rows = _stacked(
-        raw_events.selectExpr("batch_id", "true AS raw"),
-        observations.selectExpr("batch_id", "true AS observation"),
-        checks.drop("check_name"),
+    rows = stacked(
+        raw_events.select("batch_id", F.lit(True).alias("raw")),
+        observations.select("batch_id", F.lit(True).alias("observation")),
+        results.groupBy("batch_id", "check_name").agg(F.count("*").alias("results")),
     )
     return rows.groupBy("batch_id").agg(
-        *exprs(
-            "count(raw) AS raw_rows",
-            "count(observation) AS observation_rows",
-            "coalesce(sum(checks), 0) AS check_rows",
-            "count(checks) AS check_names",
-        )
+        F.count("raw").alias("raw_rows"),
+        F.count("observation").alias("observation_rows"),
+        F.zeroifnull(F.sum("results")).alias("check_rows"),
+        F.count("results").alias("check_names"),
     )
 
 
@@ -63,49 +60,49 @@ def broken_links(
     observations: DataFrame, runs: DataFrame, raw_events: DataFrame, results: DataFrame
 ) -> DataFrame:
     """One row per batch and way in which the tables contradict its ledger row."""
+    status, rows_loaded = F.col("status"), F.col("rows_loaded")
+    finished = status != "RUNNING"
+    # Bulk imports leave neither raw events nor check results.
+    logged = finished & (F.col("run_type") != "import")
+    got_body = status.isin("SUCCESS", "SKIPPED") | (rows_loaded > 0)
+    lacks_checks = F.col("check_names") < len(STANDARD_CHECKS)
+    problems = F.array(
+        F.when(status.isNull(), "no_run"),
+        F.when(finished & (rows_loaded != F.col("observation_rows")), "row_count_differs"),
+        F.when(logged & got_body & (F.col("raw_rows") == 0), "no_raw"),
+        F.when(logged & (rows_loaded > 0) & lacks_checks, "checks_incomplete"),
+    )
     counted = ["raw_rows", "observation_rows", "check_rows"]
-    batches = (
-        runs.select("batch_id", "run_type", "status", "rows_loaded")
-        .join(batch_counts(observations, raw_events, results), "batch_id", "full")
+    return (
+        runs.join(batch_counts(observations, raw_events, results), "batch_id", "full")
         .fillna(0, [*counted, "check_names"])
+        .select("batch_id", F.explode(problems).alias("problem"), *counted)
+        .where(F.isnotnull("problem"))
     )
-    logged = "status != 'RUNNING' AND run_type != 'import'"
-    breaks = {
-        "no_run": "status IS NULL",
-        "row_count_differs": "status != 'RUNNING' AND rows_loaded != observation_rows",
-        "no_raw": (
-            f"{logged} AND raw_rows = 0 AND (status IN ('SUCCESS', 'SKIPPED') OR rows_loaded > 0)"
-        ),
-        "checks_incomplete": (
-            f"{logged} AND rows_loaded > 0 AND check_names < {len(STANDARD_CHECKS)}"
-        ),
-    }
-    found = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in breaks.items())
-    problems = batches.selectExpr("batch_id", f"explode(array({found})) AS problem", *counted)
-    return problems.where("problem IS NOT NULL")
 
 
 def reconcile(raw_events: DataFrame, observations: DataFrame) -> DataFrame:
     """For each key that the raw layer can load, whether the curated table has it unchanged."""
-    measures = f"struct({', '.join(MEASURES)})"
+    measures = F.struct(*MEASURES)
     firsts = loading.first_raw_events(raw_events)
-    expected = materialize(
-        firsts.selectExpr(*KEY, "raw_event_id", f"{measures} AS expected"), "expected"
-    )
+    expected = materialize(firsts.select(*KEY, "raw_event_id", measures.alias("raw")), "expected")
     stored = loading.DateSpan.of(expected).restrict(observations)
-    compared = attach(stored, expected, KEY, "inner").groupBy(*KEY)
-    counts = compared.agg(
-        *exprs("count(*) AS stored_rows", f"count_if({measures} != expected) AS differing_rows")
+    counts = (
+        join_lookup(stored, expected, KEY, "inner")
+        .groupBy(*KEY)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_if(measures != F.col("raw")).alias("differing_rows"),
+        )
+    )
+    verdict = (
+        F.when(F.col("stored_rows") == 0, "MISSING")
+        .when(F.col("differing_rows") > 0, "DIFFERS")
+        .otherwise("MATCHES")
     )
     return (
-        expected.drop("expected")
+        expected.drop("raw")
         .join(counts, KEY, "left")
-        .fillna({"stored_rows": 0, "differing_rows": 0})
-        .selectExpr(
-            "*",
-            """CASE WHEN stored_rows = 0 THEN 'MISSING'
-                    WHEN differing_rows > 0 THEN 'DIFFERS'
-                    ELSE 'MATCHES'
-               END AS verdict""",
-        )
+        .fillna(0, ["stored_rows", "differing_rows"])
+        .withColumn("verdict", verdict)
     )

@@ -4,32 +4,38 @@ A response is *loadable* if its city is listed and its first day has no problem.
 responses for one city, source and date the first wins, unless that key is stored already.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import exprs, literal
+from obsflow.functions import is_true
 from obsflow.functions.dates import year_month
 from obsflow.operators.bodies import with_first_day
-from obsflow.operators.partitioning import attach, first_per_key
+from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
 from obsflow.schemas import KEY, MEASURES
-from obsflow.session import materialize
+from obsflow.scratch import materialize
 
-# The partition of the curated table that a row belongs to.
-PERIOD = f"coalesce({year_month()}, 'undated')"
+REQUESTED_DAY = ["city", "source", "requested_date"]
 
-# The response got past the null-temperature guard and names a key.
-REACHES_KEY = """(
-    has_temperature_arrays AND NOT has_null_temperature AND observation_date IS NOT NULL
-    AND problem IS DISTINCT FROM 'unknown_city'
-) IS TRUE"""
 
+def period() -> Column:
+    """The partition of the curated table that a row belongs to: its month, or 'undated'."""
+    return F.coalesce(year_month(), F.lit("undated"))
 
-def in_periods(periods: Sequence[str]) -> str:
-    """Expression: the row belongs to one of these partitions of the curated table."""
-    return f"{PERIOD} IN ({', '.join(map(literal, periods))})" if periods else "false"
+
+def is_loadable() -> Column:
+    return F.isnull("problem")
+
+
+def has_problem(name: str) -> Column:
+    return F.col("problem").eqNullSafe(name)
+
+
+def reaches_key() -> Column:
+    """The response got past the null-temperature guard and names a key."""
+    guarded = F.col("has_temperature_arrays") & ~F.col("has_null_temperature")
+    return is_true(guarded & F.isnotnull("observation_date") & ~has_problem("unknown_city"))
 
 
 @dataclass(frozen=True)
@@ -42,13 +48,14 @@ class DateSpan:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "DateSpan":
-        dates = rows.where("observation_date IS NOT NULL").select("observation_date").distinct()
-        bounds = exprs(f"collect_set({PERIOD})", "min(observation_date)", "max(observation_date)")
+        dates = rows.select("observation_date").dropna().distinct()
+        # The calendar bounds the number of months.
+        bounds = F.collect_set(period()), F.min("observation_date"), F.max("observation_date")
         periods, first, last = dates.agg(*bounds).first()
         return cls(sorted(periods), first, last)
 
     def whole_months(self, observations: DataFrame) -> DataFrame:
-        return observations.where(in_periods(self.periods))
+        return observations.where(period().isin(self.periods))
 
     def restrict(self, observations: DataFrame) -> DataFrame:
         in_range = observations.where(F.col("observation_date").between(self.first, self.last))
@@ -63,44 +70,57 @@ def parse_responses(responses: DataFrame, *kept: str) -> DataFrame:
 
 def of_listed_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     # An inner join, because a semi join would be moved below the parsing and shuffle the bodies.
-    return rows.join(cities.select("city"), "city")
+    return join_lookup(rows, cities.select("city"), ["city"], "inner")
+
+
+def with_listed_flag(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add ``is_listed``: whether the row's city is in ``cities``."""
+    listed = cities.select("city", F.lit(True).alias("is_listed"))
+    return join_lookup(rows, listed, ["city"]).fillna({"is_listed": False})
 
 
 def flag_unknown_cities(parsed: DataFrame, cities: DataFrame) -> DataFrame:
     """Make an unlisted city a row's problem, ahead of whatever is wrong with its body."""
-    listed = cities.selectExpr("city", "true AS is_listed")
-    return parsed.join(listed, "city", "left").selectExpr(
-        "* EXCEPT (problem, field, is_listed)",
-        "if(is_listed, problem, 'unknown_city') AS problem",
-        "if(is_listed, field, NULL) AS field",
-    )
+    listed = F.col("is_listed")
+    verdict = {
+        "problem": F.when(listed, F.col("problem")).otherwise("unknown_city"),
+        "field": F.when(listed, F.col("field")),
+    }
+    return with_listed_flag(parsed, cities).withColumns(verdict).drop("is_listed")
 
 
 def loadable_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The key and values of each loadable response, with repeats of a request left in."""
-    loadable = parse_responses(responses).where("problem IS NULL")
+    loadable = parse_responses(responses).where(is_loadable())
     return of_listed_cities(loadable.select("request_id", *KEY, *MEASURES, "code_text"), cities)
 
 
+def first_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each key's first loadable response."""
+    return first_per_key(loadable_responses(responses, cities), KEY, "request_id")
+
+
 def first_raw_events(raw_events: DataFrame) -> DataFrame:
     """What the raw layer says each key should hold: the values of its first loadable event."""
     events = raw_events.select("raw_event_id", "batch_id", "city", "source", "raw_payload")
-    loadable = with_first_day(events, "raw_payload", wrapped=True).where("problem IS NULL")
+    loadable = with_first_day(events, "raw_payload", wrapped=True).where(is_loadable())
     values = loadable.select(*KEY, "raw_event_id", "batch_id", *MEASURES, "code_text")
-    return first_per_key(values, KEY, ["raw_event_id"])
+    return first_per_key(values, KEY, "raw_event_id")
 
 
 def describe_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``weather_condition``. A code that isn't listed is named by its ``code_text``."""
-    unknown = "concat('Unknown weather code: ', coalesce(code_text, 'None'))"
-    return rows.join(codes, "weather_code", "left").selectExpr(
-        "* EXCEPT (description)", f"coalesce(description, {unknown}) AS weather_condition"
+    unknown = F.concat(F.lit("Unknown weather code: "), F.coalesce("code_text", F.lit("None")))
+    return (
+        join_lookup(rows, codes, ["weather_code"])
+        .withColumn("weather_condition", F.coalesce("description", unknown))
+        .drop("description")
     )
 
 
 def with_stored_flag(rows: DataFrame, observations: DataFrame) -> DataFrame:
     """Add ``already_stored`` to rows that each have a different key."""
-    stored = observations.select(*KEY).distinct().selectExpr("*", "true AS already_stored")
+    stored = observations.select(*KEY).distinct().withColumn("already_stored", F.lit(True))
     return rows.join(stored, KEY, "left").fillna({"already_stored": False})
 
 
@@ -110,58 +130,66 @@ def not_stored(rows: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def new_observations(responses: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
-    """The rows that an ingest of ``responses`` would add to ``observations``."""
-    firsts = first_per_key(loadable_responses(responses, cities), KEY, ["request_id"])
-    firsts = materialize(firsts, "first-responses")
+    """The measures that an ingest of ``responses`` would add to ``observations``."""
+    firsts = materialize(first_responses(responses, cities).drop("code_text"), "first-responses")
     return not_stored(firsts, DateSpan.of(firsts).restrict(observations))
 
 
 def preview_keys(responses: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
     """Each incoming key with its number of requests, the first of them and whether it's stored."""
     requests = loadable_responses(responses, cities).select("request_id", *KEY).distinct()
-    figures = exprs("count(*) AS request_count", "min(request_id) AS first_request_id")
-    keys = materialize(requests.groupBy(*KEY).agg(*figures), "incoming-keys")
+    keys = requests.groupBy(*KEY).agg(
+        F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id")
+    )
+    keys = materialize(keys, "incoming-keys")
     return with_stored_flag(keys, DateSpan.of(keys).restrict(observations))
 
 
 def with_key_claims(
-    rows: DataFrame, observations: DataFrame, claimants: DataFrame, turn: str
+    rows: DataFrame, observations: DataFrame, claims_key: Column, turn: Column
 ) -> DataFrame:
     """Add ``already_stored`` and ``first_turn``, the least ``turn`` among the key's claimants."""
-    claims = claimants.selectExpr(*KEY, f"{turn} AS turn", "false AS stored").unionByName(
-        observations.selectExpr(*KEY, "true AS stored"), allowMissingColumns=True
+    claims = stacked(
+        rows.where(claims_key).select(*KEY, turn.alias("turn")),
+        observations.select(*KEY, F.lit(True).alias("stored")),
+    )
+    keys = claims.groupBy(*KEY).agg(
+        F.min("turn").alias("first_turn"), F.max("stored").alias("already_stored")
     )
-    figures = exprs("min(turn) AS first_turn", "max(stored) AS already_stored")
-    return attach(rows, claims.groupBy(*KEY).agg(*figures), KEY).fillna({"already_stored": False})
+    return join_lookup(rows, keys, KEY).fillna({"already_stored": False})
 
 
-def with_outcomes(runs: DataFrame, observations: DataFrame, turn: str) -> DataFrame:
+def with_outcomes(runs: DataFrame, observations: DataFrame, turn: Column) -> DataFrame:
     """Add the ``outcome`` each run would have if they went one by one in the order of ``turn``.
 
     A run is SKIPPED for a null temperature, or because its key is stored or was loaded earlier.
     The key is looked up before the remaining arrays are read, so a flaw in those makes a run
     FAILED only if the key is still free. A run without any problem is then LOADED.
     """
-    claimed = with_key_claims(runs, observations, runs.where("problem IS NULL"), turn)
-    return claimed.selectExpr(
-        "* EXCEPT (first_turn, already_stored)",
-        f"""CASE WHEN problem = 'null_temperature' THEN 'SKIPPED'
-                 WHEN {REACHES_KEY} AND (already_stored OR first_turn < {turn}) THEN 'SKIPPED'
-                 WHEN problem IS NULL THEN 'LOADED'
-                 ELSE 'FAILED'
-            END AS outcome""",
+    taken = F.col("already_stored") | (F.col("first_turn") < turn)
+    outcome = (
+        F.when(has_problem("null_temperature") | reaches_key() & taken, "SKIPPED")
+        .when(is_loadable(), "LOADED")
+        .otherwise("FAILED")
     )
+    claimed = with_key_claims(runs, observations, is_loadable(), turn)
+    return claimed.withColumn("outcome", outcome).drop("first_turn", "already_stored")
+
+
+def response_runs(responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """One parsed run per request, however often it was delivered."""
+    parsed = parse_responses(responses, "run_type", "requested_date", "fetch_error")
+    return flag_unknown_cities(parsed.distinct(), cities)
 
 
 def first_answers(responses: DataFrame) -> DataFrame:
     """The earliest response for each city, source and requested date, parsed."""
     parsed = parse_responses(responses, "requested_date", "fetch_error")
-    return first_per_key(parsed, ["city", "source", "requested_date"], ["request_id"])
+    return first_per_key(parsed, REQUESTED_DAY, "request_id")
 
 
 def with_answers(planned: DataFrame, answers: DataFrame, cities: DataFrame) -> DataFrame:
     """Give each planned run its day's answer. A run without one has the problem no_response."""
-    answered = attach(planned, answers, ["city", "source", "requested_date"]).selectExpr(
-        "* EXCEPT (problem)", "if(request_id IS NULL, 'no_response', problem) AS problem"
-    )
+    problem = F.when(F.isnull("request_id"), "no_response").otherwise(F.col("problem"))
+    answered = join_lookup(planned, answers, REQUESTED_DAY).withColumn("problem", problem)
     return flag_unknown_cities(answered, cities)

@@ -1,25 +1,45 @@
 """Small models of the curated table: yearly curves, forecasts, likely codes and climate types."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
-from obsflow.operators.climate import MIDPOINT, PLAUSIBLE, city_days, dated, trailing
+from obsflow.functions import ColumnOrName, sum_of
+from obsflow.operators.days import (
+    city_days,
+    dated,
+    day_average,
+    has_temperatures,
+    is_plausible,
+    trailing,
+    with_day_number,
+)
+from obsflow.operators.partitioning import join_lookup
 from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
-from obsflow.session import materialize
+from obsflow.scratch import materialize
 
-_PLAUSIBLE_TEMPERATURES = f"{HIGH} {PLAUSIBLE} AND {LOW} {PLAUSIBLE}"
+_DAYS_PER_YEAR = 365.25
+# The forecast looks at the mean high of so many days before the predicted one.
+_FORECAST_SPANS = (2, 7, 21)
+_CLUSTERING_ATTEMPTS = 10
 
 
-def _with_features(rows: DataFrame, *features: str) -> DataFrame:
-    values = F.expr(f"CAST(array({', '.join(features)}) AS array<double>)")
-    return rows.withColumn("features", array_to_vector(values))
+def _vector(*features: ColumnOrName) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+
+
+def _is_before(day: date) -> Column:
+    return F.col("day") < F.lit(day.isoformat()).cast("date")
+
+
+def _clamp(value: Column, least: float, greatest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
 
 
 def seasonal_curves(observations: DataFrame, min_days: int = 365) -> DataFrame:
@@ -29,41 +49,44 @@ def seasonal_curves(observations: DataFrame, min_days: int = 365) -> DataFrame:
     closed formula.
     """
     days = city_days(
-        observations.where(_PLAUSIBLE_TEMPERATURES),
-        "count(*) AS n",
-        f"avg({MIDPOINT}) AS y",
-        f"var_pop({MIDPOINT}) AS scatter",
+        observations.where(is_plausible(HIGH) & is_plausible(LOW)),
+        F.count("*").alias("rows"),
+        F.avg(day_average()).alias("y"),
+        F.var_pop(day_average()).alias("scatter"),
     )
-    angle = "2 * pi() * datediff(day, DATE '2000-01-01') / 365.25e0"
-    pairs = ["cc", "cs", "ss", "cy", "sy", "yy"]
-    means = (
-        days.selectExpr("*", f"cos({angle}) AS c", f"sin({angle}) AS s")
+    angle = F.datediff("day", F.lit("2000-01-01").cast("date")) * (2 * math.pi / _DAYS_PER_YEAR)
+    c, s, y, rows = map(F.col, ("c", "s", "y", "rows"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(rows * value) / F.sum(rows)
+
+    def covariance(left: Column, right: Column) -> Column:
+        return mean(left * right) - mean(left) * mean(right)
+
+    pairs = {"cc": (c, c), "cs": (c, s), "ss": (s, s), "cy": (c, y), "sy": (s, y), "yy": (y, y)}
+    moments = (
+        days.withColumns({"c": F.cos(angle), "s": F.sin(angle)})
         .groupBy("city")
         .agg(
-            *exprs(
-                "count(*) AS days",
-                "sum(n) AS observation_count",
-                *[f"sum(n * {term}) / sum(n) AS {term}" for term in ("c", "s", "y", "scatter")],
-                *[f"sum(n * {a} * {b}) / sum(n) AS {a}{b}" for a, b in pairs],
-            )
+            F.count("*").alias("days"),
+            F.sum(rows).alias("observation_count"),
+            *[mean(F.col(name)).alias(name) for name in ("c", "s", "y", "scatter")],
+            *[covariance(*pair).alias(name) for name, pair in pairs.items()],
         )
-        .where(f"days >= {min_days:d}")
-    )
-    covariances = means.selectExpr(
-        f"* EXCEPT ({', '.join(pairs)})", *[f"{a}{b} - {a} * {b} AS {a}{b}" for a, b in pairs]
-    )
-    fitted = covariances.selectExpr(
-        "*",
-        "try_divide(cy * ss - sy * cs, cc * ss - cs * cs) AS cos_f",
-        "try_divide(sy * cc - cy * cs, cc * ss - cs * cs) AS sin_f",
+        .where(F.col("days") >= min_days)
     )
-    return fitted.selectExpr(
+    cc, cs, ss, cy, sy, yy = map(F.col, pairs)
+    determinant = cc * ss - cs * cs
+    cos_f = F.try_divide(cy * ss - sy * cs, determinant)
+    sin_f = F.try_divide(sy * cc - cy * cs, determinant)
+    unexplained = F.col("scatter") + yy - cos_f * cy - sin_f * sy
+    return moments.select(
         "city",
         "observation_count",
-        "y - cos_f * c - sin_f * s AS mean_f",
-        "cos_f",
-        "sin_f",
-        "sqrt(greatest(scatter + yy - cos_f * cy - sin_f * sy, 0)) AS rmse_f",
+        (y - cos_f * c - sin_f * s).alias("mean_f"),
+        cos_f.alias("cos_f"),
+        sin_f.alias("sin_f"),
+        F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse_f"),
     )
 
 
@@ -71,107 +94,105 @@ def forecast_highs(observations: DataFrame, train_before: date) -> DataFrame:
     """Predict each city's high from the days before it, from ``train_before`` on.
 
     One linear model for all cities learns how the next high moves back from yesterday's towards
-    the recent averages, and how the season's trend carries on.
+    the recent averages. Without any days to learn from, the prediction is yesterday's high.
     """
-    days = city_days(observations.where(f"{HIGH} {PLAUSIBLE}"), f"avg({HIGH}) AS high")
-    spans = (2, 7, 21, 60)
-    history = days.selectExpr(
-        "*",
-        f"avg(high) {trailing(1, until=1)} AS previous",
-        *[f"avg(high) {trailing(span, until=1)} AS mean_{span}" for span in spans],
+    days = city_days(observations.where(is_plausible(HIGH)), F.avg(HIGH).alias("high"))
+    previous = F.col("previous")
+    means = {f"mean_{n}": F.avg("high").over(trailing(n, ending=1)) for n in _FORECAST_SPANS}
+    history = with_day_number(days).withColumns(
+        {"previous": F.max("high").over(trailing(1, ending=1)), **means}
     )
-    history = materialize(history.where("previous IS NOT NULL"), "history")
-    features = [f"(mean_{span} - previous)" for span in spans]
-    training = history.where(f"day < DATE '{train_before}'")
-    training = _with_features(training, *features).withColumn("label", F.expr("high - previous"))
-    change = "0"
+    history = materialize(history.where(previous.isNotNull()), "history")
+
+    features = [F.col(name) - previous for name in means]
+    training = history.where(_is_before(train_before))
+    change = F.lit(0.0)
     if not training.isEmpty():
-        learner = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-        model = learner.fit(training)
-        terms = [f"double('{w}') * {name}" for w, name in zip(model.coefficients, features)]
-        change = f"nanvl({' + '.join(terms)} + double('{model.intercept}'), 0)"
-    return history.where(f"day >= DATE '{train_before}'").selectExpr(
+        examples = training.select(_vector(*features), (F.col("high") - previous).alias("label"))
+        model = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(examples)
+        terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
+        change = F.nanvl(sum_of(terms) + model.intercept, change)
+    return history.where(~_is_before(train_before)).select(
         "city",
-        "day AS observation_date",
-        "previous AS previous_high_f",
-        "high AS actual_high_f",
-        f"previous + {change} AS predicted_high_f",
+        F.col("day").alias("observation_date"),
+        previous.alias("previous_high_f"),
+        F.col("high").alias("actual_high_f"),
+        (previous + change).alias("predicted_high_f"),
     )
 
 
+def _weather_grid() -> dict[str, Column]:
+    """A day's measures as a cell of a fixed grid. Precipitation is on a logarithmic scale."""
+    rain = F.col(PRECIPITATION)
+    return {
+        "rain": F.when(rain > 0, F.rint(4 * F.ln(_clamp(rain, 0, 20) + 1e-3))).otherwise(-40),
+        "warmth": F.rint(_clamp(F.col(HIGH), -80, 135) / 2),
+        "swing": F.rint(_clamp(F.col(HIGH) - F.col(LOW), 0, 60) / 2),
+    }
+
+
 def impute_codes(observations: DataFrame, codes: DataFrame, train_before: date) -> DataFrame:
     """Suggest a code from the measures for every complete row that isn't used for training.
 
     A decision tree learns from the rows before ``train_before`` that have a listed code. It is
     trained on their counts per cell of a fixed grid, so training costs the same for any table.
     """
-    grid = {
-        "rain": f"if({PRECIPITATION} > 0, rint(4 * ln(least({PRECIPITATION}, 20) + 1e-3)), -40)",
-        "warmth": f"rint(least(greatest({HIGH}, -80), 135) / 2)",
-        "swing": f"rint(least(greatest({HIGH} - {LOW}, 0), 60) / 2)",
-    }
-    complete = f"{HIGH} IS NOT NULL AND {LOW} IS NOT NULL AND {PRECIPITATION} IS NOT NULL"
-    listed = codes.selectExpr("weather_code", "true AS is_listed")
-    rows = (
-        dated(observations.where(complete))
-        .join(listed, "weather_code", "left")
-        .selectExpr(
-            *KEY,
-            "if(is_listed, 'test', 'impute') AS role",
-            "weather_code",
-            f"is_listed IS TRUE AND day < DATE '{train_before}' AS trains",
-            *[f"{cell} AS {name}" for name, cell in grid.items()],
-        )
-    )
-    cells = materialize(rows.where("trains").groupBy(*grid, "weather_code").count(), "cells")
+    grid = _weather_grid()
+    complete = dated(observations.where(has_temperatures() & F.isnotnull(PRECIPITATION)))
+    listed = codes.select("weather_code", F.lit("test").alias("role"))
+    rows = join_lookup(complete, listed, ["weather_code"]).fillna({"role": "impute"})
+    rows = rows.withColumns(grid)
+    trains = (F.col("role") == "test") & _is_before(train_before)
+    unseen = rows.where(~trains).select(*KEY, "role", "weather_code", _vector(*grid))
+
+    cells = materialize(rows.where(trains).groupBy(*grid, "weather_code").count(), "cells")
+    # These are among the listed codes, which are a fixed few.
     classes = sorted(row[0] for row in cells.select("weather_code").distinct().collect())
-    shown, unseen = [*KEY, "role", "weather_code"], rows.where("NOT trains")
-    if len(classes) < 2:
-        return unseen.select(*shown, F.lit(max(classes, default=None)).cast("bigint").alias("predicted_code"))
-    known = f"array({', '.join(f'{code}L' for code in classes)})"
-    label = F.expr(f"double(array_position({known}, weather_code) - 1)")
-    described = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    training = _with_features(cells, *grid).select("*", label.alias("label", metadata=described))
-    tree = DecisionTreeClassifier(
-        weightCol="count", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.002, seed=1
-    )
-    model = tree.fit(training).setProbabilityCol("").setRawPredictionCol("")
-    predicted = model.transform(_with_features(unseen, *grid))
-    return predicted.selectExpr(*shown, f"{known}[int(prediction)] AS predicted_code")
+    known = F.lit(classes).cast("array<bigint>")
+    predicted = unseen.withColumn("prediction", F.lit(0))
+    if len(classes) > 1:
+        label = (F.array_position(known, F.col("weather_code")) - 1).cast("double")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        tree = DecisionTreeClassifier(
+            weightCol="count", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.002, seed=1
+        )
+        model = tree.fit(cells.select(_vector(*grid), "count", label.alias("label", metadata=nominal)))
+        predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(unseen)
+    code = F.get(known, F.col("prediction").cast("int"))
+    return predicted.withColumn("predicted_code", code).drop("features", "prediction")
 
 
 def climate_types(observations: DataFrame, types: int = 6, min_rows: int = 30) -> DataFrame:
     """Cluster cities with k-means by standardised mean temperature, daily range and wet share."""
-    traits = {
-        "avg_temperature_f": f"avg({MIDPOINT})",
-        "avg_range_f": f"avg({HIGH} - {LOW})",
-        "wet_share": f"count_if({PRECIPITATION} > 0) / count(*)",
-    }
-    usable = observations.where(f"{_PLAUSIBLE_TEMPERATURES} AND {PRECIPITATION} >= 0")
-    cities = usable.groupBy("city").agg(
-        *exprs("count(*) AS rows", *[f"{figure} AS {name}" for name, figure in traits.items()])
+    rain = F.col(PRECIPITATION)
+    cities = (
+        observations.where(is_plausible(HIGH) & is_plausible(LOW) & (rain >= 0))
+        .groupBy("city")
+        .agg(
+            F.avg(day_average()).alias("avg_temperature_f"),
+            F.avg(F.col(HIGH) - F.col(LOW)).alias("avg_range_f"),
+            (F.count_if(rain > 0) / F.count("*")).alias("wet_share"),
+            F.count("*").alias("rows"),
+        )
     )
-    cities = materialize(cities.where(f"rows >= {min_rows:d}").drop("rows"), "climates")
+    cities = materialize(cities.where(F.col("rows") >= min_rows).drop("rows"), "climates")
+
     # Traits that differ only by the rounding error of their sums count as equal.
-    rounded = [f"round({name}, 9)" for name in traits]
-    different, *moments = cities.selectExpr(
-        f"count(DISTINCT {', '.join(rounded)})",
-        *[f"struct(avg({value}), stddev_pop({value}))" for value in rounded],
-    ).first()
+    traits = [F.round(name, 9) for name in cities.columns if name != "city"]
+    moments = [F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits]
+    different, *moments = cities.agg(F.count_distinct(*traits), *moments).first()
     types = min(types, different)
     if types < 2:
-        return cities.selectExpr("*", "0 AS cluster")
-    scaled = [
-        f"({value} - double('{mean}')) / double('{deviation}')" if deviation > 1e-10 else "0"
-        for value, (mean, deviation) in zip(rounded, moments)
+        return cities.withColumn("cluster", F.lit(0))
+    standardised = [
+        (trait - mean) / deviation if deviation > 1e-10 else F.lit(0.0)
+        for trait, (mean, deviation) in zip(traits, moments)
     ]
-    points = _with_features(cities, *scaled)
-    for attempt in range(1, 11):
-        learner = KMeans(
-            k=types, initSteps=2 * attempt, maxIter=100, tol=1e-2, seed=attempt,
-            predictionCol="cluster",
-        )
-        model = learner.fit(points)
+    points = cities.select("*", _vector(*standardised))
+    # With many equal cities, the random start may find fewer different centres than are wanted.
+    for attempt in range(1, _CLUSTERING_ATTEMPTS + 1):
+        learner = KMeans(k=types, initSteps=2 * attempt, maxIter=100, tol=1e-2, seed=attempt)
+        model = learner.setPredictionCol("cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == types:
             return model.transform(points).drop("features")
     raise RuntimeError(f"Could not find {types} non-empty clusters.")

@@ -1,110 +1,16 @@
-"""Find cities near one another without comparing all pairs, however densely they lie.
-
-Places are points in space, so the date line and the poles are nothing special. Space is cut
-into cubes, and each searching point looks only at the cubes within its reach. A cube whose
-bounding box settles the question counts as a whole, one with few places is opened, and only a
-crowded one on the edge of the reach is cut into eight and looked at again.
-"""
-
-from collections.abc import Sequence
-from functools import reduce
+"""What nearby cities are good for: spotting aliases, and standing in for a missing day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.functions.dates import each_day
-from obsflow.operators.climate import HAS_TEMPERATURES, city_days
+from obsflow.functions.sphere import AXES, position
 from obsflow.operators.components import connected_components
-from obsflow.operators.partitioning import attach
+from obsflow.operators.days import by_day, city_days, has_temperatures
+from obsflow.operators.partitioning import join_lookup
+from obsflow.operators.proximity import PLACES_PER_CUBE, Search
 from obsflow.schemas import HIGH, LOW
-from obsflow.session import materialize
-
-EARTH_RADIUS_KM = 6371
-PLACES_PER_CUBE = 64
-
-_AXES = "xyz"
-_CUBE = [f"cube_{axis}" for axis in _AXES]
-# By then a cube is smaller than the error of a coordinate.
-_MAX_HALVINGS = 40
-
-
-def _points(cities: DataFrame) -> DataFrame:
-    ring = f"{EARTH_RADIUS_KM} * cos(radians(latitude))"
-    return cities.selectExpr(
-        "city",
-        f"{ring} * cos(radians(longitude)) AS x",
-        f"{ring} * sin(radians(longitude)) AS y",
-        f"{EARTH_RADIUS_KM} * sin(radians(latitude)) AS z",
-    )
-
-
-def _metres(gap: str) -> str:
-    """The great-circle distance in whole metres, from a template for the gap along each axis."""
-    chord = f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in _AXES)})"
-    return f"rint(2e3 * {EARTH_RADIUS_KM} * asin(least({chord} / {2 * EARTH_RADIUS_KM}, 1)))"
-
-
-def _search(
-    seekers: DataFrame,
-    places: DataFrame,
-    reach_km: float,
-    *,
-    sharing: Sequence[str] = (),
-    nearest_only: bool = False,
-    places_per_cube: int = PLACES_PER_CUBE,
-) -> DataFrame:
-    """Rows of a seeker and a bundle of places in reach: ``metres``, ``label`` and ``weight``.
-
-    Seekers are identified by ``city`` and the columns they are ``sharing`` with their places.
-    A bundle holds ``weight`` places that all have the same label, or, if only the nearest place
-    is wanted, that are all equally far and of which the least label is given.
-    """
-    reach, margin = round(reach_km * 1000), reach_km + 0.001
-    seeker, cube, side = ["city", *sharing], [*sharing, *_CUBE], 2 * margin
-    position = [f"from_{axis}" for axis in _AXES]
-    frontier = seekers.selectExpr(*seeker, *[f"{axis} AS from_{axis}" for axis in _AXES])
-    for axis in _AXES:
-        ends = (f"floor((from_{axis} {sign} {margin!r}e0) / {side!r}e0)" for sign in "-+")
-        frontier = frontier.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS cube_{axis}")
-    settled = "nearest = farthest" if nearest_only else f"farthest <= {reach} AND label = top_label"
-    found = []
-    for halvings in range(_MAX_HALVINGS + 1):
-        places = places.selectExpr(
-            *sharing, "label", *_AXES, *[f"floor({a} / double('{side!r}')) cube_{a}" for a in _AXES]
-        )
-        box = [f"{bound}({axis}) AS {bound}_{axis}" for axis in _AXES for bound in ("min", "max")]
-        cubes = places.groupBy(*cube).agg(
-            *exprs("count(*) AS weight", "min(label) AS label", "max(label) AS top_label", *box)
-        )
-        pairs = attach(frontier, cubes, cube, "inner").selectExpr(
-            "*",
-            f"{_metres('greatest(min_{0} - from_{0}, from_{0} - max_{0}, 0)')} AS nearest",
-            f"{_metres('greatest(from_{0} - min_{0}, max_{0} - from_{0})')} AS farthest",
-        )
-        pairs = pairs.where(f"nearest <= {reach}")
-        if nearest_only:
-            bound = f"min(farthest) OVER (PARTITION BY {', '.join(seeker)})"
-            pairs = pairs.selectExpr("*", f"{bound} AS bound").where("nearest <= bound")
-        is_small = f"weight <= {places_per_cube:d}" if halvings < _MAX_HALVINGS else "true"
-        step = f"CASE WHEN {settled} THEN 'whole' WHEN {is_small} THEN 'open' ELSE 'cut' END AS step"
-        pairs = pairs.selectExpr(*seeker, *position, *_CUBE, "nearest", "label", "weight", step)
-        pairs = materialize(pairs, "cubes")
-
-        whole = pairs.where("step = 'whole'").selectExpr(*seeker, "nearest metres", "label", "weight")
-        opened = pairs.where("step = 'open'").drop("label").join(places, cube)
-        opened = opened.selectExpr(*seeker, f"{_metres('{0} - from_{0}')} metres", "label", "1L")
-        found += [whole, opened.where(f"metres <= {reach}")]
-
-        frontier = pairs.where("step = 'cut'").select(*seeker, *position, *_CUBE)
-        if frontier.isEmpty():
-            break
-        crowded = frontier.select(*cube).distinct()
-        places = materialize(attach(places, crowded, cube, "left_semi"), "places")
-        for name in _CUBE:
-            halves = f"explode(array(2 * {name}, 2 * {name} + 1)) AS {name}"
-            frontier = frontier.selectExpr(f"* EXCEPT ({name})", halves)
-        side /= 2
-    return reduce(DataFrame.union, found)
+from obsflow.scratch import materialize
 
 
 def city_groups(
@@ -113,26 +19,31 @@ def city_groups(
     """Group the cities that lie within ``link_km`` of one another, directly or through a chain.
 
     Cities in one *patch*, a cube of half that length, are all linked. So chains are followed
-    between patches, of which each has only a few neighbours.
+    between patches, of which at most a few hundred are within the reach of any city.
     """
-    if link_km < 0.1:
-        raise ValueError("link_km must be at least 0.1")
-    steps = (f"shiftleft(floor({a} / {link_km / 2!r}e0) + {1 << 19}, {20 * n})" for n, a in enumerate(_AXES))
-    points = _points(cities).selectExpr("*", f"{' + '.join(steps)} AS patch")
-    places = points.withColumnRenamed("patch", "label")
-    links = _search(points, places, link_km, places_per_cube=places_per_cube)
-    near = links.groupBy("city").agg(
-        *exprs("sum(weight) - 1 AS neighbour_count", "collect_set(label) AS patches")
+    if link_km <= 0:
+        raise ValueError("link_km must be positive")
+    patch = F.concat_ws(",", *[F.floor(F.col(axis) / (link_km / 2)) for axis in AXES])
+    points = cities.select("city", *position()).withColumn("patch", patch)
+    places = points.select(*AXES, F.col("patch").alias("label"))
+    near = (
+        Search(link_km, places_per_cube=places_per_cube)
+        .run(points, places)
+        .groupBy("city")
+        .agg((F.sum("weight") - 1).alias("neighbour_count"), F.collect_set("label").alias("linked"))
     )
-    near = materialize(points.select("city", "patch").join(near, "city", "left"), "neighbours")
-    components = connected_components(near.selectExpr("patch AS a", "explode(patches) AS b"))
-    members = attach(near, components.withColumnRenamed("node", "patch"), ["patch"]).selectExpr(
-        "city", "coalesce(component, patch) AS component", "coalesce(neighbour_count, 0) neighbours"
+    near = materialize(near.join(points.select("city", "patch"), "city"), "neighbours")
+    links = near.select(F.col("patch").alias("a"), F.explode("linked").alias("b"))
+    components = connected_components(links).withColumnRenamed("node", "patch")
+    members = join_lookup(near, components, ["patch"]).select(
+        "city", F.coalesce("component", "patch").alias("component"), "neighbour_count"
     )
     members = materialize(members, "members")
-    groups = members.groupBy("component").agg(*exprs("min(city) group_city", "count(*) group_size"))
-    return attach(members, groups, ["component"]).selectExpr(
-        "city", "group_city", "group_size", "neighbours AS neighbour_count"
+    groups = members.groupBy("component").agg(
+        F.min("city").alias("group_city"), F.count("*").alias("group_size")
+    )
+    return join_lookup(members, groups, ["component"]).select(
+        "city", "group_city", "group_size", "neighbour_count"
     )
 
 
@@ -143,26 +54,25 @@ def fill_from_nearest(
     places_per_cube: int = PLACES_PER_CUBE,
 ) -> DataFrame:
     """Each day that a listed city lacks, with the temperatures of the nearest city that has it."""
-    days = city_days(
-        observations.where(HAS_TEMPERATURES), f"max({HIGH}) AS {HIGH}", f"min({LOW}) AS {LOW}"
-    )
-    days = materialize(days.join(_points(cities), "city"), "city-days")
-    following = "lead(day) OVER (PARTITION BY city ORDER BY day) AS next_day"
-    missing = days.selectExpr("*", following).selectExpr(
-        "city", *_AXES, f"{each_day('day + 1', 'next_day - 1')} AS day"
+    complete = observations.where(has_temperatures())
+    days = city_days(complete, F.max(HIGH).alias(HIGH), F.min(LOW).alias(LOW))
+    days = days.join(cities.select("city", *position()), "city")
+    days = materialize(days.withColumn("next_day", F.lead("day").over(by_day("city"))), "city-days")
+    missing = days.select(
+        "city", *AXES, each_day(F.date_add("day", 1), F.date_sub("next_day", 1)).alias("day")
     )
-    missing = materialize(missing, "missing-days")
-    donors = days.selectExpr("day", *_AXES, "city AS label")
-    offers = _search(
-        missing, donors, reach_km, sharing=["day"], nearest_only=True, places_per_cube=places_per_cube
+    donors = days.select("day", *AXES, F.struct("city", HIGH, LOW).alias("label"))
+    nearest = (
+        Search(reach_km, ["day"], nearest_only=True, places_per_cube=places_per_cube)
+        .run(missing, donors)
+        .groupBy("city", "day")
+        .agg(F.min(F.struct("metres", "label")).alias("best"))
     )
-    nearest = offers.groupBy("city", "day").agg(*exprs("min(struct(metres, label)) AS best"))
-    chosen = (
-        missing.select("city", "day")
-        .join(nearest, ["city", "day"], "left")
-        .selectExpr("city", "day", "best.label AS donor_city", "best.metres / 1000 AS distance_km")
-    )
-    values = days.selectExpr("city AS donor_city", "day", HIGH, LOW)
-    return chosen.join(values, ["donor_city", "day"], "left").selectExpr(
-        "city", "day AS observation_date", "donor_city", "distance_km", HIGH, LOW
+    return missing.join(nearest, ["city", "day"], "left").select(
+        "city",
+        F.col("day").alias("observation_date"),
+        F.col("best.label.city").alias("donor_city"),
+        (F.col("best.metres") / 1000).alias("distance_km"),
+        f"best.label.{HIGH}",
+        f"best.label.{LOW}",
     )

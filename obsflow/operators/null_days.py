@@ -1,81 +1,73 @@
 """Days for which the service sent null temperatures: the damage they did and ways to fill them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.operators import loading
+from obsflow.operators.backfills import SERIES
 from obsflow.operators.bodies import archive_days, with_first_day
-from obsflow.operators.partitioning import attach, first_per_key
+from obsflow.operators.days import has_temperatures
+from obsflow.operators.partitioning import first_per_key, join_lookup
 from obsflow.operators.views import CITY_MONTH, with_month
-from obsflow.schemas import HIGH, KEY, LOW, MEASURES
-from obsflow.session import materialize
-
-DAMAGED = f"({HIGH} IS NULL OR {LOW} IS NULL)"
+from obsflow.schemas import KEY, MEASURES
+from obsflow.scratch import materialize
 
 
 def blast_radius(observations: DataFrame, raw_events: DataFrame) -> DataFrame:
     """The city months with null temperatures, and how many of those the service itself sent."""
     # Sound rows need no batch, so they collapse into one row per city and month.
-    batches = (
-        with_month(observations)
-        .groupBy(*CITY_MONTH, *exprs(f"if({DAMAGED}, batch_id, NULL) AS batch_id"))
-        .agg(*exprs("count(*) AS row_count"))
-    )
-    damaged_batches = observations.where(DAMAGED).select("batch_id").distinct()
-    events = raw_events.select("batch_id", "raw_payload").join(damaged_batches, "batch_id", "semi")
+    damaged_batch = F.when(~has_temperatures(), F.col("batch_id")).alias("batch_id")
+    batches = with_month(observations).groupBy(*CITY_MONTH, damaged_batch).count()
+    # JSON has only one way to write null, so most bodies need not be parsed.
+    suspects = raw_events.where(F.col("raw_payload").contains("null"))
     sent_nulls = (
-        with_first_day(events, "raw_payload", wrapped=True)
+        with_first_day(suspects.select("raw_event_id", "batch_id", "raw_payload"), "raw_payload", True)
         .where("has_null_temperature")
-        .selectExpr("batch_id", "true AS confirmed")
+        .select("batch_id", F.lit(True).alias("confirmed"))
         .distinct()
     )
+    rows = F.col("count")
     return (
-        attach(batches, sent_nulls, ["batch_id"])
+        join_lookup(batches, sent_nulls, ["batch_id"])
         .groupBy(*CITY_MONTH)
         .agg(
-            *exprs(
-                "sum(row_count) AS observation_count",
-                "sum(if(batch_id IS NULL, 0, row_count)) AS damaged_rows",
-                "count(batch_id) AS damaged_batches",
-                "sum(if(confirmed, row_count, 0)) AS confirmed_rows",
-            )
+            F.sum(rows).alias("observation_count"),
+            F.sum(F.when(F.isnotnull("batch_id"), rows)).alias("damaged_rows"),
+            F.count("batch_id").alias("damaged_batches"),
+            F.sum(F.when(F.col("confirmed"), rows).otherwise(0)).alias("confirmed_rows"),
         )
-        .where("damaged_rows > 0")
+        .where(F.col("damaged_batches") > 0)
     )
 
 
 def _null_attempts(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The keys that were answered with a null temperature at least once."""
-    attempts = (
+    is_null, is_numeric = F.col("has_null_temperature"), F.col("is_numeric")
+    keys = (
         loading.parse_responses(responses, "requested_at")
-        .where("has_temperature_arrays AND observation_date IS NOT NULL")
-        .selectExpr(
-            *KEY,
-            "request_id",
-            "requested_at",
-            "has_null_temperature AS is_null",
-            f"NOT {DAMAGED} AS is_numeric",
-        )
+        .where(F.col("has_temperature_arrays") & F.isnotnull("observation_date"))
+        .select(*KEY, "request_id", "requested_at", is_null, has_temperatures().alias("is_numeric"))
         .distinct()
-    )
-    keys = attempts.groupBy(*KEY).agg(
-        *exprs(
-            "count_if(is_null) AS null_attempts",
-            "count_if(NOT is_null) AS other_attempts",
-            "max(if(is_null, requested_at, NULL)) AS last_attempt_at",
-            "min(if(is_numeric, request_id, NULL)) AS resolved_by",
+        .groupBy(*KEY)
+        .agg(
+            F.count_if(is_null).alias("null_attempts"),
+            F.count_if(~is_null).alias("other_attempts"),
+            F.max(F.when(is_null, F.col("requested_at"))).alias("last_attempt_at"),
+            F.min(F.when(is_numeric, F.col("request_id"))).alias("resolved_by"),
         )
+        .where(F.col("null_attempts") > 0)
     )
-    return materialize(loading.of_listed_cities(keys.where("null_attempts > 0"), cities), "nulls")
+    return materialize(loading.of_listed_cities(keys, cities), "null-attempts")
 
 
 def placeholders(responses: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per skipped day, PENDING until a response or a stored row has both temperatures."""
     keys = _null_attempts(responses, cities)
-    complete = loading.DateSpan.of(keys).restrict(observations).where(f"NOT {DAMAGED}")
-    return loading.with_stored_flag(keys, complete).selectExpr(
+    complete = loading.DateSpan.of(keys).restrict(observations).where(has_temperatures())
+    resolved = F.isnotnull("resolved_by") | F.col("already_stored")
+    return loading.with_stored_flag(keys, complete).select(
         *KEY,
-        "if(resolved_by IS NOT NULL OR already_stored, 'RESOLVED', 'PENDING') AS status",
+        F.when(resolved, "RESOLVED").otherwise("PENDING").alias("status"),
         "null_attempts",
         "last_attempt_at",
         "resolved_by",
@@ -84,19 +76,15 @@ def placeholders(responses: DataFrame, cities: DataFrame, observations: DataFram
 
 def days_only_null(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The keys for which the service never answered with both temperatures."""
-    return _null_attempts(responses, cities).where("other_attempts = 0").select(*KEY)
+    return _null_attempts(responses, cities).where(F.col("other_attempts") == 0).select(*KEY)
 
 
 def from_archive(keys: DataFrame, archive: DataFrame) -> DataFrame:
     """Each key with the values of the first archive day that has both temperatures, if any."""
-    series = keys.select("city", "source").distinct()
-    days = archive_days(attach(archive, series, ["city", "source"], "left_semi"))
-    wanted = attach(days.where(f"NOT {DAMAGED}"), keys, KEY, "inner")
-    firsts = first_per_key(wanted, KEY, ["response_id", "position"])
-    return keys.join(firsts, KEY, "left").selectExpr(
-        *KEY,
-        "if(response_id IS NULL, 'UNAVAILABLE', 'FILLED') AS status",
-        "response_id",
-        *MEASURES,
-        "code_text",
+    answers = join_lookup(archive, keys.select(*SERIES).distinct(), SERIES, "left_semi")
+    days = join_lookup(archive_days(answers).where(has_temperatures()), keys, KEY, "inner")
+    firsts = first_per_key(days, KEY, F.struct("response_id", "position"))
+    status = F.when(F.isnull("response_id"), "UNAVAILABLE").otherwise("FILLED")
+    return keys.join(firsts, KEY, "left").select(
+        *KEY, status.alias("status"), "response_id", *MEASURES, "code_text"
     )

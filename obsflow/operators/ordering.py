@@ -1,15 +1,17 @@
-"""Positions and running totals over a whole table, without sorting it in a single task.
+"""Positions and running counts over a whole table, without sorting it in a single task.
 
-The rows are cut into consecutive slices of the order. Each slice is summed on its own, and only
-one total per slice comes back to work out where the next slice starts.
+The rows are cut into consecutive slices of the order. Each slice is counted on its own, and only
+one row of totals per slice comes back to work out where the next slice starts.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
-from obsflow.session import materialize
+from obsflow.scratch import materialize
 
 SLICE_COLUMNS = "slice int, place bigint"
 
@@ -22,7 +24,7 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place")
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
 
 
@@ -31,52 +33,57 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(cut_into_slices(rows, order), "slices")
 
 
-def _by_slice(values: dict[int, int]) -> str:
-    table = (f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
-    return f"array({', '.join(table)})[slice]"
-
-
 class SliceTotals:
-    """The extent and the given sums of every slice: one small row per shuffle partition."""
-
-    def __init__(self, rows: DataFrame, **addends: str):
-        sums = [f"coalesce(sum({addend}), 0) AS {name}" for name, addend in addends.items()]
-        extent = ["min(place) AS _first", "max(place) - min(place) + 1 AS _length"]
-        totals = rows.groupBy("slice").agg(*exprs(*extent, *sums))
-        self._addends = addends
-        self._slices = sorted(totals.collect(), key=lambda row: row["slice"])
-
-    def _before(self, name: str) -> dict[int, int]:
-        offsets, total = {}, 0
-        for row in self._slices:
-            offsets[row["slice"]] = total
-            total += row[name]
-        return offsets
-
-    def total(self, name: str) -> int:
-        return sum(row[name] for row in self._slices)
-
-    @property
-    def last_position(self) -> int:
-        return self.total("_length")
-
-    @property
-    def position(self) -> str:
-        """Expression: the row's position from 1. Rows filtered out after slicing leave gaps."""
-        before = self._before("_length")
-        shift = {row["slice"]: before[row["slice"]] + 1 - row["_first"] for row in self._slices}
-        return f"(place + {_by_slice(shift)})"
-
-    def running(self, name: str) -> str:
-        """Expression: the sum of an addend over all rows up to and including this one."""
-        window = "PARTITION BY slice ORDER BY place ROWS UNBOUNDED PRECEDING"
-        within = f"sum({self._addends[name]}) OVER ({window})"
-        return f"({_by_slice(self._before(name))} + coalesce({within}, 0))"
+    """Counts of sliced rows, and of those among them for which each named condition holds."""
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, Column] | None = None):
+        self._conditions = {None: F.lit(True), **(conditions or {})}
+        places = [F.when(holds, F.col("place")) for holds in self._conditions.values()]
+        totals = rows.groupBy("slice").agg(
+            F.array(*map(F.count, places)).alias("counts"),
+            F.array(*map(F.min, places)).alias("firsts"),
+        )
+        # There are no more slices than shuffle partitions.
+        slices = sorted(totals.collect())
+        self._slices = [row.slice for row in slices]
+        self._counts, self._firsts = {}, {}
+        for index, name in enumerate(self._conditions):
+            self._counts[name] = [row.counts[index] for row in slices]
+            self._firsts[name] = [row.firsts[index] for row in slices]
+
+    def _earlier(self, name: str | None) -> list[int]:
+        return list(accumulate(self._counts[name], initial=0))
+
+    def _by_slice(self, values: Sequence[int]) -> Column:
+        known = dict(zip(self._slices, values))
+        table = [known.get(index, 0) for index in range(max(known, default=0) + 1)]
+        # One literal, however many slices there are.
+        return F.get(F.from_json(F.lit(json.dumps(table)), "array<bigint>"), "slice")
+
+    def count(self, name: str | None = None) -> int:
+        """The number of rows that meet the condition, or else of all rows."""
+        return sum(self._counts[name])
+
+    def position(self) -> Column:
+        """The row's position in the order, counted from 1."""
+        starts = zip(self._earlier(None), self._firsts[None])
+        return F.col("place") + self._by_slice([earlier + 1 - first for earlier, first in starts])
+
+    def has_occurred(self, name: str) -> Column:
+        """Whether this or any earlier row meets the condition. This needs no shuffle."""
+        places = [place for place in self._firsts[name] if place is not None]
+        return F.col("place") >= places[0] if places else F.lit(False)
+
+    def running_count(self, name: str) -> Column:
+        """The number of rows up to and including this one that meet the condition."""
+        if not self.count(name):
+            return F.lit(0).cast("bigint")
+        so_far = Window.partitionBy("slice").orderBy("place")
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._by_slice(self._earlier(name)) + F.count_if(self._conditions[name]).over(so_far)
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, counted from 1 in ascending ``order``."""
     slices = sliced(rows, order)
-    return slices.selectExpr(
-        "* EXCEPT (slice, place)", f"{SliceTotals(slices).position} AS position"
-    )
+    return slices.withColumn("position", SliceTotals(slices).position()).drop("slice", "place")

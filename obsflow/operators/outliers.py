@@ -13,11 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
-from obsflow.operators.climate import dated
-from obsflow.operators.partitioning import attach
-from obsflow.schemas import HIGH
-from obsflow.session import materialize
+from obsflow.operators.days import dated
+from obsflow.operators.partitioning import join_lookup, stacked
+from obsflow.schemas import HIGH, column_names
+from obsflow.scratch import materialize
 
 # Executors get the numeric helper with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,65 +60,80 @@ def _clip_histograms(histograms: pa.Array) -> pa.Array:
 
 
 def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
-    lists = histogram.groupBy(*_GROUP).agg(
-        *exprs("sort_array(collect_list(struct(value, weight))) AS histogram")
+    bars = F.sort_array(F.collect_list(F.struct("value", "weight")))
+    clipped = F.arrow_udf(_clip_histograms, _FIGURES)("bars")
+    return (
+        histogram.groupBy(*_GROUP)
+        .agg(bars.alias("bars"))
+        .select(*_GROUP, clipped.alias("clipped"))
+        .select(*_GROUP, "clipped.*")
+    )
+
+
+def _measure_kept(histogram: DataFrame, state: DataFrame) -> DataFrame:
+    """The figures of each group's values from ``low`` to ``high``, and whether any must go."""
+    value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
+    # Squares are taken around the last mean, which keeps their sum precise.
+    shift = F.sum(weight * (value - centre)) / F.sum(weight)
+    variance = F.sum(weight * (value - centre) ** 2) / F.sum(weight) - shift**2
+    mean, least, greatest, reach = map(F.col, ("mean_high_f", "min_high_f", "max_high_f", "reach"))
+    is_spread = (least < greatest) & (reach > 0) & ~F.isnan(reach)
+    return (
+        join_lookup(histogram, state, _GROUP, "inner")
+        .where(value.between(F.col("low"), F.col("high")))
+        .groupBy(*state.columns)
+        .agg(
+            F.sum(weight).alias("kept_count"),
+            (F.col("size") - F.sum(weight)).alias("removed_count"),
+            (centre + shift).alias("mean_high_f"),
+            F.min(value).alias("min_high_f"),
+            F.max(value).alias("max_high_f"),
+            (_DEVIATIONS * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("reach"),
+        )
+        .withColumn("removes", is_spread & ((least < mean - reach) | (greatest > mean + reach)))
     )
-    clipped = F.arrow_udf(_clip_histograms, _FIGURES)("histogram")
-    return lists.select(*_GROUP, clipped.alias("clipped")).select(*_GROUP, "clipped.*")
 
 
 def _clip_in_jobs(histogram: DataFrame, groups: DataFrame) -> DataFrame:
     """One aggregation per round. What a group still keeps is always a range of its values."""
-    state = groups.selectExpr(
-        *_GROUP, "size", "0L AS rounds", "center", "double('-inf') AS low", "double('inf') AS high"
-    )
-    shift = "sum(weight * (value - center)) / sum(weight)"
-    variance = f"sum(weight * pow(value - center, 2)) / sum(weight) - pow({shift}, 2)"
-    finished = None
-    while True:
-        kept = attach(histogram, state, _GROUP, "inner").where("value BETWEEN low AND high")
-        figures = kept.groupBy(*state.columns).agg(
-            *exprs(
-                "sum(weight) AS kept_count",
-                "size - sum(weight) AS removed_count",
-                f"center + {shift} AS mean_high_f",
-                "min(value) AS min_high_f",
-                "max(value) AS max_high_f",
-                f"{_DEVIATIONS!r}e0 * sqrt(greatest({variance}, 0)) AS reach",
-            )
-        )
-        removes = """min_high_f < max_high_f AND reach > 0 AND NOT isnan(reach)
-                     AND (min_high_f < mean_high_f - reach OR max_high_f > mean_high_f + reach)"""
-        figures = materialize(figures.selectExpr("*", f"{removes} AS removes"), "clipping")
-        done = figures.where("NOT removes").drop("size", "center", "low", "high", "reach", "removes")
-        finished = done if finished is None else finished.union(done)
-        state = figures.where("removes").selectExpr(
+    state, finished = groups.withColumn("rounds", F.lit(0).cast("bigint")), []
+    mean, reach = F.col("mean_high_f"), F.col("reach")
+    while not state.isEmpty():
+        figures = materialize(_measure_kept(histogram, state), "clipping")
+        finished.append(figures.where(~F.col("removes")).select(*_GROUP, *column_names(_FIGURES)))
+        state = figures.where("removes").select(
             *_GROUP,
             "size",
-            "rounds + 1 AS rounds",
-            "mean_high_f AS center",
-            "greatest(min_high_f, mean_high_f - reach) AS low",
-            "least(max_high_f, mean_high_f + reach) AS high",
+            (F.col("rounds") + 1).alias("rounds"),
+            mean.alias("centre"),
+            F.greatest("min_high_f", mean - reach).alias("low"),
+            F.least("max_high_f", mean + reach).alias("high"),
         )
-        if state.isEmpty():
-            return finished
+    return stacked(*finished)
 
 
-def clip_highs(observations: DataFrame, values_per_task: int = 50_000) -> DataFrame:
+def clip_highs(observations: DataFrame, values_per_task: int = 5_000) -> DataFrame:
     """Per city and calendar month: the rounds it took, and the count and range of kept highs."""
     histogram = (
-        dated(observations.where(f"{HIGH} IS NOT NULL"))
-        .groupBy("city", *exprs("month(day) AS calendar_month", f"{HIGH} AS value"))
-        .agg(*exprs("count(*) AS weight"))
+        dated(observations.where(F.isnotnull(HIGH)))
+        .groupBy("city", F.month("day").alias("calendar_month"), F.col(HIGH).alias("value"))
+        .agg(F.count("*").alias("weight"))
     )
     histogram = materialize(histogram, "histogram")
     large = (
         histogram.groupBy(*_GROUP)
-        .agg(*exprs("count(*) AS distinct_values", "sum(weight) AS size", "avg(value) AS center"))
-        .where(f"distinct_values > {values_per_task:d}")
+        .agg(
+            F.count("*").alias("bars"),
+            F.sum("weight").alias("size"),
+            F.avg("value").alias("centre"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .where(F.col("bars") > values_per_task)
+        .drop("bars")
     )
+    large = materialize(large, "large-groups")
     if large.isEmpty():
         return _clip_in_tasks(histogram)
-    large = materialize(large, "large-groups")
-    small = attach(histogram, large.select(*_GROUP), _GROUP, "left_anti")
-    return _clip_in_tasks(small).unionByName(_clip_in_jobs(histogram, large))
+    small = join_lookup(histogram, large.select(*_GROUP), _GROUP, "left_anti")
+    return stacked(_clip_in_tasks(small), _clip_in_jobs(histogram, large))

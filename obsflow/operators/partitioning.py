@@ -1,59 +1,63 @@
 """Keep work evenly spread when inputs are tiny or one key holds much of a table."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
-
 # Spark doesn't split files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_SHUFFLE_BYTES = 128 << 10
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all cores for costly per-row work on an input too small to be split among them.
 
-    Larger inputs are returned as they are, so this never shuffles more than a few megabytes
-    per core.
+    Larger inputs are returned as they are, so this never shuffles more than a few megabytes of
+    files per core.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, key)
+        return rows.repartition(cores, *keys)
     return rows
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``lookup`` with one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from
-    the join's own shuffles. A lookup that was just grouped by the same key would reuse its
-    partitioning and prevent that, so the keys are compared as one struct. As a result, null
-    keys match each other.
+    Spark broadcasts the lookup if it is small enough. If not, adaptive execution splits a hot
+    key over many tasks, but only if no aggregation before or after the join shares its shuffle.
+    Joining on a digest of the keys as well gives the join a shuffle of its own.
     """
-    key = f"struct({', '.join(f'{name} AS k{index}' for index, name in enumerate(keys))})"
-    right = lookup.selectExpr(f"{key} AS _key", f"* EXCEPT ({', '.join(keys)})")
-    return rows.join(right, F.expr(f"{key} = _key"), how).drop("_key")
+    digest = F.xxhash64(*keys)
+    left, right = rows.withColumn("_digest", digest), lookup.withColumn("_digest", digest)
+    return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: str, last: bool = False
-) -> DataFrame:
-    """The whole first (or last) row of each key by ``order``, with further aggregates beside it.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
+    """The row of each key that is least in ``order``. Rows that tie must be copies.
 
     This is an aggregation, not a window: a hot key shrinks to one row in every task before
     anything is shuffled.
     """
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    pick = f"{'max_by' if last else 'min_by'}(struct({others}), struct({', '.join(order)}))"
-    grouped = rows.groupBy(*keys).agg(*exprs(f"{pick} AS _picked", *figures))
-    return grouped.selectExpr(*keys, "_picked.*", f"* EXCEPT (_picked, {', '.join(keys)})")
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*[F.min_by(name, order).alias(name) for name in others])
+
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of each key with the greatest whole number in ``order``, see ``first_per_key``."""
+    return first_per_key(rows, keys, F.bitwise_not(order))
 
-def nulls_last(*columns: str) -> list[str]:
-    """Order terms for ``first_per_key`` that sort each column ascending with nulls at the end."""
-    return [term for name in columns for term in (f"{name} IS NULL", name)]
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks.
+
+    One aggregation over them takes the place of an outer join per part.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -4,18 +4,22 @@ A request that was delivered twice counts once. Bodies are parsed before repeats
 that only the few extracted values are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
+from obsflow.functions import computed_once, is_true
 from obsflow.functions.dates import real_date
 from obsflow.functions.json_documents import body_shape, canonical_json
-from obsflow.functions.json_text import computed_once, whole_number, with_json
+from obsflow.functions.json_text import whole_number, with_json
 from obsflow.operators import loading
 from obsflow.operators.bodies import CODE, TIME_ONLY, first_code_as_written, first_date
-from obsflow.operators.ordering import sliced
-from obsflow.operators.partitioning import attach, spread
-from obsflow.schemas import HIGH, KEY, LOW, MEASURES
-from obsflow.session import materialize
+from obsflow.operators.days import has_temperatures
+from obsflow.operators.partitioning import join_lookup, spread
+from obsflow.schemas import HIGH, KEY, MEASURES
+from obsflow.scratch import materialize
+
+# Request ids are merged in blocks of 2^21, then of 2^42, and at last all together.
+_BLOCK_BITS = 21
 
 
 def _bodies(responses: DataFrame, *kept: str) -> DataFrame:
@@ -25,37 +29,39 @@ def _bodies(responses: DataFrame, *kept: str) -> DataFrame:
 def extract(responses: DataFrame) -> DataFrame:
     """Each request's date and measures, and whether the null-temperature guard lets it through."""
     values = loading.parse_responses(responses).select("request_id", *KEY, *MEASURES).distinct()
-    return values.selectExpr("*", f"{HIGH} IS NOT NULL AND {LOW} IS NOT NULL AS passes_guard")
+    return values.withColumn("passes_guard", has_temperatures())
 
 
 def problems(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The first reason why each unusable request can't be loaded."""
     flagged = loading.flag_unknown_cities(loading.parse_responses(responses), cities)
-    return flagged.where("problem IS NOT NULL").select("request_id", "problem", "field").distinct()
+    return flagged.where(~loading.is_loadable()).select("request_id", "problem", "field").distinct()
 
 
 def code_usage(responses: DataFrame, codes: DataFrame) -> DataFrame:
     """Every spelling of an unquoted or null first code, with its description and frequency."""
-    parsed = with_json(_bodies(responses), "response_text", f"daily struct<{CODE} array<variant>>")
-    firsts = parsed.where(f"size(json.daily.{CODE}) > 0").selectExpr(
-        "request_id", "response_text", f"to_json(json.daily.{CODE}[0]) AS code",
-        f"coalesce(schema_of_variant(json.daily.{CODE}[0]), 'VOID') AS kind",
+    array = f"json.daily.{CODE}"
+    code = F.get(array, 0)
+    kind = F.coalesce(F.schema_of_variant(code), F.lit("VOID"))
+    has_decimals = (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    spelling = F.when(kind == "BIGINT", code.cast("string")).when(
+        has_decimals, first_code_as_written("response_text")
     )
-    spelling = f"""CASE WHEN kind = 'BIGINT' THEN code
-                        WHEN kind != 'VOID' THEN {first_code_as_written("response_text")} END"""
+    counts = (F.size(array) > 0) & (kind.isin("VOID", "BIGINT") | has_decimals)
+    text = F.col("code_text")
     spellings = (
-        firsts.where("kind IN ('VOID', 'BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%'")
-        .selectExpr("request_id", f"{spelling} AS code_text")
+        with_json(_bodies(responses), "response_text", f"daily struct<{CODE} array<variant>>")
+        .select("request_id", computed_once(spelling.alias("code_text"), counts.alias("counts")))
+        .where("counts")
         .distinct()
         .groupBy("code_text")
-        .agg(*exprs("count(*) AS request_count"))
-        .selectExpr("*", f"{whole_number('code_text', 'double(code_text)')} AS weather_code")
+        .agg(F.count("*").alias("request_count"))
+        .withColumn("weather_code", whole_number(text, text.try_cast("double")))
     )
-    described = loading.describe_codes(spellings, codes.selectExpr("*", "true AS known"))
-    return described.selectExpr(
-        "coalesce(code_text, 'None') AS code_text",
+    return loading.describe_codes(spellings, codes.withColumn("known", F.lit(True))).select(
+        F.coalesce(text, F.lit("None")).alias("code_text"),
         "weather_code",
-        "known IS TRUE AS known",
+        is_true("known").alias("known"),
         "weather_condition",
         "request_count",
     )
@@ -63,14 +69,19 @@ def code_usage(responses: DataFrame, codes: DataFrame) -> DataFrame:
 
 def canonical_bodies(responses: DataFrame) -> DataFrame:
     """Each valid body in canonical form, with the first request and the count of equal bodies."""
-    bodies = _bodies(responses).select(
-        "request_id", canonical_json("response_text").alias("canonical_json")
+    bodies = (
+        _bodies(responses)
+        .select("request_id", canonical_json("response_text").alias("canonical_json"))
+        .dropna()
+        .distinct()
+        # Equal bodies are found by digest, so that the long texts aren't grouping keys.
+        .withColumn("digest", F.unhex(F.sha2("canonical_json", 256)))
     )
-    bodies = bodies.where("canonical_json IS NOT NULL").dropDuplicates(["request_id"])
-    # Equal bodies are found by digest, so that the long texts aren't grouping keys.
-    bodies = materialize(bodies.selectExpr("*", "unhex(sha2(canonical_json, 256)) digest"), "bodies")
-    figures = exprs("min(request_id) AS first_request_id", "count(*) AS equal_count")
-    return attach(bodies, bodies.groupBy("digest").agg(*figures), ["digest"]).drop("digest")
+    bodies = materialize(bodies, "bodies")
+    equals = bodies.groupBy("digest").agg(
+        F.min("request_id").alias("first_request_id"), F.count("*").alias("equal_count")
+    )
+    return join_lookup(bodies, equals, ["digest"]).drop("digest")
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -78,77 +89,86 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
     Bodies come in few shapes, so requests are counted by shape before shapes become paths.
     """
-    shapes = _bodies(responses, "requested_at").select(
-        "request_id", "requested_at", body_shape("response_text").alias("shape")
-    )
-    by_shape = (
-        shapes.where("shape IS NOT NULL")
+    shapes = (
+        _bodies(responses, "requested_at")
+        .select("request_id", "requested_at", body_shape("response_text").alias("shape"))
+        .dropna()
         .distinct()
         .groupBy("shape")
-        .agg(*exprs("count(*) AS requests", "min(requested_at) first", "max(requested_at) last"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("requested_at").alias("first"),
+            F.max("requested_at").alias("last"),
+        )
     )
     return (
-        by_shape.selectExpr("*", "explode(from_json(shape, 'array<array<string>>')) AS shown")
-        .groupBy(*exprs("shown[0] AS path", "shown[1] AS json_type"))
+        shapes.withColumn("shown", F.explode(F.from_json("shape", "array<array<string>>")))
+        .groupBy(F.get("shown", 0).alias("path"), F.get("shown", 1).alias("json_type"))
         .agg(
-            *exprs(
-                "sum(requests) AS request_count",
-                "min(first) AS first_seen_at",
-                "max(last) AS last_seen_at",
-            )
+            F.sum("requests").alias("request_count"),
+            F.min("first").alias("first_seen_at"),
+            F.max("last").alias("last_seen_at"),
         )
     )
 
 
 def date_mismatches(responses: DataFrame) -> DataFrame:
     """The requests whose body is dated differently from what was asked for."""
-    asked = ["city", "source", "requested_date"]
-    parsed = with_json(_bodies(responses, *asked), "response_text", TIME_ONLY)
-    offset = f"datediff({real_date('observation_date')}, {real_date('requested_date')})"
+    asked = loading.REQUESTED_DAY
     return (
-        parsed.selectExpr("request_id", *asked, computed_once(observation_date=first_date("json")))
-        .where("observation_date != requested_date")
+        with_json(_bodies(responses, *asked), "response_text", TIME_ONLY)
+        .select("request_id", *asked, computed_once(first_date().alias("observation_date")))
+        .where(F.col("observation_date") != F.col("requested_date"))
         .distinct()
-        .selectExpr("*", f"{offset} AS day_offset")
+        .withColumn("day_offset", F.datediff(real_date(), real_date("requested_date")))
+    )
+
+
+def _merge_stretches(stretches: DataFrame, *group: str) -> DataFrame:
+    """Join consecutive stretches of a key's requests, counting the changes at their seams."""
+    previous = F.lag("last").over(Window.partitionBy(*group).orderBy("stretch"))
+    return (
+        stretches.withColumn("changes_at_seam", F.col("first") != previous)
+        .groupBy(*group)
+        .agg(
+            F.sum("requests").alias("requests"),
+            (F.sum("changes") + F.count_if("changes_at_seam")).alias("changes"),
+            F.min_by("first", "stretch").alias("first"),
+            F.max_by("last", "stretch").alias("last"),
+        )
     )
 
 
 def revisions(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The keys for which a later response carries other measures than the one before it.
 
-    One key may be polled without end, so its requests aren't put in one window. Neighbours are
-    compared within slices of the sorted requests, and then the slices' edges with each other.
+    One key may be polled without end, so its requests aren't put in one window. They are merged
+    by ever larger blocks of request ids, and no window has more than about four million rows.
     """
-    requests = loading.loadable_responses(responses, cities).selectExpr(
-        *KEY, "request_id", f"struct({', '.join(MEASURES)}) AS measures"
+    requests = loading.loadable_responses(responses, cities).select(
+        *KEY, "request_id", F.struct(*MEASURES).alias("measures")
     )
-    ordered = sliced(requests.distinct(), [*KEY, "request_id"])
-    key = ", ".join(KEY)
-    pieces = (
-        ordered.selectExpr(
-            "*", f"lag(measures) OVER (PARTITION BY {key}, slice ORDER BY place) AS previous"
-        )
-        .groupBy(*KEY, "slice")
-        .agg(
-            *exprs(
-                "count(*) AS requests",
-                "count_if(measures != previous) AS changes",
-                "min_by(measures, place) AS first",
-                "max_by(measures, place) AS last",
-            )
-        )
-        .selectExpr("*", f"lag(last) OVER (PARTITION BY {key} ORDER BY slice) AS previous")
+    requests = materialize(requests.distinct(), "requests")
+    revised = requests.groupBy(*KEY).agg((F.min("measures") != F.max("measures")).alias("revised"))
+    stretches = join_lookup(requests, revised.where("revised"), KEY, "inner").select(
+        *KEY,
+        F.col("request_id").alias("stretch"),
+        F.lit(1).alias("requests"),
+        F.lit(0).alias("changes"),
+        F.col("measures").alias("first"),
+        F.col("measures").alias("last"),
     )
+    for _ in range(2):
+        blocks = stretches.withColumn("block", F.shiftright("stretch", _BLOCK_BITS))
+        stretches = _merge_stretches(blocks, *KEY, "block").withColumnRenamed("block", "stretch")
     return (
-        pieces.groupBy(*KEY)
-        .agg(
-            *exprs(
-                "sum(requests) AS request_count",
-                "sum(changes) + count_if(first != previous) AS revision_count",
-                f"min_by(first.{HIGH}, slice) AS first_high_f",
-                f"max_by(last.{HIGH}, slice) AS last_high_f",
-                "min_by(first, slice) != max_by(last, slice) AS last_differs",
-            )
+        _merge_stretches(stretches, *KEY)
+        .select(
+            *KEY,
+            F.col("requests").alias("request_count"),
+            F.col("changes").alias("revision_count"),
+            F.col(f"first.{HIGH}").alias("first_high_f"),
+            F.col(f"last.{HIGH}").alias("last_high_f"),
+            (F.col("first") != F.col("last")).alias("last_differs"),
         )
-        .where("revision_count > 0")
     )

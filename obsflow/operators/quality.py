@@ -1,23 +1,27 @@
-"""Declarative quality checks over the curated table, and what their recorded results say."""
+"""Declarative quality checks over the curated table, and the gate that applies them to runs.
+
+A rule is a Column or SQL text; as text, a list of checks can be kept in configuration.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs, literal
-from obsflow.operators.ordering import SliceTotals, sliced
-from obsflow.operators.partitioning import attach
+from obsflow.functions import any_of
+from obsflow.operators.ordering import SliceTotals
+from obsflow.operators.partitioning import join_lookup, stacked
 from obsflow.schemas import HIGH, KEY, LOW, MEASURES, PRECIPITATION
+from obsflow.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RowCheck:
-    """Counts the rows for which the SQL condition ``violated`` is true. Null is no violation."""
+    """Counts the rows for which the condition ``violated`` is true. Null is no violation."""
 
     name: str
-    violated: str
+    violated: Column | str
     message: str
 
 
@@ -33,11 +37,11 @@ class LookupCheck:
 
 @dataclass(frozen=True)
 class GroupCheck:
-    """Counts the groups by ``keys`` for which the SQL aggregate condition ``violated`` is true."""
+    """Counts the groups by ``keys`` for which the aggregate condition ``violated`` is true."""
 
     name: str
     keys: tuple[str, ...]
-    violated: str
+    violated: Column | str
     message: str
 
 
@@ -63,84 +67,93 @@ STANDARD_CHECKS = (*ROW_CHECKS, UNIQUE_KEYS)
 GATE_MESSAGE = "Quality checks failed: "
 
 
-def result_columns(message: str = "message") -> list[str]:
-    """``status`` and ``details`` of a result, from its ``failed_count``."""
-    return [
-        "if(failed_count = 0, 'PASS', 'FAIL') AS status",
-        f"if(failed_count = 0, 'OK', {message}) AS details",
-    ]
+class ChecksFailed(RuntimeError):
+    """Checks that a job was meant to make pass still fail."""
 
 
-def _identity(check: Check, order: int) -> str:
-    return (
-        f"{literal(check.name)} AS check_name, {order} AS check_order, "
-        f"{literal(check.message)} AS message"
-    )
+def violates(check: RowCheck | GroupCheck) -> Column:
+    return F.expr(check.violated) if isinstance(check.violated, str) else check.violated
 
 
-def _count_rows(rows: DataFrame, checks: dict[int, Check], spread_over: str | None) -> DataFrame:
-    """All row and lookup checks in one scan."""
-    counts = []
-    for order, check in checks.items():
-        if isinstance(check, LookupCheck):
-            known = check.lookup.select(check.column).distinct()
-            rows = attach(rows, known.selectExpr("*", f"true AS known_{order}"), [check.column])
-            violated = f"{check.column} IS NOT NULL AND known_{order} IS NULL"
-        else:
-            violated = check.violated
-        counts.append(f"count_if({violated}) AS failed_{order}")
-    partial = rows.groupBy(*filter(None, [spread_over])).agg(*exprs(*counts))
-    results = ", ".join(
-        f"""struct({_identity(check, order)}, coalesce(sum(failed_{order}), 0) AS failed_count,
-                   count_if(failed_{order} > 0) AS affected)"""
-        for order, check in checks.items()
+def check_result(check: Check, order: int, failed_count: Column, *further: Column) -> Column:
+    """A struct of ``check_name``, ``check_order``, ``status``, ``failed_count`` and ``details``."""
+    passes = failed_count == 0
+    return F.struct(
+        F.lit(check.name).alias("check_name"),
+        F.lit(order).alias("check_order"),
+        F.when(passes, "PASS").otherwise("FAIL").alias("status"),
+        failed_count.alias("failed_count"),
+        F.when(passes, "OK").otherwise(check.message).alias("details"),
+        *further,
     )
-    return partial.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
-def _count_groups(
-    rows: DataFrame, order: int, check: GroupCheck, spread_over: str | None
-) -> DataFrame:
-    groups = rows.groupBy(*check.keys).agg(*exprs(f"{check.violated} AS violated"))
-    offending = groups.where("violated").select(*check.keys)
-    counts = offending.selectExpr("1 AS failed", "0 AS affected")
-    if spread_over:
-        members = rows.select(*dict.fromkeys([*check.keys, spread_over])).distinct()
-        affected = attach(members, offending, check.keys, "left_semi").select(spread_over)
-        counts = counts.union(affected.distinct().selectExpr("0", "1"))
-    figures = "count_if(failed > 0) AS failed_count, count_if(affected > 0) AS affected"
-    return counts.selectExpr(f"struct({_identity(check, order)}, {figures}) AS result").select(
-        "result.*"
-    )
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, separated by commas, or null if there are none."""
+    names = [F.when(holds, name) for name, holds in conditions.items()]
+    return F.when(any_of(conditions.values()), F.concat_ws(", ", *names))
+
+
+def broken_checks(checks: Sequence[RowCheck]) -> Column:
+    """The names of the checks that a row violates, or null if there are none."""
+    return names_where({check.name: violates(check) for check in checks})
+
+
+def _tally_rows(rows: DataFrame, checks: Mapping[str, Check], per: Sequence[str]) -> DataFrame:
+    """All row and lookup checks in one scan. Lookups meet each value once, not each row."""
+    lookups = {tally: check for tally, check in checks.items() if isinstance(check, LookupCheck)}
+    counts = [
+        F.count_if(violates(check)).alias(tally)
+        for tally, check in checks.items()
+        if isinstance(check, RowCheck)
+    ]
+    groups = dict.fromkeys([*per, *[check.column for check in lookups.values()]])
+    tallies = rows.groupBy(*groups).agg(F.count("*").alias("_rows"), *counts)
+    for tally, check in lookups.items():
+        value = F.col(check.column).cast(rows.schema[check.column].dataType)
+        known = check.lookup.select(value).distinct().withColumn("_known", F.lit(True))
+        unknown = F.isnotnull(check.column) & F.isnull("_known")
+        tallies = join_lookup(tallies, known, [check.column])
+        tallies = tallies.withColumn(tally, F.when(unknown, F.col("_rows"))).drop("_known")
+    return tallies.select(*per, *checks)
+
+
+def _tally_groups(rows: DataFrame, tally: str, check: GroupCheck, per: Sequence[str]) -> DataFrame:
+    """A count of 1 for each offending group, and of 0 for each value of ``per`` among its rows."""
+    group = F.struct(*check.keys).alias("_group")
+    offending = rows.groupBy(*check.keys).agg(violates(check).alias("_violated"))
+    offending = offending.where("_violated").select(group)
+    counts = offending.select(F.lit(1).alias(tally))
+    if not per:
+        return counts
+    members = rows.select(*dict.fromkeys([*check.keys, *per])).distinct().select(group, *per)
+    affected = join_lookup(members, offending, ["_group"], "inner")
+    return stacked(counts, affected.select(*per, F.lit(0).alias(tally)))
 
 
 def run_checks(
-    rows: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS, spread_over: str | None = None
+    rows: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS, affecting: str | None = None
 ) -> DataFrame:
     """One result per check over all ``rows``, whether or not earlier checks fail.
 
-    With ``spread_over``, the column ``affected`` counts the distinct values of that column among
+    With ``affecting``, the column ``affected`` counts the distinct values of that column among
     the offending rows.
     """
-    numbered = dict(enumerate(checks, start=1))
     if not checks or len({check.name for check in checks}) < len(checks):
         raise ValueError("Give at least one check, and each a name of its own.")
-    by_row = {n: check for n, check in numbered.items() if not isinstance(check, GroupCheck)}
-    parts = [_count_rows(rows, by_row, spread_over)] if by_row else []
-    parts += [
-        _count_groups(rows, order, check, spread_over)
-        for order, check in numbered.items()
-        if order not in by_row
-    ]
-    status, details = result_columns()
-    return reduce(DataFrame.unionByName, parts).selectExpr(
-        "check_name",
-        "check_order",
-        status,
-        "failed_count",
-        details,
-        *(["affected"] if spread_over else []),
-    )
+    per = [affecting] if affecting else []
+    tallied = {f"_failed_{index}": check for index, check in enumerate(checks)}
+    by_row = {tally: check for tally, check in tallied.items() if not isinstance(check, GroupCheck)}
+    parts = [_tally_rows(rows, by_row, per)] if by_row else []
+    results = []
+    for order, (tally, check) in enumerate(tallied.items(), start=1):
+        offends = F.col(tally) > 0
+        if tally not in by_row:
+            parts.append(_tally_groups(rows, tally, check, per))
+            offends = F.isnotnull(tally)
+        affected = [F.count_distinct(F.when(offends, F.col(c))).alias("affected") for c in per]
+        results.append(check_result(check, order, F.coalesce(F.sum(tally), F.lit(0)), *affected))
+    return stacked(*parts).agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def violation_counts(rows: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> dict[str, int]:
@@ -152,159 +165,80 @@ def violation_counts(rows: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS)
 def require_passing(rows: DataFrame, checks: Sequence[Check]) -> None:
     failing = [name for name, count in violation_counts(rows, checks).items() if count]
     if failing:
-        raise RuntimeError(GATE_MESSAGE + ", ".join(failing))
+        raise ChecksFailed(GATE_MESSAGE + ", ".join(failing))
 
 
-def broken_checks(checks: Sequence[RowCheck]) -> str:
-    """Expression: the names of the checks that a row violates, or null if there are none."""
-    names = ", ".join(f"if({check.violated}, {literal(check.name)}, NULL)" for check in checks)
-    return f"nullif(concat_ws(', ', {names}), '')"
+def require_gateable(checks: Sequence[Check]) -> None:
+    """Loads add only absent keys, so of the checks across rows just that one is known per run."""
+    for check in checks:
+        if not isinstance(check, RowCheck) and check is not UNIQUE_KEYS:
+            raise ValueError(f"{check.name} can't gate single runs; use run_checks for it.")
 
 
 class Gate:
     """The table-wide results that each run of a bulk load would have seen on its turn.
 
-    A run sees the violations that were stored plus those of the rows loaded up to its own, so
-    its counts are running totals and the table isn't scanned again for every run. ``loaded``
-    holds the new rows, cut into slices of their order.
+    A run sees the violations that were ``stored`` plus those of the rows loaded up to its own, so
+    its counts are running totals and the table isn't scanned again for every run. ``runs`` are
+    cut into slices of their order, and ``loads`` tells which of them load their row.
     """
 
     def __init__(
         self,
-        loaded: DataFrame,
-        stored_violations: Mapping[str, int],
+        runs: DataFrame,
+        loads: Column,
+        stored: Mapping[str, int],
         checks: Sequence[Check] = STANDARD_CHECKS,
     ):
-        self.require_supported(checks)
-        self._loaded, self._stored = loaded, stored_violations
-        self._checks = dict(enumerate(checks, start=1))
-        self.totals = SliceTotals(
-            loaded,
-            **{
-                f"added_{order}": "0" if check == UNIQUE_KEYS else f"if({check.violated}, 1, 0)"
-                for order, check in self._checks.items()
-            },
-        )
-
-    @staticmethod
-    def require_supported(checks: Sequence[Check]) -> None:
-        """Loads add only absent keys, so of the checks across rows just that one is known."""
-        for check in checks:
-            if not isinstance(check, RowCheck) and check != UNIQUE_KEYS:
-                raise ValueError(f"{check.name} can't gate single runs; use run_checks for it.")
-
-    def violations_after(self) -> dict[str, int]:
-        return {
-            check.name: self._stored[check.name] + self.totals.total(f"added_{order}")
-            for order, check in self._checks.items()
+        require_gateable(checks)
+        self._loading_runs, self._stored, self._checks = runs.where(loads), stored, checks
+        adds_violation = {
+            check.name: F.lit(False) if check is UNIQUE_KEYS else loads & violates(check)
+            for check in checks
         }
+        self.totals = SliceTotals(runs, adds_violation)
 
-    def _with_counts(self) -> DataFrame:
-        counts = []
-        for order, check in self._checks.items():
-            grows = self.totals.total(f"added_{order}") > 0
-            added = self.totals.running(f"added_{order}") if grows else "0"
-            counts.append(f"{self._stored[check.name]}L + {added} AS failed_{order}")
-        return self._loaded.selectExpr("*", *counts)
+    def violations_after(self) -> dict[str, int]:
+        """Each check's count once all runs have loaded."""
+        return {name: count + self.totals.count(name) for name, count in self._stored.items()}
 
     def results(self, *kept: str) -> DataFrame:
-        """One row per loaded row and check, with the row's ``position`` in the order."""
-        results = ", ".join(
-            f"struct({_identity(check, order)}, failed_{order} AS failed_count)"
-            for order, check in self._checks.items()
-        )
-        return (
-            self._with_counts()
-            .selectExpr(*kept, f"{self.totals.position} AS position", f"inline(array({results}))")
-            .selectExpr("* EXCEPT (message)", *result_columns())
-        )
-
-    def messages(self, *kept: str) -> DataFrame:
-        """One row per loaded row with ``gate_message``, which is null if all checks passed."""
-        failing = broken_checks(
-            [RowCheck(check.name, f"failed_{n} > 0", "") for n, check in self._checks.items()]
-        )
-        return self._with_counts().selectExpr(
-            *kept, f"concat('{GATE_MESSAGE}', {failing}) AS gate_message"
+        """One row per loading run and check, with the run's ``position`` among all runs."""
+        counts = {
+            f"_failed_{order}": self.totals.running_count(check.name) + self._stored[check.name]
+            for order, check in enumerate(self._checks, start=1)
+        }
+        results = [
+            check_result(check, order, F.col(f"_failed_{order}"))
+            for order, check in enumerate(self._checks, start=1)
+        ]
+        return self._loading_runs.withColumns(counts).select(
+            *kept, self.totals.position().alias("position"), F.inline(F.array(*results))
         )
 
-
-def gate_verdicts(results: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """Each batch's verdict from the latest result of each of its checks.
-
-    Failing names are listed in the order of ``checks``, and any others after them by name.
-    """
-    registered = ", ".join(literal(check.name) for check in checks)
-    order = f"coalesce(nullif(array_position(array({registered}), check_name), 0), {len(checks) + 1})"
-    latest = results.groupBy("batch_id", "check_name").agg(
-        *exprs("max_by(status = 'FAIL', check_id) AS failed")
-    )
-    return (
-        latest.groupBy("batch_id")
-        .agg(
-            *exprs(
-                "count(*) AS checks_run",
-                "count_if(failed) AS checks_failed",
-                f"sort_array(collect_list(if(failed, struct({order}, check_name), NULL))) failing",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (failing)",
-            "if(checks_failed = 0, 'SUCCESS', 'FAILED') AS verdict",
-            f"""if(checks_failed = 0, NULL,
-                   concat('{GATE_MESSAGE}', array_join(failing.check_name, ', '))) AS message""",
-        )
-    )
+    def message(self) -> Column:
+        """Why a loading run fails the gate, or null if all its checks pass."""
+        fails = {
+            check.name: self.totals.has_occurred(check.name) | (self._stored[check.name] > 0)
+            for check in self._checks
+        }
+        return F.concat(F.lit(GATE_MESSAGE), names_where(fails))
 
 
-def failure_episodes(results: DataFrame) -> DataFrame:
-    """Each check's stretches of consecutive failures, and when they were resolved.
+def duplicate_keys(observations: DataFrame) -> DataFrame:
+    """The keys that occur more than once, and whether their rows disagree in any measure.
 
-    There are only a few checks, so a window per check would put a fifth of the table in one
-    task. Instead, the number of earlier results that aren't failures identifies an episode
-    together with the result that ends it.
+    The keys are counted first, so that only the rows of the few repeated ones are compared.
     """
-    dated = results.where("checked_at IS NOT NULL").selectExpr(
-        "* EXCEPT (status, details)", "status = 'FAIL' AS failed"
-    )
-    ordered = sliced(dated, ["check_name", "checked_at", "check_id"])
-    totals = SliceTotals(ordered, breaks="if(failed, 0, 1)")
-    numbered = ordered.selectExpr(
-        "*",
-        f"{totals.running('breaks')} - if(failed, 0, 1) AS episode",
-        "lag(failed, 1, true) OVER (PARTITION BY slice ORDER BY place) AS follows_failure",
-    )
+    counts = observations.groupBy(*KEY).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(*KEY), "repeated-keys")
+    measures = F.struct(*MEASURES)
     return (
-        numbered.where("failed OR follows_failure")
-        .groupBy("check_name", "episode")
+        join_lookup(observations, repeated, KEY, "left_semi")
+        .groupBy(*KEY)
         .agg(
-            *exprs(
-                "min_by(check_id, place) AS first_check_id",
-                "min_by(batch_id, place) AS first_batch_id",
-                "min(checked_at) AS started_at",
-                "max(if(failed, checked_at, NULL)) AS last_failed_at",
-                "max(if(failed, NULL, checked_at)) AS resolved_at",
-                "count_if(failed) AS failed_results",
-                "max(if(failed, failed_count, NULL)) AS max_failed_count",
-            )
-        )
-        .where("failed_results > 0")
-        .selectExpr("first_check_id", "* EXCEPT (first_check_id, episode)")
-    )
-
-
-def duplicate_keys(observations: DataFrame) -> DataFrame:
-    """The keys that occur more than once, and whether their rows disagree in any measure."""
-    counts = observations.groupBy(*KEY).agg(*exprs("count(*) AS row_count"))
-    repeated = attach(observations, counts.where("row_count > 1").select(*KEY), KEY, "left_semi")
-    differ = " OR ".join(
-        f"count({name}) NOT IN (0, count(*)) OR min({name}) IS DISTINCT FROM max({name})"
-        for name in MEASURES
-    )
-    return repeated.groupBy(*KEY).agg(
-        *exprs(
-            "count(*) AS row_count",
-            "count(DISTINCT batch_id) AS batch_count",
-            f"{differ} AS values_differ",
+            F.count("*").alias("row_count"),
+            F.count_distinct("batch_id").alias("batch_count"),
+            (F.min(measures) != F.max(measures)).alias("values_differ"),
         )
     )

@@ -4,53 +4,46 @@ Sources pool, repeated rows count and nulls are skipped. Figures are rounded las
 from zero. The views are unordered; sorting is left to whoever presents them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs
 from obsflow.functions.dates import year_month
 from obsflow.functions.rounding import mean_midpoint, midpoint, total
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
 
 CITY_MONTH = ["city", "year_month"]
 
-_MEAN = mean_midpoint(HIGH, LOW)
-_HIGHEST = f"round(max({HIGH}), 1)"
-_LOWEST = f"round(min({LOW}), 1)"
-_RAINFALL = f"{total(PRECIPITATION)} AS total_precipitation_inches"
-
 
 def with_month(observations: DataFrame) -> DataFrame:
-    return observations.selectExpr("*", f"{year_month()} AS year_month")
+    return observations.withColumn("year_month", year_month())
 
 
 def daily_summary(observations: DataFrame) -> DataFrame:
     """Every observation with the average of its high and low."""
-    return observations.selectExpr(
+    return observations.select(
         "city",
         "observation_date",
         HIGH,
         LOW,
-        f"{midpoint(HIGH, LOW)} AS avg_temperature_f",
+        midpoint(HIGH, LOW).alias("avg_temperature_f"),
         PRECIPITATION,
         "weather_condition",
         "weather_code",
     )
 
 
-def monthly_summary(observations: DataFrame, *figures: str) -> DataFrame:
+def monthly_summary(observations: DataFrame, *figures: Column) -> DataFrame:
     """One row per city and month, with any further aggregates. Malformed dates share month null."""
     return (
         with_month(observations)
         .groupBy(*CITY_MONTH)
         .agg(
-            *exprs(
-                f"{_MEAN} AS avg_temperature_f",
-                f"{_HIGHEST} AS max_temperature_f",
-                f"{_LOWEST} AS min_temperature_f",
-                _RAINFALL,
-                "count(*) AS observation_count",
-                *figures,
-            )
+            mean_midpoint(HIGH, LOW).alias("avg_temperature_f"),
+            F.round(F.max(HIGH), 1).alias("max_temperature_f"),
+            F.round(F.min(LOW), 1).alias("min_temperature_f"),
+            total(PRECIPITATION).alias("total_precipitation_inches"),
+            F.count("*").alias("observation_count"),
+            *figures,
         )
     )
 
@@ -58,15 +51,13 @@ def monthly_summary(observations: DataFrame, *figures: str) -> DataFrame:
 def city_dimension(observations: DataFrame) -> DataFrame:
     """One row per city with its range of dates, compared as text, and its records."""
     return observations.groupBy("city").agg(
-        *exprs(
-            "count(*) AS total_observations",
-            "min(observation_date) AS first_observation_date",
-            "max(observation_date) AS last_observation_date",
-            f"{_MEAN} AS overall_avg_temperature_f",
-            f"{_HIGHEST} AS record_high_f",
-            f"{_LOWEST} AS record_low_f",
-            _RAINFALL,
-        )
+        F.count("*").alias("total_observations"),
+        F.min("observation_date").alias("first_observation_date"),
+        F.max("observation_date").alias("last_observation_date"),
+        mean_midpoint(HIGH, LOW).alias("overall_avg_temperature_f"),
+        F.round(F.max(HIGH), 1).alias("record_high_f"),
+        F.round(F.min(LOW), 1).alias("record_low_f"),
+        total(PRECIPITATION).alias("total_precipitation_inches"),
     )
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.operators import climate, estimates, ledger, lineage
 from obsflow.sources.dataset import Dataset
 
+# The day on which freshness is judged unless the caller names another.
+AS_OF = date(2025, 10, 31)
+
 
 def observation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated row with the run, raw event and check results behind it."""
@@ -31,7 +34,7 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_health(Dataset(spark, data_dir).runs)
 
 
-def city_freshness(spark: SparkSession, data_dir: str, as_of: date = date(2025, 10, 31)) -> DataFrame:
+def city_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How current and how complete each listed city's data is on a given day."""
     data = Dataset(spark, data_dir)
     return climate.freshness(data.observations, data.cities, as_of)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import backfills, ledger
-from obsflow.session import scratch_folder
+from obsflow.operators import backfill_walks, backfills, ledger
+from obsflow.scratch import scratch_folder
 from obsflow.sources import service
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.layout import Warehouse
@@ -30,7 +30,7 @@ def backfill_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
     ingest = run_backfills(warehouse, data.backfills, data.responses, data.cities, data.codes)
-    return ingest.outcomes().select("backfill_id", "requested_date", "request_id", "outcome")
+    return ingest.outcomes.select("backfill_id", "requested_date", "request_id", "outcome")
 
 
 def backfill_availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def backfill_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many restarts each backfill takes with the responses at hand, and where it gives up."""
     data = Dataset(spark, data_dir)
-    return backfills.retry_rounds(data.backfills, data.responses, data.cities)
+    return backfill_walks.retry_rounds(data.backfills, data.responses, data.cities)
 
 
 def observation_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Jobs that load landed responses into a warehouse, and the drills that prove it safe."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs, literal
 from obsflow.functions.dates import ledger_time, utc_day
 from obsflow.operators import loading
+from obsflow.operators.partitioning import stacked
 from obsflow.schemas import HIGH, LOW, READING
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse import maintenance
-from obsflow.warehouse.ingest import Ingest, ingest_responses, response_runs, resume_ingest
-from obsflow.warehouse.layout import REQUEST_ID, Warehouse
+from obsflow.warehouse import other_loads, repairs
+from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
+from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.records import append_responses
 from obsflow.warehouse.scheduled import run_daily
 
@@ -22,14 +21,14 @@ def ingest_new_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all responses into an empty warehouse and list every run's status from the ledger."""
     data = Dataset(spark, data_dir)
     ingest = ingest_responses(Warehouse.in_scratch(spark), data.responses, data.cities, data.codes)
-    return ingest.ledger_rows().selectExpr(
+    return ingest.ledger_rows().select(
         "request_id",
         "run_type",
         "city",
         "requested_date",
         "status",
         "rows_loaded",
-        "if(rows_loaded > 0, error_message, NULL) AS quality_message",
+        F.when(F.col("rows_loaded") > 0, F.col("error_message")).alias("quality_message"),
     )
 
 
@@ -44,7 +43,7 @@ def ingest_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_results=data.quality_results,
     )
     ingest_responses(warehouse, data.responses, data.cities, data.codes)
-    return warehouse.observations.with_columns(REQUEST_ID).read().select(*READING, "request_id")
+    return warehouse.observations.read().select(*READING, "request_id")
 
 
 def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,62 +51,72 @@ def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     counts = []
     for number in (1, 2):
-        ingest = ingest_responses(warehouse, data.responses, data.cities, data.codes)
+        before = {name: table.read() for name, table in warehouse.tables().items()}
+        ingest_responses(warehouse, data.responses, data.cities, data.codes)
         for name, table in warehouse.tables().items():
-            earlier = table.read(before=ingest.name).selectExpr("false AS added")
-            rows = earlier.union(table.read(only=ingest.name).selectExpr("true"))
+            rows = stacked(
+                before[name].select(F.lit(True).alias("before")),
+                table.read().select(F.lit(True).alias("after")),
+            )
             counts.append(
-                rows.selectExpr(
-                    f"{number} AS pass_number",
-                    f"{literal(name)} AS table_name",
-                    "count(*) AS row_count",
-                    "count_if(added) AS rows_added",
+                rows.agg(
+                    F.lit(number).alias("pass_number"),
+                    F.lit(name).alias("table_name"),
+                    F.count("after").alias("row_count"),
+                    (F.count("after") - F.count("before")).alias("rows_added"),
                 )
             )
-    return reduce(DataFrame.union, counts)
+    return stacked(*counts)
+
+
+def _rows_per_request(warehouse: Warehouse) -> DataFrame:
+    tables = {
+        "raw_rows": warehouse.raw_events,
+        "observation_rows": warehouse.observations,
+        "quality_rows": warehouse.quality_results,
+    }
+    rows = stacked(
+        warehouse.runs.read().select("batch_id", "request_id", "status", "rows_loaded"),
+        *[table.read().select("batch_id", F.lit(1).alias(name)) for name, table in tables.items()],
+    )
+    batches = rows.groupBy("batch_id").agg(
+        F.max("request_id").alias("request_id"),
+        *[F.count(name).alias(name) for name in tables],
+        F.count("status").alias("ledger_rows"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+        F.bool_and(F.col("status") != "RUNNING").alias("finished"),
+    )
+    return batches.drop("batch_id")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon an ingest once its observations are written, resume it and count each run's rows."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
-    abandoned = Ingest(warehouse)
-    abandoned.begin(response_runs(data.responses, data.cities), ["request_id"], data.codes)
+    data = Dataset(spark, data_dir)
+    abandoned = Ingest(Warehouse.in_scratch(spark))
+    abandoned.begin(loading.response_runs(data.responses, data.cities), ["request_id"], data.codes)
     abandoned.load(data.responses)
 
     # Only the folder is carried over, as after a crash.
-    warehouse = Warehouse(spark, warehouse.root)
+    warehouse = Warehouse(spark, abandoned.warehouse.root)
     resume_ingest(warehouse)
-    counted = {
-        "raw_rows": warehouse.raw_events,
-        "observation_rows": warehouse.observations,
-        "quality_rows": warehouse.quality_results,
-    }
-    ledger = warehouse.runs.with_columns(REQUEST_ID).read()
-    rows = ledger.selectExpr("batch_id", "request_id", "rows_loaded", "status = 'RUNNING' AS open")
-    for name, table in counted.items():
-        marked = table.read().selectExpr("batch_id", f"true AS {name}")
-        rows = rows.unionByName(marked, allowMissingColumns=True)
-    figures = exprs(
-        "max(request_id) AS request_id",
-        *[f"count({name}) AS {name}" for name in counted],
-        "count(open) AS ledger_rows",
-        "sum(rows_loaded) AS rows_loaded",
-        "NOT max(open) AS finished",
-    )
-    return rows.groupBy("batch_id").agg(*figures).drop("batch_id")
+    return _rows_per_request(warehouse)
 
 
 def daily_run_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load for every listed city, taking the day of the latest request as today."""
     data = Dataset(spark, data_dir)
-    today = data.responses.selectExpr(utc_day("max(requested_at)")).first()[0]
+    today = data.responses.agg(utc_day(F.max("requested_at"))).first()[0]
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
     ingest = run_daily(
         warehouse, data.responses, data.cities, data.codes, source=DAILY_SOURCE, today=today
     )
-    loaded = [f"if(outcome = 'LOADED', {c}, NULL) AS {c}" for c in ("observation_date", HIGH, LOW)]
-    return ingest.outcomes().selectExpr(
-        "city", "requested_date AS run_date", "request_id", "outcome", *loaded
+    loaded = F.col("outcome") == "LOADED"
+    return ingest.outcomes.select(
+        "city",
+        F.col("requested_date").alias("run_date"),
+        "request_id",
+        "outcome",
+        *[F.when(loaded, F.col(name)).alias(name) for name in ("observation_date", HIGH, LOW)],
     )
 
 
@@ -116,18 +125,14 @@ def raw_event_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = Warehouse.in_scratch(spark, raw_events=data.raw_events).raw_events
     append_responses(table, data.responses, data.cities, name="landed")
-    return (
-        table.with_columns(REQUEST_ID)
-        .read(only="landed")
-        .selectExpr(
-            "request_id",
-            "raw_event_id",
-            "source",
-            "city",
-            "requested_date",
-            f"{ledger_time('ingestion_timestamp')} AS ingestion_timestamp",
-            "raw_payload",
-        )
+    return table.read_load("landed").select(
+        "request_id",
+        "raw_event_id",
+        "source",
+        "city",
+        "requested_date",
+        ledger_time("ingestion_timestamp").alias("ingestion_timestamp"),
+        "raw_payload",
     )
 
 
@@ -141,18 +146,19 @@ def upsert_last_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the responses into a copy of the curated table so that each key's latest one wins."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    merged = maintenance.upsert(warehouse, data.responses, data.cities, data.codes)
-    return merged.select(*READING, "request_id", "action")
+    other_loads.upsert(warehouse, data.responses, data.cities, data.codes)
+    merged = warehouse.observations.with_columns(other_loads.ACTION).read()
+    return merged.select(*READING, "request_id", "action").fillna({"action": "kept"})
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load into a copy of the curated table, holding back the rows that would break a check."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    return maintenance.load_with_quarantine(warehouse, data.responses, data.cities, data.codes)
+    return other_loads.load_with_quarantine(warehouse, data.responses, data.cities, data.codes)
 
 
 def run_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger with all finish reports applied and return it."""
     data = Dataset(spark, data_dir)
-    return maintenance.merge_run_updates(Warehouse.in_scratch(spark), data.run_updates, data.runs)
+    return repairs.merge_run_updates(Warehouse.in_scratch(spark), data.run_updates, data.runs)

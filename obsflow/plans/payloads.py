@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import bodies, payloads
-from obsflow.session import scratch_folder
+from obsflow.scratch import scratch_folder
 from obsflow.sources.dataset import Dataset
 
 

@@ -3,14 +3,15 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.functions.dates import real_date
-from obsflow.operators import loading, outliers, quality
-from obsflow.operators.climate import PLAUSIBLE
+from obsflow.operators import check_history, loading, outliers, quality
+from obsflow.operators.days import is_plausible
 from obsflow.operators.ordering import sliced
 from obsflow.operators.quality import GroupCheck, LookupCheck, RowCheck
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
-from obsflow.session import concurrently
+from obsflow.session import in_background
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.records import record_checks
@@ -25,55 +26,44 @@ def quality_check_run(spark: SparkSession, data_dir: str, batch_id: str | None =
 
 def plausibility_checks(cities: DataFrame, codes: DataFrame) -> list[quality.Check]:
     """Checks beyond the standard five, and an example of each kind of rule."""
+    out_of_range = ~is_plausible(HIGH) | ~is_plausible(LOW)
+    several_cities = F.count_distinct("city") > 1
     return [
-        RowCheck(
-            "temperature_in_range",
-            f"{HIGH} NOT {PLAUSIBLE} OR {LOW} NOT {PLAUSIBLE}",
-            "A temperature is out of range.",
-        ),
-        RowCheck("observation_date_is_real", f"{real_date()} IS NULL", "A date is malformed."),
+        RowCheck("temperature_in_range", out_of_range, "A temperature is out of range."),
+        RowCheck("observation_date_is_real", real_date().isNull(), "A date is malformed."),
         LookupCheck("weather_code_is_listed", "weather_code", codes, "A code is not listed."),
         LookupCheck("city_is_listed", "city", cities, "A city is not listed."),
-        GroupCheck(
-            "one_city_per_batch",
-            ("batch_id",),
-            "min(city) != max(city)",
-            "A run wrote rows for several cities.",
-        ),
+        GroupCheck("one_city_per_batch", ("batch_id",), several_cities, "A run mixes cities."),
     ]
 
 
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and record ``plausibility_checks``, with the number of cities that each affects."""
+    """Run and record five plausibility checks, with the number of cities that each affects."""
     data, table = Dataset(spark, data_dir), Warehouse.in_scratch(spark).quality_results
     checks = plausibility_checks(data.cities, data.codes)
-    run = record_checks(table, data.observations, str(uuid.uuid4()), checks, spread_over="city")
-    return run.results.selectExpr("check_name", "failed_count", "affected cities_affected", "status")
+    run = record_checks(table, data.observations, str(uuid.uuid4()), checks, affecting="city")
+    affected = F.col("affected").alias("cities_affected")
+    return run.results.select("check_name", "failed_count", affected, "status")
 
 
 def quality_results_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five results that each loading run of an ingest would see, without ingesting."""
     data = Dataset(spark, data_dir)
-
-    def new_rows_in_order() -> DataFrame:
+    with in_background(spark, lambda: quality.violation_counts(data.observations)) as stored:
         added = loading.new_observations(data.responses, data.cities, data.observations)
-        return sliced(added.select("request_id", HIGH, LOW, PRECIPITATION), ["request_id"])
-
-    loaded, stored = concurrently(
-        spark, new_rows_in_order, lambda: quality.violation_counts(data.observations)
-    )
-    results = quality.Gate(loaded, stored).results("request_id")
+        runs = sliced(added.select("request_id", HIGH, LOW, PRECIPITATION), ["request_id"])
+    results = quality.Gate(runs, F.lit(True), stored.result()).results("request_id")
     return results.select("request_id", "check_name", "failed_count", "status")
 
 
 def quality_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checked run's verdict and failure message."""
-    return quality.gate_verdicts(Dataset(spark, data_dir).quality_results)
+    return check_history.gate_verdicts(Dataset(spark, data_dir).quality_results)
 
 
 def quality_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each check kept failing before someone repaired the table."""
-    return quality.failure_episodes(Dataset(spark, data_dir).quality_results)
+    return check_history.failure_episodes(Dataset(spark, data_dir).quality_results)
 
 
 def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import nearby, null_days
-from obsflow.schemas import READING
+from obsflow.scratch import scratch_folder
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse import maintenance
-from obsflow.warehouse.layout import Warehouse, new_load_name
+from obsflow.warehouse import derived, other_loads, repairs
+from obsflow.warehouse.layout import Warehouse
 
 
 def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the curated table in a fresh place from the raw layer alone, and check it."""
     data = Dataset(spark, data_dir)
-    rebuilt = maintenance.rebuild(Warehouse.in_scratch(spark), data.raw_events, data.codes)
-    return rebuilt.select(*READING, "batch_id", "raw_event_id")
+    return repairs.rebuild(Warehouse.in_scratch(spark), data.raw_events, data.codes)
 
 
 def observation_dedupe_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated table to a fresh place with only the first writer's row of each key."""
     observations = Dataset(spark, data_dir).observations
-    return maintenance.deduplicate(Warehouse.in_scratch(spark), observations)
+    return repairs.deduplicate(Warehouse.in_scratch(spark), observations)
 
 
 def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,25 +31,22 @@ def incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear a copy of the curated table of null temperatures, reloading what the raw layer has."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    return maintenance.repair_null_temperatures(warehouse, data.raw_events, data.codes)
+    return repairs.repair_null_temperatures(warehouse, data.raw_events, data.codes)
 
 
 def archive_fallback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a copy of the curated table from the archive where the service only had nulls."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    return maintenance.fill_from_archive(
+    return other_loads.fill_from_archive(
         warehouse, data.responses, data.archive, data.cities, data.codes
     )
 
 
 def pending_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a placeholder for every day that was skipped for null temperatures."""
-    data = Dataset(spark, data_dir)
-    table = maintenance.placeholder_table(Warehouse.in_scratch(spark))
-    days = null_days.placeholders(data.responses, data.cities, data.observations)
-    table.replace(days, new_load_name("placeholders"))
-    return table.read()
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "placeholders")
+    return derived.store_placeholders(folder, data.responses, data.cities, data.observations)
 
 
 def nearest_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:

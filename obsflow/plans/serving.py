@@ -1,19 +1,17 @@
 """Jobs that serve the curated table: views, the stored summary, exports and the report."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsflow.functions import exprs, literal
 from obsflow.operators import inspection, loading, views
-from obsflow.operators.partitioning import first_per_key
-from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
-from obsflow.session import concurrently, scratch_folder
+from obsflow.operators.partitioning import stacked
+from obsflow.scratch import scratch_folder
+from obsflow.session import concurrently
 from obsflow.sources import csv_export
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse import maintenance
-from obsflow.warehouse.layout import Warehouse, new_load_name
+from obsflow.warehouse import derived
 
 _log = logging.getLogger(__name__)
 
@@ -36,68 +34,61 @@ def city_weather_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_to_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures straight from landed responses, taking each key's first loadable one."""
     data = Dataset(spark, data_dir)
-    loadable = loading.loadable_responses(data.responses, data.cities)
-    values = loadable.select(*KEY, "request_id", HIGH, LOW, PRECIPITATION)
-    return views.monthly_summary(first_per_key(values, KEY, ["request_id"]))
+    return views.monthly_summary(loading.first_responses(data.responses, data.cities))
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly summary, then refresh just the city months that the responses add to."""
     data = Dataset(spark, data_dir)
-    summary = maintenance.monthly_summary_table(Warehouse.in_scratch(spark))
-    added, _ = concurrently(
+    summary = derived.monthly_summary_table(spark, scratch_folder(spark, "summary"))
+    _, added = concurrently(
         spark,
+        lambda: derived.store_monthly_summary(summary, data.observations),
         lambda: loading.new_observations(data.responses, data.cities, data.observations),
-        lambda: summary.replace(views.monthly_summary(data.observations), new_load_name("summary")),
     )
-    return maintenance.refresh_monthly_summary(summary, data.observations, added)
+    return derived.refresh_monthly_summary(summary, data.observations, added)
 
 
 def export_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the curated table and both summaries, and describe the files as they read back."""
     folder = scratch_folder(spark, "export")
     row_counts = csv_export.export_tables(Dataset(spark, data_dir).observations, folder)
-    covered = {
-        "weather_observations": "1",
-        "monthly_weather_summary": csv_export.field(-1),
-        "city_weather_dimension": csv_export.field(1),
+    observations_per_record = {
+        "weather_observations": F.lit(1),
+        "monthly_weather_summary": F.col("observation_count").cast("bigint"),
+        "city_weather_dimension": F.col("total_observations").cast("bigint"),
     }
     descriptions = []
     for name, row_count in row_counts.items():
-        _log.info("Exported %d rows to %s/%s", row_count, folder, name)
-        records = csv_export.read_records(spark, f"{folder}/{name}").selectExpr(
-            "if(is_header, line, NULL) AS header",
-            f"if(is_header, NULL, {csv_export.field(0)}) AS city",
-            f"if(is_header, 0, bigint({covered[name]})) AS covered",
-        )
-        cities = records.groupBy("header", "city").agg(*exprs("count(*) n", "sum(covered) covered"))
+        export = f"{folder}/{name}"
+        _log.info("Exported %d rows to %s", row_count, export)
         descriptions.append(
-            cities.selectExpr(
-                f"{literal(name)} AS export_name",
-                "max(header) AS header",
-                "sum(if(header IS NULL, n, 0)) AS row_count",
-                "count(city) AS city_count",
-                "sum(covered) AS observations_covered",
+            csv_export.read_csv(spark, export).agg(
+                F.lit(name).alias("export_name"),
+                F.lit(csv_export.read_header(spark, export)).alias("header"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("city").alias("city_count"),
+                F.zeroifnull(F.sum(observations_per_record[name])).alias("observations_covered"),
             )
         )
-    return reduce(DataFrame.union, descriptions)
+    return stacked(*descriptions)
 
 
 def export_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the curated table and return its records as they stand in the files."""
-    folder = f"{scratch_folder(spark, 'export')}/weather_observations"
-    csv_export.write_csv(Dataset(spark, data_dir).observations, folder)
-    return csv_export.read_records(spark, folder).where("NOT is_header").select("line")
+    folder = scratch_folder(spark, "export")
+    csv_export.export_observations(Dataset(spark, data_dir).observations, folder)
+    return csv_export.read_records(spark, f"{folder}/weather_observations")
 
 
 def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outline of the operator's report. Each full section is a view named report_<section>."""
     data = Dataset(spark, data_dir)
-    sections = inspection.report(data.runs, data.observations, data.quality_results, data.raw_events)
-    for section in sections:
-        _log.info("Section %s has %d rows", section.name, section.row_count)
-        section.rows.createOrReplaceTempView(f"report_{section.name}")
-    return reduce(DataFrame.union, [section.outline() for section in sections])
+    report = inspection.report(data.runs, data.observations, data.quality_results, data.raw_events)
+    for name, section in report.items():
+        _log.info("Section %s has %d rows", name, section.row_count)
+        section.rows.createOrReplaceTempView(f"report_{name}")
+    return inspection.outline(report)
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

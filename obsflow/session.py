@@ -1,77 +1,42 @@
-"""Session defaults, the shared scratch folder and running independent jobs side by side."""
+"""Recommended session settings, and running independent Spark actions side by side."""
 
-import tempfile
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from obsflow.sources import files
+from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a city or a batch rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Noting the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("obsflow").config(map=options).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach. It is removed when the application ends."""
-    return _temporary_folder(spark, purpose).path
-
-
-def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
-    return files.TemporaryFolder(spark, _shared_folder(spark), f"obsflow-{purpose}")
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not (context.master == "local" or context.master.startswith("local[")):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="obsflow-"))
-    return context.getCheckpointDir()
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that outlives any executor."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
-
-
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that long jobs leave nothing behind."""
-    with _temporary_folder(rows.sparkSession, purpose) as folder:
-        yield _write_and_read(rows, folder)
-
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run an action while a ``with`` block does other work. The block waits for it at its end."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that the tail of one doesn't idle the cluster.
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that one's tail doesn't idle the cluster."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    All of them end before the first error is raised, so nothing is left running behind it.
+    """
+    with ExitStack() as running:
+        futures = [running.enter_context(in_background(spark, action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,85 +1,116 @@
 """Export tables as CSV in one exact dialect, and read such exports back.
 
 The dialect is UTF-8 with CRLF line ends, a header in every file, nulls as empty fields and
-quotes only where needed. Spark's CSV writer and reader rewrite line breaks inside quoted fields
-and print small numbers with an exponent, so records are formatted and split with expressions.
+quotes only where needed. Spark's CSV writer rewrites line breaks inside quoted fields and prints
+small numbers with an exponent, so records are formatted with expressions and written as text.
 """
 
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions import exprs, literal
 from obsflow.functions.dates import stamp_time
 from obsflow.functions.text import csv_field, plain_decimal
 from obsflow.operators import views
+from obsflow.operators.partitioning import spread
 from obsflow.session import concurrently
 from obsflow.sources import files
 
-# Reading takes one file at a time into memory, so their size is bounded.
-RECORDS_PER_FILE = 200_000
+# Records may span lines, so a file can't be split among readers. This keeps files small instead.
+RECORDS_PER_FILE = 250_000
+LINE_END = "\r\n"
 
 _FORMATS = {"string": csv_field, "double": plain_decimal, "timestamp": stamp_time}
-_RECORD = r"""r'((?:[^"\r]++|"[^"]*+")*+)\r\n'"""
-_FIELD = r"""r'("(?:[^"]++|"")*+"|[^,]*+),'"""
-# The lower 33 bits of this id count the rows of a task.
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+_RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
+# The lower 33 bits of a monotonically increasing id count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
 
 
-def _write_lines(lines: DataFrame, folder: str, records_per_file: int) -> None:
-    writer = lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, lineSep="\r\n")
-    for name in files.matching(lines.sparkSession, folder, "part-*.txt"):
-        stem = f"{folder}/{name.removesuffix('.txt')}"
-        files.rename(lines.sparkSession, f"{stem}.txt", f"{stem}.csv")
+def _field(name: str, kind: str) -> Column:
+    text = _FORMATS[kind](name) if kind in _FORMATS else F.col(name).cast("string")
+    return F.coalesce(text, F.lit("")).alias(name)
 
 
-def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> int:
-    """Write ``rows`` in place of any earlier export in ``folder``, and return their number.
-
-    The files keep the order of the rows when they are taken by name. A folder that holds
-    anything but an export is left alone.
-    """
-    spark = rows.sparkSession
-    if any(not name.startswith(("part-", "_", ".")) for name in files.matching(spark, folder)):
-        raise FileExistsError(f"{folder} holds something other than an export.")
-    texts = rows.selectExpr(
-        *[
-            f"coalesce({_FORMATS.get(kind, 'string({})'.format)(name)}, '') AS {name}"
-            for name, kind in rows.dtypes
-        ]
-    )
-    header = literal(",".join(rows.columns))
-    opening = rf"if({_ROW_IN_TASK} % {records_per_file:d} = 0, concat({header}, '\r\n'), '')"
-    lines = texts.selectExpr(f"concat({opening}, concat_ws(',', {', '.join(rows.columns)}))")
+def _write_files(rows: DataFrame, folder: str, records_per_file: int) -> int:
+    header = ",".join(rows.columns)
+    starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % records_per_file == 0
+    opening = F.when(starts_file, header + LINE_END).otherwise("")
     written = Observation()
-    _write_lines(lines.observe(written, *exprs("count(*) AS records")), folder, records_per_file)
-    if not written.get["records"]:
-        _write_lines(spark.sql(f"SELECT {header}"), folder, records_per_file)
+    (
+        rows.select(*[_field(name, kind) for name, kind in rows.dtypes])
+        .select(F.concat(opening, F.concat_ws(",", *rows.columns)).alias("value"))
+        .observe(written, F.count("*").alias("records"))
+        .write.option("maxRecordsPerFile", records_per_file)
+        .text(folder, lineSep=LINE_END)
+    )
     return written.get["records"]
 
 
+def write_csv(
+    rows: DataFrame, folder: str, name: str, records_per_file: int = RECORDS_PER_FILE
+) -> int:
+    """Make ``rows`` the export ``name`` below ``folder``, and return their number.
+
+    The files keep the order of the rows when they are taken by name. They replace an earlier
+    export only once all of them are written, and that one is kept in ``_previous``.
+    """
+    spark, target = rows.sparkSession, f"{folder}/{name}"
+    if any(not entry.startswith(("part-", "_", ".")) for entry in files.names_in(spark, target)):
+        raise FileExistsError(f"{target} holds something other than an export.")
+    attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = f"{folder}/_staging/{attempt}"
+    row_count = _write_files(rows, staged, records_per_file)
+    if not row_count:
+        header = spark.range(1, numPartitions=1).select(F.lit(",".join(rows.columns)))
+        header.write.mode("append").text(staged, lineSep=LINE_END)
+    if files.exists(spark, target):
+        files.make_folder(spark, f"{folder}/_previous")
+        files.rename(spark, target, f"{folder}/_previous/{attempt}")
+    files.rename(spark, staged, target)
+    return row_count
+
+
+def export_observations(observations: DataFrame, folder: str) -> int:
+    """Export the ten columns of the curated table, and return its row count."""
+    rows = spread(observations.select(*schemas.column_names(schemas.OBSERVATIONS)), *schemas.KEY)
+    return write_csv(rows, folder, "weather_observations")
+
+
 def export_tables(observations: DataFrame, folder: str) -> dict[str, int]:
     """Export the curated table and the two summaries below ``folder``; return their row counts."""
-    exports = {
-        "weather_observations": observations.select(*schemas.column_names(schemas.OBSERVATIONS)),
+    summaries = {
         "monthly_weather_summary": views.monthly_summary(observations).orderBy(*views.CITY_MONTH),
         "city_weather_dimension": views.city_dimension(observations),
     }
-    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in exports.items()]
-    return dict(zip(exports, concurrently(observations.sparkSession, *writes)))
+    exports = {
+        "weather_observations": partial(export_observations, observations, folder),
+        **{name: partial(write_csv, rows, folder, name) for name, rows in summaries.items()},
+    }
+    return dict(zip(exports, concurrently(observations.sparkSession, *exports.values())))
+
+
+def read_header(spark: SparkSession, export: str) -> str:
+    """The header line of the export in this folder."""
+    parts = [name for name in files.names_in(spark, export) if name.startswith("part-")]
+    return next(filter(None, (files.first_line(spark, f"{export}/{name}") for name in parts)))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of an export as it stands in the files, and whether it ``is_header``."""
-    records = f"posexplode(regexp_extract_all(value, {_RECORD}, 1)) AS (number, line)"
-    texts = spark.read.text(folder, wholetext=True)
-    return texts.selectExpr(records).selectExpr("line", "number = 0 AS is_header")
+def read_csv(spark: SparkSession, export: str) -> DataFrame:
+    """An export as a CSV reader sees it, with every field as text."""
+    names = read_header(spark, export).split(",")
+    schema = ", ".join(f"`{name}` string" for name in names)
+    # With any other line end the reader would rewrite line breaks inside fields. This one leaves
+    # the carriage return on the last field.
+    rows = spark.read.csv(export, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    return rows.withColumn(names[-1], F.rtrim(names[-1], F.lit("\r"))).fillna("")
 
 
-def field(index: int, line: str = "line") -> str:
-    """Expression: the text of a record's field, counted from 0 or, if negative, from the end."""
-    fields = f"regexp_extract_all(concat({line}, ','), {_FIELD}, 1)"
-    written = f"element_at({fields}, {index + 1 if index >= 0 else index})"
-    return f"""replace(regexp_replace({written}, r'(?s)^"(.*)"\\z', '$1'), '""', '"')"""
+def read_records(spark: SparkSession, export: str) -> DataFrame:
+    """Every record of an export, as the ``line`` that stands in its file."""
+    records = F.regexp_extract_all("value", F.lit(_RECORD), 1)
+    numbered = spark.read.text(export, wholetext=True).select(F.posexplode(records))
+    return numbered.toDF("number", "line").where(F.col("number") > 0).select("line")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,17 +17,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """Paths below ``folder`` that match a glob pattern, relative to it and sorted."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = system.globStatus(location)
-    if not found:
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
         return []
     # All paths are fetched in one call; asking for each costs more than the listing itself.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -34,6 +38,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    if not system.rename(location, destination):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, without its line end."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        reader = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        return _java(spark, "java.io.BufferedReader")(reader).readLine()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small file of one line of JSON. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(json.dumps(value).encode()))
+    rename(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(first_line(spark, path))
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, removed at the latest when the application ends."""
 
@@ -49,30 +84,3 @@ class TemporaryFolder:
     def __exit__(self, *error) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not rename {source} to {target}")
-
-
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a small JSON file. It appears whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
-        stream.write(bytearray(json.dumps(value).encode()))
-    finally:
-        stream.close()
-    rename(spark, draft, path)
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(bytes(_java(spark, "org.apache.commons.io.IOUtils").toByteArray(stream)))
-    finally:
-        stream.close()

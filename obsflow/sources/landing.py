@@ -1,20 +1,22 @@
 """Read landing folders of JSON lines, accounting for every line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions import exprs
+from obsflow.functions import all_of
 from obsflow.functions.json_text import with_json
 from obsflow.operators.bodies import TIME_ONLY, first_date
-from obsflow.session import materialize
+from obsflow.scratch import materialize
 
+_REQUIRED = ["request_id", "run_type", "city", "source", "requested_date", "requested_at"]
 
-def _split_off_corrupt(parsed: DataFrame, usable: str, rejects_folder: str) -> DataFrame:
-    """Parse once, keep the lines that aren't ``usable`` verbatim and return all parsed lines."""
-    lines = parsed.selectExpr("* EXCEPT (value)", f"if({usable}, NULL, value) AS corrupt_line")
+
+def _set_aside(parsed: DataFrame, corrupt: Column, rejects_folder: str) -> DataFrame:
+    """Parse once, add the ``corrupt`` lines to ``rejects_folder`` verbatim and return all lines."""
+    lines = parsed.withColumn("corrupt_line", F.when(corrupt, F.col("value"))).drop("value")
     lines = materialize(lines, "lines")
-    corrupt = lines.where("corrupt_line IS NOT NULL").select("corrupt_line")
-    corrupt.write.mode("append").text(rejects_folder)
+    lines.select("corrupt_line").dropna().write.mode("append").text(rejects_folder)
     return lines
 
 
@@ -24,9 +26,8 @@ def read_responses(spark: SparkSession, folder: str, rejects_folder: str) -> Dat
     Lines that aren't JSON, or lack a column that every response has, go to ``rejects_folder``.
     """
     parsed = with_json(spark.read.text(folder), "value", schemas.RESPONSES)
-    required = ["request_id", "run_type", "city", "source", "requested_date", "requested_at"]
-    usable = " AND ".join(f"json.{name} IS NOT NULL" for name in required)
-    lines = _split_off_corrupt(parsed, usable, rejects_folder).where("corrupt_line IS NULL")
+    complete = all_of(F.isnotnull(f"json.{name}") for name in _REQUIRED)
+    lines = _set_aside(parsed, ~complete, rejects_folder).where(F.isnull("corrupt_line"))
     return lines.select(*[f"json.{name}" for name in schemas.column_names(schemas.RESPONSES)])
 
 
@@ -37,18 +38,17 @@ def scan_payload_lines(spark: SparkSession, folder: str, rejects_folder: str) ->
     Corrupt lines are kept verbatim in ``rejects_folder``.
     """
     members = f"request_id bigint, payload struct<{TIME_ONLY}>"
-    parsed = with_json(spark.read.text(folder), "value", members).selectExpr(
-        "value", "is_json", "json.request_id", f"{first_date('json.payload')} AS observation_date"
+    day = first_date("json.payload.daily")
+    status = F.when(~F.col("is_json"), "corrupt").when(day.isNull(), "no_data").otherwise("ok")
+    parsed = with_json(spark.read.text(folder), "value", members).select(
+        "value", "json.request_id", status.alias("line_status"), day.alias("observation_date")
     )
-    status = """CASE WHEN NOT is_json THEN 'corrupt'
-                     WHEN observation_date IS NULL THEN 'no_data'
-                     ELSE 'ok'
-                END AS line_status"""
+    corrupt = F.col("line_status") == "corrupt"
     return (
-        _split_off_corrupt(parsed, "is_json", rejects_folder)
-        .groupBy(*exprs(status, "observation_date"))
-        .agg(*exprs("count(*) AS line_count", "count(DISTINCT request_id) AS requests"))
-        .selectExpr(
-            "* EXCEPT (requests)", "if(line_status = 'corrupt', NULL, requests) AS request_count"
+        _set_aside(parsed, corrupt, rejects_folder)
+        .groupBy("line_status", "observation_date")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.when(~corrupt, F.count_distinct("request_id")).alias("request_count"),
         )
     )

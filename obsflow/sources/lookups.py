@@ -1,9 +1,8 @@
 """Built-in lookups, for callers who have no tables of their own."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.functions import literal
-
 # WMO weather interpretation codes and the wording stored with observations.
 WEATHER_CODES = {
     0: "Clear sky",
@@ -31,5 +30,6 @@ WEATHER_CODES = {
 
 
 def weather_codes(spark: SparkSession) -> DataFrame:
-    rows = ", ".join(f"({code}L, {literal(text)})" for code, text in WEATHER_CODES.items())
-    return spark.sql(f"VALUES {rows} AS codes(weather_code, description)")
+    """``WEATHER_CODES`` as a table of ``weather_code`` and ``description``."""
+    columns = {"weather_code": list(WEATHER_CODES), "description": list(WEATHER_CODES.values())}
+    return spark.createDataFrame(pa.table(columns))

@@ -6,16 +6,19 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions import literal
+from obsflow.functions import ColumnOrName
 from obsflow.functions.text import plain_decimal, url_value
 from obsflow.operators.bodies import MEASURE_ARRAYS
 from obsflow.operators.ordering import with_position
+from obsflow.operators.partitioning import join_lookup
 
 # Executors get the calling code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,32 +27,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENDPOINT = "https://{source}.example/v1/forecast"
 TIME_LIMIT_SECONDS = 30
 
-# The service's query parameters in order, as SQL. Both dates are the requested day.
-_CITY_PARAMETERS = {
-    "latitude": plain_decimal("latitude"),
-    "longitude": plain_decimal("longitude"),
-    "daily": literal(",".join(MEASURE_ARRAYS)),
-    "temperature_unit": "'fahrenheit'",
-    "wind_speed_unit": "'mph'",
-    "precipitation_unit": "'inch'",
-    "timezone": "timezone",
-}
-_DAY_PARAMETERS = {"start_date": "requested_date", "end_date": "requested_date"}
 
-
-def _query(parameters: dict[str, str]) -> str:
-    pairs = (f"concat('{name}=', {url_value(value)})" for name, value in parameters.items())
-    return f"concat_ws('&', {', '.join(pairs)})"
+def _query(**parameters: ColumnOrName) -> Column:
+    pairs = [F.concat(F.lit(f"{name}="), url_value(value)) for name, value in parameters.items()]
+    return F.concat_ws("&", *pairs)
 
 
 def with_request_url(requests: DataFrame, cities: DataFrame, endpoint: str = ENDPOINT) -> DataFrame:
     """Add ``known_city`` and ``request_url``, which is null for a city that isn't listed."""
-    places = cities.selectExpr("city", f"{_query(_CITY_PARAMETERS)} AS place")
-    address = f"replace({literal(endpoint)}, '{{source}}', source)"
-    return requests.join(places, "city", "left").selectExpr(
-        "* EXCEPT (place)",
-        "place IS NOT NULL AS known_city",
-        f"concat({address}, '?', place, '&', {_query(_DAY_PARAMETERS)}) AS request_url",
+    # The service's query parameters in order. Both dates are the requested day.
+    place = _query(
+        latitude=plain_decimal("latitude"),
+        longitude=plain_decimal("longitude"),
+        daily=F.lit(",".join(MEASURE_ARRAYS)),
+        temperature_unit=F.lit("fahrenheit"),
+        wind_speed_unit=F.lit("mph"),
+        precipitation_unit=F.lit("inch"),
+        timezone="timezone",
+    )
+    day = _query(start_date="requested_date", end_date="requested_date")
+    address = F.replace(F.lit(endpoint), F.lit("{source}"), "source")
+    url = F.concat(address, F.lit("?"), "place_query", F.lit("&"), day)
+    return (
+        join_lookup(requests, cities.select("city", place.alias("place_query")), ["city"])
+        .withColumns({"known_city": F.isnotnull("place_query"), "request_url": url})
+        .drop("place_query")
     )
 
 
@@ -73,7 +75,7 @@ def _call_service(
             return started, None, "The city is not listed"
         try:
             return started, download(url), None
-        except Exception as error:
+        except (OSError, HTTPException, ValueError) as error:
             return started, None, f"{type(error).__name__}: {error}"
 
     with ThreadPoolExecutor(connections) as pool:
@@ -107,16 +109,15 @@ def fetch(
     spark = requests.sparkSession
     day = ["requested_date", "city", "source"]
     numbered = with_position(requests.select(*day).distinct(), day)
-    planned = with_request_url(numbered, cities, endpoint).selectExpr(
-        f"position + {first_request_id - 1:d} AS request_id", *day, "request_url"
-    )
-    answered = planned.repartition(tasks or spark.sparkContext.defaultParallelism, "request_id")
-    answered = answered.mapInArrow(
-        partial(_call_service, download, connections),
-        f"{planned.schema.toDDL()}, started bigint, response_text string, fetch_error string",
+    planned = with_request_url(numbered, cities, endpoint).select(
+        (F.col("position") + (first_request_id - 1)).alias("request_id"), *day, "request_url"
     )
-    responses = answered.selectExpr(
-        "*", f"{literal(run_type)} AS run_type", "timestamp_seconds(started) AS requested_at"
+    answers = f"{planned.schema.toDDL()}, started bigint, response_text string, fetch_error string"
+    (
+        planned.repartition(tasks or spark.sparkContext.defaultParallelism, "request_id")
+        .mapInArrow(partial(_call_service, download, connections), answers)
+        .withColumns({"run_type": F.lit(run_type), "requested_at": F.timestamp_seconds("started")})
+        .select(*schemas.column_names(schemas.RESPONSES))
+        .write.parquet(landing_folder)
     )
-    responses.select(*schemas.column_names(schemas.RESPONSES)).write.parquet(landing_folder)
     return spark.read.schema(schemas.RESPONSES).parquet(landing_folder)

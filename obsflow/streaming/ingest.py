@@ -7,21 +7,27 @@ The warehouse itself is the state: each instalment is an ordinary ingest.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsflow import schemas
+from obsflow.operators.loading import response_runs
 from obsflow.operators.quality import STANDARD_CHECKS, Check
 from obsflow.streaming.instalments import Landing, process_available
-from obsflow.warehouse.ingest import Ingest, response_runs
+from obsflow.warehouse.ingest import Ingest
 from obsflow.warehouse.layout import Warehouse
 
 
-def _requests_run_before(warehouse: Warehouse, responses: DataFrame, name: str) -> DataFrame:
-    """The journal is sorted by request id, so only the files around the new ids are read."""
-    journal = warehouse.planned_runs.read(before=name).select("request_id")
-    if not warehouse.planned_runs.names():
-        return journal
-    first, last = responses.selectExpr("min(request_id)", "max(request_id)").first()
-    return journal.where(journal["request_id"].between(first, last))
+def _new_runs(warehouse: Warehouse, responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """The parsed requests that no earlier ingest has run."""
+    runs = response_runs(responses, cities)
+    if not warehouse.journal.loads():
+        return runs
+    # The journal is sorted by request id, so only the files around the new ids are read.
+    first, last = responses.agg(F.min("request_id"), F.max("request_id")).first()
+    earlier = warehouse.journal.read().where(F.col("request_id").between(first, last))
+    # An anti join would be moved below the parsing and shuffle the bodies.
+    seen = earlier.groupBy("request_id").agg(F.count("*").alias("earlier_runs"))
+    return runs.join(seen, "request_id", "left").where(F.isnull("earlier_runs"))
 
 
 def ingest_landed(
@@ -36,10 +42,8 @@ def ingest_landed(
     def ingest_instalment(responses: DataFrame, name: str) -> None:
         ingest = Ingest(warehouse, name, checks)
         if not ingest.has_begun:
-            seen = _requests_run_before(warehouse, responses, name)
-            runs = response_runs(responses, cities).join(seen, "request_id", "left_anti")
-            ingest.begin(runs, ["request_id"], codes)
+            ingest.begin(_new_runs(warehouse, responses, cities), ["request_id"], codes)
         ingest.complete(responses)
 
     responses = landing.stream(warehouse.spark, schemas.RESPONSES)
-    process_available(responses, f"{warehouse.root}/journal/landed_files", ingest_instalment)
+    process_available(responses, warehouse.journal, ingest_instalment)

@@ -1,27 +1,23 @@
 """Watch data quality, fetches and open runs as their rows arrive, in any order.
 
-Each job takes the folders where files land and a folder for its own table and checkpoint. It
+Each job takes the folders where files land and a folder for its own tables and checkpoint. It
 processes what is new and returns the current table.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions import exprs, literal
-from obsflow.functions.dates import utc_day, utc_hour
-from obsflow.operators.bodies import with_first_day
+from obsflow.functions import any_of
+from obsflow.functions.dates import utc_day, utc_month
+from obsflow.operators import fetches, quality
 from obsflow.operators.ledger import timely_reports
-from obsflow.operators.quality import ROW_CHECKS, UNIQUE_KEYS, result_columns
+from obsflow.operators.quality import ROW_CHECKS, STANDARD_CHECKS, UNIQUE_KEYS
 from obsflow.schemas import KEY
-from obsflow.streaming.instalments import (
-    Landing,
-    checkpoint_of,
-    keep_current,
-    process_available,
-    state_on_disk,
-)
+from obsflow.streaming.instalments import STATE_ON_DISK, Landing, keep_current, process_available
 from obsflow.warehouse.table import Table
 
 RUN_TIME_LIMIT_SECONDS = 600
@@ -30,6 +26,9 @@ _FETCH_HEALTH = """
     source string, hour_start timestamp, request_count bigint, fetch_failures bigint,
     invalid_bodies bigint, null_temperatures bigint
 """
+_OFFENDING_KEYS = ", ".join(
+    [*[f"{name} string" for name in KEY], *[f"{check.name} bigint" for check in STANDARD_CHECKS]]
+)
 _SOURCE_RESULTS = "source string, check_name string, failed_count bigint, status string"
 _RUN_EVENTS = """
     batch_id string, city string, started_at timestamp, update_id bigint, status string,
@@ -46,66 +45,50 @@ def update_fetch_health(spark: SparkSession, landing: Landing, folder: str) -> D
 
     A request may be delivered again at any time, so the ids of all of them are kept as state.
     """
-    responses = landing.stream(spark, schemas.RESPONSES)
-    bodies = responses.select("request_id", "source", "requested_at", "response_text")
-    requests = with_first_day(bodies, "response_text").select(
-        "request_id", "source", "requested_at", "problem", "has_null_temperature"
-    )
-    hours = (
-        requests.dropDuplicates(["request_id"])
-        .groupBy("source", *exprs(f"{utc_hour('requested_at')} AS hour_start"))
-        .agg(
-            *exprs(
-                "count(*) AS request_count",
-                "count_if(problem = 'fetch_failed') AS fetch_failures",
-                "count_if(problem = 'invalid_json') AS invalid_bodies",
-                "count_if(has_null_temperature) AS null_temperatures",
-            )
-        )
-    )
-    table = Table(spark, folder, _FETCH_HEALTH, f"left(string({utc_day('hour_start')}), 7)")
-    with state_on_disk(spark):
-        return keep_current(table, hours, ["source", "hour_start"])
+    hours = fetches.hourly_health(landing.stream(spark, schemas.RESPONSES))
+    table = Table(spark, folder, _FETCH_HEALTH, utc_month("hour_start"))
+    return keep_current(table, hours, ["source", "hour_start"], STATE_ON_DISK)
+
+
+def _results_by_source(offending_keys: DataFrame) -> DataFrame:
+    results = [
+        quality.check_result(check, order, F.sum(check.name))
+        for order, check in enumerate(STANDARD_CHECKS, start=1)
+    ]
+    by_source = offending_keys.groupBy("source").agg(F.array(*results).alias("results"))
+    return by_source.select("source", F.inline("results"))
 
 
 def update_quality_by_source(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
     """The five standard checks for each source, written after every instalment.
 
-    One aggregation counts the rows of every key and, under a null city and date, the violations
-    of every source. Only the sources' totals and the repeated keys leave the state.
+    A key may come again at any time, so the state holds the counts of every key. Only the keys
+    that offend leave it, into a table of their own, where a source's sound keys stand as one row
+    without a city or date. The results are the sums of that table.
     """
-    tally_columns = ", ".join(f"{check.name} bigint" for check in ROW_CHECKS)
-    key_columns = "city string, source string, observation_date string"
-    tallies = Table(spark, f"{folder}/tallies", f"{key_columns}, {tally_columns}")
+    offending_keys = Table(spark, f"{folder}/offending_keys", _OFFENDING_KEYS)
     results = Table(spark, f"{folder}/results", _SOURCE_RESULTS)
-    counted = (
+    offends = any_of(F.col(check.name) > 0 for check in STANDARD_CHECKS)
+    tallies = (
         landing.stream(spark, schemas.OBSERVATIONS)
-        .selectExpr(
-            "* EXCEPT (city, observation_date)",
-            "stack(2, city, observation_date, NULL, NULL) AS (city, observation_date)",
-        )
         .groupBy(*KEY)
-        .agg(*exprs("count(*) rows", *[f"count_if({c.violated}) {c.name}" for c in ROW_CHECKS]))
-        .where("city IS NULL OR rows > 1")
+        .agg(
+            *[F.count_if(quality.violates(check)).alias(check.name) for check in ROW_CHECKS],
+            quality.violates(UNIQUE_KEYS).cast("bigint").alias(UNIQUE_KEYS.name),
+        )
+        .withColumns({name: F.when(offends, F.col(name)) for name in ("city", "observation_date")})
     )
-    counts = {check.name: f"max(if(city IS NULL, {check.name}, 0))" for check in ROW_CHECKS}
-    counts[UNIQUE_KEYS.name] = "count(city)"
-    pairs = ", ".join(f"struct({literal(n)} check_name, {c} failed_count)" for n, c in counts.items())
-    status, _ = result_columns()
 
     def write(changes: DataFrame, name: str) -> None:
-        tallies.merge(changes, KEY, name)
-        if not results.has(name):
-            by_source = tallies.read().groupBy("source").agg(*exprs(f"array({pairs}) AS checks"))
-            results.replace(by_source.selectExpr("source", "inline(checks)").selectExpr("*", status), name)
+        offending_keys.merge(changes.distinct(), KEY, name)
+        results.replace(_results_by_source(offending_keys.read()), name)
 
-    with state_on_disk(spark):
-        process_available(counted, checkpoint_of(tallies), write, "update")
+    process_available(tallies, offending_keys, write, "update", STATE_ON_DISK)
     return results.read()
 
 
-def _with_neighbours(days: list[str], step: int) -> list[str]:
-    beside = (str(date.fromisoformat(day) + timedelta(days=step)) for day in days)
+def _with_neighbours(days: Sequence[str], step: int) -> list[str]:
+    beside = [str(date.fromisoformat(day) + timedelta(days=step)) for day in days]
     return sorted({*days, *beside})
 
 
@@ -118,31 +101,22 @@ def update_run_timeouts(
     kinds of rows are filed by UTC day rather than held as state. A timely report is from the
     run's day or the next, and only the days that an instalment touches are matched again.
     """
-    event_day = f"string({utc_day('coalesce(started_at, finished_at)')})"
+    event_day = utc_day(F.coalesce("started_at", "finished_at")).cast("string")
     events = Table(spark, f"{folder}/events", _RUN_EVENTS, event_day)
-    verdicts = Table(spark, f"{folder}/verdicts", _RUN_VERDICTS, f"string({utc_day('started_at')})")
-    opened = runs.stream(spark, schemas.RUNS).where("status = 'RUNNING'")
-    arriving = opened.select("batch_id", "city", "started_at").unionByName(
-        reports.stream(spark, schemas.RUN_UPDATES).select(
-            "batch_id", "update_id", "status", "finished_at"
-        ),
-        allowMissingColumns=True,
+    verdicts = Table(spark, f"{folder}/verdicts", _RUN_VERDICTS, event_day)
+    opened = runs.stream(spark, schemas.RUNS).where(F.col("status") == "RUNNING")
+    run_columns = ["batch_id", "city", "started_at"]
+    report_columns = ["batch_id", "update_id", "status", "finished_at"]
+    arriving = opened.select(*run_columns).unionByName(
+        reports.stream(spark, schemas.RUN_UPDATES).select(*report_columns), allowMissingColumns=True
     )
 
     def write(instalment: DataFrame, name: str) -> None:
-        if not events.has(name):
-            events.append(instalment, name)
-        if verdicts.has(name):
-            return
+        events.append(instalment, name)
         days = _with_neighbours(events.periods_of_load(name), -1)
-        open_runs = events.read(days).where("started_at IS NOT NULL")
-        finished = events.read(_with_neighbours(days, 1)).where("update_id IS NOT NULL")
-        matched = timely_reports(
-            open_runs.select("batch_id", "city", "started_at").distinct(),
-            finished.drop("city", "started_at"),
-            RUN_TIME_LIMIT_SECONDS,
-        )
-        verdicts.replace(matched, name, days)
+        open_runs = events.read(days).select(*run_columns).dropna().distinct()
+        finished = events.read(_with_neighbours(days, 1)).select(*report_columns).dropna()
+        verdicts.replace(timely_reports(open_runs, finished, RUN_TIME_LIMIT_SECONDS), name, days)
 
-    process_available(arriving, checkpoint_of(events), write)
+    process_available(arriving, events, write)
     return verdicts.read().drop("started_at")

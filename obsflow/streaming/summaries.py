@@ -1,7 +1,7 @@
 """Keep summaries current as observations arrive, however late.
 
 The batch views run unchanged as streaming aggregations. Their state is one row per result row,
-and each instalment writes only the rows that it changed.
+and each instalment merges only the rows that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow import schemas
 from obsflow.operators import climate, views
 from obsflow.streaming.instalments import Landing, keep_current
-from obsflow.warehouse.maintenance import SUMMARY_PERIOD
+from obsflow.warehouse.derived import monthly_summary_table
 from obsflow.warehouse.table import Table
 
 _CITY_RECORDS = """
@@ -21,8 +21,7 @@ _CITY_RECORDS = """
 def update_monthly_summary(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
     """Bring the monthly summary in ``folder`` up to date with ``landing``, and return it."""
     summary = views.monthly_summary(landing.stream(spark, schemas.OBSERVATIONS))
-    table = Table(spark, folder, schemas.MONTHLY_SUMMARY, SUMMARY_PERIOD)
-    return keep_current(table, summary, views.CITY_MONTH)
+    return keep_current(monthly_summary_table(spark, folder), summary, views.CITY_MONTH)
 
 
 def update_city_records(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:

@@ -1,42 +1,54 @@
 """Ingest any number of responses in one pass, with the result of running them one by one.
 
-Every response is a run with its own batch id. The steps write, in this order: the journal of
-planned runs, their RUNNING ledger rows, raw events, the journal of outcomes, observations,
-quality results and the final ledger rows. Each step is one load under the ingest's name and is
-skipped if that load exists, so an ingest that stopped anywhere can be resumed.
+Every response is a run with its own batch id. An ingest has three steps:
+
+1. ``begin`` decides every run's turn and outcome, and writes them to the journal.
+2. ``load`` opens the runs in the ledger, keeps their raw bodies and adds the new observations.
+3. ``finish`` records the quality results and the final statuses.
+
+The later steps only copy from the journal, and each write is a load under the ingest's name that
+is skipped if it exists. So an ingest that stopped anywhere can be resumed with the same ids.
 """
 
-import uuid
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions.text import derived_uuid
-from obsflow.operators import loading
+from obsflow.functions import first_match, is_true
+from obsflow.functions.dates import now
+from obsflow.operators import loading, quality
 from obsflow.operators.ordering import cut_into_slices
-from obsflow.operators.quality import STANDARD_CHECKS, Check, Gate, violation_counts
-from obsflow.session import concurrently
+from obsflow.operators.quality import STANDARD_CHECKS, Check
+from obsflow.scratch import materialized
+from obsflow.session import concurrently, in_background
 from obsflow.sources.lookups import weather_codes
-from obsflow.warehouse.layout import REQUEST_ID, Warehouse, new_load_name, now
-from obsflow.warehouse.records import last_id, write_raw_events
+from obsflow.warehouse.layout import Warehouse, closing_load
+from obsflow.warehouse.records import last_id, raw_events_of
+from obsflow.warehouse.table import new_load_name
+
 
-_ERROR_MESSAGE = """CASE problem
-    WHEN 'unknown_city' THEN concat('Unknown city: ', city)
-    WHEN 'no_response' THEN 'No response has arrived'
-    WHEN 'fetch_failed' THEN coalesce(fetch_error, 'The fetch failed')
-    WHEN 'invalid_json' THEN 'The response is not JSON'
-    WHEN 'no_daily' THEN 'The response has no daily data'
-    WHEN 'missing_array' THEN concat('The response has no value under ', field)
-    WHEN 'null_time' THEN 'The response has no date'
-    WHEN 'not_numeric' THEN concat('The response has no number under ', field)
-END"""
+def _error_message() -> Column:
+    messages = {
+        "unknown_city": F.format_string("Unknown city: %s", "city"),
+        "no_response": "No response has arrived",
+        "fetch_failed": F.coalesce("fetch_error", F.lit("The fetch failed")),
+        "invalid_json": "The response is not JSON",
+        "no_daily": "The response has no daily data",
+        "missing_array": F.format_string("The response has no value under %s", "field"),
+        "null_time": "The response has no date",
+        "not_numeric": F.format_string("The response has no number under %s", "field"),
+    }
+    return first_match((loading.has_problem(name), text) for name, text in messages.items())
 
-_LEDGER_IDENTITY = ["batch_id", "request_id", "run_type", "city", "requested_date", "started_at"]
+
+def _loads() -> Column:
+    return F.col("outcome") == "LOADED"
 
 
 class Ingest:
-    """One named pass over a set of runs: ``begin``, ``load`` and ``finish``."""
+    """One named pass over a set of runs, gated by ``checks``."""
 
     def __init__(
         self,
@@ -44,155 +56,143 @@ class Ingest:
         name: str | None = None,
         checks: Sequence[Check] = STANDARD_CHECKS,
     ):
-        Gate.require_supported(checks)
+        quality.require_gateable(checks)
         self.warehouse = warehouse
         self.name = name or new_load_name("ingest")
         self.checks = tuple(checks)
 
     @property
     def has_begun(self) -> bool:
-        return self.warehouse.planned_runs.has(self.name)
+        return self.warehouse.journal.has(self.name)
 
     def begin(self, runs: DataFrame, order: Sequence[str], codes: DataFrame | None = None) -> None:
-        """Give each of the parsed ``runs``, which ``order`` tells apart, its turn and batch id."""
-        warehouse = self.warehouse
+        """Decide on each of the parsed ``runs``, which the columns in ``order`` tell apart."""
+        warehouse, started_at = self.warehouse, now()
         warehouse.require_idle()
         warehouse.create()
-        codes = weather_codes(warehouse.spark) if codes is None else codes
-        planned = cut_into_slices(loading.describe_codes(runs, codes), order).selectExpr(
-            "*",
-            f"{derived_uuid(uuid.uuid4().hex, 'place')} AS batch_id",
-            f"{now()} AS started_at",
-            f"{_ERROR_MESSAGE} AS error_message",
-            *([] if "backfill_id" in runs.columns else ["bigint(NULL) AS backfill_id"]),
-        )
-        note = {"one_run_each": list(order) == ["request_id"]}
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.planned_runs.append(planned, self.name, note),
-            lambda: self._stored_violations,
-        )
+        runs = loading.describe_codes(runs, weather_codes(warehouse.spark) if codes is None else codes)
+        turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        entry = {
+            "batch_id": F.uuid(),
+            "started_at": started_at,
+            "error_message": F.when(F.col("outcome") == "FAILED", _error_message()),
+            "keeps_body": is_true("is_json") & ~loading.has_problem("unknown_city"),
+        }
+        with (
+            in_background(warehouse.spark, self._take_stock) as stock,
+            materialized(runs, "runs") as runs,
+        ):
+            stored = warehouse.observations_near(runs.where(loading.reaches_key()))
+            decided = cut_into_slices(loading.with_outcomes(runs, stored, turn), order)
+            note = {**stock.result(), "one_run_each": list(order) == ["request_id"]}
+            warehouse.journal.append(decided.withColumns(entry), self.name, note)
 
     def load(self, responses: DataFrame | None = None) -> None:
         """Open the runs in the ledger, keep their raw bodies and add the new observations."""
-        planned = self.warehouse.planned_runs.read(only=self.name)
         concurrently(
             self.warehouse.spark,
-            lambda: self._open_ledger(planned),
-            lambda: self._keep_bodies(planned, responses),
-            lambda: self._decide(planned),
+            partial(self._keep_bodies, self._gate, responses),
+            partial(self._add_observations, self._gate),
+            self._open_ledger,
         )
-        if not self.warehouse.observations.has(self.name):
-            rows = self._loaded.selectExpr("*", f"{now()} AS updated_at")
-            note = {"checks": repr(self.checks), "violations": self._gate.violations_after()}
-            self.warehouse.observations.with_columns(REQUEST_ID).append(rows, self.name, note)
 
     def finish(self) -> None:
         """Record the quality results of the loading runs and every run's final status."""
-        if not self.warehouse.quality_results.has(self.name):
-            self._record_quality()
-        if not self.warehouse.runs.note(self.name).get("closed"):
-            self._close_ledger()
+        concurrently(
+            self.warehouse.spark,
+            partial(self._record_quality, self._gate),
+            partial(self._close_ledger, self._gate),
+        )
 
     def complete(self, responses: DataFrame | None = None) -> "Ingest":
         self.load(responses)
         self.finish()
         return self
 
+    @cached_property
     def outcomes(self) -> DataFrame:
         """One row per run with its ``outcome``: LOADED, SKIPPED or FAILED, the gate aside."""
-        return self.warehouse.outcomes.read(only=self.name)
+        return self.warehouse.journal.read_load(self.name)
 
     def ledger_rows(self) -> DataFrame:
-        return self.warehouse.runs.with_columns(REQUEST_ID).read(only=self.name)
-
-    def added_observations(self) -> DataFrame:
-        return self.warehouse.observations.with_columns(REQUEST_ID).read(only=self.name)
+        """The runs of the finished ingest as the ledger has them."""
+        return self.warehouse.runs.read_load(closing_load(self.name))
 
-    @cached_property
-    def _stored_violations(self) -> dict[str, int]:
-        """The checks' counts before this ingest.
+    def _take_stock(self) -> dict:
+        """What the ingest starts from: the checks' counts and the last ids given out.
 
         Every ingest leaves its final counts with the curated table, which is therefore scanned
         only if something else changed it last.
         """
-        warehouse = self.warehouse
-        for note in (warehouse.outcomes.note(self.name), warehouse.observations.note()):
-            if note.get("checks") == repr(self.checks):
-                return note["violations"]
-        if not warehouse.observations.names():
-            return {check.name: 0 for check in self.checks}
-        return violation_counts(warehouse.observations.read(before=self.name), self.checks)
+        observations = self.warehouse.observations
+        note = observations.note()
+        if note.get("checks") == repr(self.checks):
+            violations = note["violations"]
+        elif observations.loads():
+            violations = quality.violation_counts(observations.read(), self.checks)
+        else:
+            violations = {check.name: 0 for check in self.checks}
+        return {
+            "checks": repr(self.checks),
+            "violations": violations,
+            "last_raw_event_id": last_id(self.warehouse.raw_events, "raw_event_id"),
+            "last_check_id": last_id(self.warehouse.quality_results, "check_id"),
+        }
 
     @cached_property
-    def _loaded(self) -> DataFrame:
-        return self.outcomes().where("outcome = 'LOADED'")
+    def _stock(self) -> dict:
+        stock = self.warehouse.journal.note(self.name)
+        if stock["checks"] != repr(self.checks):
+            raise ValueError(f"Ingest {self.name} began with other checks: {stock['checks']}")
+        return stock
 
     @cached_property
-    def _gate(self) -> Gate:
-        return Gate(self._loaded, self._stored_violations, self.checks)
-
-    def _open_ledger(self, planned: DataFrame) -> None:
-        if self.warehouse.runs.has(self.name):
-            return
-        rows = planned.selectExpr(
-            *_LEDGER_IDENTITY,
-            "'RUNNING' AS status",
-            "timestamp_seconds(NULL) AS finished_at",
-            "0L AS rows_loaded",
-            "string(NULL) AS error_message",
-        )
-        self.warehouse.runs.with_columns(REQUEST_ID).append(rows, self.name)
-
-    def _keep_bodies(self, planned: DataFrame, responses: DataFrame | None) -> None:
-        if self.warehouse.raw_events.has(self.name):
+    def _gate(self) -> quality.Gate:
+        return quality.Gate(self.outcomes, _loads(), self._stock["violations"], self.checks)
+
+    def _open_ledger(self) -> None:
+        running = {
+            "status": F.lit("RUNNING"),
+            "finished_at": F.lit(None).cast("timestamp"),
+            "rows_loaded": F.lit(0).cast("bigint"),
+            "error_message": F.lit(None).cast("string"),
+        }
+        self.warehouse.runs.append(self.outcomes.withColumns(running), self.name)
+
+    def _keep_bodies(self, gate: quality.Gate, responses: DataFrame | None) -> None:
+        table, base = self.warehouse.raw_events, self._stock["last_raw_event_id"]
+        if table.has(self.name):
             return
         if responses is None:
             raise ValueError(f"Ingest {self.name} hasn't kept its bodies yet; pass the responses.")
-        fetched = planned.where("is_json AND problem IS DISTINCT FROM 'unknown_city'")
-        one_run_each = self.warehouse.planned_runs.note(self.name)["one_run_each"]
-        write_raw_events(self.warehouse.raw_events, self.name, fetched, responses, one_run_each)
-
-    def _decide(self, planned: DataFrame) -> None:
-        if self.warehouse.outcomes.has(self.name):
-            return
-        stored = self.warehouse.observations_near(planned.where(loading.REACHES_KEY))
-        note = {"checks": repr(self.checks), "violations": self._stored_violations}
-        outcomes = loading.with_outcomes(planned, stored, "place")
-        self.warehouse.outcomes.append(outcomes, self.name, note)
-
-    def _record_quality(self) -> None:
-        table, per_run = self.warehouse.quality_results, len(self.checks)
-        base = last_id(table, "check_id")
-        rows = self._gate.results("batch_id").selectExpr(
-            "*",
-            f"{base}L + (position - 1) * {per_run} + check_order AS check_id",
-            f"{now()} AS checked_at",
-        )
-        table.append(rows, self.name, {"last_id": base + self._gate.totals.last_position * per_run})
-
-    def _close_ledger(self) -> None:
-        loaded = self._gate.messages(*_LEDGER_IDENTITY).selectExpr(
-            *_LEDGER_IDENTITY,
-            "if(gate_message IS NULL, 'SUCCESS', 'FAILED') AS status",
-            "1L AS rows_loaded",
-            "gate_message AS error_message",
-        )
-        others = self.outcomes().where("outcome != 'LOADED'")
-        others = others.selectExpr(
-            *_LEDGER_IDENTITY,
-            "outcome AS status",
-            "0L AS rows_loaded",
-            "if(outcome = 'FAILED', error_message, NULL) AS error_message",
-        )
-        rows = loaded.unionByName(others).selectExpr("*", f"{now()} AS finished_at")
-        self.warehouse.runs.with_columns(REQUEST_ID).append(rows, self.name, {"closed": True})
-
-
-def response_runs(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """One parsed run per request, however often it was delivered."""
-    parsed = loading.parse_responses(responses, "run_type", "requested_date", "fetch_error")
-    return loading.flag_unknown_cities(parsed.distinct(), cities)
+        runs = self.outcomes.where("keeps_body")
+        runs = runs.withColumn("raw_event_id", gate.totals.position() + base)
+        events = raw_events_of(runs, responses, self._stock["one_run_each"])
+        table.append(events, self.name, {"last_id": base + gate.totals.count()})
+
+    def _add_observations(self, gate: quality.Gate) -> None:
+        rows = self.outcomes.where(_loads()).withColumn("updated_at", now())
+        note = {"checks": repr(self.checks), "violations": gate.violations_after()}
+        self.warehouse.observations.append(rows, self.name, note)
+
+    def _record_quality(self, gate: quality.Gate) -> None:
+        base, per_run = self._stock["last_check_id"], len(self.checks)
+        check_id = (F.col("position") - 1) * per_run + F.col("check_order") + base
+        rows = gate.results("batch_id").withColumns({"check_id": check_id, "checked_at": now()})
+        note = {"last_id": base + gate.totals.count() * per_run}
+        self.warehouse.quality_results.append(rows, self.name, note)
+
+    def _close_ledger(self, gate: quality.Gate) -> None:
+        error = F.when(_loads(), gate.message()).otherwise(F.col("error_message"))
+        status = F.when(error.isNotNull(), "FAILED").when(_loads(), "SUCCESS").otherwise("SKIPPED")
+        final = {
+            "status": status,
+            "finished_at": now(),
+            "rows_loaded": _loads().cast("bigint"),
+            "error_message": error,
+        }
+        rows = self.outcomes.withColumns(final)
+        self.warehouse.runs.supersede(self.name, rows, closing_load(self.name))
 
 
 def ingest_responses(
@@ -212,7 +212,7 @@ def ingest_responses(
     """
     ingest = Ingest(warehouse, name, checks)
     if not ingest.has_begun:
-        ingest.begin(response_runs(responses, cities), ["request_id"], codes)
+        ingest.begin(loading.response_runs(responses, cities), ["request_id"], codes)
     return ingest.complete(responses)
 
 

@@ -1,56 +1,54 @@
 """The tables of a warehouse folder."""
 
-import uuid
-from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from obsflow import schemas
-from obsflow.operators.loading import PERIOD, DateSpan
+from obsflow.operators import loading
 from obsflow.operators.ordering import SLICE_COLUMNS
-from obsflow.session import concurrently, scratch_folder
+from obsflow.scratch import scratch_folder
+from obsflow.session import concurrently
 from obsflow.sources import files
-from obsflow.warehouse.table import Table
+from obsflow.warehouse.table import Table, new_load_name
 
-# Rows written by an ingest also name the response they came from.
-REQUEST_ID = "request_id bigint"
+# Rows that come from a landed response name it; imported rows don't.
+_REQUEST_ID = "request_id bigint"
 
-_JOURNALED_RUN = f"""
-    {SLICE_COLUMNS}, batch_id string, {REQUEST_ID}, backfill_id bigint, run_type string,
-    city string, source string, requested_date string, started_at timestamp,
-    error_message string, observation_date string, high_temperature_f double,
+_JOURNAL = f"""
+    {SLICE_COLUMNS}, batch_id string, request_id bigint, run_type string, city string,
+    source string, requested_date string, started_at timestamp, outcome string,
+    error_message string, keeps_body boolean, observation_date string, high_temperature_f double,
     low_temperature_f double, precipitation_inches double, weather_condition string,
     weather_code bigint
 """
-_JOURNALED_BODY = """
-    problem string, is_json boolean, has_temperature_arrays boolean, has_null_temperature boolean
-"""
 
 
 class UnfinishedIngest(RuntimeError):
     """An earlier ingest stopped midway and has to be resumed first."""
 
 
-def new_load_name(purpose: str) -> str:
-    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
-def now() -> str:
-    """The current second as an SQL literal, so that all tasks and their retries agree on it."""
-    return f"timestamp_seconds({int(datetime.now(UTC).timestamp())})"
+def closing_load(ingest: str) -> str:
+    """The name of the load that gives an ingest's runs their final status."""
+    return f"{ingest}.closed"
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Raw events, curated observations, the run ledger and quality results below one folder.
 
-    ``batch_id`` links the four tables: it names the run that wrote a row.
+    ``batch_id`` links the four tables: it names the run that wrote a row. Beside them, the
+    ``journal`` holds what each ingest decided, from which it writes all four.
     """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.raw_events = self.table("raw_weather_events", schemas.RAW_EVENTS, _REQUEST_ID)
+        self.observations = self.table(
+            "weather_observations", schemas.OBSERVATIONS, _REQUEST_ID, period=loading.period()
+        )
+        self.runs = self.table("ingest_runs", schemas.RUNS, _REQUEST_ID)
+        self.quality_results = self.table("data_quality_results", schemas.QUALITY_RESULTS)
+        self.journal = self.table("ingest_journal", _JOURNAL, "backfill_id bigint")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, **contents: DataFrame) -> "Warehouse":
@@ -59,34 +57,8 @@ class Warehouse:
         warehouse.import_tables(**contents)
         return warehouse
 
-    def table(self, name: str, schema: str, period: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, period)
-
-    @property
-    def raw_events(self) -> Table:
-        return self.table("raw_weather_events", schemas.RAW_EVENTS)
-
-    @property
-    def observations(self) -> Table:
-        return self.table("weather_observations", schemas.OBSERVATIONS, PERIOD)
-
-    @property
-    def runs(self) -> Table:
-        return self.table("ingest_runs", schemas.RUNS)
-
-    @property
-    def quality_results(self) -> Table:
-        return self.table("data_quality_results", schemas.QUALITY_RESULTS)
-
-    @property
-    def planned_runs(self) -> Table:
-        """Journal: the runs of each ingest, in order and with their bodies parsed."""
-        return self.table("journal/planned_runs", f"{_JOURNALED_RUN}, {_JOURNALED_BODY}")
-
-    @property
-    def outcomes(self) -> Table:
-        """Journal: whether each run of an ingest was LOADED, SKIPPED or FAILED."""
-        return self.table("journal/outcomes", f"{_JOURNALED_RUN}, outcome string")
+    def table(self, name: str, schema: str, *optional: str, period: Column | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, period, optional)
 
     def tables(self) -> dict[str, Table]:
         """The four tables by name."""
@@ -106,14 +78,18 @@ class Warehouse:
         concurrently(self.spark, self.create, *writes)
 
     def observations_near(self, rows: DataFrame) -> DataFrame:
-        """The stored observations that could share a date with ``rows``. Other months aren't read."""
-        span = DateSpan.of(rows)
+        """The stored observations that could share a date with ``rows``; no other month is read."""
+        if not self.observations.loads():
+            return self.observations.read()
+        span = loading.DateSpan.of(rows)
         return span.restrict(self.observations.read(span.periods))
 
     def unfinished_ingest(self) -> str | None:
-        """The name of the ingest that began but never closed its ledger rows, if there is one."""
-        begun = self.planned_runs.names()
-        return begun[-1] if begun and not self.runs.note(begun[-1]).get("closed") else None
+        """The name of the ingest that began but didn't make its last writes, if there is one."""
+        for name in self.journal.loads()[-1:]:
+            if not (self.quality_results.has(name) and self.runs.has(closing_load(name))):
+                return name
+        return None
 
     def require_idle(self) -> None:
         name = self.unfinished_ingest()

@@ -1,59 +1,58 @@
-"""Append to the two tables that have increasing ids: raw events and quality results."""
+"""Append to the tables that keep a record: raw events, quality results and the ledger."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from obsflow.functions import literal
+from obsflow.functions import computed_once
+from obsflow.functions.dates import now
 from obsflow.functions.json_documents import canonical_json
 from obsflow.functions.json_text import with_json
-from obsflow.functions.text import derived_uuid
-from obsflow.operators.loading import of_listed_cities
+from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities
 from obsflow.operators.ordering import SliceTotals, sliced
-from obsflow.operators.partitioning import attach, spread
+from obsflow.operators.partitioning import join_lookup, spread
 from obsflow.operators.quality import STANDARD_CHECKS, Check, run_checks
-from obsflow.warehouse.layout import REQUEST_ID, new_load_name, now
-from obsflow.warehouse.table import Table
+from obsflow.warehouse.table import Table, new_load_name
 
 
 def last_id(table: Table, column: str) -> int:
     """The highest id given out so far. The table is scanned only after an import."""
-    noted = table.note().get("last_id") if table.names() else 0
+    noted = table.note().get("last_id") if table.loads() else 0
     if noted is not None:
         return noted
-    return table.read().selectExpr(f"coalesce(max({column}), 0)").first()[0]
+    return table.read().agg(F.zeroifnull(F.max(column))).first()[0]
 
 
-def write_raw_events(
-    table: Table, name: str, runs: DataFrame, responses: DataFrame, one_run_each: bool
-) -> None:
-    """Keep the body of each run's response, wrapped with its address and with sorted keys.
+def _raw_payload() -> Column:
+    """The body and its address as one JSON object with sorted keys."""
+    address = F.to_json(F.struct("request_url"), {"ignoreNullFields": "false"})
+    members = F.concat(F.lit('{"payload":'), "response_text", F.lit(","))
+    return canonical_json(F.concat(members, F.substr(address, F.lit(2))))
 
-    ``runs`` is cut into slices of the order in which ids are given, and names only responses
-    with valid JSON. ``one_run_each`` says that most responses belong to exactly one run. If not,
-    the few that are needed are picked out first, and one of them may serve any number of runs.
+
+def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) -> DataFrame:
+    """Give ``runs``, which have their ``raw_event_id``, the valid JSON bodies of their responses.
+
+    ``one_run_each`` says that no response serves more than one run, so that a single shuffle of
+    the bodies both removes their repeats and joins them. If not, the few that are needed are
+    picked out first, and any of them may serve a great many runs.
     """
-    totals, base = SliceTotals(runs), last_id(table, "raw_event_id")
-    events = runs.selectExpr(
-        f"{base}L + {totals.position} AS raw_event_id",
-        *("batch_id", "request_id", "source", "city", "requested_date"),
-    )
+    events = runs.select("raw_event_id", "batch_id", "request_id", *REQUESTED_DAY)
     bodies = responses.select("request_id", "requested_at", "request_url", "response_text")
     if one_run_each:
         bodies = spread(bodies, "request_id").dropDuplicates(["request_id"])
         joined = bodies.join(events, "request_id")
     else:
-        bodies = bodies.join(runs.select("request_id").distinct(), "request_id", "left_semi")
-        joined = attach(events, bodies.dropDuplicates(["request_id"]), ["request_id"], "inner")
-    address = "to_json(struct(request_url), map('ignoreNullFields', 'false'))"
-    rows = joined.selectExpr(
-        "*",
-        "requested_at AS ingestion_timestamp",
-        f"{now()} AS created_at",
-        f"""concat('{{"payload":', response_text, ',', substr({address}, 2)) AS wrapped""",
-    ).withColumn("raw_payload", canonical_json("wrapped"))
-    table.with_columns(REQUEST_ID).append(rows, name, {"last_id": base + totals.last_position})
+        bodies = join_lookup(bodies, runs.select("request_id").distinct(), ["request_id"], "semi")
+        joined = join_lookup(events, bodies.dropDuplicates(["request_id"]), ["request_id"], "inner")
+    return joined.select(
+        *events.columns,
+        F.col("requested_at").alias("ingestion_timestamp"),
+        _raw_payload().alias("raw_payload"),
+        now().alias("created_at"),
+    )
 
 
 def append_responses(table: Table, responses: DataFrame, cities: DataFrame, name: str) -> None:
@@ -63,12 +62,18 @@ def append_responses(table: Table, responses: DataFrame, cities: DataFrame, name
     """
     if table.has(name):
         return
-    requests = responses.select("request_id", "city", "source", "requested_date", "response_text")
-    parsed = with_json(spread(requests, "request_id"), "response_text", "_none int")
-    valid = parsed.where("is_json").drop("response_text", "json", "is_json")
-    runs = of_listed_cities(valid, cities).distinct()
-    runs = runs.selectExpr("*", f"{derived_uuid(f'{table.path}:{name}', 'request_id')} AS batch_id")
-    write_raw_events(table, name, sliced(runs, ["request_id"]), responses, one_run_each=True)
+    requests = spread(responses.select("request_id", *REQUESTED_DAY, "response_text"), "request_id")
+    valid = (
+        with_json(requests, "response_text", "_unused int")
+        .select("request_id", *REQUESTED_DAY, computed_once("is_json"))
+        .where("is_json")
+        .distinct()
+    )
+    runs = sliced(of_listed_cities(valid, cities).withColumn("batch_id", F.uuid()), ["request_id"])
+    totals, base = SliceTotals(runs), last_id(table, "raw_event_id")
+    runs = runs.withColumn("raw_event_id", totals.position() + base)
+    events = raw_events_of(runs, responses, one_run_each=True)
+    table.append(events, name, {"last_id": base + totals.count()})
 
 
 @dataclass(frozen=True)
@@ -84,18 +89,36 @@ def record_checks(
     observations: DataFrame,
     batch_id: str,
     checks: Sequence[Check] = STANDARD_CHECKS,
-    spread_over: str | None = None,
+    affecting: str | None = None,
 ) -> CheckRun:
     """Run the checks over all observations and append one result for each, see ``run_checks``."""
     name, base = new_load_name("checks"), last_id(table, "check_id")
-    rows = run_checks(observations, checks, spread_over).selectExpr(
-        "*",
-        f"{base}L + check_order AS check_id",
-        f"{literal(batch_id)} AS batch_id",
-        f"{now()} AS checked_at",
+    rows = run_checks(observations, checks, affecting).withColumns(
+        {
+            "check_id": F.col("check_order").cast("bigint") + base,
+            "batch_id": F.lit(batch_id),
+            "checked_at": now(),
+        }
     )
-    table = table.with_columns("check_order int" + (", affected bigint" if spread_over else ""))
+    table = table.with_columns("check_order int", "affected bigint")
     table.append(rows, name, {"last_id": base + len(checks)})
-    results = table.read(only=name)
-    failing = results.where("status = 'FAIL'").select("check_order", "check_name").collect()
+    results = table.read_load(name)
+    failing = results.where(F.col("status") == "FAIL").select("check_order", "check_name").collect()
     return CheckRun(results, [check_name for _, check_name in sorted(failing)])
+
+
+def log_import(runs: Table, observations: DataFrame, started_at: Column, name: str) -> None:
+    """Enter one run per observation that was written outside an ingest, so that it can be traced.
+
+    Like bulk imports, these runs have no raw event and no check results.
+    """
+    ledger_row = {
+        "run_type": F.lit("import"),
+        "requested_date": F.col("observation_date"),
+        "status": F.lit("SUCCESS"),
+        "started_at": started_at,
+        "finished_at": now(),
+        "rows_loaded": F.lit(1).cast("bigint"),
+        "error_message": F.lit(None).cast("string"),
+    }
+    runs.append(observations.withColumns(ledger_row), name)

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsflow.functions import literal
-from obsflow.functions.dates import parse_date
-from obsflow.operators import backfills, loading
+from obsflow.functions.dates import now, parse_date
+from obsflow.operators import backfill_walks, backfills, loading
 from obsflow.operators.quality import STANDARD_CHECKS, Check
-from obsflow.session import materialize
+from obsflow.scratch import materialized
 from obsflow.warehouse.ingest import Ingest
 from obsflow.warehouse.layout import Warehouse
 
@@ -24,11 +24,10 @@ def daily_requests(
 ) -> DataFrame:
     """One request per listed city, or per name in ``only`` whether it is listed or not."""
     if only is not None:
-        names = f"array({', '.join(map(literal, sorted(set(only))))})"
-        cities = cities.sparkSession.sql(f"SELECT explode(CAST({names} AS array<string>)) AS city")
-    return cities.selectExpr(
-        "city", f"{literal(source)} AS source", f"{literal(run_date)} AS requested_date"
-    )
+        names = F.lit(sorted(set(only))).cast("array<string>")
+        cities = cities.sparkSession.range(1).select(F.explode(names).alias("city"))
+    day = {"source": F.lit(source), "requested_date": F.lit(run_date)}
+    return cities.select("city").withColumns(day)
 
 
 def run_daily(
@@ -50,12 +49,12 @@ def run_daily(
     A city whose response never arrived gets a FAILED run, and no city affects another.
     """
     run_date = resolve_date(run_date, today)
-    landed = responses.where(f"source = {literal(source)} AND requested_date = {literal(run_date)}")
+    landed = responses.where((F.col("source") == source) & (F.col("requested_date") == run_date))
     ingest = Ingest(warehouse, name, checks)
     if not ingest.has_begun:
         planned = daily_requests(cities, source, run_date, only)
         runs = loading.with_answers(planned, loading.first_answers(landed), cities)
-        ingest.begin(runs.selectExpr("*", f"{literal(run_type)} AS run_type"), ["city"], codes)
+        ingest.begin(runs.withColumn("run_type", F.lit(run_type)), ["city"], codes)
     return ingest.complete(landed)
 
 
@@ -63,10 +62,13 @@ def backfill_command(
     spark: SparkSession, city: str, source: str, start_date: str, end_date: str
 ) -> DataFrame:
     """A table of one command. Raises ValueError unless both dates are real YYYY-MM-DD dates."""
-    first, last = parse_date(start_date), parse_date(end_date)
-    return spark.sql(
-        f"""SELECT 1L AS backfill_id, {literal(city)} AS city, {literal(source)} AS source,
-                   '{first}' AS start_date, '{last}' AS end_date, now() AS submitted_at"""
+    return spark.range(1).select(
+        F.col("id").alias("backfill_id"),
+        F.lit(city).alias("city"),
+        F.lit(source).alias("source"),
+        F.lit(parse_date(start_date).isoformat()).alias("start_date"),
+        F.lit(parse_date(end_date).isoformat()).alias("end_date"),
+        now().alias("submitted_at"),
     )
 
 
@@ -87,12 +89,14 @@ def run_backfills(
     """
     ingest = Ingest(warehouse, name, checks)
     if not ingest.has_begun:
-        answers = loading.first_answers(backfills.responses_for(commands, responses))
-        answers = materialize(answers, "answers")
-        flawed = answers.where(f"{loading.REACHES_KEY} AND problem IS NOT NULL")
-        runs = backfills.days_run(commands, answers, warehouse.observations_near(flawed), cities)
-        runs = runs.selectExpr("*", "'backfill' AS run_type")
-        ingest.begin(runs, ["backfill_id", "requested_date"], codes)
+        ranges = backfills.valid_ranges(commands)
+        wanted = backfills.within_reach(responses, "requested_date", ranges)
+        with materialized(loading.first_answers(wanted), "answers") as answers:
+            flawed = answers.where(loading.reaches_key() & ~loading.is_loadable())
+            stored = warehouse.observations_near(flawed)
+            runs = backfill_walks.days_run(commands, answers, stored, cities)
+            order = ["backfill_id", "requested_date"]
+            ingest.begin(runs.withColumn("run_type", F.lit("backfill")), order, codes)
     return ingest.complete(responses)
 
 

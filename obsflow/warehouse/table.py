@@ -1,175 +1,159 @@
-"""A Parquet table that is changed only by adding folders, so no write can damage it.
+"""A Parquet table that is changed only by adding folders, so that no write can damage it.
 
-Each write is a *load*: a folder ``load=<number>-<name>`` that readers ignore until a marker file
-says it is complete. A load either adds rows or replaces what earlier loads hold, in whole or for
-some periods. Writing a name again supersedes the earlier load of that name, which makes every
-write safe to retry. There is one writer at a time.
+Each write is a named *load*. Its rows go to a new folder, and then a small manifest lists the
+folders that make up the table from now on. Readers follow the latest manifest, so they see a
+load whole or not at all. A name is written only once, which makes every write safe to retry.
+There is one writer at a time.
 """
 
 import dataclasses
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsflow.operators.partitioning import attach
+from obsflow.operators.partitioning import join_lookup, stacked
 from obsflow.schemas import column_names
-from obsflow.session import empty, materialized
+from obsflow.scratch import materialized
 from obsflow.sources import files
 
-_ADDS = "_ADDS"
-_REPLACES = "_REPLACES"
 
+def new_load_name(purpose: str) -> str:
+    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-@dataclass(frozen=True)
-class _Load:
-    folder: str
-    marker: str
 
-    @property
-    def name(self) -> str:
-        return self.folder.partition("-")[2]
+def _period_of(folder: str) -> str:
+    return folder.partition("/period=")[2]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
-    """``period`` is an SQL expression by which the files of each load are partitioned."""
+    """``period`` partitions the files of each load. A load may leave out ``optional`` columns."""
 
     spark: SparkSession
     path: str
     schema: str
-    period: str | None = None
+    period: Column | None = None
+    optional: tuple[str, ...] = ()
 
-    def with_columns(self, extra: str) -> "Table":
-        """The same table with further columns, which are null in loads written without them."""
-        return dataclasses.replace(self, schema=f"{self.schema}, {extra}")
+    def with_columns(self, *columns: str) -> "Table":
+        """The same table with further optional columns, each given as 'name type'."""
+        return dataclasses.replace(self, optional=(*self.optional, *columns))
 
-    def _loads(self) -> list[_Load]:
-        markers = files.matching(self.spark, self.path, f"load=*/{{{_ADDS},{_REPLACES}}}")
-        return [_Load(*marker.split("/")) for marker in markers]
+    def _manifests(self) -> dict[str, str]:
+        """The path of each load's manifest by the load's name, oldest first."""
+        folder = f"{self.path}/_manifests"
+        entries = [re.fullmatch(r"\d+-(.*)\.json", e) for e in files.names_in(self.spark, folder)]
+        return {entry[1]: f"{folder}/{entry[0]}" for entry in entries if entry}
 
-    def _details(self, load: _Load) -> dict:
-        return files.read_json(self.spark, f"{self.path}/{load.folder}/{load.marker}")
+    def _manifest(self, name: str | None = None) -> dict:
+        manifests = self._manifests()
+        path = manifests[name] if name else next(reversed(manifests.values()), None)
+        return files.read_json(self.spark, path) if path else {"folders": [], "note": {}}
 
-    def names(self) -> list[str]:
+    def loads(self) -> list[str]:
         """The names of all complete loads, oldest first."""
-        return [load.name for load in self._loads()]
+        return list(self._manifests())
 
     def has(self, name: str) -> bool:
-        return name in self.names()
+        return name in self._manifests()
 
     def note(self, name: str | None = None) -> dict:
         """What the writer noted with the load of that name, or else with the latest load."""
-        loads = [load for load in self._loads() if name in (None, load.name)]
-        return self._details(loads[-1])["note"] if loads else {}
+        return self._manifest(name)["note"]
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.selectExpr(self.period).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.period).distinct().collect())
 
     def periods_of_load(self, name: str) -> list[str]:
-        folder = [load.folder for load in self._loads() if load.name == name][-1]
-        found = files.matching(self.spark, f"{self.path}/{folder}", "period=*")
-        return [period.removeprefix("period=") for period in found]
-
-    def _current(self, loads: list[_Load]) -> dict[str, frozenset[str]]:
-        """The folders that still count, each with the periods that later loads took over."""
-        current, names, replaced = {}, set(), frozenset()
-        for load in reversed(loads):
-            if load.name in names:
-                continue
-            names.add(load.name)
-            current[load.folder] = replaced
-            if load.marker == _REPLACES:
-                periods = self._details(load)["periods"]
-                if periods is None:
-                    break
-                replaced = replaced.union(periods)
-        return current
-
-    def _folders(
-        self, current: dict[str, frozenset[str]], periods: Sequence[str] | None
-    ) -> list[str]:
-        if periods is None and not any(current.values()):
-            return list(current)
-        wanted = "*" if periods is None else f"{{{','.join(periods)}}}"
-        folders = []
-        for folder in files.matching(self.spark, self.path, f"load=*/period={wanted}"):
-            load, _, period = folder.partition("/period=")
-            if load in current and period not in current[load]:
-                folders.append(folder)
-        return folders
-
-    def read(
-        self,
-        periods: Sequence[str] | None = None,
-        *,
-        only: str | None = None,
-        before: str | None = None,
-    ) -> DataFrame:
-        """The table's rows: of some ``periods``, ``only`` of one load, or as ``before`` a load."""
-        loads = self._loads()
-        names = [load.name for load in loads]
-        if before in names:
-            loads = loads[: names.index(before)]
-        current = self._current([load for load in loads if only in (None, load.name)])
-        folders = self._folders(current, periods)
-        if not folders:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return [_period_of(folder) for folder in self._manifest(name)["added"]]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(", ".join([self.schema, *self.optional]))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        # A limit of zero lets the optimizer drop the joins and unions that the rows take part in.
+        return rows if folders else rows.limit(0)
+
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some periods, as they are now. Later loads don't show."""
+        folders = self._manifest()["folders"]
+        if periods is not None:
+            folders = [folder for folder in folders if _period_of(folder) in periods]
+        return self._read_folders(folders)
+
+    def read_load(self, name: str) -> DataFrame:
+        """The rows that one load wrote, even if they have been replaced since."""
+        return self._read_folders(self._manifest(name)["added"])
 
     def append(self, rows: DataFrame, name: str, note: dict | None = None) -> None:
-        self._write(rows, name, _ADDS, {"note": note or {}})
-
-    def replace(
-        self,
-        rows: DataFrame,
-        name: str,
-        periods: Sequence[str] | None = None,
-        note: dict | None = None,
-    ) -> None:
+        self._write(rows, name, lambda folder: True, note)
+
+    def replace(self, rows: DataFrame, name: str, periods: Sequence[str] | None = None) -> None:
         """Make ``rows`` the whole content of the given periods, or else of the table."""
-        if self.has(name):
-            raise ValueError(f"{self.path} already has a load named {name}")
-        self._write(rows, name, _REPLACES, {"note": note or {}, "periods": periods})
+        if periods is None:
+            self._write(rows, name, lambda folder: False)
+        else:
+            self._write(rows, name, lambda folder: _period_of(folder) not in periods)
 
-    def merge(
-        self, changes: DataFrame, keys: Sequence[str], name: str, extra: str | None = None
-    ) -> None:
+    def supersede(self, earlier: str, rows: DataFrame, name: str) -> None:
+        """Put ``rows`` in place of those of an earlier load."""
+        outdated = self._manifest(earlier)["added"]
+        self._write(rows, name, lambda folder: folder not in outdated)
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], name: str, *extra: str) -> None:
         """Put each changed row in place of the rows with its key. Other periods aren't touched.
 
-        ``extra`` declares further columns of the changes to write. A name is merged only once.
+        ``extra`` columns of the changes are written too, and are null in the rows that stay.
         """
-        target = self.with_columns(extra) if extra else self
-        with materialized(changes.select(*column_names(target.schema)), "changes") as changes:
-            if self.has(name):
-                return
-            periods = self.periods_of(changes) if self.period else None
-            kept = attach(self.read(periods), changes.select(*keys), keys, "left_anti")
-            target.replace(kept.unionByName(changes, allowMissingColumns=True), name, periods)
-
-    def compact(self, name: str) -> None:
+        # A stream's state advances only if its changes are computed, so that happens in any case.
+        with materialized(changes, "changes") as changes:
+            periods = None if self.period is None else self.periods_of(changes)
+            # Inside a struct, null parts of a key match each other.
+            key = F.struct(*keys).alias("_key")
+            stored = self.read(periods).select("*", key)
+            kept = join_lookup(stored, changes.select(key), ["_key"], "left_anti")
+            self.with_columns(*extra).replace(stacked(kept, changes), name, periods)
+
+    def compact(self) -> None:
         """Rewrite the many small loads of a long history as one."""
-        self.replace(self.read(), name, note=self.note())
+        self._write(self.read(), new_load_name("compact"), lambda folder: False, self.note())
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned loads. They can be deleted once no job is reading or writing."""
-        current = self._current(self._loads())
-        folders = files.matching(self.spark, self.path, "load=*")
-        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+        """Replaced and abandoned loads. They can be deleted once no job is reading or writing."""
+        in_use = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
+        written = [name for name in files.names_in(self.spark, self.path) if name.startswith("load-")]
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
 
-    def _write(self, rows: DataFrame, name: str, marker: str, details: dict) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+    def _write(
+        self, rows: DataFrame, name: str, keeps: Callable[[str], bool], note: dict | None = None
+    ) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
             raise ValueError(f"A load's name may hold only letters, digits and '_.-': {name!r}")
-        taken = files.matching(self.spark, self.path, "load=*")
-        number = int(taken[-1].removeprefix("load=").partition("-")[0]) + 1 if taken else 1
-        folder = f"{self.path}/load={number:09d}-{name}"
-        columns = column_names(self.schema)
-        if self.period:
-            rows = rows.selectExpr(*columns, f"{self.period} AS period")
-            rows.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
-        else:
-            rows.selectExpr(*columns).write.parquet(folder)
-        files.write_json(self.spark, f"{folder}/{marker}", details)
+        loads = self.loads()
+        if name in loads:
+            return
+        kept = list(filter(keeps, self._manifest()["folders"]))
+        added = self._write_files(rows, f"load-{name}-{uuid.uuid4().hex[:8]}")
+        if self.loads() != loads:
+            raise RuntimeError(f"Another writer changed {self.path} during load {name}.")
+        manifest = {"folders": kept + added, "added": added, "note": note or {}}
+        files.write_json(self.spark, f"{self.path}/_manifests/{len(loads):09d}-{name}.json", manifest)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
+        optional = [column.split()[0] for column in self.optional]
+        columns = column_names(self.schema) + [name for name in optional if name in rows.columns]
+        path = f"{self.path}/{folder}"
+        if self.period is None:
+            rows.select(*columns).write.parquet(path)
+            return [folder]
+        # Rebalancing gives small periods one file each and splits large ones over many tasks.
+        by_period = rows.select(*columns, self.period.alias("period")).hint("rebalance", "period")
+        by_period.write.partitionBy("period").parquet(path)
+        entries = files.names_in(self.spark, path)
+        return [f"{folder}/{entry}" for entry in entries if entry.startswith("period=")]
