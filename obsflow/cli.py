@@ -1,0 +1,253 @@
+"""Ingest, check and serve daily weather observations with Spark.
+
+The exit status is 1 if a run or a quality check failed, so that a scheduler notices.
+"""
+
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from obsflow import schemas
+from obsflow.functions.dates import parse_date
+from obsflow.operators import backfills, inspection
+from obsflow.plans.catalog import JOBS
+from obsflow.session import get_session
+from obsflow.sources import csv_export, landing, service
+from obsflow.streaming.ingest import ingest_landed
+from obsflow.streaming.instalments import Landing
+from obsflow.warehouse import scheduled
+from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
+from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.records import record_checks
+from obsflow.warehouse.table import new_load_name
+
+Options = argparse.Namespace
+
+
+def _lookups(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame | None]:
+    cities = spark.read.schema(schemas.CITIES).parquet(options.cities)
+    codes = options.codes and spark.read.schema(schemas.WEATHER_CODES).parquet(options.codes)
+    return cities, codes
+
+
+def _landed(spark: SparkSession, options: Options) -> DataFrame:
+    if options.format == "json":
+        rejects = f"{options.warehouse}/rejected_lines"
+        return landing.read_responses(spark, options.responses, rejects)
+    return spark.read.schema(schemas.RESPONSES).parquet(options.responses)
+
+
+def _answers(requests: DataFrame, cities: DataFrame, run_type: str, options: Options) -> DataFrame:
+    """The responses that have landed, or else those that the service gives now."""
+    if options.responses:
+        return _landed(requests.sparkSession, options)
+    folder = f"{options.warehouse}/fetched/{new_load_name(run_type)}"
+    print(f"Landing the responses in {folder}")
+    return service.fetch(requests, cities, folder, run_type=run_type, endpoint=options.endpoint)
+
+
+def _summarise(*ingests: Ingest) -> int:
+    failed = False
+    for finished in ingests:
+        counts = dict(sorted(finished.ledger_rows().groupBy("status").count().collect()))
+        runs = ", ".join(f"{count} {status}" for status, count in counts.items())
+        print(f"{finished.name}: {runs or 'no runs'}")
+        failed |= "FAILED" in counts
+    return int(failed)
+
+
+def ingest(spark: SparkSession, options: Options) -> int:
+    """Run every landed response."""
+    warehouse, responses = Warehouse(spark, options.warehouse), _landed(spark, options)
+    cities, codes = _lookups(spark, options)
+    return _summarise(ingest_responses(warehouse, responses, cities, codes, name=options.name))
+
+
+def daily(spark: SparkSession, options: Options) -> int:
+    """Run one date for all listed cities, or for some."""
+    cities, codes = _lookups(spark, options)
+    run_date = scheduled.resolve_date(options.date)
+    requests = scheduled.daily_requests(cities, options.source, run_date, options.city)
+    finished = scheduled.run_daily(
+        Warehouse(spark, options.warehouse),
+        _answers(requests, cities, options.run_type, options),
+        cities,
+        codes,
+        source=options.source,
+        run_date=run_date,
+        run_type=options.run_type,
+        only=options.city,
+    )
+    return _summarise(finished)
+
+
+def _run_commands(commands: DataFrame, options: Options) -> int:
+    spark = commands.sparkSession
+    cities, codes = _lookups(spark, options)
+    responses = _answers(backfills.requested_days(commands), cities, "backfill", options)
+    warehouse = Warehouse(spark, options.warehouse)
+    return _summarise(scheduled.run_backfills(warehouse, commands, responses, cities, codes))
+
+
+def backfill(spark: SparkSession, options: Options) -> int:
+    """Run a range of dates for one city, up to the first error."""
+    dates = options.start_date.isoformat(), options.end_date.isoformat()
+    command = scheduled.backfill_command(spark, options.city, options.source, *dates)
+    return _run_commands(command, options)
+
+
+def backfill_table(spark: SparkSession, options: Options) -> int:
+    """Run a table of backfill commands."""
+    commands = spark.read.schema(schemas.BACKFILLS).parquet(options.commands)
+    malformed = backfills.malformed_commands(commands).count()
+    if malformed:
+        print(f"Rejected {malformed} commands with malformed dates")
+    return _run_commands(commands, options) or int(malformed > 0)
+
+
+def stream(spark: SparkSession, options: Options) -> int:
+    """Ingest the files that have landed since the last call."""
+    warehouse = Warehouse(spark, options.warehouse)
+    arrivals = Landing(options.landing, options.max_bytes)
+    return _summarise(*ingest_landed(warehouse, arrivals, *_lookups(spark, options)))
+
+
+def resume(spark: SparkSession, options: Options) -> int:
+    """Finish an ingest that stopped midway."""
+    responses = _landed(spark, options) if options.responses else None
+    resumed = resume_ingest(Warehouse(spark, options.warehouse), responses)
+    if resumed is None:
+        print("No ingest is unfinished")
+        return 0
+    return _summarise(resumed)
+
+
+def check(spark: SparkSession, options: Options) -> int:
+    """Run and record the quality checks over the whole curated table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    batch_id = options.batch_id or str(uuid.uuid4())
+    run = record_checks(warehouse.quality_results, warehouse.observations.read(), batch_id)
+    for result in run.results.orderBy("check_order").collect():
+        print(f"{result.status} {result.check_name} ({result.failed_count})")
+    return int(bool(run.failing))
+
+
+def export(spark: SparkSession, options: Options) -> int:
+    """Export the curated table and both summaries as CSV."""
+    observations = Warehouse(spark, options.warehouse).observations.read()
+    for name, row_count in csv_export.export_tables(observations, options.output).items():
+        print(f"{options.output}/{name}: {row_count} rows")
+    return 0
+
+
+def report(spark: SparkSession, options: Options) -> int:
+    """Show the latest runs, observations, checks and raw events, and both summaries."""
+    warehouse = Warehouse(spark, options.warehouse)
+    tables = warehouse.runs, warehouse.observations, warehouse.quality_results, warehouse.raw_events
+    for name, section in inspection.report(*[table.read() for table in tables]).items():
+        print(f"{name}: {section.row_count} rows")
+        section.rows.orderBy("position").show(options.rows, truncate=False)
+    return 0
+
+
+def compact(spark: SparkSession, options: Options) -> int:
+    """Rewrite each table's many loads as one, and list the folders no longer in use."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.require_idle()
+    for table in warehouse.tables().values():
+        table.compact()
+        for folder in table.obsolete_folders():
+            print(folder)
+    return 0
+
+
+def job(spark: SparkSession, options: Options) -> int:
+    """Run a ready-made job over a folder of tables."""
+    result = JOBS[options.job](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    return 0
+
+
+def _add_lookups(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--cities", required=True, help="Parquet table of the listed cities")
+    parser.add_argument("--codes", help="Parquet table of weather codes (default: built in)")
+
+
+def _add_responses(parser: argparse.ArgumentParser, required: bool, may_fetch: bool = False) -> None:
+    origin = parser.add_mutually_exclusive_group(required=required)
+    origin.add_argument("--responses", help="folder of landed responses")
+    if may_fetch:
+        origin.add_argument("--endpoint", help="call this address; {source} stands for the source")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
+
+
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, function in JOBS.items():
+        purpose = function.__doc__.splitlines()[0]
+        named = names.add_parser(name, help=purpose, description=function.__doc__)
+        named.add_argument("--data", required=True, help="folder with one <table>.parquet each")
+        named.add_argument("--output", help="new folder for the result (default: show it)")
+        named.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(prog="obsflow", description=__doc__)
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(action: Callable[[SparkSession, Options], int]) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        parser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        parser.set_defaults(action=action)
+        if action is not job:
+            parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
+        return parser
+
+    parser = command(ingest)
+    _add_lookups(parser)
+    _add_responses(parser, required=True)
+    parser.add_argument("--name", help="repeating a name only does what is still missing")
+
+    parser = command(daily)
+    _add_lookups(parser)
+    _add_responses(parser, required=True, may_fetch=True)
+    parser.add_argument("--source", required=True)
+    parser.add_argument("--city", action="append", help="may be repeated (default: all listed)")
+    parser.add_argument("--date", default="today", help="YYYY-MM-DD (default: today in UTC)")
+    parser.add_argument("--run-type", default="daily")
+
+    parser = command(backfill)
+    _add_lookups(parser)
+    _add_responses(parser, required=True, may_fetch=True)
+    parser.add_argument("--source", required=True)
+    parser.add_argument("--city", required=True)
+    parser.add_argument("--start-date", required=True, type=parse_date)
+    parser.add_argument("--end-date", required=True, type=parse_date, help="included")
+
+    parser = command(backfill_table)
+    _add_lookups(parser)
+    _add_responses(parser, required=True, may_fetch=True)
+    parser.add_argument("--commands", required=True, help="Parquet table of backfill commands")
+
+    parser = command(stream)
+    _add_lookups(parser)
+    parser.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    parser.add_argument("--max-bytes", type=int, help="bound on the size of one instalment")
+
+    _add_responses(command(resume), required=False)
+    command(check).add_argument("--batch-id", help="the batch to record the results under")
+    command(export).add_argument("--output", required=True, help="folder for the three exports")
+    command(report).add_argument("--rows", type=int, default=20, help="rows to show per section")
+    command(compact)
+    _add_jobs(command(job))
+    return root
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = build_parser().parse_args(arguments)
+    return options.action(SparkSession.getActiveSession() or get_session(), options)

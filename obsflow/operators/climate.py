@@ -15,7 +15,7 @@ from obsflow.operators.days import (
     trailing,
     with_day_number,
 )
-from obsflow.operators.loading import describe_codes
+from obsflow.operators.loading import with_current_wording
 from obsflow.operators.views import CITY_MONTH, with_month
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
 
@@ -106,12 +106,11 @@ def condition_mix(observations: DataFrame, codes: DataFrame) -> DataFrame:
         with_month(observations)
         .groupBy(*CITY_MONTH, "weather_code")
         .agg(F.count("*").alias("observation_count"))
-        .withColumn("code_text", F.col("weather_code").cast("string"))
     )
     count = F.col("observation_count")
     ranking = Window.partitionBy(*CITY_MONTH).orderBy(count.desc(), F.asc_nulls_last("weather_code"))
     whole_month = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return describe_codes(counts, codes).select(
+    return with_current_wording(counts, codes).select(
         *CITY_MONTH,
         "weather_code",
         "weather_condition",

@@ -1,6 +1,6 @@
 """How the sources answer over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import utc_hour
@@ -26,3 +26,32 @@ def hourly_health(responses: DataFrame) -> DataFrame:
             F.count_if("has_null_temperature").alias("null_temperatures"),
         )
     )
+
+
+def outages(hours: DataFrame, failure_share: float = 0.5, min_failures: int = 3) -> DataFrame:
+    """Merge a source's consecutive bad hours of ``hourly_health`` into outages.
+
+    An hour is bad if at least ``failure_share`` of its requests brought no JSON. Hours without
+    requests neither end an outage nor count in it. ``recovered_at`` is the next good hour.
+    """
+    failures = F.col("fetch_failures") + F.col("invalid_bodies")
+    is_bad = failures >= failure_share * F.col("request_count")
+    in_time = Window.partitionBy("source").orderBy("hour_start")
+    around = {
+        "good_hours_before": F.count_if(~is_bad).over(in_time),
+        "next_hour": F.lead("hour_start").over(in_time),
+    }
+    return (
+        hours.withColumns(around)
+        .where(is_bad)
+        .groupBy("source", "good_hours_before")
+        .agg(
+            F.min("hour_start").alias("first_hour"),
+            F.max("hour_start").alias("last_hour"),
+            F.max_by("next_hour", "hour_start").alias("recovered_at"),
+            F.sum("request_count").alias("request_count"),
+            F.sum(failures).alias("failed_requests"),
+        )
+        .where(F.col("failed_requests") >= min_failures)
+        .drop("good_hours_before")
+    )

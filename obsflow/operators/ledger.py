@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import is_true
+from obsflow.functions import first_match, is_true
 from obsflow.functions.dates import seconds_between, utc_day
+from obsflow.operators.check_history import gate_verdicts
 from obsflow.operators.loading import DateSpan
 from obsflow.operators.partitioning import first_per_key, join_lookup, last_per_key
+from obsflow.operators.quality import STANDARD_CHECKS
 
 _REPORTED = ["status", "finished_at", "rows_loaded", "error_message"]
 
@@ -86,3 +88,46 @@ def timely_reports(open_runs: DataFrame, reports: DataFrame, seconds: int) -> Da
     earliest = first_per_key(timely, ["batch_id"], F.struct("finished_at", "update_id"))
     matched = open_runs.join(earliest, "batch_id", "left")
     return matched.withColumn("timed_out", F.isnull("update_id"))
+
+
+def final_states(open_runs: DataFrame, observations: DataFrame, results: DataFrame) -> DataFrame:
+    """The ``status``, ``rows_loaded`` and ``error_message`` that abandoned runs should have.
+
+    A run that left a row and a full set of check results lacks only its last write, and gets the
+    gate's verdict. Any other has FAILED.
+    """
+    batches = open_runs.select("batch_id")
+    loaded = observations.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
+    verdicts = gate_verdicts(join_lookup(results, batches, ["batch_id"], "left_semi"))
+    error = (
+        F.when(F.isnull("rows_loaded"), "Abandoned before loading")
+        .when(F.zeroifnull("checks_run") < len(STANDARD_CHECKS), "Abandoned before its checks")
+        .otherwise(F.col("message"))
+    )
+    return (
+        batches.join(loaded, "batch_id", "left")
+        .join(verdicts, "batch_id", "left")
+        .select(
+            "batch_id",
+            F.when(error.isNull(), "SUCCESS").otherwise("FAILED").alias("status"),
+            F.zeroifnull("rows_loaded").alias("rows_loaded"),
+            error.alias("error_message"),
+        )
+    )
+
+
+def gate_conflicts(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """The finished runs whose status contradicts the check results recorded for them."""
+    status, verdict = F.col("status"), F.col("verdict")
+    all_passed = (verdict == "SUCCESS") & (F.col("checks_run") >= len(STANDARD_CHECKS))
+    conflicts = [
+        ((status == "SUCCESS") & (verdict == "FAILED"), "succeeded_despite_failures"),
+        ((status == "FAILED") & (F.col("rows_loaded") > 0) & all_passed, "failed_despite_passing"),
+        (status == "SKIPPED", "checked_though_skipped"),
+    ]
+    return (
+        runs.join(gate_verdicts(results), "batch_id")
+        .withColumn("conflict", first_match(conflicts))
+        .where(F.isnotnull("conflict"))
+        .select("batch_id", "conflict", "status", "checks_run", "checks_failed")
+    )

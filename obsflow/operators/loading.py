@@ -118,6 +118,12 @@ def describe_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def with_current_wording(observations: DataFrame, codes: DataFrame) -> DataFrame:
+    """``describe_codes`` for rows that have only the code's value, in place of any old wording."""
+    spelled = observations.withColumn("code_text", F.col("weather_code").cast("string"))
+    return describe_codes(spelled, codes).drop("code_text")
+
+
 def with_stored_flag(rows: DataFrame, observations: DataFrame) -> DataFrame:
     """Add ``already_stored`` to rows that each have a different key."""
     stored = observations.select(*KEY).distinct().withColumn("already_stored", F.lit(True))

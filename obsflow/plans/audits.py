@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.operators import climate, estimates, ledger, lineage
+from obsflow.operators import climate, estimates, fetches, ledger, lineage
 from obsflow.sources.dataset import Dataset
 
 # The day on which freshness is judged unless the caller names another.
@@ -34,6 +34,17 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_health(Dataset(spark, data_dir).runs)
 
 
+def ledger_gate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose status in the ledger contradicts their recorded check results."""
+    data = Dataset(spark, data_dir)
+    return ledger.gate_conflicts(data.runs, data.quality_results)
+
+
+def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a source mostly failed, and so what to fetch again."""
+    return fetches.outages(fetches.hourly_health(Dataset(spark, data_dir).responses))
+
+
 def city_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How current and how complete each listed city's data is on a given day."""
     data = Dataset(spark, data_dir)

@@ -52,3 +52,8 @@ def archive_payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected.createOrReplaceTempView("rejected_archive_responses")
     rejected.write.parquet(f"{scratch_folder(spark, 'archive')}/rejected_archive_responses")
     return bodies.archive_days(archive).drop("code_text")
+
+
+def archive_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive answers that can't be used, each with the reason and the array concerned."""
+    return bodies.rejected_archive_responses(Dataset(spark, data_dir).archive)

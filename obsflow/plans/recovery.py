@@ -53,3 +53,19 @@ def nearest_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each missing day, the temperatures of the nearest city within 50 km that has it."""
     data = Dataset(spark, data_dir)
     return nearby.fill_from_nearest(data.observations, data.cities)
+
+
+def abandoned_run_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the hanging runs of a copy of the ledger, judging by the rows that they left."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(
+        spark, runs=data.runs, observations=data.observations, quality_results=data.quality_results
+    )
+    return repairs.close_abandoned_runs(warehouse)
+
+
+def condition_rewording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring missing and outdated conditions in a copy of the curated table up to date."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark, observations=data.observations)
+    return repairs.reword_conditions(warehouse, data.codes)

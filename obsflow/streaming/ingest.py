@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.operators.loading import response_runs
 from obsflow.operators.quality import STANDARD_CHECKS, Check
-from obsflow.streaming.instalments import Landing, process_available
+from obsflow.streaming.instalments import INSTALMENT, Landing, process_available
 from obsflow.warehouse.ingest import Ingest
 from obsflow.warehouse.layout import Warehouse
 
 
 def _new_runs(warehouse: Warehouse, responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """The parsed requests that no earlier ingest has run."""
+    """The parsed requests that no earlier instalment has run.
+
+    Other ingests into the same warehouse don't count: their ids come from other landing zones.
+    """
     runs = response_runs(responses, cities)
     if not warehouse.journal.loads():
         return runs
     # The journal is sorted by request id, so only the files around the new ids are read.
     first, last = responses.agg(F.min("request_id"), F.max("request_id")).first()
-    earlier = warehouse.journal.read().where(F.col("request_id").between(first, last))
+    streamed = warehouse.journal.read().where(F.col("ingest").startswith(INSTALMENT))
+    earlier = streamed.where(F.col("request_id").between(first, last))
     # An anti join would be moved below the parsing and shuffle the bodies.
     seen = earlier.groupBy("request_id").agg(F.count("*").alias("earlier_runs"))
     return runs.join(seen, "request_id", "left").where(F.isnull("earlier_runs"))
@@ -36,14 +40,19 @@ def ingest_landed(
     cities: DataFrame,
     codes: DataFrame | None = None,
     checks: Sequence[Check] = STANDARD_CHECKS,
-) -> None:
-    """Ingest what has landed since the last call. A request that was run before isn't run again."""
+) -> list[Ingest]:
+    """Ingest what has landed since the last call, and return one ingest per instalment.
+
+    A request that an earlier instalment ran isn't run again.
+    """
+    finished = []
 
     def ingest_instalment(responses: DataFrame, name: str) -> None:
         ingest = Ingest(warehouse, name, checks)
         if not ingest.has_begun:
             ingest.begin(_new_runs(warehouse, responses, cities), ["request_id"], codes)
-        ingest.complete(responses)
+        finished.append(ingest.complete(responses))
 
     responses = landing.stream(warehouse.spark, schemas.RESPONSES)
     process_available(responses, warehouse.journal, ingest_instalment)
+    return finished

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.warehouse.table import Table
 
+# The loads of a stream are named with this and the number of their instalment.
+INSTALMENT = "instalment-"
+
 # For streams whose state grows with their input: keep it in RocksDB instead of on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,7 +78,7 @@ def process_available(
     no_rows = spark.read.schema(rows.schema).parquet().limit(0)
 
     def write_instalment(instalment: DataFrame, epoch: int) -> None:
-        write(no_rows.union(instalment), f"instalment-{epoch}")
+        write(no_rows.union(instalment), f"{INSTALMENT}{epoch}")
 
     writer = (
         rows.writeStream.outputMode(mode)

@@ -73,6 +73,7 @@ class Ingest:
         runs = loading.describe_codes(runs, weather_codes(warehouse.spark) if codes is None else codes)
         turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
         entry = {
+            "ingest": F.lit(self.name),
             "batch_id": F.uuid(),
             "started_at": started_at,
             "error_message": F.when(F.col("outcome") == "FAILED", _error_message()),

@@ -16,8 +16,8 @@ from obsflow.warehouse.table import Table, new_load_name
 _REQUEST_ID = "request_id bigint"
 
 _JOURNAL = f"""
-    {SLICE_COLUMNS}, batch_id string, request_id bigint, run_type string, city string,
-    source string, requested_date string, started_at timestamp, outcome string,
+    ingest string, {SLICE_COLUMNS}, batch_id string, request_id bigint, run_type string,
+    city string, source string, requested_date string, started_at timestamp, outcome string,
     error_message string, keeps_body boolean, observation_date string, high_temperature_f double,
     low_temperature_f double, precipitation_inches double, weather_condition string,
     weather_code bigint

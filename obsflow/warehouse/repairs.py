@@ -4,6 +4,8 @@ Each repair writes a new load and leaves earlier files alone, so stopping one mi
 nothing. Those that concern few rows rewrite only the months that hold them.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,48 @@ def merge_run_updates(
     table = warehouse.runs.with_columns("applied_update_id bigint")
     table.replace(ledger.apply_updates(runs, updates), new_load_name("reports"))
     return table.read().select(*schemas.column_names(schemas.RUNS), "applied_update_id")
+
+
+def close_abandoned_runs(warehouse: Warehouse, grace: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Give a final status to the runs still RUNNING ``grace`` before the latest one started.
+
+    Returns these runs as written, see ``ledger.final_states``. When they ended stays unknown.
+    """
+    warehouse.require_idle()
+    runs, started = warehouse.runs.read(), F.unix_seconds("started_at")
+    latest_start = runs.agg(F.zeroifnull(F.max(started))).first()[0]
+    abandoned = (F.col("status") == "RUNNING") & (started <= latest_start - grace.total_seconds())
+    states = ledger.final_states(
+        runs.where(abandoned), warehouse.observations.read(), warehouse.quality_results.read()
+    )
+    closed = runs.where(abandoned).drop("status", "rows_loaded", "error_message")
+    closed = closed.join(states, "batch_id").withColumn("was_abandoned", F.lit(True))
+    table = warehouse.runs.with_columns("was_abandoned boolean")
+    table.replace(stacked(runs.where(~abandoned), closed), new_load_name("abandoned"))
+    return table.read().where("was_abandoned").select(*schemas.column_names(schemas.RUNS))
+
+
+def reword_conditions(warehouse: Warehouse, codes: DataFrame) -> DataFrame:
+    """Give every observation with a listed code that code's current description.
+
+    Returns how many rows changed for each code and former wording.
+    """
+    warehouse.require_idle()
+    table = warehouse.observations
+    outdated = F.isnotnull("description") & ~F.equal_null("weather_condition", "description")
+    changes = (
+        join_lookup(table.read(), codes, ["weather_code"], "inner")
+        .where(outdated)
+        .groupBy(table.period.alias("period"), "weather_code", "weather_condition", "description")
+        .count()
+    )
+    changes = materialize(changes, "wordings")
+    periods = [row.period for row in changes.select("period").distinct().collect()]
+    reworded = join_lookup(table.read(periods), codes, ["weather_code"])
+    reworded = reworded.withColumn("weather_condition", F.coalesce("description", "weather_condition"))
+    table.replace(reworded, new_load_name("reword"), periods)
+    return changes.groupBy(
+        "weather_code",
+        F.col("weather_condition").alias("old_condition"),
+        F.col("description").alias("new_condition"),
+    ).agg(F.sum("count").alias("rows_changed"))
