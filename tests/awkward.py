@@ -34,7 +34,7 @@ PLACES = [
     (" Cedar\r\nLine ", 10.1, -179.9, "UTC"),
     ("雨町", 0.00005, -0.0007, "Asia/Tokyo"),
     ("\U0001f327 Élm", 89.9, 40.0, "UTC"),
-    ("￮ O'Fir\\\n${x}", 89.95, -140.0, "UTC"),
+    ("\uffee O'Fir\\\n${x}", 89.95, -140.0, "UTC"),
     ("Unused", -45.0, 45.0, "UTC"),
 ]
 CITIES = [place[0] for place in PLACES[:-1]] + ["Ash", "Ash", "ash", ""]

@@ -3,7 +3,9 @@ import os
 import pytest
 
 from obsflow.session import get_session
+from obsflow.warehouse.layout import Warehouse
 from tests import awkward
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +27,19 @@ def spark():
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in several partitions, as large ones are."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
+def data_dir(request):
+    """Each of three datasets in turn: a dense made-up one, the shared sample and no rows at all."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,16 @@
 """Build small inputs and compare results. All cities, sources and bodies are made up."""
 
+import io
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from obsflow import schemas
 
@@ -38,8 +41,25 @@ def dicts(rows):
     return rows.toArrow().to_pylist()
 
 
-def column(rows, name, order_by=None):
-    return [row[name] for row in dicts(rows.orderBy(*(order_by or [name])))]
+def stored_rows(data_dir, table):
+    """A table of a data folder as dicts, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def distinct_responses(data_dir):
+    by_id = {row["request_id"]: row for row in stored_rows(data_dir, "api_responses")}
+    return [by_id[request_id] for request_id in sorted(by_id)]
+
+
+def grouped(pairs):
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
+
+
+def column(rows, name, *order_by):
+    return rows.orderBy(*(order_by or [name])).toArrow()[name].to_pylist()
 
 
 def body(day="2025-11-04", high=93.1, low=77.0, rain=0.142, code=81):
@@ -149,3 +169,23 @@ def run_side_by_side(spark, jobs, data_dir):
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
+def final_plan(rows):
+    """The physical plan as it was run, after adaptive execution had its say."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

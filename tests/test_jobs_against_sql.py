@@ -9,16 +9,10 @@ from tests.support import assert_matches_sql, run_side_by_side
 STATEMENTS = sql.statements()
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    selected = {
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    }
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in items}
     return run_side_by_side(spark, {name: JOBS[name] for name in sorted(selected)}, data_dir)
 
 
