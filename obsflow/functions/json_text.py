@@ -32,17 +32,16 @@ def _parsing_steps(column: str, members: str) -> dict[str, Column]:
     def parse(item_type: str) -> Column:
         return F.from_json(enclosed, f"items array<{item_type}>, flawed string", _STRICT)
 
-    def is_second_and_last(items: str, expected: Column) -> Column:
+    def is_second_and_last(items: Column, expected: Column) -> Column:
         return (F.size(items) == 2) & (F.get(items, 1) == expected)
 
-    # Only the few texts that don't fit the declared types are parsed a second time.
-    fits = F.isnull("_typed.flawed")
-    is_json = F.when(fits, is_second_and_last("_typed.items._checksum", checksum)).otherwise(
-        F.isnull("_untyped.flawed") & is_second_and_last("_untyped.items", closing)
-    )
+    # Only the few texts that don't fit the declared types are parsed again, as plain items.
+    untyped = parse("string")
+    is_json = F.when(
+        F.isnull("_typed.flawed"), is_second_and_last(F.col("_typed.items._checksum"), checksum)
+    ).when(untyped["flawed"].isNull(), is_second_and_last(untyped["items"], closing))
     return {
         "_typed": parse(f"struct<{members}, _checksum bigint>"),
-        "_untyped": F.when(~fits, parse("string")),
         "is_json": is_true(is_json),
         "json": F.when(F.col("is_json"), F.get("_typed.items", 0)),
     }
@@ -57,7 +56,7 @@ def with_json(rows: DataFrame, column: str, members: str) -> DataFrame:
     """
     for name, step in _parsing_steps(column, members).items():
         rows = rows.withColumn(name, step)
-    return rows.drop("_typed", "_untyped")
+    return rows.drop("_typed")
 
 
 def number(element: Column) -> Column:

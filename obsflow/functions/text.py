@@ -13,32 +13,31 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _shortest_scientific(size: Column) -> Column:
-    # A cast may print more digits than are needed to read the value back, so fewer are tried.
-    forms = [F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)]
-    return F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms])
-
-
-def _without_exponent(size: Column) -> Column:
-    form = _shortest_scientific(size)
-    digits = F.regexp_replace(form, r"\.|0*e.*", "")
-    point = F.substring_index(form, "e", -1).try_cast("int") + 1
+def _spell_out(scientific: Column) -> Column:
+    """'1.2500e-04' as '0.000125'."""
+    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
+    point = F.substring_index(scientific, "e", -1).cast("int") + 1
     padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
     return F.when(point <= 0, F.concat(F.rpad(F.lit("0."), 2 - point, "0"), digits)).otherwise(
         F.overlay(padded, F.lit("."), point + 1, 0)
     )
 
 
+def _without_exponent(size: Column) -> Column:
+    # A cast may print more digits than are needed to read the value back, so fewer are tried.
+    forms = F.array(*[F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)])
+    exact = F.filter(forms, lambda form: form.try_cast("double") == size)
+    return F.get(F.transform(exact, _spell_out), 0)
+
+
 def plain_decimal(value: ColumnOrName) -> Column:
     """A double in its shortest decimal form, with at least one decimal and no exponent."""
     value = as_column(value)
     size = F.abs(value)
-    # A cast to text uses an exponent outside of this range.
-    casts_well = (size >= 1e-3) & (size < 1e7) | size.isin(0.0, float("inf"), float("nan"))
-    sign = F.when(value < 0, "-").otherwise("")
-    return F.when(casts_well, value.cast("string")).when(
-        value.isNotNull(), F.concat(sign, _without_exponent(size))
-    )
+    # These are the values that a cast to text gives an exponent.
+    is_extreme = (size > 0) & (size < 1e-3) | (size >= 1e7) & (size < float("inf"))
+    spelled_out = F.concat(F.when(value < 0, "-").otherwise(""), _without_exponent(size))
+    return F.when(is_extreme, spelled_out).otherwise(value.cast("string"))
 
 
 def url_value(value: ColumnOrName) -> Column:

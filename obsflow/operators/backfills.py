@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.dates import day_count, each_day, real_date, utc_day
 from obsflow.operators import loading
-from obsflow.operators.days import by_day, distinct_days, has_temperatures
+from obsflow.operators.days import by_day, has_temperatures, stretch_edges
 from obsflow.operators.partitioning import join_lookup, stacked
 
 # The service answers with data for the current day and this many days before it.
@@ -144,12 +144,9 @@ def gap_ranges(observations: DataFrame) -> DataFrame:
     """The holes between the days on which a city and source has both temperatures."""
     next_day = F.lead("day").over(by_day(*SERIES))
     return (
-        distinct_days(observations.where(has_temperatures()), SERIES)
-        .select(
-            *SERIES,
-            F.date_add("day", 1).alias("gap_start"),
-            F.date_sub(next_day, 1).alias("gap_end"),
-        )
-        .where(F.col("gap_start") <= F.col("gap_end"))
+        stretch_edges(observations.where(has_temperatures()), SERIES)
+        .withColumns({"gap_start": F.date_add("day", 1), "gap_end": F.date_sub(next_day, 1)})
+        .where(F.col("ends") & (F.col("gap_start") <= F.col("gap_end")))
+        .select(*SERIES, "gap_start", "gap_end")
         .withColumn("day_count", day_count("gap_start", "gap_end"))
     )

@@ -6,12 +6,13 @@ null element is a value, and the two lead to different outcomes.
 The expressions are long and don't depend on the data, so each process builds them only once.
 """
 
-from functools import cache
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import all_of, any_of, computed_once, first_match, is_true
+from obsflow.functions import ColumnOrName, all_of, any_of, computed_once, first_match, is_true
 from obsflow.functions.json_text import number, text_only, whole_number, with_json
 from obsflow.operators.partitioning import spread
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
@@ -26,31 +27,46 @@ TEMPERATURE_ARRAYS = [MAXIMUM, MINIMUM]
 MEASURE_ARRAYS = [MAXIMUM, MINIMUM, RAIN, CODE]
 ARRAYS = [TIME, *MEASURE_ARRAYS]
 
-# Measures are read as text, which admits quoted numbers and keeps 61.0 apart from 61.
-_ALL_ARRAYS = f"""daily struct<
-    {TIME} array<variant>, {MAXIMUM} array<string>, {MINIMUM} array<string>,
-    {RAIN} array<string>, {CODE} array<string>
->"""
-TIME_ONLY = f"daily struct<{TIME} array<variant>>"
+# Measures are read as text, which admits quoted numbers and keeps 61.0 apart from 61. Only a
+# variant tells whether an element was a text, but it is slower to read.
+_MEASURES_AS_TEXT = ", ".join(f"{name} array<string>" for name in MEASURE_ARRAYS)
+_TIME_AS_TEXT = f"{TIME} array<string>"
+_TIME_AS_VARIANT = f"{TIME} array<variant>"
 
 _UNQUOTED_FIRST_CODE = rf'("{CODE}"\s*:\s*\[\s*)(-?[0-9][0-9.eE+-]*)'
 
 
-def first_date(daily: str = "json.daily") -> Column:
-    """The first element of a parsed body's dates, if it is a text."""
-    return text_only(F.get(f"{daily}.{TIME}", 0))
+def _nested(path: str, *members: str) -> str:
+    """The schema of a document that has these members in the object at a dotted path."""
+    schema = ", ".join(members)
+    for step in reversed(path.split(".")):
+        schema = f"{step} struct<{schema}>"
+    return schema
+
+
+def _reread_first(text: ColumnOrName, path: str, name: str, element_type: str) -> Column:
+    """Parse a valid text again, for the first element of one array."""
+    parsed = F.from_json(text, _nested(path, f"{name} array<{element_type}>"))
+    return F.get(reduce(getitem, [*path.split("."), name], parsed), 0)
+
+
+def with_dates(rows: DataFrame, column: str, path: str = "daily", *members: str) -> DataFrame:
+    """``with_json`` for readers that need only ``first_date`` and some top-level ``members``."""
+    return with_json(rows, column, ", ".join([_nested(path, _TIME_AS_TEXT), *members]))
+
+
+def first_date(column: str, path: str = "daily") -> Column:
+    """The first element of the dates that were parsed from ``column``, if it is a text."""
+    text = F.get(f"json.{path}.{TIME}", 0)
+    # No other JSON value than a text can begin like a date.
+    is_clear = text.isNull() | text.rlike("^[0-9]{4}-")
+    return F.when(is_clear, text).otherwise(text_only(_reread_first(column, path, TIME, "variant")))
 
 
 def first_code_as_written(column: str, path: str = "daily") -> Column:
     """The first code of the JSON in ``column``. It is quoted before parsing, so 7.50 stays 7.50."""
     quoted = F.regexp_replace(column, _UNQUOTED_FIRST_CODE, '$1"$2"')
-    members, steps = f"{CODE} array<string>", path.split(".")
-    for step in reversed(steps):
-        members = f"{step} struct<{members}>"
-    parsed = F.from_json(quoted, members)
-    for step in steps:
-        parsed = parsed[step]
-    return F.get(parsed[CODE], 0)
+    return _reread_first(quoted, path, CODE, "string")
 
 
 @cache
@@ -58,7 +74,7 @@ def _first_elements(column: str, path: str) -> dict[str, Column]:
     """Whether each array ``has`` a first element, and that ``element`` as text."""
     arrays = {name: f"json.{path}.{name}" for name in ARRAYS}
     elements = {name: F.get(arrays[name], 0) for name in MEASURE_ARRAYS}
-    elements[TIME] = first_date(f"json.{path}")
+    elements[TIME] = first_date(column, path)
     code = elements[CODE]
     may_be_respelled = code.contains(".") | code.contains("E")
     elements[CODE] = F.when(may_be_respelled, first_code_as_written(column, path)).otherwise(code)
@@ -130,10 +146,10 @@ def with_first_day(rows: DataFrame, column: str, wrapped: bool = False) -> DataF
     - ``has_null_temperature``: one of the temperature arrays starts with null.
     """
     kept = [name for name in rows.columns if name != column]
-    members = f"payload struct<{_ALL_ARRAYS}>" if wrapped else _ALL_ARRAYS
+    path = "payload.daily" if wrapped else "daily"
     return (
-        with_json(spread(rows, kept[0]), column, members)
-        .withColumns(_first_elements(column, "payload.daily" if wrapped else "daily"))
+        with_json(spread(rows, kept[0]), column, _nested(path, _TIME_AS_TEXT, _MEASURES_AS_TEXT))
+        .withColumns(_first_elements(column, path))
         .withColumns(_numbers())
         .select(*kept, computed_once(*_reading(), *_verdict()))
     )
@@ -156,7 +172,8 @@ def _with_archive_verdict(archive: DataFrame) -> DataFrame:
     )
     kept = ["response_id", "city", "source"]
     answers = spread(archive.select(*kept, "response_text"), "response_id")
-    return with_json(answers, "response_text", _ALL_ARRAYS).select(*kept, verdict)
+    members = _nested("daily", _TIME_AS_VARIANT, _MEASURES_AS_TEXT)
+    return with_json(answers, "response_text", members).select(*kept, verdict)
 
 
 def archive_days(archive: DataFrame) -> DataFrame:

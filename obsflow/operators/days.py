@@ -47,21 +47,27 @@ def city_days(observations: DataFrame, *figures: Column) -> DataFrame:
     return dated(observations).groupBy("city", "day").agg(*figures)
 
 
-def distinct_days(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and ``day`` with an observation, partitioned by key.
+def stretch_edges(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``day`` that begins or ``ends`` a stretch of consecutive observed days of a key.
 
     Days are shuffled as bitmaps of 64, so a dense history shrinks to a small part of its rows.
+    A stretch that runs over the end of a bitmap comes as two that touch.
     """
-    number = F.unix_date("day")
+    number, present = F.unix_date("day"), F.col("present")
     offset = F.pmod(number, F.lit(_DAYS_PER_BITMAP))
+    firsts = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))
+    lasts = present.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(present, 1)))
     return (
         dated(observations)
         .groupBy(*keys, (number - offset).alias("start"))
         .agg(F.bit_or(bit(offset)).alias("present"))
-        .repartition(*keys)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BITMAP - 1))))
-        .where(F.getbit("present", "offset") == 1)
-        .select(*keys, F.date_from_unix_date(F.col("start") + F.col("offset")).alias("day"))
+        .where(F.getbit(firsts.bitwiseOR(lasts), "offset") == 1)
+        .select(
+            *keys,
+            F.date_from_unix_date(F.col("start") + F.col("offset")).alias("day"),
+            (F.getbit(lasts, "offset") == 1).alias("ends"),
+        )
     )
 
 

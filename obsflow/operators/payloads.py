@@ -12,7 +12,7 @@ from obsflow.functions.dates import real_date
 from obsflow.functions.json_documents import body_shape, canonical_json
 from obsflow.functions.json_text import whole_number, with_json
 from obsflow.operators import loading
-from obsflow.operators.bodies import CODE, TIME_ONLY, first_code_as_written, first_date
+from obsflow.operators.bodies import CODE, first_code_as_written, first_date, with_dates
 from obsflow.operators.days import has_temperatures
 from obsflow.operators.partitioning import join_lookup, spread
 from obsflow.schemas import HIGH, KEY, MEASURES
@@ -115,9 +115,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def date_mismatches(responses: DataFrame) -> DataFrame:
     """The requests whose body is dated differently from what was asked for."""
     asked = loading.REQUESTED_DAY
+    answered = first_date("response_text").alias("observation_date")
     return (
-        with_json(_bodies(responses, *asked), "response_text", TIME_ONLY)
-        .select("request_id", *asked, computed_once(first_date().alias("observation_date")))
+        with_dates(_bodies(responses, *asked), "response_text")
+        .select("request_id", *asked, computed_once(answered))
         .where(F.col("observation_date") != F.col("requested_date"))
         .distinct()
         .withColumn("day_offset", F.datediff(real_date(), real_date("requested_date")))

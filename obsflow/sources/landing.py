@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.functions import all_of
 from obsflow.functions.json_text import with_json
-from obsflow.operators.bodies import TIME_ONLY, first_date
+from obsflow.operators.bodies import first_date, with_dates
 from obsflow.scratch import materialize
 
 _REQUIRED = ["request_id", "run_type", "city", "source", "requested_date", "requested_at"]
@@ -37,10 +37,10 @@ def scan_payload_lines(spark: SparkSession, folder: str, rejects_folder: str) ->
     A line is corrupt if it isn't JSON, ok if its body has a date, and no_data otherwise.
     Corrupt lines are kept verbatim in ``rejects_folder``.
     """
-    members = f"request_id bigint, payload struct<{TIME_ONLY}>"
-    day = first_date("json.payload.daily")
+    lines = with_dates(spark.read.text(folder), "value", "payload.daily", "request_id bigint")
+    day = first_date("value", "payload.daily")
     status = F.when(~F.col("is_json"), "corrupt").when(day.isNull(), "no_data").otherwise("ok")
-    parsed = with_json(spark.read.text(folder), "value", members).select(
+    parsed = lines.select(
         "value", "json.request_id", status.alias("line_status"), day.alias("observation_date")
     )
     corrupt = F.col("line_status") == "corrupt"
