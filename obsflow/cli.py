@@ -126,9 +126,7 @@ def resume(spark: SparkSession, options: Options) -> int:
 
 def check(spark: SparkSession, options: Options) -> int:
     """Run and record the quality checks over the whole curated table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    batch_id = options.batch_id or str(uuid.uuid4())
-    run = record_checks(warehouse.quality_results, warehouse.observations.read(), batch_id)
+    run = record_checks(Warehouse(spark, options.warehouse), options.batch_id or str(uuid.uuid4()))
     for result in run.results.orderBy("check_order").collect():
         print(f"{result.status} {result.check_name} ({result.failed_count})")
     return int(bool(run.failing))

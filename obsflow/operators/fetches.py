@@ -8,21 +8,28 @@ from obsflow.operators.bodies import with_first_day
 from obsflow.operators.loading import has_problem
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Requests, failed fetches, broken bodies and null temperatures per source and UTC hour.
+def classify(responses: DataFrame) -> DataFrame:
+    """Each row's source and UTC hour, and what was wrong with it. ``responses`` may be a stream."""
+    bodies = responses.select("request_id", "source", "requested_at", "response_text")
+    return with_first_day(bodies, "response_text").select(
+        "request_id",
+        "source",
+        utc_hour("requested_at").alias("hour_start"),
+        has_problem("fetch_failed").alias("fetch_failed"),
+        has_problem("invalid_json").alias("invalid_body"),
+        "has_null_temperature",
+    )
 
-    This works on a table and on a stream alike.
-    """
-    request = ["request_id", "source", "requested_at"]
+
+def hourly_health(requests: DataFrame) -> DataFrame:
+    """The counts of ``classify`` per source and hour. A repeated request counts once."""
     return (
-        with_first_day(responses.select(*request, "response_text"), "response_text")
-        .select(*request, "problem", "has_null_temperature")
-        .dropDuplicates(["request_id"])
-        .groupBy("source", utc_hour("requested_at").alias("hour_start"))
+        requests.distinct()
+        .groupBy("source", "hour_start")
         .agg(
             F.count("*").alias("request_count"),
-            F.count_if(has_problem("fetch_failed")).alias("fetch_failures"),
-            F.count_if(has_problem("invalid_json")).alias("invalid_bodies"),
+            F.count_if("fetch_failed").alias("fetch_failures"),
+            F.count_if("invalid_body").alias("invalid_bodies"),
             F.count_if("has_null_temperature").alias("null_temperatures"),
         )
     )

@@ -75,15 +75,18 @@ def violates(check: RowCheck | GroupCheck) -> Column:
     return F.expr(check.violated) if isinstance(check.violated, str) else check.violated
 
 
+def status(failed_count: Column) -> Column:
+    return F.when(failed_count == 0, "PASS").otherwise("FAIL")
+
+
 def check_result(check: Check, order: int, failed_count: Column, *further: Column) -> Column:
     """A struct of ``check_name``, ``check_order``, ``status``, ``failed_count`` and ``details``."""
-    passes = failed_count == 0
     return F.struct(
         F.lit(check.name).alias("check_name"),
         F.lit(order).alias("check_order"),
-        F.when(passes, "PASS").otherwise("FAIL").alias("status"),
+        status(failed_count).alias("status"),
         failed_count.alias("failed_count"),
-        F.when(passes, "OK").otherwise(check.message).alias("details"),
+        F.when(failed_count == 0, "OK").otherwise(check.message).alias("details"),
         *further,
     )
 

@@ -42,7 +42,8 @@ def ledger_gate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a source mostly failed, and so what to fetch again."""
-    return fetches.outages(fetches.hourly_health(Dataset(spark, data_dir).responses))
+    requests = fetches.classify(Dataset(spark, data_dir).responses)
+    return fetches.outages(fetches.hourly_health(requests))
 
 
 def city_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

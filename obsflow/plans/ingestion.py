@@ -123,9 +123,9 @@ def daily_run_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_event_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fetched bodies to a copy of the raw layer and return the new events."""
     data = Dataset(spark, data_dir)
-    table = Warehouse.in_scratch(spark, raw_events=data.raw_events).raw_events
-    append_responses(table, data.responses, data.cities, name="landed")
-    return table.read_load("landed").select(
+    warehouse = Warehouse.in_scratch(spark, raw_events=data.raw_events)
+    append_responses(warehouse, data.responses, data.cities, name="landed")
+    return warehouse.raw_events.read_load("landed").select(
         "request_id",
         "raw_event_id",
         "source",

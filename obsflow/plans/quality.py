@@ -19,8 +19,8 @@ from obsflow.warehouse.records import record_checks
 
 def quality_check_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Run the five standard checks, append their results under a batch id and return them."""
-    table = Warehouse.in_scratch(spark).quality_results
-    run = record_checks(table, Dataset(spark, data_dir).observations, batch_id or str(uuid.uuid4()))
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    run = record_checks(warehouse, batch_id or str(uuid.uuid4()), observations=data.observations)
     return run.results.select("check_name", "check_order", "status", "failed_count", "details")
 
 
@@ -39,9 +39,11 @@ def plausibility_checks(cities: DataFrame, codes: DataFrame) -> list[quality.Che
 
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and record five plausibility checks, with the number of cities that each affects."""
-    data, table = Dataset(spark, data_dir), Warehouse.in_scratch(spark).quality_results
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     checks = plausibility_checks(data.cities, data.codes)
-    run = record_checks(table, data.observations, str(uuid.uuid4()), checks, affecting="city")
+    run = record_checks(
+        warehouse, str(uuid.uuid4()), checks, observations=data.observations, affecting="city"
+    )
     affected = F.col("affected").alias("cities_affected")
     return run.results.select("check_name", "failed_count", affected, "status")
 

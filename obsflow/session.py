@@ -13,6 +13,10 @@ DEFAULTS = {
     # Joins on a city or a batch rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streamed summaries hold a row of state per city and month, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # One ingest generates more classes than the default cache holds, and a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python call site of every expression triples the time it takes to build a plan.

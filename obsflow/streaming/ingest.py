@@ -54,5 +54,5 @@ def ingest_landed(
         finished.append(ingest.complete(responses))
 
     responses = landing.stream(warehouse.spark, schemas.RESPONSES)
-    process_available(responses, warehouse.journal, ingest_instalment)
+    process_available(responses, warehouse.journal.path, ingest_instalment)
     return finished

@@ -4,9 +4,7 @@ A scheduler calls a job again and again, and Spark's checkpoint tells it which f
 instalment that was interrupted is repeated under the same name, which the tables recognise.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +14,6 @@ from obsflow.warehouse.table import Table
 # The loads of a stream are named with this and the number of their instalment.
 INSTALMENT = "instalment-"
 
-# For streams whose state grows with their input: keep it in RocksDB instead of on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -43,64 +31,36 @@ class Landing:
         return reader.parquet(self.folder)
 
 
-@contextmanager
-def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they change only for that long."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def process_available(
-    rows: DataFrame,
-    table: Table,
-    write: Callable[[DataFrame, str], None],
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> None:
     """Call ``write`` with the rows and the name of each instalment that hasn't been processed.
 
-    The checkpoint lives in the folder of the ``table`` that is written, since neither means
+    The checkpoint lives in the ``folder`` of the tables that are written, since neither means
     anything without the other.
     """
-    spark = rows.sparkSession
-    # A stream's own session runs without adaptive execution, which the writes need for hot keys.
-    # A union belongs to the session of its first part.
-    no_rows = spark.read.schema(rows.schema).parquet().limit(0)
+    # A stateful stream's own session runs without adaptive execution, which the writes need for
+    # hot keys. A union belongs to the session of its first part.
+    no_rows = rows.sparkSession.read.schema(rows.schema).parquet().limit(0)
 
     def write_instalment(instalment: DataFrame, epoch: int) -> None:
         write(no_rows.union(instalment), f"{INSTALMENT}{epoch}")
 
-    writer = (
+    (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(write_instalment)
+        .start()
+        .awaitTermination()
     )
-    with _starting_with(spark, settings or {}):
-        query = writer.start()
-    query.awaitTermination()
 
 
-def keep_current(
-    table: Table,
-    aggregated: DataFrame,
-    keys: Sequence[str],
-    settings: Mapping[str, str] | None = None,
-) -> DataFrame:
+def keep_current(table: Table, aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the rows that a streaming aggregation changes into ``table``, and return the table."""
 
     def merge(changes: DataFrame, name: str) -> None:
         table.merge(changes, keys, name)
 
-    process_available(aggregated, table, merge, "update", settings)
+    process_available(aggregated, table.path, merge, "update")
     return table.read()

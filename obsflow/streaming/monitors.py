@@ -1,34 +1,33 @@
-"""Watch data quality, fetches and open runs as their rows arrive, in any order.
+"""Watch fetches, data quality and open runs as their rows arrive, in any order.
 
 Each job takes the folders where files land and a folder for its own tables and checkpoint. It
-processes what is new and returns the current table.
+processes what is new and returns the current table. All three have to recognise rows from any
+time before, so they log what they need of each row, see ``event_log``.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions import any_of
-from obsflow.functions.dates import utc_day, utc_month
-from obsflow.operators import fetches, quality
+from obsflow.operators import fetches, loading, quality
 from obsflow.operators.ledger import timely_reports
-from obsflow.operators.quality import ROW_CHECKS, STANDARD_CHECKS, UNIQUE_KEYS
+from obsflow.operators.partitioning import stacked
 from obsflow.schemas import KEY
-from obsflow.streaming.instalments import STATE_ON_DISK, Landing, keep_current, process_available
+from obsflow.streaming.event_log import EventLog
+from obsflow.streaming.instalments import Landing, process_available
 from obsflow.warehouse.table import Table
 
 RUN_TIME_LIMIT_SECONDS = 600
 
+_REQUESTS = """
+    request_id bigint, source string, hour_start timestamp, fetch_failed boolean,
+    invalid_body boolean, has_null_temperature boolean
+"""
 _FETCH_HEALTH = """
     source string, hour_start timestamp, request_count bigint, fetch_failures bigint,
     invalid_bodies bigint, null_temperatures bigint
 """
-_OFFENDING_KEYS = ", ".join(
-    [*[f"{name} string" for name in KEY], *[f"{check.name} bigint" for check in STANDARD_CHECKS]]
-)
+_SEEN_KEYS = "city string, source string, observation_date string, instalment string"
 _SOURCE_RESULTS = "source string, check_name string, failed_count bigint, status string"
 _RUN_EVENTS = """
     batch_id string, city string, started_at timestamp, update_id bigint, status string,
@@ -43,80 +42,90 @@ _RUN_VERDICTS = """
 def update_fetch_health(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
     """Requests, failed fetches, broken bodies and null temperatures per source and UTC hour.
 
-    A request may be delivered again at any time, so the ids of all of them are kept as state.
+    A request may be delivered again at any time, but always with the same hour. So the hours
+    that an instalment spans are counted anew from the log of requests.
     """
-    hours = fetches.hourly_health(landing.stream(spark, schemas.RESPONSES))
-    table = Table(spark, folder, _FETCH_HEALTH, utc_month("hour_start"))
-    return keep_current(table, hours, ["source", "hour_start"], STATE_ON_DISK)
+    requests = EventLog(spark, f"{folder}/requests", _REQUESTS, "hour_start")
+    health = EventLog(spark, f"{folder}/health", _FETCH_HEALTH, "hour_start")
 
+    def write(instalment: DataFrame, name: str) -> None:
+        if span := requests.add(instalment, name):
+            health.replace(span, fetches.hourly_health(requests.read(span)), name)
 
-def _results_by_source(offending_keys: DataFrame) -> DataFrame:
-    results = [
-        quality.check_result(check, order, F.sum(check.name))
-        for order, check in enumerate(STANDARD_CHECKS, start=1)
-    ]
-    by_source = offending_keys.groupBy("source").agg(F.array(*results).alias("results"))
-    return by_source.select("source", F.inline("results"))
+    process_available(fetches.classify(landing.stream(spark, schemas.RESPONSES)), folder, write)
+    return health.read()
 
 
-def update_quality_by_source(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
-    """The five standard checks for each source, written after every instalment.
-
-    A key may come again at any time, so the state holds the counts of every key. Only the keys
-    that offend leave it, into a table of their own, where a source's sound keys stand as one row
-    without a city or date. The results are the sums of that table.
-    """
-    offending_keys = Table(spark, f"{folder}/offending_keys", _OFFENDING_KEYS)
-    results = Table(spark, f"{folder}/results", _SOURCE_RESULTS)
-    offends = any_of(F.col(check.name) > 0 for check in STANDARD_CHECKS)
-    tallies = (
-        landing.stream(spark, schemas.OBSERVATIONS)
-        .groupBy(*KEY)
+def _violations_added(keys: DataFrame, instalment: str) -> DataFrame:
+    """By how much an instalment raises the ``failed_count`` of each source and check."""
+    is_new = F.col("instalment") == instalment
+    becomes_repeated = (F.count("*") > 1) & (F.count_if(~is_new) <= 1)
+    names = [check.name for check in quality.STANDARD_CHECKS]
+    return (
+        keys.groupBy(*KEY)
         .agg(
-            *[F.count_if(quality.violates(check)).alias(check.name) for check in ROW_CHECKS],
-            quality.violates(UNIQUE_KEYS).cast("bigint").alias(UNIQUE_KEYS.name),
+            *[F.count_if(is_new & F.col(c.name)).alias(c.name) for c in quality.ROW_CHECKS],
+            becomes_repeated.cast("bigint").alias(quality.UNIQUE_KEYS.name),
         )
-        .withColumns({name: F.when(offends, F.col(name)) for name in ("city", "observation_date")})
+        .groupBy("source")
+        .agg(*[F.sum(name).alias(name) for name in names])
+        .unpivot("source", names, "check_name", "failed_count")
     )
 
-    def write(changes: DataFrame, name: str) -> None:
-        offending_keys.merge(changes.distinct(), KEY, name)
-        results.replace(_results_by_source(offending_keys.read()), name)
 
-    process_available(tallies, offending_keys, write, "update", STATE_ON_DISK)
-    return results.read()
+def update_quality_by_source(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
+    """The five standard checks for each source, written after every instalment.
 
+    A key may come again at any time, so every row's key is logged under its month, with the
+    checks that the row breaks. An instalment is compared only with the dates that it spans.
+    """
+    flags = [f"{check.name} boolean" for check in quality.ROW_CHECKS]
+    keys = Table(spark, f"{folder}/keys", _SEEN_KEYS, loading.period()).with_columns(*flags)
+    results = Table(spark, f"{folder}/results", _SOURCE_RESULTS)
+    broken = [quality.violates(check).alias(check.name) for check in quality.ROW_CHECKS]
 
-def _with_neighbours(days: Sequence[str], step: int) -> list[str]:
-    beside = [str(date.fromisoformat(day) + timedelta(days=step)) for day in days]
-    return sorted({*days, *beside})
+    def write(instalment: DataFrame, name: str) -> None:
+        keys.append(instalment.withColumn("instalment", F.lit(name)), name)
+        span = loading.DateSpan.of(instalment)
+        added = _violations_added(span.restrict(keys.read(span.periods)), name)
+        counts = stacked(results.read(), added).groupBy("source", "check_name")
+        counts = counts.agg(F.sum("failed_count").alias("failed_count"))
+        results.replace(counts.withColumn("status", quality.status(F.col("failed_count"))), name)
+
+    arriving = landing.stream(spark, schemas.OBSERVATIONS).select(*KEY, *broken)
+    process_available(arriving, folder, write)
+    return results.read()
 
 
 def update_run_timeouts(
-    spark: SparkSession, runs: Landing, reports: Landing, folder: str
+    spark: SparkSession,
+    runs: Landing,
+    reports: Landing,
+    folder: str,
+    limit_seconds: int = RUN_TIME_LIMIT_SECONDS,
 ) -> DataFrame:
-    """Each RUNNING run with its earliest report from within ten minutes, or else ``timed_out``.
+    """Each RUNNING run with its earliest report from within the limit, or else ``timed_out``.
 
-    A run counts as timed out until such a report arrives, which may be at any time. So both
-    kinds of rows are filed by UTC day rather than held as state. A timely report is from the
-    run's day or the next, and only the days that an instalment touches are matched again.
+    A run counts as timed out until such a report arrives, which may be at any time. So runs and
+    reports are logged, and only the runs that an instalment's rows could concern are matched anew.
     """
-    event_day = utc_day(F.coalesce("started_at", "finished_at")).cast("string")
-    events = Table(spark, f"{folder}/events", _RUN_EVENTS, event_day)
-    verdicts = Table(spark, f"{folder}/verdicts", _RUN_VERDICTS, event_day)
-    opened = runs.stream(spark, schemas.RUNS).where(F.col("status") == "RUNNING")
+    instant = F.coalesce("started_at", "finished_at")
+    events = EventLog(spark, f"{folder}/events", _RUN_EVENTS, instant)
+    verdicts = EventLog(spark, f"{folder}/verdicts", _RUN_VERDICTS, "started_at")
     run_columns = ["batch_id", "city", "started_at"]
     report_columns = ["batch_id", "update_id", "status", "finished_at"]
-    arriving = opened.select(*run_columns).unionByName(
-        reports.stream(spark, schemas.RUN_UPDATES).select(*report_columns), allowMissingColumns=True
-    )
 
     def write(instalment: DataFrame, name: str) -> None:
-        events.append(instalment, name)
-        days = _with_neighbours(events.periods_of_load(name), -1)
-        open_runs = events.read(days).select(*run_columns).dropna().distinct()
-        finished = events.read(_with_neighbours(days, 1)).select(*report_columns).dropna()
-        verdicts.replace(timely_reports(open_runs, finished, RUN_TIME_LIMIT_SECONDS), name, days)
-
-    process_available(arriving, events, write)
+        if arrived := events.add(instalment, name):
+            starts = arrived.widened(before=limit_seconds)
+            finishes = starts.widened(after=limit_seconds)
+            open_runs = events.read(starts).select(*run_columns).dropna().distinct()
+            finished = events.read(finishes).select(*report_columns).dropna()
+            verdicts.replace(starts, timely_reports(open_runs, finished, limit_seconds), name)
+
+    arriving = stacked(
+        runs.stream(spark, schemas.RUNS).where(F.col("status") == "RUNNING").select(*run_columns),
+        reports.stream(spark, schemas.RUN_UPDATES).select(*report_columns),
+    )
+    process_available(arriving, folder, write)
     return verdicts.read().drop("started_at")

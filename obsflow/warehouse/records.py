@@ -14,6 +14,7 @@ from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities
 from obsflow.operators.ordering import SliceTotals, sliced
 from obsflow.operators.partitioning import join_lookup, spread
 from obsflow.operators.quality import STANDARD_CHECKS, Check, run_checks
+from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.table import Table, new_load_name
 
 
@@ -55,11 +56,15 @@ def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) ->
     )
 
 
-def append_responses(table: Table, responses: DataFrame, cities: DataFrame, name: str) -> None:
+def append_responses(
+    warehouse: Warehouse, responses: DataFrame, cities: DataFrame, name: str
+) -> None:
     """Keep the JSON bodies of listed cities in the raw layer without loading anything.
 
     Calling it again with the same ``name`` adds nothing.
     """
+    warehouse.require_idle()
+    table = warehouse.raw_events
     if table.has(name):
         return
     requests = spread(responses.select("request_id", *REQUESTED_DAY, "response_text"), "request_id")
@@ -85,13 +90,20 @@ class CheckRun:
 
 
 def record_checks(
-    table: Table,
-    observations: DataFrame,
+    warehouse: Warehouse,
     batch_id: str,
     checks: Sequence[Check] = STANDARD_CHECKS,
+    *,
+    observations: DataFrame | None = None,
     affecting: str | None = None,
 ) -> CheckRun:
-    """Run the checks over all observations and append one result for each, see ``run_checks``."""
+    """Run the checks and append one result for each, see ``run_checks``.
+
+    They cover the whole curated table, or ``observations`` if given.
+    """
+    warehouse.require_idle()
+    table = warehouse.quality_results.with_columns("check_order int", "affected bigint")
+    observations = warehouse.observations.read() if observations is None else observations
     name, base = new_load_name("checks"), last_id(table, "check_id")
     rows = run_checks(observations, checks, affecting).withColumns(
         {
@@ -100,7 +112,6 @@ def record_checks(
             "checked_at": now(),
         }
     )
-    table = table.with_columns("check_order int", "affected bigint")
     table.append(rows, name, {"last_id": base + len(checks)})
     results = table.read_load(name)
     failing = results.where(F.col("status") == "FAIL").select("check_order", "check_name").collect()

@@ -43,9 +43,8 @@ def rebuild(warehouse: Warehouse, raw_events: DataFrame, codes: DataFrame) -> Da
     table = warehouse.observations.with_columns("raw_event_id bigint")
     rows = loading.describe_codes(loading.first_raw_events(raw_events), codes)
     table.replace(rows.withColumn("updated_at", now()), name)
-    rebuilt = table.read()
-    record_checks(warehouse.quality_results, rebuilt, batch_id=name)
-    return rebuilt.select(*READING, "batch_id", "raw_event_id")
+    record_checks(warehouse, batch_id=name)
+    return table.read().select(*READING, "batch_id", "raw_event_id")
 
 
 def deduplicate(warehouse: Warehouse, observations: DataFrame | None = None) -> DataFrame:

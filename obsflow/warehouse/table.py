@@ -26,8 +26,10 @@ def new_load_name(purpose: str) -> str:
     return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _period_of(folder: str) -> str:
-    return folder.partition("/period=")[2]
+def _is_among(periods: Sequence[str] | None) -> Callable[[str], bool]:
+    """Tells whether a folder holds one of the periods. None stands for all of them."""
+    wanted = frozenset(periods or ())
+    return lambda folder: periods is None or folder.partition("/period=")[2] in wanted
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,9 +72,6 @@ class Table:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self.period).distinct().collect())
 
-    def periods_of_load(self, name: str) -> list[str]:
-        return [_period_of(folder) for folder in self._manifest(name)["added"]]
-
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(", ".join([self.schema, *self.optional]))
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -83,28 +82,23 @@ class Table:
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some periods, as they are now. Later loads don't show."""
         folders = self._manifest()["folders"]
-        if periods is not None:
-            folders = [folder for folder in folders if _period_of(folder) in periods]
-        return self._read_folders(folders)
+        return self._read_folders(list(filter(_is_among(periods), folders)))
 
     def read_load(self, name: str) -> DataFrame:
         """The rows that one load wrote, even if they have been replaced since."""
         return self._read_folders(self._manifest(name)["added"])
 
     def append(self, rows: DataFrame, name: str, note: dict | None = None) -> None:
-        self._write(rows, name, lambda folder: True, note)
+        self._write(rows, name, lambda folder: False, note)
 
     def replace(self, rows: DataFrame, name: str, periods: Sequence[str] | None = None) -> None:
         """Make ``rows`` the whole content of the given periods, or else of the table."""
-        if periods is None:
-            self._write(rows, name, lambda folder: False)
-        else:
-            self._write(rows, name, lambda folder: _period_of(folder) not in periods)
+        self._write(rows, name, _is_among(periods))
 
     def supersede(self, earlier: str, rows: DataFrame, name: str) -> None:
         """Put ``rows`` in place of those of an earlier load."""
         outdated = self._manifest(earlier)["added"]
-        self._write(rows, name, lambda folder: folder not in outdated)
+        self._write(rows, name, lambda folder: folder in outdated)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], name: str, *extra: str) -> None:
         """Put each changed row in place of the rows with its key. Other periods aren't touched.
@@ -122,7 +116,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the many small loads of a long history as one."""
-        self._write(self.read(), new_load_name("compact"), lambda folder: False, self.note())
+        self._write(self.read(), new_load_name("compact"), lambda folder: True, self.note())
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads. They can be deleted once no job is reading or writing."""
@@ -131,14 +125,14 @@ class Table:
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
     def _write(
-        self, rows: DataFrame, name: str, keeps: Callable[[str], bool], note: dict | None = None
+        self, rows: DataFrame, name: str, drops: Callable[[str], bool], note: dict | None = None
     ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
             raise ValueError(f"A load's name may hold only letters, digits and '_.-': {name!r}")
         loads = self.loads()
         if name in loads:
             return
-        kept = list(filter(keeps, self._manifest()["folders"]))
+        kept = [folder for folder in self._manifest()["folders"] if not drops(folder)]
         added = self._write_files(rows, f"load-{name}-{uuid.uuid4().hex[:8]}")
         if self.loads() != loads:
             raise RuntimeError(f"Another writer changed {self.path} during load {name}.")

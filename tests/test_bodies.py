@@ -153,5 +153,5 @@ def test_appended_raw_events_hold_their_bodies_under_rising_ids(spark, data_dir)
 def test_a_retried_append_adds_nothing(spark, warehouse):
     landed, listed = responses(spark, response(4, "null"), response(4, "null")), cities(spark, "Ash")
     for name in ("first", "first", "second"):
-        append_responses(warehouse.raw_events, landed, listed, name)
+        append_responses(warehouse, landed, listed, name)
     assert column(warehouse.raw_events.read(), "raw_event_id") == [1, 2]

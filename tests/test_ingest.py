@@ -10,6 +10,7 @@ from obsflow.operators.quality import STANDARD_CHECKS, GroupCheck, RowCheck
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.ingest import ingest_responses, resume_ingest
 from obsflow.warehouse.layout import UnfinishedIngest, Warehouse
+from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.scheduled import run_daily
 from obsflow.warehouse.table import Table
 from tests.one_by_one import NOT_JSON, SequentialWarehouse, parse
@@ -165,6 +166,8 @@ def test_an_ingest_resumes_after_a_stop_in_any_write(spark, warehouse, monkeypat
     batch_ids = column(warehouse.journal.read(), "batch_id", "request_id")
     with pytest.raises(UnfinishedIngest):
         ingest(warehouse, body())
+    with pytest.raises(UnfinishedIngest):
+        record_checks(warehouse, "would take the same ids")
 
     restarted = Warehouse(spark, warehouse.root)
     resume_ingest(restarted, landed)

@@ -110,7 +110,7 @@ def test_recorded_checks_get_new_ids_and_name_their_failures_in_order(spark, war
     rows = observations(spark, observation(rain=-1.0), observation(high=None), observation())
     failing = ["high_temperature_not_null", "precipitation_not_negative", "no_duplicate_observations"]
     for batch_id in ("first", "second"):
-        assert record_checks(warehouse.quality_results, rows, batch_id).failing == failing
+        assert record_checks(warehouse, batch_id, observations=rows).failing == failing
     results = warehouse.quality_results.read()
     assert column(results, "check_id") == list(range(1, 11))
     assert column(results, "failed_count", "check_id") == [1, 0, 0, 1, 1] * 2

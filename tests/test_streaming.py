@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from obsflow import schemas
 from obsflow.streaming import monitors, summaries
 from obsflow.streaming.ingest import ingest_landed
-from obsflow.streaming.instalments import STATE_ON_DISK, Landing, process_available
+from obsflow.streaming.instalments import Landing, process_available
 from obsflow.warehouse.table import Table
 from tests.support import (
     NOON,
@@ -94,16 +94,19 @@ def test_a_late_row_takes_a_tied_record_if_its_date_is_less(spark, tmp_path):
     assert tuples(records) == [("Ash", 2, 70.0, "2022-01-01", None, None)]
 
 
-def test_a_key_repeated_across_instalments_counts_as_one_duplicate(spark, tmp_path):
+def test_a_key_repeated_across_instalments_counts_as_one_duplicate(spark, tmp_path, monkeypatch):
     inbox, seen = Inbox(tmp_path / "landed", schemas.OBSERVATIONS), []
-    settings = [spark.conf.get(key, None) for key in STATE_ON_DISK]
-    for rain in (0.0, -1.0, -2.0):
+
+    def job():
+        return monitors.update_quality_by_source(spark, inbox.landing, str(tmp_path / "checks"))
+
+    for rain, stop_after in [(0.0, None), (-1.0, "keys"), (-2.0, "results")]:
         inbox.deliver(observation(rain=rain))
-        results = monitors.update_quality_by_source(spark, inbox.landing, str(tmp_path / "checks"))
-        counts = dict(tuples(results.select("check_name", "failed_count")))
+        if stop_after:
+            interrupt(monkeypatch, stop_after, job, after_commit=True)
+        counts = dict(tuples(job().select("check_name", "failed_count")))
         seen.append((counts["precipitation_not_negative"], counts["no_duplicate_observations"]))
     assert seen == [(0, 0), (1, 1), (2, 1)]
-    assert [spark.conf.get(key, None) for key in STATE_ON_DISK] == settings
 
 
 def test_a_redelivered_request_counts_once_in_its_own_hour(spark, tmp_path):
