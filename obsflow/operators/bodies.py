@@ -148,7 +148,7 @@ def with_first_day(rows: DataFrame, column: str, wrapped: bool = False) -> DataF
     kept = [name for name in rows.columns if name != column]
     path = "payload.daily" if wrapped else "daily"
     return (
-        with_json(spread(rows, kept[0]), column, _nested(path, _TIME_AS_TEXT, _MEASURES_AS_TEXT))
+        with_json(spread(rows), column, _nested(path, _TIME_AS_TEXT, _MEASURES_AS_TEXT))
         .withColumns(_first_elements(column, path))
         .withColumns(_numbers())
         .select(*kept, computed_once(*_reading(), *_verdict()))
@@ -171,7 +171,7 @@ def _with_archive_verdict(archive: DataFrame) -> DataFrame:
         first_match((holds, array) for holds, _, array in flaws).alias("field"),
     )
     kept = ["response_id", "city", "source"]
-    answers = spread(archive.select(*kept, "response_text"), "response_id")
+    answers = spread(archive.select(*kept, "response_text"))
     members = _nested("daily", _TIME_AS_VARIANT, _MEASURES_AS_TEXT)
     return with_json(answers, "response_text", members).select(*kept, verdict)
 

@@ -21,7 +21,7 @@ def blast_radius(observations: DataFrame, raw_events: DataFrame) -> DataFrame:
     # JSON has only one way to write null, so most bodies need not be parsed.
     suspects = raw_events.where(F.col("raw_payload").contains("null"))
     sent_nulls = (
-        with_first_day(suspects.select("raw_event_id", "batch_id", "raw_payload"), "raw_payload", True)
+        with_first_day(suspects.select("batch_id", "raw_payload"), "raw_payload", wrapped=True)
         .where("has_null_temperature")
         .select("batch_id", F.lit(True).alias("confirmed"))
         .distinct()

@@ -11,7 +11,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_SHUFFLE_BYTES = 128 << 10
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for costly per-row work on an input too small to be split among them.
 
     Larger inputs are returned as they are, so this never shuffles more than a few megabytes of
@@ -22,7 +22,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, *keys)
+        return rows.repartition(cores)
     return rows
 
 

@@ -23,7 +23,7 @@ _BLOCK_BITS = 21
 
 
 def _bodies(responses: DataFrame, *kept: str) -> DataFrame:
-    return spread(responses.select("request_id", *kept, "response_text"), "request_id")
+    return spread(responses.select("request_id", *kept, "response_text"))
 
 
 def extract(responses: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def write_csv(
 
 def export_observations(observations: DataFrame, folder: str) -> int:
     """Export the ten columns of the curated table, and return its row count."""
-    rows = spread(observations.select(*schemas.column_names(schemas.OBSERVATIONS)), *schemas.KEY)
+    rows = spread(observations.select(*schemas.column_names(schemas.OBSERVATIONS)))
     return write_csv(rows, folder, "weather_observations")
 
 

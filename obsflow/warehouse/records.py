@@ -43,7 +43,7 @@ def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) ->
     events = runs.select("raw_event_id", "batch_id", "request_id", *REQUESTED_DAY)
     bodies = responses.select("request_id", "requested_at", "request_url", "response_text")
     if one_run_each:
-        bodies = spread(bodies, "request_id").dropDuplicates(["request_id"])
+        bodies = bodies.dropDuplicates(["request_id"])
         joined = bodies.join(events, "request_id")
     else:
         bodies = join_lookup(bodies, runs.select("request_id").distinct(), ["request_id"], "semi")
@@ -67,7 +67,7 @@ def append_responses(
     table = warehouse.raw_events
     if table.has(name):
         return
-    requests = spread(responses.select("request_id", *REQUESTED_DAY, "response_text"), "request_id")
+    requests = spread(responses.select("request_id", *REQUESTED_DAY, "response_text"))
     valid = (
         with_json(requests, "response_text", "_unused int")
         .select("request_id", *REQUESTED_DAY, computed_once("is_json"))
