@@ -1,3 +1 @@
 """Ingest, check and serve daily weather observations with Spark."""
-
-__version__ = "0.1.0"

@@ -1,16 +1,16 @@
 """Ingest, check and serve daily weather observations with Spark.
 
-The exit status is 1 if a run or a quality check failed, so that a scheduler notices.
+The exit status is 1 if a run or a quality check failed, and 2 if the command was refused.
 """
 
 import argparse
+import sys
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
-from obsflow.functions.dates import parse_date
 from obsflow.operators import backfills, inspection
 from obsflow.plans.catalog import JOBS
 from obsflow.session import get_session
@@ -19,17 +19,24 @@ from obsflow.streaming.ingest import ingest_landed
 from obsflow.streaming.instalments import Landing
 from obsflow.warehouse import scheduled
 from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
-from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.layout import UnfinishedIngest, Warehouse
 from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.table import new_load_name
 
 Options = argparse.Namespace
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or one that is kept by hand as a .csv file with a header."""
+    reader = spark.read.schema(schema)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def _lookups(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame | None]:
-    cities = spark.read.schema(schemas.CITIES).parquet(options.cities)
-    codes = options.codes and spark.read.schema(schemas.WEATHER_CODES).parquet(options.codes)
-    return cities, codes
+    codes = _read(spark, options.codes, schemas.WEATHER_CODES) if options.codes else None
+    return _read(spark, options.cities, schemas.CITIES), codes
 
 
 def _landed(spark: SparkSession, options: Options) -> DataFrame:
@@ -93,14 +100,14 @@ def _run_commands(commands: DataFrame, options: Options) -> int:
 
 def backfill(spark: SparkSession, options: Options) -> int:
     """Run a range of dates for one city, up to the first error."""
-    dates = options.start_date.isoformat(), options.end_date.isoformat()
+    dates = options.start_date, options.end_date
     command = scheduled.backfill_command(spark, options.city, options.source, *dates)
     return _run_commands(command, options)
 
 
 def backfill_table(spark: SparkSession, options: Options) -> int:
     """Run a table of backfill commands."""
-    commands = spark.read.schema(schemas.BACKFILLS).parquet(options.commands)
+    commands = _read(spark, options.commands, schemas.BACKFILLS)
     malformed = backfills.malformed_commands(commands).count()
     if malformed:
         print(f"Rejected {malformed} commands with malformed dates")
@@ -117,7 +124,7 @@ def stream(spark: SparkSession, options: Options) -> int:
 def resume(spark: SparkSession, options: Options) -> int:
     """Finish an ingest that stopped midway."""
     responses = _landed(spark, options) if options.responses else None
-    resumed = resume_ingest(Warehouse(spark, options.warehouse), responses)
+    resumed = resume_ingest(Warehouse.existing(spark, options.warehouse), responses)
     if resumed is None:
         print("No ingest is unfinished")
         return 0
@@ -126,7 +133,8 @@ def resume(spark: SparkSession, options: Options) -> int:
 
 def check(spark: SparkSession, options: Options) -> int:
     """Run and record the quality checks over the whole curated table."""
-    run = record_checks(Warehouse(spark, options.warehouse), options.batch_id or str(uuid.uuid4()))
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    run = record_checks(warehouse, options.batch_id or str(uuid.uuid4()))
     for result in run.results.orderBy("check_order").collect():
         print(f"{result.status} {result.check_name} ({result.failed_count})")
     return int(bool(run.failing))
@@ -134,7 +142,7 @@ def check(spark: SparkSession, options: Options) -> int:
 
 def export(spark: SparkSession, options: Options) -> int:
     """Export the curated table and both summaries as CSV."""
-    observations = Warehouse(spark, options.warehouse).observations.read()
+    observations = Warehouse.existing(spark, options.warehouse).observations.read()
     for name, row_count in csv_export.export_tables(observations, options.output).items():
         print(f"{options.output}/{name}: {row_count} rows")
     return 0
@@ -142,7 +150,7 @@ def export(spark: SparkSession, options: Options) -> int:
 
 def report(spark: SparkSession, options: Options) -> int:
     """Show the latest runs, observations, checks and raw events, and both summaries."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     tables = warehouse.runs, warehouse.observations, warehouse.quality_results, warehouse.raw_events
     for name, section in inspection.report(*[table.read() for table in tables]).items():
         print(f"{name}: {section.row_count} rows")
@@ -152,7 +160,7 @@ def report(spark: SparkSession, options: Options) -> int:
 
 def compact(spark: SparkSession, options: Options) -> int:
     """Rewrite each table's many loads as one, and list the folders no longer in use."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     warehouse.require_idle()
     for table in warehouse.tables().values():
         table.compact()
@@ -172,11 +180,13 @@ def job(spark: SparkSession, options: Options) -> int:
 
 
 def _add_lookups(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--cities", required=True, help="Parquet table of the listed cities")
-    parser.add_argument("--codes", help="Parquet table of weather codes (default: built in)")
+    parser.add_argument("--cities", required=True, help="the listed cities, as Parquet or .csv")
+    parser.add_argument("--codes", help="weather codes, as Parquet or .csv (default: built in)")
 
 
-def _add_responses(parser: argparse.ArgumentParser, required: bool, may_fetch: bool = False) -> None:
+def _add_responses(
+    parser: argparse.ArgumentParser, required: bool, may_fetch: bool = False
+) -> None:
     origin = parser.add_mutually_exclusive_group(required=required)
     origin.add_argument("--responses", help="folder of landed responses")
     if may_fetch:
@@ -224,13 +234,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_responses(parser, required=True, may_fetch=True)
     parser.add_argument("--source", required=True)
     parser.add_argument("--city", required=True)
-    parser.add_argument("--start-date", required=True, type=parse_date)
-    parser.add_argument("--end-date", required=True, type=parse_date, help="included")
+    parser.add_argument("--start-date", required=True, help="YYYY-MM-DD")
+    parser.add_argument("--end-date", required=True, help="YYYY-MM-DD, included")
 
     parser = command(backfill_table)
     _add_lookups(parser)
     _add_responses(parser, required=True, may_fetch=True)
-    parser.add_argument("--commands", required=True, help="Parquet table of backfill commands")
+    parser.add_argument("--commands", required=True, help="the commands, as Parquet or .csv")
 
     parser = command(stream)
     _add_lookups(parser)
@@ -248,4 +258,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
-    return options.action(SparkSession.getActiveSession() or get_session(), options)
+    try:
+        return options.action(SparkSession.getActiveSession() or get_session(), options)
+    except (UnfinishedIngest, FileExistsError, FileNotFoundError, ValueError) as refusal:
+        print(f"obsflow: {refusal}", file=sys.stderr)
+        return 2

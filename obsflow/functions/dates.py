@@ -1,6 +1,7 @@
 """Dates kept as text, and instants read in UTC whatever the session's time zone is."""
 
 import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -16,9 +17,10 @@ _SECONDS_PER_DAY = 86_400
 
 def parse_date(text: str) -> date:
     """Check a date argument by the same rule as ``real_date``."""
-    if not re.fullmatch(_WHOLE_DATE, text):
-        raise ValueError(f"Not a date of the form YYYY-MM-DD: {text!r}")
-    return date.fromisoformat(text)
+    if re.fullmatch(_WHOLE_DATE, text):
+        with suppress(ValueError):
+            return date.fromisoformat(text)
+    raise ValueError(f"Not a real date of the form YYYY-MM-DD: {text!r}")
 
 
 def real_date(text: ColumnOrName = "observation_date") -> Column:

@@ -1,7 +1,8 @@
 """The two operations on JSON of unknown shape that Spark's built-ins can't do without loss.
 
 A variant can't keep 61.0 apart from 61 and rejects repeated member names, so these run as
-Arrow-batched Python functions.
+Arrow-batched Python functions. They are declared nondeterministic only so that the optimizer
+doesn't call them a second time for a filter on their result.
 """
 
 import json

@@ -69,7 +69,7 @@ def within_reach(rows: DataFrame, date_column: str, ranges: DataFrame) -> DataFr
 def availability(
     commands: DataFrame, cities: DataFrame, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Judge each command against the days that the service covered when it was submitted."""
+    """Compare each command with the days that the service covered when it was submitted."""
     first, last, today = F.col("first_day"), F.col("last_day"), F.unix_date(utc_day("submitted_at"))
     refusal = (
         F.when(_lacks_bound(), "INVALID_DATES")

@@ -45,12 +45,12 @@ def failure_episodes(results: DataFrame) -> DataFrame:
     failed = F.col("failed")
     dated = results.dropna(subset="checked_at").withColumn("failed", F.col("status") == "FAIL")
     ordered = sliced(dated.drop("status", "details"), ["check_name", "checked_at", "check_id"])
-    breaks = SliceTotals(ordered, {"break": ~failed}).running_count("break")
+    episode = F.col("breaks") - (~failed).cast("int")
     follows_failure = F.lag(failed, 1, True).over(Window.partitionBy("slice").orderBy("place"))
     return (
-        ordered.withColumns(
-            {"episode": breaks - (~failed).cast("int"), "matters": failed | follows_failure}
-        )
+        SliceTotals(ordered, {"breaks": ~failed})
+        .with_running_counts(ordered)
+        .withColumns({"episode": episode, "matters": failed | follows_failure})
         .where("matters")
         .groupBy("check_name", "episode")
         .agg(

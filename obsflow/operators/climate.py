@@ -107,8 +107,8 @@ def condition_mix(observations: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy(*CITY_MONTH, "weather_code")
         .agg(F.count("*").alias("observation_count"))
     )
-    count = F.col("observation_count")
-    ranking = Window.partitionBy(*CITY_MONTH).orderBy(count.desc(), F.asc_nulls_last("weather_code"))
+    count, code = F.col("observation_count"), F.col("weather_code")
+    ranking = Window.partitionBy(*CITY_MONTH).orderBy(count.desc(), code.asc_nulls_last())
     whole_month = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return with_current_wording(counts, codes).select(
         *CITY_MONTH,

@@ -78,7 +78,8 @@ def busiest_requesters(responses: DataFrame, share: float = 0.003) -> DataFrame:
     that share, whatever the order of the rows. It lists twice as many as can have that share.
     """
     listed, tracked = F.lit(int(2 / share)), F.lit(int(20 / share))
-    frequent = F.call_function("approx_top_k", F.to_json(F.array("city", "source")), listed, tracked)
+    requester = F.to_json(F.array("city", "source"))
+    frequent = F.call_function("approx_top_k", requester, listed, tracked)
     pair = F.from_json("item", "array<string>")
     return (
         responses.agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))

@@ -68,6 +68,11 @@ def parse_responses(responses: DataFrame, *kept: str) -> DataFrame:
     return with_first_day(responses.select(*columns), "response_text")
 
 
+def with_body_checksum(responses: DataFrame) -> DataFrame:
+    """Add ``body_checksum``, by which a body is recognised when it is read again."""
+    return responses.withColumn("body_checksum", F.xxhash64("response_text"))
+
+
 def of_listed_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     # An inner join, because a semi join would be moved below the parsing and shuffle the bodies.
     return join_lookup(rows, cities.select("city"), ["city"], "inner")
@@ -182,16 +187,19 @@ def with_outcomes(runs: DataFrame, observations: DataFrame, turn: Column) -> Dat
     return claimed.withColumn("outcome", outcome).drop("first_turn", "already_stored")
 
 
+def _parse_for_runs(responses: DataFrame, *kept: str) -> DataFrame:
+    needed = ["requested_date", "fetch_error", "body_checksum"]
+    return parse_responses(with_body_checksum(responses), *needed, *kept)
+
+
 def response_runs(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """One parsed run per request, however often it was delivered."""
-    parsed = parse_responses(responses, "run_type", "requested_date", "fetch_error")
-    return flag_unknown_cities(parsed.distinct(), cities)
+    return flag_unknown_cities(_parse_for_runs(responses, "run_type").distinct(), cities)
 
 
 def first_answers(responses: DataFrame) -> DataFrame:
     """The earliest response for each city, source and requested date, parsed."""
-    parsed = parse_responses(responses, "requested_date", "fetch_error")
-    return first_per_key(parsed, REQUESTED_DAY, "request_id")
+    return first_per_key(_parse_for_runs(responses), REQUESTED_DAY, "request_id")
 
 
 def with_answers(planned: DataFrame, answers: DataFrame, cities: DataFrame) -> DataFrame:

@@ -109,7 +109,8 @@ def forecast_highs(observations: DataFrame, train_before: date) -> DataFrame:
     change = F.lit(0.0)
     if not training.isEmpty():
         examples = training.select(_vector(*features), (F.col("high") - previous).alias("label"))
-        model = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(examples)
+        learner = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
+        model = learner.fit(examples)
         terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
         change = F.nanvl(sum_of(terms) + model.intercept, change)
     return history.where(~_is_before(train_before)).select(
@@ -156,7 +157,8 @@ def impute_codes(observations: DataFrame, codes: DataFrame, train_before: date)
         tree = DecisionTreeClassifier(
             weightCol="count", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.002, seed=1
         )
-        model = tree.fit(cells.select(_vector(*grid), "count", label.alias("label", metadata=nominal)))
+        examples = cells.select(_vector(*grid), "count", label.alias("label", metadata=nominal))
+        model = tree.fit(examples)
         predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(unseen)
     code = F.get(known, F.col("prediction").cast("int"))
     return predicted.withColumn("predicted_code", code).drop("features", "prediction")

@@ -74,13 +74,21 @@ class SliceTotals:
         places = [place for place in self._firsts[name] if place is not None]
         return F.col("place") >= places[0] if places else F.lit(False)
 
-    def running_count(self, name: str) -> Column:
-        """The number of rows up to and including this one that meet the condition."""
-        if not self.count(name):
-            return F.lit(0).cast("bigint")
+    def with_running_counts(self, rows: DataFrame) -> DataFrame:
+        """Add, under each condition's name, how many rows up to and including this one meet it.
+
+        ``rows`` may leave out rows that meet none of the conditions.
+        """
+        counts = {name: F.lit(0).cast("bigint") for name in self._conditions if name is not None}
+        occurring = [name for name in counts if self.count(name)]
         so_far = Window.partitionBy("slice").orderBy("place")
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._by_slice(self._earlier(name)) + F.count_if(self._conditions[name]).over(so_far)
+        for name in occurring:
+            within_slice = F.count_if(self._conditions[name]).over(so_far)
+            counts[name] = self._by_slice(self._earlier(name)) + within_slice
+        if occurring:
+            rows = rows.repartitionById(self._slices[-1] + 1, "slice")
+        return rows.withColumns(counts)
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:

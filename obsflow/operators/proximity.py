@@ -70,9 +70,10 @@ class Search:
         visits, found = self._first_visits(seekers, side), []
         for halvings in range(_MAX_HALVINGS + 1):
             places = places.withColumns({f"cube_{a}": F.floor(F.col(a) / side) for a in AXES})
-            judged = materialize(self._judge(visits, places, halvings < _MAX_HALVINGS), "cubes")
-            found += self._bundles(judged, places)
-            crowded = judged.where(F.col("step") == "cut").select(*self._seeker, *_ORIGIN, *_CUBE)
+            steps = self._next_steps(visits, places, may_cut=halvings < _MAX_HALVINGS)
+            steps = materialize(steps, "cubes")
+            found += self._bundles(steps, places)
+            crowded = steps.where(F.col("step") == "cut").select(*self._seeker, *_ORIGIN, *_CUBE)
             if crowded.isEmpty():
                 break
             places = join_lookup(places, crowded.select(*self._cube).distinct(), self._cube, "semi")
@@ -87,7 +88,7 @@ class Search:
             visits = visits.withColumn(f"cube_{axis}", F.explode(reached))
         return visits
 
-    def _judge(self, visits: DataFrame, places: DataFrame, may_cut: bool) -> DataFrame:
+    def _next_steps(self, visits: DataFrame, places: DataFrame, may_cut: bool) -> DataFrame:
         """The visited cubes that matter, each with its next ``step``: whole, open or cut."""
         cubes = places.groupBy(*self._cube).agg(
             F.count("*").alias("weight"),
@@ -109,11 +110,11 @@ class Search:
         step = F.when(settled, "whole").when(crowded, "cut").otherwise("open").alias("step")
         return visited.select(*self._seeker, *_ORIGIN, *_CUBE, nearest, "label", "weight", step)
 
-    def _bundles(self, judged: DataFrame, places: DataFrame) -> list[DataFrame]:
-        whole = judged.where(F.col("step") == "whole").withColumnRenamed("nearest", "metres")
+    def _bundles(self, steps: DataFrame, places: DataFrame) -> list[DataFrame]:
+        whole = steps.where(F.col("step") == "whole").withColumnRenamed("nearest", "metres")
         metres = metres_apart(F.col(axis) - F.col(f"from_{axis}") for axis in AXES)
         opened = (
-            judged.where(F.col("step") == "open")
+            steps.where(F.col("step") == "open")
             .drop("label")
             .join(places, self._cube)
             .withColumns({"metres": metres, "weight": F.lit(1)})

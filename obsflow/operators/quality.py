@@ -102,6 +102,11 @@ def broken_checks(checks: Sequence[RowCheck]) -> Column:
     return names_where({check.name: violates(check) for check in checks})
 
 
+def _require_names(checks: Sequence[Check]) -> None:
+    if not checks or len({check.name for check in checks}) < len(checks):
+        raise ValueError("Give at least one check, and each a name of its own.")
+
+
 def _tally_rows(rows: DataFrame, checks: Mapping[str, Check], per: Sequence[str]) -> DataFrame:
     """All row and lookup checks in one scan. Lookups meet each value once, not each row."""
     lookups = {tally: check for tally, check in checks.items() if isinstance(check, LookupCheck)}
@@ -142,8 +147,7 @@ def run_checks(
     With ``affecting``, the column ``affected`` counts the distinct values of that column among
     the offending rows.
     """
-    if not checks or len({check.name for check in checks}) < len(checks):
-        raise ValueError("Give at least one check, and each a name of its own.")
+    _require_names(checks)
     per = [affecting] if affecting else []
     tallied = {f"_failed_{index}": check for index, check in enumerate(checks)}
     by_row = {tally: check for tally, check in tallied.items() if not isinstance(check, GroupCheck)}
@@ -173,6 +177,7 @@ def require_passing(rows: DataFrame, checks: Sequence[Check]) -> None:
 
 def require_gateable(checks: Sequence[Check]) -> None:
     """Loads add only absent keys, so of the checks across rows just that one is known per run."""
+    _require_names(checks)
     for check in checks:
         if not isinstance(check, RowCheck) and check is not UNIQUE_KEYS:
             raise ValueError(f"{check.name} can't gate single runs; use run_checks for it.")
@@ -194,36 +199,36 @@ class Gate:
         checks: Sequence[Check] = STANDARD_CHECKS,
     ):
         require_gateable(checks)
-        self._loading_runs, self._stored, self._checks = runs.where(loads), stored, checks
+        self._loading_runs, self._stored = runs.where(loads), stored
+        self._checks = {f"_added_{index}": check for index, check in enumerate(checks)}
         adds_violation = {
-            check.name: F.lit(False) if check is UNIQUE_KEYS else loads & violates(check)
-            for check in checks
+            added: F.lit(False) if check is UNIQUE_KEYS else loads & violates(check)
+            for added, check in self._checks.items()
         }
         self.totals = SliceTotals(runs, adds_violation)
 
     def violations_after(self) -> dict[str, int]:
         """Each check's count once all runs have loaded."""
-        return {name: count + self.totals.count(name) for name, count in self._stored.items()}
+        return {
+            check.name: self._stored[check.name] + self.totals.count(added)
+            for added, check in self._checks.items()
+        }
 
     def results(self, *kept: str) -> DataFrame:
         """One row per loading run and check, with the run's ``position`` among all runs."""
-        counts = {
-            f"_failed_{order}": self.totals.running_count(check.name) + self._stored[check.name]
-            for order, check in enumerate(self._checks, start=1)
-        }
         results = [
-            check_result(check, order, F.col(f"_failed_{order}"))
-            for order, check in enumerate(self._checks, start=1)
+            check_result(check, order, F.col(added) + self._stored[check.name])
+            for order, (added, check) in enumerate(self._checks.items(), start=1)
         ]
-        return self._loading_runs.withColumns(counts).select(
+        return self.totals.with_running_counts(self._loading_runs).select(
             *kept, self.totals.position().alias("position"), F.inline(F.array(*results))
         )
 
     def message(self) -> Column:
         """Why a loading run fails the gate, or null if all its checks pass."""
         fails = {
-            check.name: self.totals.has_occurred(check.name) | (self._stored[check.name] > 0)
-            for check in self._checks
+            check.name: self.totals.has_occurred(added) | (self._stored[check.name] > 0)
+            for added, check in self._checks.items()
         }
         return F.concat(F.lit(GATE_MESSAGE), names_where(fails))
 

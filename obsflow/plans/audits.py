@@ -24,7 +24,7 @@ def lineage_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_curated_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rows were lost or changed after loading, judged by the raw layer."""
+    """Which rows were lost or changed after loading, according to the raw layer."""
     data = Dataset(spark, data_dir)
     return lineage.reconcile(data.raw_events, data.observations)
 

@@ -58,7 +58,7 @@ def next_day_high_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely weather code for the rows that lack one, and for held-out rows to judge it by."""
+    """A likely weather code for the rows that lack one, and for held-out rows to test it on."""
     data = Dataset(spark, data_dir)
     return models.impute_codes(data.observations, data.codes, TRAIN_BEFORE)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import bodies, payloads
-from obsflow.scratch import scratch_folder
+from obsflow.scratch import materialize
 from obsflow.sources.dataset import Dataset
 
 
@@ -46,11 +46,13 @@ def response_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per day of each usable archive answer. The others are reported in a side table."""
+    """One row per day of each usable archive answer.
+
+    The others are written with their reasons and offered as the view rejected_archive_responses.
+    """
     archive = Dataset(spark, data_dir).archive
-    rejected = bodies.rejected_archive_responses(archive)
+    rejected = materialize(bodies.rejected_archive_responses(archive), "rejected-archive")
     rejected.createOrReplaceTempView("rejected_archive_responses")
-    rejected.write.parquet(f"{scratch_folder(spark, 'archive')}/rejected_archive_responses")
     return bodies.archive_days(archive).drop("code_text")
 
 

@@ -56,7 +56,7 @@ def nearest_city_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abandoned_run_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the hanging runs of a copy of the ledger, judging by the rows that they left."""
+    """Close the hanging runs of a copy of the ledger, going by the rows that they left."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(
         spark, runs=data.runs, observations=data.observations, quality_results=data.quality_results

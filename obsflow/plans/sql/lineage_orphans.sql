@@ -13,7 +13,8 @@ WITH mentions(batch_id, kind, check_name) AS (
            unnest(CASE WHEN status IS NULL THEN ['no_run'] WHEN status != 'RUNNING' THEN [
                CASE WHEN rows_loaded != observation_rows THEN 'row_count_differs' END,
                CASE WHEN run_type != 'import' AND raw_rows = 0
-                         AND (status IN ('SUCCESS', 'SKIPPED') OR rows_loaded > 0) THEN 'no_raw' END,
+                         AND (status IN ('SUCCESS', 'SKIPPED') OR rows_loaded > 0)
+                    THEN 'no_raw' END,
                CASE WHEN run_type != 'import' AND rows_loaded > 0 AND names < 5
                     THEN 'checks_incomplete' END
            ] END) AS problem,

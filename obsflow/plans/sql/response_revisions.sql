@@ -1,5 +1,6 @@
 WITH requests AS (
-    SELECT *, [high_temperature_f, low_temperature_f, precipitation_inches, weather_code] AS measures
+    SELECT *,
+           [high_temperature_f, low_temperature_f, precipitation_inches, weather_code] AS measures
     FROM loadable_requests
 ), compared AS (
     SELECT *, lag(measures) OVER (PARTITION BY city, source, observation_date ORDER BY request_id)

@@ -70,7 +70,7 @@ class Ingest:
         warehouse, started_at = self.warehouse, now()
         warehouse.require_idle()
         warehouse.create()
-        runs = loading.describe_codes(runs, weather_codes(warehouse.spark) if codes is None else codes)
+        codes = weather_codes(warehouse.spark) if codes is None else codes
         turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
         entry = {
             "ingest": F.lit(self.name),
@@ -81,7 +81,7 @@ class Ingest:
         }
         with (
             in_background(warehouse.spark, self._take_stock) as stock,
-            materialized(runs, "runs") as runs,
+            materialized(loading.describe_codes(runs, codes), "runs") as runs,
         ):
             stored = warehouse.observations_near(runs.where(loading.reaches_key()))
             decided = cut_into_slices(loading.with_outcomes(runs, stored, turn), order)

@@ -18,9 +18,9 @@ _REQUEST_ID = "request_id bigint"
 _JOURNAL = f"""
     ingest string, {SLICE_COLUMNS}, batch_id string, request_id bigint, run_type string,
     city string, source string, requested_date string, started_at timestamp, outcome string,
-    error_message string, keeps_body boolean, observation_date string, high_temperature_f double,
-    low_temperature_f double, precipitation_inches double, weather_condition string,
-    weather_code bigint
+    error_message string, keeps_body boolean, body_checksum bigint, observation_date string,
+    high_temperature_f double, low_temperature_f double, precipitation_inches double,
+    weather_condition string, weather_code bigint
 """
 
 
@@ -50,6 +50,14 @@ class Warehouse:
         self.quality_results = self.table("data_quality_results", schemas.QUALITY_RESULTS)
         self.journal = self.table("ingest_journal", _JOURNAL, "backfill_id bigint")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at ``root``. A mistyped path must not pass for an empty warehouse."""
+        warehouse = cls(spark, root)
+        if not files.exists(spark, warehouse.observations.path):
+            raise FileNotFoundError(f"There is no warehouse at {root}")
+        return warehouse
+
     @classmethod
     def in_scratch(cls, spark: SparkSession, **contents: DataFrame) -> "Warehouse":
         """A warehouse to try things in, see ``import_tables``. It ends with the application."""

@@ -1,5 +1,6 @@
 """Append to the tables that keep a record: raw events, quality results and the ledger."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,13 +11,15 @@ from obsflow.functions import computed_once
 from obsflow.functions.dates import now
 from obsflow.functions.json_documents import canonical_json
 from obsflow.functions.json_text import with_json
-from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities
+from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities, with_body_checksum
 from obsflow.operators.ordering import SliceTotals, sliced
 from obsflow.operators.partitioning import join_lookup, spread
 from obsflow.operators.quality import STANDARD_CHECKS, Check, run_checks
 from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.table import Table, new_load_name
 
+_log = logging.getLogger(__name__)
+
 
 def last_id(table: Table, column: str) -> int:
     """The highest id given out so far. The table is scanned only after an import."""
@@ -28,8 +31,11 @@ def last_id(table: Table, column: str) -> int:
 
 def _raw_payload() -> Column:
     """The body and its address as one JSON object with sorted keys."""
+    is_same = F.xxhash64("response_text") == F.col("body_checksum")
+    changed = F.format_string("The response to request %d is missing or has changed", "request_id")
+    body = F.when(is_same, F.col("response_text")).otherwise(F.raise_error(changed))
     address = F.to_json(F.struct("request_url"), {"ignoreNullFields": "false"})
-    members = F.concat(F.lit('{"payload":'), "response_text", F.lit(","))
+    members = F.concat(F.lit('{"payload":'), body, F.lit(","))
     return canonical_json(F.concat(members, F.substr(address, F.lit(2))))
 
 
@@ -39,17 +45,18 @@ def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) ->
     ``one_run_each`` says that no response serves more than one run, so that a single shuffle of
     the bodies both removes their repeats and joins them. If not, the few that are needed are
     picked out first, and any of them may serve a great many runs.
+
+    Computing the result fails if a body is missing or isn't the one that its run was decided on.
     """
-    events = runs.select("raw_event_id", "batch_id", "request_id", *REQUESTED_DAY)
+    request = ["request_id"]
     bodies = responses.select("request_id", "requested_at", "request_url", "response_text")
-    if one_run_each:
-        bodies = bodies.dropDuplicates(["request_id"])
-        joined = bodies.join(events, "request_id")
-    else:
-        bodies = join_lookup(bodies, runs.select("request_id").distinct(), ["request_id"], "semi")
-        joined = join_lookup(events, bodies.dropDuplicates(["request_id"]), ["request_id"], "inner")
-    return joined.select(
-        *events.columns,
+    if not one_run_each:
+        bodies = join_lookup(bodies, runs.select(request).distinct(), request, "semi")
+    # Bodies compress so well that their size in files and shuffles is no ground for a broadcast.
+    bodies = bodies.dropDuplicates(request).hint("merge")
+    join = DataFrame.join if one_run_each else join_lookup
+    return join(runs, bodies, request, "left").select(
+        *runs.columns,
         F.col("requested_at").alias("ingestion_timestamp"),
         _raw_payload().alias("raw_payload"),
         now().alias("created_at"),
@@ -69,15 +76,15 @@ def append_responses(
         return
     requests = spread(responses.select("request_id", *REQUESTED_DAY, "response_text"))
     valid = (
-        with_json(requests, "response_text", "_unused int")
-        .select("request_id", *REQUESTED_DAY, computed_once("is_json"))
+        with_json(with_body_checksum(requests), "response_text", "_unused int")
+        .select("request_id", *REQUESTED_DAY, "body_checksum", computed_once("is_json"))
         .where("is_json")
         .distinct()
     )
-    runs = sliced(of_listed_cities(valid, cities).withColumn("batch_id", F.uuid()), ["request_id"])
+    runs = sliced(of_listed_cities(valid, cities), ["request_id"])
     totals, base = SliceTotals(runs), last_id(table, "raw_event_id")
     runs = runs.withColumn("raw_event_id", totals.position() + base)
-    events = raw_events_of(runs, responses, one_run_each=True)
+    events = raw_events_of(runs, responses, one_run_each=True).withColumn("batch_id", F.uuid())
     table.append(events, name, {"last_id": base + totals.count()})
 
 
@@ -114,8 +121,10 @@ def record_checks(
     )
     table.append(rows, name, {"last_id": base + len(checks)})
     results = table.read_load(name)
-    failing = results.where(F.col("status") == "FAIL").select("check_order", "check_name").collect()
-    return CheckRun(results, [check_name for _, check_name in sorted(failing)])
+    failed = results.where(F.col("status") == "FAIL").select("check_order", "check_name").collect()
+    failing = [check_name for _, check_name in sorted(failed)]
+    _log.info("Failing checks of batch %s: %s", batch_id, ", ".join(failing) or "none")
+    return CheckRun(results, failing)
 
 
 def log_import(runs: Table, observations: DataFrame, started_at: Column, name: str) -> None:

@@ -143,9 +143,9 @@ def reword_conditions(warehouse: Warehouse, codes: DataFrame) -> DataFrame:
     )
     changes = materialize(changes, "wordings")
     periods = [row.period for row in changes.select("period").distinct().collect()]
-    reworded = join_lookup(table.read(periods), codes, ["weather_code"])
-    reworded = reworded.withColumn("weather_condition", F.coalesce("description", "weather_condition"))
-    table.replace(reworded, new_load_name("reword"), periods)
+    rows = join_lookup(table.read(periods), codes, ["weather_code"])
+    wording = F.coalesce("description", "weather_condition")
+    table.replace(rows.withColumn("weather_condition", wording), new_load_name("reword"), periods)
     return changes.groupBy(
         "weather_code",
         F.col("weather_condition").alias("old_condition"),

@@ -121,8 +121,8 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads. They can be deleted once no job is reading or writing."""
         in_use = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
-        written = [name for name in files.names_in(self.spark, self.path) if name.startswith("load-")]
-        return [f"{self.path}/{name}" for name in written if name not in in_use]
+        unused = [name for name in files.names_in(self.spark, self.path) if name not in in_use]
+        return [f"{self.path}/{name}" for name in unused if name.startswith("load-")]
 
     def _write(
         self, rows: DataFrame, name: str, drops: Callable[[str], bool], note: dict | None = None
@@ -137,7 +137,8 @@ class Table:
         if self.loads() != loads:
             raise RuntimeError(f"Another writer changed {self.path} during load {name}.")
         manifest = {"folders": kept + added, "added": added, "note": note or {}}
-        files.write_json(self.spark, f"{self.path}/_manifests/{len(loads):09d}-{name}.json", manifest)
+        path = f"{self.path}/_manifests/{len(loads):09d}-{name}.json"
+        files.write_json(self.spark, path, manifest)
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         optional = [column.split()[0] for column in self.optional]

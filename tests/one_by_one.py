@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from datetime import date, timedelta
 
+from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
+
 _NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _ARRAYS = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "weather_code"]
 NOT_JSON = object()
@@ -50,10 +52,7 @@ class SequentialWarehouse:
         self.cities = {row["city"] for row in cities}
         self.keys, self.violations = Counter(), [0] * 5
         for row in observations:
-            key = row["city"], row["source"], row["observation_date"]
-            self._store(
-                key, row["high_temperature_f"], row["low_temperature_f"], row["precipitation_inches"]
-            )
+            self._store(tuple(row[name] for name in KEY), row[HIGH], row[LOW], row[PRECIPITATION])
 
     def _store(self, key, high, low, rain):
         self.keys[key] += 1

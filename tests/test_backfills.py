@@ -68,7 +68,8 @@ def test_a_flawed_day_is_skipped_only_if_an_earlier_run_loaded_its_key(spark, wa
         cities(spark, "Ash"),
     )
     days = finished.outcomes.select("backfill_id", "requested_date", "request_id", "outcome")
-    assert_same_rows(tuples(days), SequentialWarehouse([{"city": "Ash"}]).backfill(commands, landed))
+    model = SequentialWarehouse([{"city": "Ash"}])
+    assert_same_rows(tuples(days), model.backfill(commands, landed))
     raw_events, curated, runs, results = (table.read() for table in warehouse.tables().values())
     assert raw_events.count() == runs.count() == days.count()
     assert lineage.broken_links(curated, runs, raw_events, results).isEmpty()

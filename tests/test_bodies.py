@@ -55,8 +55,10 @@ def assert_keys_are_sorted(text):
 
 
 def test_validity_agrees_with_a_strict_parser_on_mutated_bodies(spark):
-    dice, pieces = random.Random(5), [*'{}[]",:\\ \n\t\0-.eE01\'/', "null", "NaN", '"a":', "\ufeff", ""]
-    seeds = [body(), body(high="x", low=ABSENT), '{"daily":{"time":3}}', '[1,{"a":"b"}]', "12", '""']
+    dice = random.Random(5)
+    pieces = [*'{}[]",:\\ \n\t\0-.eE01\'/', "null", "NaN", '"a":', "\ufeff", ""]
+    seeds = [body(), body(high="x", low=ABSENT), '{"daily":{"time":3}}']
+    seeds += ['[1,{"a":"b"}]', "12", '""']
     texts = ["", " ", "1,2", "1],[2", '{}],"x":[{}', '{},{"_checksum":0}]}', "Infinity", "01"]
     for _ in range(6_000):
         text = dice.choice(seeds)
@@ -121,7 +123,8 @@ def test_canonical_text_is_equal_just_for_equal_values(spark):
 
 
 def test_equal_bodies_are_recognised(spark, data_dir):
-    values = {r["request_id"]: exact_value(r["response_text"]) for r in distinct_responses(data_dir)}
+    landed = distinct_responses(data_dir)
+    values = {row["request_id"]: exact_value(row["response_text"]) for row in landed}
     equals = grouped((value, key) for key, value in values.items() if value is not NOT_JSON)
     rows = dicts(canonical_payloads(spark, data_dir))
     assert sorted(row["request_id"] for row in rows) == sorted(sum(equals.values(), []))
@@ -129,7 +132,8 @@ def test_equal_bodies_are_recognised(spark, data_dir):
     for row in rows:
         value = values[row["request_id"]]
         assert exact_value(row["canonical_json"]) == value
-        assert (row["first_request_id"], row["equal_count"]) == (equals[value][0], len(equals[value]))
+        assert row["first_request_id"] == equals[value][0]
+        assert row["equal_count"] == len(equals[value])
 
 
 def test_appended_raw_events_hold_their_bodies_under_rising_ids(spark, data_dir):
@@ -140,9 +144,11 @@ def test_appended_raw_events_hold_their_bodies_under_rising_ids(spark, data_dir)
         if row["city"] in listed and parse(row["response_text"]) is not NOT_JSON
     ]
     events = dicts(raw_event_append(spark, data_dir).orderBy("request_id"))
-    last_id = max((r["raw_event_id"] for r in stored_rows(data_dir, "raw_weather_events")), default=0)
+    earlier = stored_rows(data_dir, "raw_weather_events")
+    last_id = max((event["raw_event_id"] for event in earlier), default=0)
     for row, event in zip(wanted, events, strict=True):
-        wrapped = f'{{"payload":{row["response_text"]},"request_url":{json.dumps(row["request_url"])}}}'
+        address = json.dumps(row["request_url"])
+        wrapped = f'{{"payload": {row["response_text"]}, "request_url": {address}}}'
         assert exact_value(event["raw_payload"]) == exact_value(wrapped)
         assert_keys_are_sorted(event["raw_payload"])
         assert event["ingestion_timestamp"] == row["requested_at"].isoformat(timespec="seconds")
@@ -151,7 +157,7 @@ def test_appended_raw_events_hold_their_bodies_under_rising_ids(spark, data_dir)
 
 
 def test_a_retried_append_adds_nothing(spark, warehouse):
-    landed, listed = responses(spark, response(4, "null"), response(4, "null")), cities(spark, "Ash")
+    landed = responses(spark, response(4, "null"), response(4, "null"))
     for name in ("first", "first", "second"):
-        append_responses(warehouse, landed, listed, name)
+        append_responses(warehouse, landed, cities(spark, "Ash"), name)
     assert column(warehouse.raw_events.read(), "raw_event_id") == [1, 2]

@@ -27,8 +27,8 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
         return status, shown.strip().rpartition(": ")[2]
 
     assert outcome(f"daily {inputs} --source vane --date 2025-11-01") == (0, "1 SUCCESS")
-    dates = "--start-date 2025-11-01 --end-date 2025-11-02"
-    assert outcome(f"backfill {inputs} --source vane --city Ash {dates}") == (0, "1 SKIPPED, 1 SUCCESS")
+    span = "--source vane --city Ash --start-date 2025-11-01 --end-date 2025-11-02"
+    assert outcome(f"backfill {inputs} {span}") == (0, "1 SKIPPED, 1 SUCCESS")
     assert outcome(f"ingest {inputs}") == (1, "1 FAILED, 2 SKIPPED")
     assert outcome("resume") == (0, "No ingest is unfinished")
     assert run("compact")[0] == 0
@@ -38,6 +38,11 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "weather_observations: 3 rows" in run(f"export --output {data}/csv")[1]
 
 
+def test_a_mistyped_warehouse_is_not_exported_as_empty(spark, tmp_path, capsys):
+    assert main(["export", "--warehouse", f"{tmp_path}/typo", "--output", f"{tmp_path}/csv"]) == 2
+    assert "no warehouse" in capsys.readouterr().err and not any(tmp_path.iterdir())
+
+
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     output = tmp_path / "latest"
     assert main(["job", "latest_runs", "--data", awkward_dir, "--output", str(output)]) == 0

@@ -66,7 +66,8 @@ def test_url_values_are_form_encoded(spark):
 
 
 def test_a_month_is_found_in_more_texts_than_a_real_date(spark):
-    texts = ["2024-02-29", "2024-02-30", "2024-02-03T00:00", "2024-2-3", "2024-13-05", " 2024-02-03"]
+    texts = ["2024-02-29", "2024-02-30", "2024-02-03T00:00"]
+    texts += ["2024-2-3", "2024-13-05", " 2024-02-03"]
     assert computed(spark, "string", texts, year_month) == ["2024-02"] * 3 + [None] * 3
     assert list(map(bool, computed(spark, "string", texts, real_date))) == [True] + [False] * 5
 

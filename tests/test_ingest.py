@@ -4,11 +4,12 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
-from obsflow.operators import lineage
+from obsflow.operators import lineage, loading
 from obsflow.operators.quality import STANDARD_CHECKS, GroupCheck, RowCheck
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse.ingest import ingest_responses, resume_ingest
+from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
 from obsflow.warehouse.layout import UnfinishedIngest, Warehouse
 from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.scheduled import run_daily
@@ -46,7 +47,8 @@ def row_counts(warehouse):
 
 
 @pytest.mark.parametrize("starts_empty", [True, False])
-def test_all_tables_equal_those_of_single_runs(warehouse, awkward_dir, many_partitions, starts_empty):
+@pytest.mark.usefixtures("many_partitions")
+def test_all_tables_equal_those_of_single_runs(warehouse, awkward_dir, starts_empty):
     data = Dataset(warehouse.spark, awkward_dir)
     stored = [] if starts_empty else stored_rows(awkward_dir, "weather_observations")
     if not starts_empty:
@@ -150,7 +152,7 @@ def test_own_row_checks_gate_runs_but_group_checks_cannot(warehouse):
         ("ingest_runs", "night.closed"),
     ],
 )
-def test_an_ingest_resumes_after_a_stop_in_any_write(spark, warehouse, monkeypatch, table_name, load):
+def test_a_stop_in_any_write_can_be_resumed(spark, warehouse, monkeypatch, table_name, load):
     landed = responses(spark, response(1, body()), response(2, body()), response(3, "{"))
     write_files = Table._write_files
 
@@ -179,6 +181,19 @@ def test_an_ingest_resumes_after_a_stop_in_any_write(spark, warehouse, monkeypat
     assert resume_ingest(restarted) is None
 
 
+def test_an_ingest_is_not_resumed_with_other_responses(spark, warehouse):
+    landed = [response(1, body()), response(2, "[]")]
+    runs = loading.response_runs(responses(spark, *landed), cities(spark, "Ash"))
+    Ingest(warehouse).begin(runs, ["request_id"])
+    with pytest.raises(ValueError, match="pass the responses"):
+        resume_ingest(warehouse)
+    for others in (landed[:1], [landed[0], response(2, "{}")]):
+        with pytest.raises(PySparkException, match="request 2 is missing or has changed"):
+            resume_ingest(warehouse, responses(spark, *others))
+    resume_ingest(warehouse, responses(spark, *landed, response(3, body())))
+    assert row_counts(warehouse) == [2, 1, 2, 5]
+
+
 def test_repeating_an_ingest_by_name_adds_nothing(warehouse):
     for _ in range(2):
         assert ledger(ingest(warehouse, body(), name="monday")) == [("SUCCESS", 1, None)]

@@ -87,7 +87,8 @@ def test_places_on_one_spot_are_not_paired_with_each_other(spark):
 
 
 def test_components_follow_long_chains_and_stars(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(7000, 7000)]
+    edges = [(n, n + 1) for n in range(300)]
+    edges += [(1000, n) for n in range(1001, 1200)] + [(7000, 7000)]
     table = frame(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in edges])
     members = grouped(tuples(connected_components(table).select("component", "node")))
     assert sorted(map(sorted, members.values())) == [list(range(301)), list(range(1000, 1200))]

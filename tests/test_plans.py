@@ -59,10 +59,11 @@ def test_listings_keep_a_top_per_task_and_read_no_bodies(spark, sample_dir, as_i
 def test_running_counts_are_spread_over_slices(spark, many_partitions):
     rows = sliced(spark.range(1_000).repartition(4), ["id"])
     totals = SliceTotals(rows, {"late": F.col("id") % 300 == 299})
-    counted = rows.select(
-        "id", totals.position(), totals.running_count("late"), totals.has_occurred("late")
+    counted = totals.with_running_counts(rows).select(
+        "id", totals.position(), "late", totals.has_occurred("late")
     )
     assert len(set(column(rows, "slice"))) == 8 and "SinglePartition" not in final_plan(counted)
+    assert final_plan(counted).count("Exchange") == 1
     assert sorted(tuples(counted)) == [(n, n + 1, (n + 1) // 300, n >= 299) for n in range(1_000)]
 
 

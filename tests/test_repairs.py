@@ -83,8 +83,8 @@ def test_the_archive_only_adds_days_and_only_once(filled, data):
 def test_rewording_changes_only_conditions_and_only_once(filled, data):
     changed = sum(column(repairs.reword_conditions(filled, data.codes), "rows_changed"))
     assert curated(filled).exceptAll(data.observations).count() == changed > 0
-    before, after = (rows.drop("weather_condition") for rows in (data.observations, curated(filled)))
-    assert_same_rows(tuples(after), tuples(before))
+    before = data.observations.drop("weather_condition")
+    assert_same_rows(tuples(curated(filled).drop("weather_condition")), tuples(before))
     assert repairs.reword_conditions(filled, data.codes).isEmpty()
 
 
@@ -108,7 +108,11 @@ def test_a_refreshed_summary_equals_a_full_recomputation(spark, awkward_dir, tmp
 
 def test_recorded_checks_get_new_ids_and_name_their_failures_in_order(spark, warehouse):
     rows = observations(spark, observation(rain=-1.0), observation(high=None), observation())
-    failing = ["high_temperature_not_null", "precipitation_not_negative", "no_duplicate_observations"]
+    failing = [
+        "high_temperature_not_null",
+        "precipitation_not_negative",
+        "no_duplicate_observations",
+    ]
     for batch_id in ("first", "second"):
         assert record_checks(warehouse, batch_id, observations=rows).failing == failing
     results = warehouse.quality_results.read()

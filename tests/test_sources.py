@@ -55,7 +55,8 @@ def test_an_export_leaves_a_folder_with_other_files_alone(spark, tmp_path):
         csv_export.write_csv(named_rows(spark, NAMES), str(tmp_path), "names")
 
 
-def test_the_monthly_export_is_ordered_across_its_files(spark, sample_dir, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_the_monthly_export_is_ordered_across_its_files(spark, sample_dir, tmp_path):
     counts = csv_export.export_tables(Dataset(spark, sample_dir).observations, str(tmp_path))
     texts = file_texts(tmp_path / "monthly_weather_summary")
     records = [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
@@ -86,7 +87,7 @@ def test_each_day_is_fetched_once_and_errors_land_too(spark, tmp_path, warehouse
             raise TimeoutError("too slow")
         return answer.replace("DAY", day)
 
-    wanted = [("Ash", "2025-11-01"), ("Ash", "2025-11-01"), ("Ash", "2025-11-02"), ("Elm", "2025-11-03")]
+    wanted = [("Ash", "2025-11-01")] * 2 + [("Ash", "2025-11-02"), ("Elm", "2025-11-03")]
     requests = frame(
         spark,
         "city string, source string, requested_date string",

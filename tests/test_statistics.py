@@ -1,6 +1,5 @@
 """Sketches, outlier clipping and models against exact figures and held-out rows."""
 
-import bisect
 import math
 from collections import Counter
 from datetime import date
@@ -39,7 +38,7 @@ def assert_percentiles(values, found, shares, error):
     values = sorted(values)
     assert list(found) == sorted(found)
     for value, share in zip(found, shares, strict=True):
-        places = range(bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value) + 1)
+        places = [place for place, held in enumerate(values, start=1) if held == value]
         assert min(abs(place - share * len(values)) for place in places) <= error * len(values) + 1
 
 
@@ -58,7 +57,8 @@ def test_percentiles_of_run_durations(spark, data_dir):
         for run in stored_rows(data_dir, "ingest_runs")
         if run["finished_at"] and run["finished_at"] >= run["started_at"]
     )
-    for kind, status, count, *found, longest in tuples(audits.approx_run_durations(spark, data_dir)):
+    groups = tuples(audits.approx_run_durations(spark, data_dir))
+    for kind, status, count, *found, longest in groups:
         seconds = durations.pop((kind, status))
         assert (count, longest) == (len(seconds), max(seconds))
         assert_percentiles(seconds, found, [0.5, 0.95, 0.99], 0.002)
@@ -93,7 +93,8 @@ def test_busiest_requesters(spark, data_dir):
 
 def test_busiest_requesters_that_come_before_more_pairs_than_the_sketch_holds(spark):
     city = F.when(F.col("id") < 40_000, F.col("id") % 50).otherwise(F.col("id")).cast("string")
-    rows = spark.range(200_000, numPartitions=3).select(city.alias("city"), F.lit("s").alias("source"))
+    rows = spark.range(200_000, numPartitions=3)
+    rows = rows.select(city.alias("city"), F.lit("s").alias("source"))
     assert_busiest(tuples(estimates.busiest_requesters(rows)), Counter(tuples(rows)))
 
 
@@ -192,7 +193,8 @@ def test_imputed_codes_cover_all_other_rows_and_beat_the_commonest(spark, data_d
     held_out = [row[4:] for row in rows if row[3] == "test"]
     if len(held_out) >= 2_000:
         actual, predicted = np.array(held_out).T
-        assert (actual == predicted).mean() >= (actual == max(trained, key=trained.get)).mean() + 0.1
+        commonest = max(trained, key=trained.get)
+        assert (actual == predicted).mean() >= (actual == commonest).mean() + 0.1
 
 
 @pytest.mark.parametrize(("training_days", "predicted"), [([], None), (["2024-01-01"], 3)])
