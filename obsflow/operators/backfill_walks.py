@@ -125,7 +125,7 @@ def retry_rounds(commands: DataFrame, responses: DataFrame, cities: DataFrame) -
     two running totals, at its first day and at the last one it tries.
     """
     ranges = loading.of_listed_cities(valid_ranges(commands), cities)
-    days = _restarts_per_day(within_reach(responses, "requested_date", ranges))
+    days = _restarts_per_day(within_reach(responses, "requested_date", commands))
     days = _with_next_stop(days, ~F.col("passes"))
     days = days.withColumn("restarts_from", F.sum("restarts").over(_this_and_later_days()))
     starts = days.withColumnRenamed("day", "first_day").drop("passes", "restarts")

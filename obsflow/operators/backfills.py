@@ -57,13 +57,15 @@ def requested_days(commands: DataFrame) -> DataFrame:
     return days_of(valid_ranges(commands)).drop("day")
 
 
-def within_reach(rows: DataFrame, date_column: str, ranges: DataFrame) -> DataFrame:
+def within_reach(rows: DataFrame, date_column: str, commands: DataFrame) -> DataFrame:
     """The rows dated between the first and the last day that their city and source is wanted."""
-    spans = ranges.groupBy(*SERIES).agg(
-        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    spans = (
+        valid_ranges(commands)
+        .groupBy(*SERIES)
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     )
     inside = day_number(date_column).between(F.col("first_day"), F.col("last_day"))
-    return join_lookup(rows, spans, SERIES, "inner").where(inside).drop("first_day", "last_day")
+    return join_lookup(rows, spans, SERIES, "left_semi", inside)
 
 
 def availability(
@@ -114,7 +116,7 @@ def missing_ranges(commands: DataFrame, cities: DataFrame, observations: DataFra
     finds where a day is wanted and not stored.
     """
     ranges = loading.of_listed_cities(valid_ranges(commands), cities)
-    stored = within_reach(observations, "observation_date", ranges)
+    stored = within_reach(observations, "observation_date", commands)
     stored_day = day_number("observation_date")
     marks = stacked(
         ranges.select(*SERIES, _marks(F.col("first_day"), F.col("last_day"), "wanted")),

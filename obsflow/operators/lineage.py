@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.operators import loading
-from obsflow.operators.partitioning import join_lookup, stacked
+from obsflow.operators.partitioning import join_lookup, never_broadcast, stacked
 from obsflow.operators.quality import STANDARD_CHECKS
 from obsflow.schemas import KEY, MEASURES
 from obsflow.scratch import materialize
@@ -88,7 +88,7 @@ def reconcile(raw_events: DataFrame, observations: DataFrame) -> DataFrame:
     expected = materialize(firsts.select(*KEY, "raw_event_id", measures.alias("raw")), "expected")
     stored = loading.DateSpan.of(expected).restrict(observations)
     counts = (
-        join_lookup(stored, expected, KEY, "inner")
+        join_lookup(stored, never_broadcast(expected), KEY, "inner")
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("stored_rows"),

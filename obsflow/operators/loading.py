@@ -129,15 +129,20 @@ def with_current_wording(observations: DataFrame, codes: DataFrame) -> DataFrame
     return describe_codes(spelled, codes).drop("code_text")
 
 
+def _stored_keys(rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """The keys of ``rows`` that are stored. For few rows, the observations aren't shuffled."""
+    return join_lookup(observations.select(*KEY), rows.select(*KEY), KEY, "left_semi").distinct()
+
+
 def with_stored_flag(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add ``already_stored`` to rows that each have a different key."""
-    stored = observations.select(*KEY).distinct().withColumn("already_stored", F.lit(True))
+    """Add ``already_stored`` to written rows that each have a different key."""
+    stored = _stored_keys(rows, observations).withColumn("already_stored", F.lit(True))
     return rows.join(stored, KEY, "left").fillna({"already_stored": False})
 
 
 def not_stored(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """Of rows that each have a different key, those whose key no observation has."""
-    return rows.join(observations.select(*KEY).distinct(), KEY, "left_anti")
+    """Of written rows that each have a different key, those whose key no observation has."""
+    return rows.join(_stored_keys(rows, observations), KEY, "left_anti")
 
 
 def new_observations(responses: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def days_only_null(responses: DataFrame, cities: DataFrame) -> DataFrame:
 def from_archive(keys: DataFrame, archive: DataFrame) -> DataFrame:
     """Each key with the values of the first archive day that has both temperatures, if any."""
     answers = join_lookup(archive, keys.select(*SERIES).distinct(), SERIES, "left_semi")
-    days = join_lookup(archive_days(answers).where(has_temperatures()), keys, KEY, "inner")
+    days = join_lookup(archive_days(answers).where(has_temperatures()), keys, KEY, "left_semi")
     firsts = first_per_key(days, KEY, F.struct("response_id", "position"))
     status = F.when(F.isnull("response_id"), "UNAVAILABLE").otherwise("FILLED")
     return keys.join(firsts, KEY, "left").select(

@@ -27,7 +27,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *conditions: Column,
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``lookup`` with one row per key.
 
@@ -35,9 +39,20 @@ def join_lookup(
     key over many tasks, but only if no aggregation before or after the join shares its shuffle.
     Joining on a digest of the keys as well gives the join a shuffle of its own.
     """
-    digest = F.xxhash64(*keys)
-    left, right = rows.withColumn("_digest", digest), lookup.withColumn("_digest", digest)
-    return left.join(right, ["_digest", *keys], how).drop("_digest")
+    theirs = {name: f"_lookup_{name}" for name in keys}
+    same_digest = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_keys = [F.col(name) == F.col(theirs[name]) for name in keys]
+    lookup = lookup.withColumnsRenamed(theirs)
+    return rows.join(lookup, [same_digest, *same_keys, *conditions], how).drop(*theirs.values())
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make a join shuffle both of its sides.
+
+    Spark goes by the compressed size of files, which says little about bodies or
+    about rows that have been multiplied since they were read.
+    """
+    return side.hint("merge")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:

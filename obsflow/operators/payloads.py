@@ -151,7 +151,7 @@ def revisions(responses: DataFrame, cities: DataFrame) -> DataFrame:
     )
     requests = materialize(requests.distinct(), "requests")
     revised = requests.groupBy(*KEY).agg((F.min("measures") != F.max("measures")).alias("revised"))
-    stretches = join_lookup(requests, revised.where("revised"), KEY, "inner").select(
+    stretches = join_lookup(requests, revised.where("revised"), KEY, "left_semi").select(
         *KEY,
         F.col("request_id").alias("stretch"),
         F.lit(1).alias("requests"),

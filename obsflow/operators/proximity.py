@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.sphere import AXES, metres_apart
-from obsflow.operators.partitioning import join_lookup, stacked
+from obsflow.operators.partitioning import join_lookup, never_broadcast, stacked
 from obsflow.scratch import materialize
 
 PLACES_PER_CUBE = 64
@@ -76,7 +76,8 @@ class Search:
             crowded = steps.where(F.col("step") == "cut").select(*self._seeker, *_ORIGIN, *_CUBE)
             if crowded.isEmpty():
                 break
-            places = join_lookup(places, crowded.select(*self._cube).distinct(), self._cube, "semi")
+            cubes = crowded.select(*self._cube).distinct()
+            places = join_lookup(places, cubes, self._cube, "left_semi")
             places, visits, side = materialize(places, "places"), _eighths(crowded), side / 2
         return stacked(*found)
 
@@ -98,8 +99,8 @@ class Search:
             *[F.max(axis).alias(f"max_{axis}") for axis in AXES],
         )
         nearest, farthest = F.col("nearest"), F.col("farthest")
-        visited = join_lookup(visits, cubes, self._cube, "inner").withColumns(_distances_to_box())
-        visited = visited.where(nearest <= self._reach)
+        visited = join_lookup(visits, never_broadcast(cubes), self._cube, "inner")
+        visited = visited.withColumns(_distances_to_box()).where(nearest <= self._reach)
         if self.nearest_only:
             bound = F.min(farthest).over(Window.partitionBy(*self._seeker))
             visited = visited.withColumn("bound", bound).where(nearest <= F.col("bound"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions import any_of
 from obsflow.operators.ordering import SliceTotals
-from obsflow.operators.partitioning import join_lookup, stacked
+from obsflow.operators.partitioning import join_lookup, never_broadcast, stacked
 from obsflow.schemas import HIGH, KEY, LOW, MEASURES, PRECIPITATION
 from obsflow.scratch import materialize
 
@@ -135,7 +135,7 @@ def _tally_groups(rows: DataFrame, tally: str, check: GroupCheck, per: Sequence[
     if not per:
         return counts
     members = rows.select(*dict.fromkeys([*check.keys, *per])).distinct().select(group, *per)
-    affected = join_lookup(members, offending, ["_group"], "inner")
+    affected = join_lookup(members, never_broadcast(offending), ["_group"], "inner")
     return stacked(counts, affected.select(*per, F.lit(0).alias(tally)))
 
 

@@ -13,7 +13,7 @@ from obsflow.functions.json_documents import canonical_json
 from obsflow.functions.json_text import with_json
 from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities, with_body_checksum
 from obsflow.operators.ordering import SliceTotals, sliced
-from obsflow.operators.partitioning import join_lookup, spread
+from obsflow.operators.partitioning import join_lookup, never_broadcast, spread
 from obsflow.operators.quality import STANDARD_CHECKS, Check, run_checks
 from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.table import Table, new_load_name
@@ -51,9 +51,8 @@ def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) ->
     request = ["request_id"]
     bodies = responses.select("request_id", "requested_at", "request_url", "response_text")
     if not one_run_each:
-        bodies = join_lookup(bodies, runs.select(request).distinct(), request, "semi")
-    # Bodies compress so well that their size in files and shuffles is no ground for a broadcast.
-    bodies = bodies.dropDuplicates(request).hint("merge")
+        bodies = join_lookup(bodies, runs.select(request).distinct(), request, "left_semi")
+    bodies = never_broadcast(bodies.dropDuplicates(request))
     join = DataFrame.join if one_run_each else join_lookup
     return join(runs, bodies, request, "left").select(
         *runs.columns,

@@ -89,8 +89,7 @@ def run_backfills(
     """
     ingest = Ingest(warehouse, name, checks)
     if not ingest.has_begun:
-        ranges = backfills.valid_ranges(commands)
-        wanted = backfills.within_reach(responses, "requested_date", ranges)
+        wanted = backfills.within_reach(responses, "requested_date", commands)
         with materialized(loading.first_answers(wanted), "answers") as answers:
             flawed = answers.where(loading.reaches_key() & ~loading.is_loadable())
             stored = warehouse.observations_near(flawed)

@@ -24,7 +24,6 @@ def as_if_large(spark, many_partitions):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.maxMetadataStringLength": "1000",
     }
     with settings(spark, limits):
         yield
@@ -45,6 +44,14 @@ def test_bodies_are_parsed_once_and_before_any_shuffle(spark, awkward_dir, as_if
     assert len(re.findall(r"from_json\(StructField\(items,ArrayType\(StructType", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["incoming_key_probe", "backfill_missing_ranges"])
+def test_the_curated_table_is_filtered_before_any_of_it_moves(spark, sample_dir, name):
+    lines = final_plan(JOBS[name](spark, sample_dir)).splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "weather_observations" in line]
+    steps_above = [line for line in lines[:scan] if "Exchange" in line or "Join" in line]
+    assert "LeftSemi" in steps_above[-1]
+
+
 def test_the_monthly_summary_reads_five_columns_and_shuffles_once(spark, sample_dir, as_if_large):
     plan = final_plan(JOBS["monthly_weather_summary"](spark, sample_dir))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
