@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Spark doesn't split files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_SHUFFLE_BYTES = 128 << 10
+_WORTH_A_TASK_BYTES = 64 << 10
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if _WORTH_A_SHUFFLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def join_lookup(

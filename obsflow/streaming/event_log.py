@@ -5,8 +5,8 @@ the same for far less, and an instalment reads back only the stretch of time tha
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +27,8 @@ class TimeSpan:
         return TimeSpan(self.first - before, self.last + after)
 
     def months(self) -> list[str]:
-        start, end = (datetime.fromtimestamp(second, UTC) for second in (self.first, self.last))
-        numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
-        return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
+        first, last = np.array([self.first, self.last], "datetime64[s]").astype("datetime64[M]")
+        return [str(month) for month in np.arange(first, last + 1)]
 
 
 class EventLog:

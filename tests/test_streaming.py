@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from obsflow import schemas
 from obsflow.streaming import monitors, summaries
+from obsflow.streaming.event_log import TimeSpan
 from obsflow.streaming.ingest import ingest_landed
 from obsflow.streaming.instalments import Landing, process_available
 from obsflow.warehouse.table import Table
@@ -158,3 +159,9 @@ def test_instalments_are_bounded_and_written_with_adaptive_execution(spark, tmp_
     table = Table(spark, str(tmp_path / "counts"), "city string")
     process_available(rows.groupBy("city").count(), table, note_plan, "update")
     assert plans == [("instalment-0", True), ("instalment-1", True)]
+
+
+def test_a_span_names_every_month_it_touches():
+    assert TimeSpan(0, 0).widened(1, 31 * 86_400).months() == ["1969-12", "1970-01", "1970-02"]
+    end_of_calendar = 253_402_300_799
+    assert TimeSpan(end_of_calendar, end_of_calendar).widened(after=600).months()[0] == "9999-12"
