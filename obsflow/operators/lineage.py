@@ -87,13 +87,12 @@ def reconcile(raw_events: DataFrame, observations: DataFrame) -> DataFrame:
     firsts = loading.first_raw_events(raw_events)
     expected = materialize(firsts.select(*KEY, "raw_event_id", measures.alias("raw")), "expected")
     stored = loading.DateSpan.of(expected).restrict(observations)
+    versions = stored.groupBy(*KEY, measures.alias("stored")).count()
+    rows, differs = F.col("count"), F.col("stored") != F.col("raw")
     counts = (
-        join_lookup(stored, never_broadcast(expected), KEY, "inner")
+        join_lookup(versions, never_broadcast(expected), KEY, "inner")
         .groupBy(*KEY)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.count_if(measures != F.col("raw")).alias("differing_rows"),
-        )
+        .agg(F.sum(rows).alias("stored_rows"), F.sum(F.when(differs, rows)).alias("differing_rows"))
     )
     verdict = (
         F.when(F.col("stored_rows") == 0, "MISSING")
