@@ -1,25 +1,21 @@
-"""Ingest, check and serve daily weather observations with Spark.
-
-The exit status is 1 if a run or a quality check failed, and 2 if the command was refused.
-"""
+"""What each command does. It prints a short account and returns the exit status."""
 
 import argparse
-import sys
 import uuid
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
 from obsflow.operators import backfills, inspection
 from obsflow.plans.catalog import JOBS
-from obsflow.session import get_session
 from obsflow.sources import csv_export, landing, service
+from obsflow.sources.dataset import Dataset
+from obsflow.sources.lookups import weather_codes
 from obsflow.streaming.ingest import ingest_landed
 from obsflow.streaming.instalments import Landing
-from obsflow.warehouse import scheduled
+from obsflow.warehouse import other_loads, repairs, scheduled
 from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
-from obsflow.warehouse.layout import UnfinishedIngest, Warehouse
+from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.table import new_load_name
 
@@ -34,9 +30,14 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _lookups(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame | None]:
-    codes = _read(spark, options.codes, schemas.WEATHER_CODES) if options.codes else None
-    return _read(spark, options.cities, schemas.CITIES), codes
+def _codes(spark: SparkSession, options: Options) -> DataFrame:
+    if options.codes:
+        return _read(spark, options.codes, schemas.WEATHER_CODES)
+    return weather_codes(spark)
+
+
+def _lookups(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, options.cities, schemas.CITIES), _codes(spark, options)
 
 
 def _landed(spark: SparkSession, options: Options) -> DataFrame:
@@ -55,14 +56,25 @@ def _answers(requests: DataFrame, cities: DataFrame, run_type: str, options: Opt
     return service.fetch(requests, cities, folder, run_type=run_type, endpoint=options.endpoint)
 
 
+def _show_counts(title: str, rows: DataFrame, column: str) -> dict[str, int]:
+    """Print how often each of a column's few values occurs."""
+    counts = dict(sorted(rows.dropna(subset=column).groupBy(column).count().collect()))
+    print(f"{title}: {', '.join(f'{count} {value}' for value, count in counts.items()) or 'none'}")
+    return counts
+
+
 def _summarise(*ingests: Ingest) -> int:
-    failed = False
-    for finished in ingests:
-        counts = dict(sorted(finished.ledger_rows().groupBy("status").count().collect()))
-        runs = ", ".join(f"{count} {status}" for status, count in counts.items())
-        print(f"{finished.name}: {runs or 'no runs'}")
-        failed |= "FAILED" in counts
-    return int(failed)
+    statuses = [_show_counts(done.name, done.ledger_rows(), "status") for done in ingests]
+    return int(any("FAILED" in counts for counts in statuses))
+
+
+def import_tables(spark: SparkSession, options: Options) -> int:
+    """Start a warehouse from existing Parquet copies of its four tables."""
+    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse)
+    if any(table.loads() for table in warehouse.tables().values()):
+        raise FileExistsError(f"The warehouse at {options.warehouse} isn't empty")
+    warehouse.import_tables(**data.warehouse_tables())
+    return 0
 
 
 def ingest(spark: SparkSession, options: Options) -> int:
@@ -72,6 +84,22 @@ def ingest(spark: SparkSession, options: Options) -> int:
     return _summarise(ingest_responses(warehouse, responses, cities, codes, name=options.name))
 
 
+def upsert(spark: SparkSession, options: Options) -> int:
+    """Load landed responses so that each key's latest one replaces what is stored."""
+    warehouse = Warehouse(spark, options.warehouse)
+    name = other_loads.upsert(warehouse, _landed(spark, options), *_lookups(spark, options))
+    written = warehouse.observations.with_columns(other_loads.ACTION).read_load(name)
+    _show_counts(name, written, "action")
+    return 0
+
+
+def screen(spark: SparkSession, options: Options) -> int:
+    """Load landed responses, but put those that would break a check in quarantine."""
+    warehouse, responses = Warehouse(spark, options.warehouse), _landed(spark, options)
+    decided = other_loads.load_with_quarantine(warehouse, responses, *_lookups(spark, options))
+    return int("QUARANTINED" in _show_counts("requests", decided, "disposition"))
+
+
 def daily(spark: SparkSession, options: Options) -> int:
     """Run one date for all listed cities, or for some."""
     cities, codes = _lookups(spark, options)
@@ -140,6 +168,34 @@ def check(spark: SparkSession, options: Options) -> int:
     return int(bool(run.failing))
 
 
+def repair(spark: SparkSession, options: Options) -> int:
+    """Put one kind of damage right."""
+    warehouse, codes = Warehouse.existing(spark, options.warehouse), _codes(spark, options)
+    match options.damage:
+        case "null-temperatures":
+            keys = repairs.repair_null_temperatures(warehouse, warehouse.raw_events.read(), codes)
+            _show_counts("keys", keys, "action")
+        case "duplicates":
+            keys = repairs.deduplicate(warehouse).where("rows_removed > 0")
+            print(f"keys that were repeated: {keys.count()}")
+        case "abandoned-runs":
+            _show_counts("runs", repairs.close_abandoned_runs(warehouse), "status")
+        case "wording":
+            print(f"wordings replaced: {repairs.reword_conditions(warehouse, codes).count()}")
+    return 0
+
+
+def rebuild(spark: SparkSession, options: Options) -> int:
+    """Build the curated table anew from the raw layer, in a fresh folder."""
+    raw_events = Warehouse.existing(spark, options.warehouse).raw_events.read()
+    fresh = Warehouse(spark, options.output)
+    if fresh.observations.loads():
+        raise FileExistsError(f"There already is a curated table at {options.output}")
+    rebuilt = repairs.rebuild(fresh, raw_events, _codes(spark, options))
+    print(f"observations: {rebuilt.count()}")
+    return int("FAIL" in _show_counts("checks", fresh.quality_results.read(), "status"))
+
+
 def export(spark: SparkSession, options: Options) -> int:
     """Export the curated table and both summaries as CSV."""
     observations = Warehouse.existing(spark, options.warehouse).observations.read()
@@ -170,96 +226,10 @@ def compact(spark: SparkSession, options: Options) -> int:
 
 
 def job(spark: SparkSession, options: Options) -> int:
-    """Run a ready-made job over a folder of tables."""
+    """Run a ready-made job over a warehouse or a folder of tables, without changing it."""
     result = JOBS[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
     return 0
-
-
-def _add_lookups(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--cities", required=True, help="the listed cities, as Parquet or .csv")
-    parser.add_argument("--codes", help="weather codes, as Parquet or .csv (default: built in)")
-
-
-def _add_responses(
-    parser: argparse.ArgumentParser, required: bool, may_fetch: bool = False
-) -> None:
-    origin = parser.add_mutually_exclusive_group(required=required)
-    origin.add_argument("--responses", help="folder of landed responses")
-    if may_fetch:
-        origin.add_argument("--endpoint", help="call this address; {source} stands for the source")
-    parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
-
-
-def _add_jobs(parser: argparse.ArgumentParser) -> None:
-    names = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in JOBS.items():
-        purpose = function.__doc__.splitlines()[0]
-        named = names.add_parser(name, help=purpose, description=function.__doc__)
-        named.add_argument("--data", required=True, help="folder with one <table>.parquet each")
-        named.add_argument("--output", help="new folder for the result (default: show it)")
-        named.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
-
-def build_parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser(prog="obsflow", description=__doc__)
-    commands = root.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(action: Callable[[SparkSession, Options], int]) -> argparse.ArgumentParser:
-        name = action.__name__.replace("_", "-")
-        parser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        parser.set_defaults(action=action)
-        if action is not job:
-            parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        return parser
-
-    parser = command(ingest)
-    _add_lookups(parser)
-    _add_responses(parser, required=True)
-    parser.add_argument("--name", help="repeating a name only does what is still missing")
-
-    parser = command(daily)
-    _add_lookups(parser)
-    _add_responses(parser, required=True, may_fetch=True)
-    parser.add_argument("--source", required=True)
-    parser.add_argument("--city", action="append", help="may be repeated (default: all listed)")
-    parser.add_argument("--date", default="today", help="YYYY-MM-DD (default: today in UTC)")
-    parser.add_argument("--run-type", default="daily")
-
-    parser = command(backfill)
-    _add_lookups(parser)
-    _add_responses(parser, required=True, may_fetch=True)
-    parser.add_argument("--source", required=True)
-    parser.add_argument("--city", required=True)
-    parser.add_argument("--start-date", required=True, help="YYYY-MM-DD")
-    parser.add_argument("--end-date", required=True, help="YYYY-MM-DD, included")
-
-    parser = command(backfill_table)
-    _add_lookups(parser)
-    _add_responses(parser, required=True, may_fetch=True)
-    parser.add_argument("--commands", required=True, help="the commands, as Parquet or .csv")
-
-    parser = command(stream)
-    _add_lookups(parser)
-    parser.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    parser.add_argument("--max-bytes", type=int, help="bound on the size of one instalment")
-
-    _add_responses(command(resume), required=False)
-    command(check).add_argument("--batch-id", help="the batch to record the results under")
-    command(export).add_argument("--output", required=True, help="folder for the three exports")
-    command(report).add_argument("--rows", type=int, default=20, help="rows to show per section")
-    command(compact)
-    _add_jobs(command(job))
-    return root
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
-    try:
-        return options.action(SparkSession.getActiveSession() or get_session(), options)
-    except (UnfinishedIngest, FileExistsError, FileNotFoundError, ValueError) as refusal:
-        print(f"obsflow: {refusal}", file=sys.stderr)
-        return 2

@@ -35,13 +35,7 @@ def ingest_new_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all responses into a copy of the warehouse and return its curated table."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.in_scratch(
-        spark,
-        raw_events=data.raw_events,
-        observations=data.observations,
-        runs=data.runs,
-        quality_results=data.quality_results,
-    )
+    warehouse = Warehouse.in_scratch(spark, **data.warehouse_tables())
     ingest_responses(warehouse, data.responses, data.cities, data.codes)
     return warehouse.observations.read().select(*READING, "request_id")
 

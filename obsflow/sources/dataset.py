@@ -1,10 +1,15 @@
-"""Read a folder that holds one Parquet dataset per table, each named ``<table>.parquet``."""
+"""Read a folder that holds one Parquet dataset per table, each named ``<table>.parquet``.
+
+The folder may also be that of a warehouse, whose four tables are then read as they are now.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
+from obsflow.sources import files
+from obsflow.warehouse.table import Table
 
 
 @dataclass(frozen=True)
@@ -15,7 +20,10 @@ class Dataset:
     folder: str
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}"
+        if not files.exists(self.spark, f"{path}.parquet") and files.exists(self.spark, path):
+            return Table(self.spark, path, schema).read()
+        return self.spark.read.schema(schema).parquet(f"{path}.parquet")
 
     @property
     def cities(self) -> DataFrame:
@@ -56,3 +64,12 @@ class Dataset:
     @property
     def quality_results(self) -> DataFrame:
         return self._read("data_quality_results", schemas.QUALITY_RESULTS)
+
+    def warehouse_tables(self) -> dict[str, DataFrame]:
+        """The four tables, as ``Warehouse.import_tables`` takes them."""
+        return {
+            "raw_events": self.raw_events,
+            "observations": self.observations,
+            "runs": self.runs,
+            "quality_results": self.quality_results,
+        }

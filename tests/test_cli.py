@@ -36,6 +36,10 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert status == 1 and "FAIL precipitation_not_negative (1)" in shown
     assert "runs: 6 rows" in run("report")[1]
     assert "weather_observations: 3 rows" in run(f"export --output {data}/csv")[1]
+    assert outcome(f"rebuild --output {data}/rebuilt") == (1, "1 FAIL, 4 PASS")
+    assert run(f"rebuild --output {data}/warehouse")[0] == 2
+    assert outcome(f"screen {inputs}") == (1, "1 QUARANTINED, 2 SKIPPED")
+    assert outcome(f"upsert {inputs}") == (0, "3 updated")
 
 
 def test_a_mistyped_warehouse_is_not_exported_as_empty(spark, tmp_path, capsys):
@@ -43,10 +47,19 @@ def test_a_mistyped_warehouse_is_not_exported_as_empty(spark, tmp_path, capsys):
     assert "no warehouse" in capsys.readouterr().err and not any(tmp_path.iterdir())
 
 
-def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
-    output = tmp_path / "latest"
-    assert main(["job", "latest_runs", "--data", awkward_dir, "--output", str(output)]) == 0
-    assert pq.read_table(output).num_rows == 10
+def test_jobs_see_an_imported_warehouse_and_its_repair(spark, awkward_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+
+    def repeated_keys(data, output):
+        job = ["job", "duplicate_observation_keys", "--data", data]
+        assert main([*job, "--output", str(tmp_path / output)]) == 0
+        return pq.read_table(tmp_path / output).num_rows
+
+    importing = ["import-tables", "--warehouse", root, "--data", awkward_dir]
+    assert [main(importing), main(importing)] == [0, 2]
+    assert repeated_keys(root, "imported") == repeated_keys(awkward_dir, "original") > 0
+    assert main(["repair", "duplicates", "--warehouse", root]) == 0
+    assert repeated_keys(root, "repaired") == 0
 
 
 def test_the_help_lists_every_job(capsys):

@@ -8,6 +8,8 @@ from obsflow.operators.days import has_temperatures
 from obsflow.schemas import KEY, MEASURES, READING
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse import derived, other_loads, repairs
+from obsflow.warehouse.ingest import ingest_responses
+from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.records import record_checks
 from tests.support import assert_same_rows, column, observation, observations, tuples
 
@@ -37,6 +39,16 @@ def assert_traceable(warehouse, rows):
     assert column(rows, "batch_id") == column(warehouse.runs.read(), "batch_id") != []
 
 
+def test_a_rebuild_from_the_raw_layer_equals_what_the_ingests_loaded(spark, warehouse, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    for part in ("request_id < 0", "request_id >= 0"):
+        ingest_responses(warehouse, data.responses.where(part), data.cities, data.codes)
+    rebuilt = repairs.rebuild(Warehouse.in_scratch(spark), warehouse.raw_events.read(), data.codes)
+    loaded = tuples(curated(warehouse).select(*READING, "batch_id"))
+    assert loaded
+    assert_same_rows(tuples(rebuilt.drop("raw_event_id")), loaded)
+
+
 def test_the_null_repair_keeps_sound_rows_and_does_nothing_twice(filled, data):
     done = repairs.repair_null_temperatures(filled, data.raw_events, data.codes)
     added = rows_added(filled, data.observations.where(has_temperatures()))
