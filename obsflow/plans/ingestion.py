@@ -88,7 +88,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     abandoned = Ingest(Warehouse.in_scratch(spark))
     abandoned.begin(loading.response_runs(data.responses, data.cities), ["request_id"], data.codes)
-    abandoned.load(data.responses)
+    abandoned.load(data.responses, checked=False)
 
     # Only the folder is carried over, as after a crash.
     warehouse = Warehouse(spark, abandoned.warehouse.root)

@@ -3,8 +3,9 @@
 Every response is a run with its own batch id. An ingest has three steps:
 
 1. ``begin`` decides every run's turn and outcome, and writes them to the journal.
-2. ``load`` opens the runs in the ledger, keeps their raw bodies and adds the new observations.
-3. ``finish`` records the quality results and the final statuses.
+2. ``load`` opens the runs in the ledger, keeps their raw bodies, adds the new observations and
+   records their quality results.
+3. ``finish`` records the final statuses.
 
 The later steps only copy from the journal, and each write is a load under the ingest's name that
 is skipped if it exists. So an ingest that stopped anywhere can be resumed with the same ids.
@@ -88,22 +89,26 @@ class Ingest:
             note = {**stock.result(), "one_run_each": list(order) == ["request_id"]}
             warehouse.journal.append(decided.withColumns(entry), self.name, note)
 
-    def load(self, responses: DataFrame | None = None) -> None:
-        """Open the runs in the ledger, keep their raw bodies and add the new observations."""
-        concurrently(
-            self.warehouse.spark,
-            partial(self._keep_bodies, self._gate, responses),
-            partial(self._add_observations, self._gate),
-            self._open_ledger,
-        )
+    def load(self, responses: DataFrame | None = None, *, checked: bool = True) -> None:
+        """Open the runs in the ledger, keep their raw bodies, add the observations and check them.
+
+        Unless ``checked``, the quality results are left to ``finish``.
+        """
+        gate = self._gate
+
+        def add_and_check() -> None:
+            self._add_observations(gate)
+            if checked:
+                self._record_quality(gate)
+
+        keep_bodies = partial(self._keep_bodies, gate, responses)
+        concurrently(self.warehouse.spark, keep_bodies, add_and_check, self._open_ledger)
 
     def finish(self) -> None:
-        """Record the quality results of the loading runs and every run's final status."""
-        concurrently(
-            self.warehouse.spark,
-            partial(self._record_quality, self._gate),
-            partial(self._close_ledger, self._gate),
-        )
+        """Give every run its final status. This is the last write, and marks the ingest done."""
+        if not self.warehouse.quality_results.has(self.name):
+            self._record_quality(self._gate)
+        self._close_ledger(self._gate)
 
     def complete(self, responses: DataFrame | None = None) -> "Ingest":
         self.load(responses)

@@ -93,11 +93,9 @@ class Warehouse:
         return span.restrict(self.observations.read(span.periods))
 
     def unfinished_ingest(self) -> str | None:
-        """The name of the ingest that began but didn't make its last writes, if there is one."""
-        for name in self.journal.loads()[-1:]:
-            if not (self.quality_results.has(name) and self.runs.has(closing_load(name))):
-                return name
-        return None
+        """The name of the ingest that began but never closed its runs, if there is one."""
+        begun = self.journal.loads()
+        return begun[-1] if begun and not self.runs.has(closing_load(begun[-1])) else None
 
     def require_idle(self) -> None:
         name = self.unfinished_ingest()

@@ -166,6 +166,7 @@ def test_a_stop_in_any_write_can_be_resumed(spark, warehouse, monkeypatch, table
         patch.setattr(Table, "_write_files", write_then_stop)
         ingest_responses(warehouse, landed, cities(spark, "Ash"), name="night")
     batch_ids = column(warehouse.journal.read(), "batch_id", "request_id")
+    assert set(column(warehouse.runs.read(), "status")) <= {"RUNNING"}
     with pytest.raises(UnfinishedIngest):
         ingest(warehouse, body())
     with pytest.raises(UnfinishedIngest):
