@@ -156,8 +156,7 @@ def test_instalments_are_bounded_and_written_with_adaptive_execution(spark, tmp_
     def note_plan(changes, name):
         plans.append((name, "AdaptiveSparkPlan" in final_plan(changes.distinct())))
 
-    table = Table(spark, str(tmp_path / "counts"), "city string")
-    process_available(rows.groupBy("city").count(), table, note_plan, "update")
+    process_available(rows.groupBy("city").count(), str(tmp_path / "counts"), note_plan, "update")
     assert plans == [("instalment-0", True), ("instalment-1", True)]
 
 
