@@ -35,11 +35,12 @@ def hourly_health(requests: DataFrame) -> DataFrame:
     )
 
 
-def outages(hours: DataFrame, failure_share: float = 0.5, min_failures: int = 3) -> DataFrame:
+def outages(hours: DataFrame, failure_share: float = 0.5) -> DataFrame:
     """Merge a source's consecutive bad hours of ``hourly_health`` into outages.
 
     An hour is bad if at least ``failure_share`` of its requests brought no JSON. Hours without
     requests neither end an outage nor count in it. ``recovered_at`` is the next good hour.
+    Every outage is listed, even one of a single request.
     """
     failures = F.col("fetch_failures") + F.col("invalid_bodies")
     is_bad = failures >= failure_share * F.col("request_count")
@@ -59,6 +60,5 @@ def outages(hours: DataFrame, failure_share: float = 0.5, min_failures: int = 3)
             F.sum("request_count").alias("request_count"),
             F.sum(failures).alias("failed_requests"),
         )
-        .where(F.col("failed_requests") >= min_failures)
         .drop("good_hours_before")
     )

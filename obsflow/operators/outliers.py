@@ -10,7 +10,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.operators.days import dated
@@ -71,31 +71,36 @@ def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
 
 
 def _measure_kept(histogram: DataFrame, state: DataFrame) -> DataFrame:
-    """The figures of each group's values from ``low`` to ``high``, and whether any must go."""
-    value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
-    # Squares are taken around the last mean, which keeps their sum precise.
-    shift = F.sum(weight * (value - centre)) / F.sum(weight)
-    variance = F.sum(weight * (value - centre) ** 2) / F.sum(weight) - shift**2
+    """The figures of each group's values from ``low`` to ``high``, and whether any must go.
+
+    As within a task, the mean is taken first and the deviations from it in a second pass. A sum
+    of squares around any other centre would lose its precision after a huge value was removed.
+    """
+    value, weight = F.col("value"), F.col("weight")
     mean, least, greatest, reach = map(F.col, ("mean_high_f", "min_high_f", "max_high_f", "reach"))
-    is_spread = (least < greatest) & (reach > 0) & ~F.isnan(reach)
-    return (
-        join_lookup(histogram, state, _GROUP, "inner")
-        .where(value.between(F.col("low"), F.col("high")))
-        .groupBy(*state.columns)
-        .agg(
-            F.sum(weight).alias("kept_count"),
-            (F.col("size") - F.sum(weight)).alias("removed_count"),
-            (centre + shift).alias("mean_high_f"),
-            F.min(value).alias("min_high_f"),
-            F.max(value).alias("max_high_f"),
-            (_DEVIATIONS * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("reach"),
-        )
-        .withColumn("removes", is_spread & ((least < mean - reach) | (greatest > mean + reach)))
+
+    def over_kept(groups: DataFrame, *figures: Column) -> DataFrame:
+        kept = value.between(F.col("low"), F.col("high"))
+        bars = join_lookup(histogram, groups, _GROUP, "inner").where(kept)
+        return bars.groupBy(*groups.columns).agg(*figures)
+
+    centred = over_kept(
+        state,
+        F.sum(weight).alias("kept_count"),
+        (F.col("size") - F.sum(weight)).alias("removed_count"),
+        (F.sum(weight * value) / F.sum(weight)).alias("mean_high_f"),
+        F.min(value).alias("min_high_f"),
+        F.max(value).alias("max_high_f"),
     )
+    variance = F.sum(weight * (value - mean) ** 2) / F.sum(weight)
+    is_spread = (least < greatest) & (reach > 0) & ~F.isnan(reach)
+    removes = is_spread & ((least < mean - reach) | (greatest > mean + reach))
+    measured = over_kept(centred, (_DEVIATIONS * F.sqrt(variance)).alias("reach"))
+    return measured.withColumn("removes", removes)
 
 
 def _clip_in_jobs(histogram: DataFrame, groups: DataFrame) -> DataFrame:
-    """One aggregation per round. What a group still keeps is always a range of its values."""
+    """Two aggregations per round. What a group still keeps is always a range of its values."""
     state, finished = groups.withColumn("rounds", F.lit(0).cast("bigint")), []
     mean, reach = F.col("mean_high_f"), F.col("reach")
     while not state.isEmpty():
@@ -105,7 +110,6 @@ def _clip_in_jobs(histogram: DataFrame, groups: DataFrame) -> DataFrame:
             *_GROUP,
             "size",
             (F.col("rounds") + 1).alias("rounds"),
-            mean.alias("centre"),
             F.greatest("min_high_f", mean - reach).alias("low"),
             F.least("max_high_f", mean + reach).alias("high"),
         )
@@ -125,7 +129,6 @@ def clip_highs(observations: DataFrame, values_per_task: int = 50_000) -> DataFr
         .agg(
             F.count("*").alias("bars"),
             F.sum("weight").alias("size"),
-            F.avg("value").alias("centre"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )

@@ -9,4 +9,4 @@ WITH hours AS (
 )
 SELECT source, min(hour_start) AS first_hour, max(hour_start) AS last_hour, recovered_at,
        sum(request_count)::BIGINT AS request_count, sum(failures)::BIGINT AS failed_requests
-FROM bad GROUP BY source, recovered_at HAVING sum(failures) >= 3
+FROM bad GROUP BY source, recovered_at

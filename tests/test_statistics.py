@@ -8,8 +8,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from obsflow.operators import estimates, models, outliers
+from obsflow.operators.partitioning import stacked
 from obsflow.plans import audits, climate, quality
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
 from obsflow.sources.dataset import Dataset
@@ -129,12 +131,28 @@ def test_clipping_is_the_same_within_tasks_and_across_them(spark, values_per_tas
         "on the limit": [70.1] * 9 + [999.9],
         "just beyond": [70.1] * 10 + [999.9],
         "peeled": [60 + n / 10 for n in range(40)] + [90.0, -400.0, 9e3, 1e6],
+        "huge": [30 + n / 10 for n in range(200)] + [999.9, 1e15],
+        "fill value": [30 + n / 10 for n in range(200)] + [999.9, 9.96921e36],
     }
     rows = [observation(high=high, city=city) for city, values in highs.items() for high in values]
     clipped = outliers.clip_highs(observations(spark, *rows), values_per_task)
     assert_same_rows(tuples(clipped), clipped_exactly(rows))
 
 
+def test_clipping_agrees_on_both_sides_of_the_default_task_size(spark):
+    def highs(count, huge):
+        usual = spark.range(count - 2).select((30 + F.col("id") / 1000).alias(HIGH))
+        place = {"city": F.lit(f"{count} {huge}"), "observation_date": F.lit("2025-11-04")}
+        return usual.union(
+            spark.range(1).select(F.explode(F.lit([999.9, huge])))
+        ).withColumns(place)
+
+    groups = [highs(count, huge) for count in (50_000, 50_001) for huge in (1e15, 9.96921e36)]
+    clipped = outliers.clip_highs(stacked(*groups)).drop("city", "calendar_month")
+    expected = [(2, 49_998, 2, 54.9985, 30.0, 79.997), (2, 49_999, 2, 54.999, 30.0, 79.998)]
+    assert_same_rows(tuples(clipped), expected * 2)
+
+
 def test_seasonal_curves_are_least_squares_fits(spark, data_dir):
     usable = [row for row in dated_rows(data_dir) if plausible(row, HIGH, LOW)]
     expected = []
