@@ -1,15 +1,22 @@
-"""The two operations on JSON of unknown shape that Spark's built-ins can't do without loss.
+"""The operations on JSON of unknown shape that Spark's built-ins can't do without loss.
 
 A variant can't keep 61.0 apart from 61 and rejects repeated member names, so these run as
-Arrow-batched Python functions. They are declared nondeterministic only so that the optimizer
-doesn't call them a second time for a filter on their result.
+Arrow-batched Python functions. They share one reader, which defines what is valid: exactly one
+strict JSON value, nested at most ``MAX_DEPTH`` deep. Of repeated members the last counts.
+
+Some are declared nondeterministic only so that the optimizer doesn't call them a second time for
+a filter on their result.
 """
 
 import json
+import re
 import sys
-from decimal import Context, Decimal, InvalidOperation
+from collections.abc import Callable
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal, InvalidOperation
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,81 +33,163 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_NOT_JSON = (TypeError, ValueError, RecursionError)
+MAX_DEPTH = 5_000
+
+# Well within what Spark's parser takes for a number or a name, and what ``int`` converts.
+_LONGEST_TOKEN = 500
+_NEGATIVE_ZERO = re.compile("-0(?![.eE0-9])")
+# No declared member lies deeper than this.
+_DECLARED_DEPTH = 32
+
+
+class _Verbatim:
+    """Text that is written out as it is, such as a number that no float or int would give back."""
+
+    def __init__(self, text: str):
+        self.text = text
 
 
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _lossless_number(text: str) -> float | Decimal:
+def _integer_as_written(text: str) -> int | _Verbatim:
+    return _Verbatim(text) if text == "-0" or len(text) >= _LONGEST_TOKEN else int(text)
+
+
+def _float_as_written(text: str) -> float | _Verbatim:
+    value = float(text)
+    return value if repr(value) == text else _Verbatim(text)
+
+
+def _canonical_integer(text: str) -> int | _Verbatim:
+    return 0 if text == "-0" else _integer_as_written(text)
+
+
+def _canonical_float(text: str) -> float | _Verbatim:
     """A float if that holds the written value, which it does for up to 15 digits."""
     value = float(text)
     if len(text) <= 16 and "e" not in text and "E" not in text:
         return value
     try:
         exact = Decimal(text)
-    except InvalidOperation as error:
-        raise ValueError(f"{text} is out of range") from error
+    except InvalidOperation:
+        return _Verbatim(text)
     if Decimal(repr(value)) == exact:
         return value
-    return exact.normalize(Context(prec=len(text), Emax=10**17, Emin=-(10**17)))
+    return _Verbatim(f"{exact.normalize(Context(prec=len(text), Emax=MAX_EMAX, Emin=MIN_EMIN)):e}")
+
+
+def _is_deeper(value: Any, depth: int) -> bool:
+    level = [value]
+    for _ in range(depth + 1):
+        containers = [item for item in level if isinstance(item, (dict, list))]
+        if not containers:
+            return False
+        level = [x for c in containers for x in (c.values() if isinstance(c, dict) else c)]
+    return True
+
+
+def _write_piecewise(value: Any) -> str:
+    """What the standard encoder writes with sorted keys, at any depth and with ``_Verbatim``."""
+    pieces, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, dict):
+            brackets, members = "{}", [(f"{json.dumps(key)}: ", item[key]) for key in sorted(item)]
+        elif isinstance(item, list):
+            brackets, members = "[]", [("", member) for member in item]
+        else:
+            pieces.append(item.text if isinstance(item, _Verbatim) else json.dumps(item))
+            continue
+        pieces.append(brackets[0])
+        waiting.append(_Verbatim(brackets[1]))
+        for index, (name, member) in reversed(list(enumerate(members))):
+            waiting += [member, _Verbatim(f", {name}" if index else name)]
+    return "".join(pieces)
+
+
+_encode = json.JSONEncoder(sort_keys=True, check_circular=False).encode
+
+
+def _write(value: Any) -> str:
+    try:
+        return _encode(value)
+    except (TypeError, RecursionError):
+        return _write_piecewise(value)
 
 
-def _write_with_decimals(value) -> str:
-    if isinstance(value, dict):
-        pairs = (f"{json.dumps(key)}: {_write_with_decimals(value[key])}" for key in sorted(value))
-        return "{" + ", ".join(pairs) + "}"
-    if isinstance(value, list):
-        return "[" + ", ".join(map(_write_with_decimals, value)) + "]"
-    return f"{value:e}" if isinstance(value, Decimal) else json.dumps(value)
+def _per_document(
+    convert: Callable[[Any], str | None],
+    read_float: Callable = _float_as_written,
+    read_integer: Callable = _integer_as_written,
+    max_depth: int = MAX_DEPTH,
+) -> Callable[..., Column]:
+    """A function of texts that applies ``convert`` to their values; null for invalid ones."""
 
+    def convert_batch(texts: pa.Array) -> pa.Array:
+        hooks = {"parse_float": read_float, "parse_constant": _reject_constant}
+        plain = json.JSONDecoder(**hooks)
+        careful = json.JSONDecoder(**hooks, parse_int=read_integer)
 
-def _canonical(texts: pa.Array) -> pa.Array:
-    read = json.JSONDecoder(parse_float=_lossless_number, parse_constant=_reject_constant).decode
-    write = json.JSONEncoder(sort_keys=True, check_circular=False).encode
+        def convert_one(text: str) -> str | None:
+            is_plain = len(text) < _LONGEST_TOKEN and not _NEGATIVE_ZERO.search(text)
+            try:
+                value = (plain if is_plain else careful).decode(text)
+            except (ValueError, RecursionError):
+                return None
+            is_too_deep = len(text) > 2 * max_depth and _is_deeper(value, max_depth)
+            return None if is_too_deep else convert(value)
 
-    def convert(text: str | None) -> str | None:
-        try:
-            value = read(text)
-        except _NOT_JSON:
-            return None
-        try:
-            return write(value)
-        except TypeError:
-            return _write_with_decimals(value)
+        converted = pa.array(map(convert_one, texts.drop_null().to_pylist()), pa.string())
+        return pc.replace_with_mask(pa.nulls(len(texts), pa.string()), texts.is_valid(), converted)
 
-    return pa.array(map(convert, texts.to_pylist()), pa.string())
+    return F.arrow_udf(convert_batch, "string")
 
 
 def canonical_json(text: Column | str) -> Column:
     """One spelling per JSON value, with keys sorted at every depth; null if it isn't JSON."""
-    return F.arrow_udf(_canonical, "string").asNondeterministic()(text)
-
-
-def _shape(texts: pa.Array) -> pa.Array:
-    read = json.JSONDecoder(parse_constant=_reject_constant).decode
-    written = {}
-
-    def convert(text: str | None) -> str | None:
-        try:
-            body = read(text)
-        except _NOT_JSON:
-            return None
-        if not isinstance(body, dict):
-            return None
-        shown = {(name, _JSON_TYPES[type(value)]) for name, value in body.items()}
-        daily = body.get("daily")
-        for name, value in daily.items() if isinstance(daily, dict) else ():
-            shown.add((f"daily.{name}", _JSON_TYPES[type(value)]))
-            if isinstance(value, list) and value:
-                shown.add((f"daily.{name}[0]", _JSON_TYPES[type(value[0])]))
-        shape = frozenset(shown)
-        if shape not in written:
-            written[shape] = json.dumps(sorted(shape))
-        return written[shape]
-
-    return pa.array(map(convert, texts.to_pylist()), pa.string())
+    return _per_document(_write, _canonical_float, _canonical_integer).asNondeterministic()(text)
+
+
+def sorted_json(text: Column | str) -> Column:
+    """Like ``canonical_json``, but every number stays as it was written."""
+    return _per_document(_write)(text)
+
+
+def _within_limits(value: Any, levels: int = _DECLARED_DEPTH) -> Any:
+    if isinstance(value, dict):
+        names = [name for name in value if levels and len(name) < _LONGEST_TOKEN]
+        return {name: _within_limits(value[name], levels - 1) for name in names}
+    if isinstance(value, list):
+        return [_within_limits(item, levels - 1) for item in value if levels]
+    is_long = isinstance(value, _Verbatim) and len(value.text) >= _LONGEST_TOKEN
+    return value.text if is_long else value
+
+
+def simplified_json(text: Column | str, max_depth: int = MAX_DEPTH) -> Column:
+    """A text in which Spark's parser finds the members that this reader does; null if invalid.
+
+    Names are unescaped and not repeated, very long numbers are quoted, and what lies deeper than
+    any declared member is left out.
+    """
+
+    def simplify(value: Any) -> str:
+        return _write(_within_limits(value))
+
+    return _per_document(simplify, max_depth=max_depth)(text)
+
+
+def _shape(body: Any) -> str | None:
+    if not isinstance(body, dict):
+        return None
+    shown = {(name, _JSON_TYPES[type(value)]) for name, value in body.items()}
+    daily = body.get("daily")
+    for name, value in daily.items() if isinstance(daily, dict) else ():
+        shown.add((f"daily.{name}", _JSON_TYPES[type(value)]))
+        if isinstance(value, list) and value:
+            shown.add((f"daily.{name}[0]", _JSON_TYPES[type(value[0])]))
+    return json.dumps(sorted(shown))
 
 
 def body_shape(text: Column | str) -> Column:
@@ -108,4 +197,4 @@ def body_shape(text: Column | str) -> Column:
 
     Paths are the top-level members, the members of ``daily`` and their first elements.
     """
-    return F.arrow_udf(_shape, "string").asNondeterministic()(text)
+    return _per_document(_shape, float, float).asNondeterministic()(text)

@@ -1,9 +1,13 @@
 """Strict JSON parsing with Spark's built-in parser.
 
 ``from_json`` on its own ignores whatever follows the first value, and it can't tell broken text
-from a value of an unexpected type. Here the text is parsed as the first of two list items. The
-second holds a checksum of the text, and is found in its place only if the text was exactly one
-JSON value.
+from a value of an unexpected type. Here the text is parsed as the middle one of three list items.
+The others hold a checksum of the text, and both are found in their places only if the text was
+exactly one JSON value.
+
+That settles all ordinary texts within the JVM. Spark's parser also refuses valid ones that are
+nested deeply or hold very long numbers, so the few that it objects to are passed to the reader of
+``json_documents``, which has the last word.
 """
 
 from functools import cache
@@ -11,7 +15,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import is_true
+from obsflow.functions import all_of, is_true
+from obsflow.functions.json_documents import MAX_DEPTH, simplified_json
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -24,39 +29,40 @@ _EXACT_DOUBLES = 1e15
 
 
 @cache
-def _parsing_steps(column: str, members: str) -> dict[str, Column]:
+def _parsing_steps(column: str, members: str, max_depth: int) -> list[dict[str, Column]]:
     text, checksum = F.col(column), F.xxhash64(column)
-    closing = F.concat(F.lit('{"_checksum":'), checksum.cast("string"), F.lit("}"))
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(","), closing, F.lit("]}"))
-
-    def parse(item_type: str) -> Column:
-        return F.from_json(enclosed, f"items array<{item_type}>, flawed string", _STRICT)
-
-    def is_second_and_last(items: Column, expected: Column) -> Column:
-        return (F.size(items) == 2) & (F.get(items, 1) == expected)
-
-    # Only the few texts that don't fit the declared types are parsed again, as plain items.
-    untyped = parse("string")
-    is_json = F.when(
-        F.isnull("_typed.flawed"), is_second_and_last(F.col("_typed.items._checksum"), checksum)
-    ).when(untyped["flawed"].isNull(), is_second_and_last(untyped["items"], closing))
-    return {
-        "_typed": parse(f"struct<{members}, _checksum bigint>"),
-        "is_json": is_true(is_json),
-        "json": F.when(F.col("is_json"), F.get("_typed.items", 0)),
-    }
-
-
-def with_json(rows: DataFrame, column: str, members: str) -> DataFrame:
+    guard = F.concat(F.lit('{"_checksum":'), checksum.cast("string"), F.lit("}"))
+    items = F.concat(guard, F.lit(","), text, F.lit(","), guard)
+    enclosed = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    schema = f"items array<struct<{members}, _checksum bigint>>, flawed string"
+    found, simplified = F.col("_typed.items._checksum"), F.col("_simplified")
+    is_enclosed = all_of([F.size(found) == 3, *[F.get(found, end) == checksum for end in (0, 2)]])
+    escapes_letter = text.contains(r"\u00") & text.rlike(r"\\u00[5-7]")
+    is_doubtful = F.col("_is_doubtful")
+    as_parsed = F.get("_typed.items", 1).dropFields("_checksum")
+    reparsed = F.when(simplified.startswith("{"), F.from_json(simplified, members))
+    return [
+        {"_typed": F.from_json(enclosed, schema, _STRICT)},
+        {"_is_doubtful": F.isnotnull("_typed.flawed") | escapes_letter},
+        {"_simplified": simplified_json(F.when(is_doubtful, text), max_depth)},
+        {
+            "is_json": F.when(is_doubtful, simplified.isNotNull()).otherwise(is_true(is_enclosed)),
+            "json": F.when(is_doubtful, reparsed).when(is_enclosed, as_parsed),
+            "json_text": F.coalesce(simplified, text),
+        },
+    ]
+
+
+def with_json(rows: DataFrame, column: str, members: str, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Add ``is_json`` and ``json``, a struct of the declared members of the text in ``column``.
 
     ``json`` is null unless the text is a valid JSON object. A member of another type than
-    declared is null and doesn't spoil the others. Select what is needed with ``computed_once``
-    before filtering on it.
+    declared is null and doesn't spoil the others. ``json_text`` is the text to use for parsing it
+    again. Select what is needed with ``computed_once`` before filtering on it.
     """
-    for name, step in _parsing_steps(column, members).items():
-        rows = rows.withColumn(name, step)
-    return rows.drop("_typed")
+    for step in _parsing_steps(column, members, max_depth):
+        rows = rows.withColumns(step)
+    return rows.drop("_typed", "_is_doubtful", "_simplified")
 
 
 def number(element: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import ColumnOrName, all_of, any_of, computed_once, first_match, is_true
+from obsflow.functions.json_documents import MAX_DEPTH
 from obsflow.functions.json_text import number, text_only, whole_number, with_json
 from obsflow.operators.partitioning import spread
 from obsflow.schemas import HIGH, LOW, PRECIPITATION
@@ -50,22 +51,35 @@ def _reread_first(text: ColumnOrName, path: str, name: str, element_type: str) -
     return F.get(reduce(getitem, [*path.split("."), name], parsed), 0)
 
 
+def _with_arrays(rows: DataFrame, column: str, path: str, time: str) -> DataFrame:
+    """A wrapper around a body doesn't count towards the body's depth."""
+    members = _nested(path, time, _MEASURES_AS_TEXT)
+    return with_json(spread(rows), column, members, MAX_DEPTH + path.count("."))
+
+
 def with_dates(rows: DataFrame, column: str, path: str = "daily", *members: str) -> DataFrame:
     """``with_json`` for readers that need only ``first_date`` and some top-level ``members``."""
     return with_json(rows, column, ", ".join([_nested(path, _TIME_AS_TEXT), *members]))
 
 
-def first_date(column: str, path: str = "daily") -> Column:
-    """The first element of the dates that were parsed from ``column``, if it is a text."""
+def first_date(path: str = "daily") -> Column:
+    """The first element of the dates that ``with_json`` parsed, if it is a text."""
     text = F.get(f"json.{path}.{TIME}", 0)
     # No other JSON value than a text can begin like a date.
     is_clear = text.isNull() | text.rlike("^[0-9]{4}-")
-    return F.when(is_clear, text).otherwise(text_only(_reread_first(column, path, TIME, "variant")))
+    reread = text_only(_reread_first("json_text", path, TIME, "variant"))
+    return F.when(is_clear, text).otherwise(reread)
+
 
+def may_be_respelled(code: Column) -> Column:
+    """Whether the text may have a parsed code in another spelling, as with 7.50 and -0."""
+    may_have_sign = (code == "0") & F.col("json_text").rlike(r"\[\s*-0")
+    return code.contains(".") | code.contains("E") | may_have_sign
 
-def first_code_as_written(column: str, path: str = "daily") -> Column:
-    """The first code of the JSON in ``column``. It is quoted before parsing, so 7.50 stays 7.50."""
-    quoted = F.regexp_replace(column, _UNQUOTED_FIRST_CODE, '$1"$2"')
+
+def first_code_as_written(path: str = "daily") -> Column:
+    """The first code, which is quoted and parsed again so that it keeps its spelling."""
+    quoted = F.regexp_replace("json_text", _UNQUOTED_FIRST_CODE, '$1"$2"')
     return _reread_first(quoted, path, CODE, "string")
 
 
@@ -74,10 +88,9 @@ def _first_elements(column: str, path: str) -> dict[str, Column]:
     """Whether each array ``has`` a first element, and that ``element`` as text."""
     arrays = {name: f"json.{path}.{name}" for name in ARRAYS}
     elements = {name: F.get(arrays[name], 0) for name in MEASURE_ARRAYS}
-    elements[TIME] = first_date(column, path)
+    elements[TIME] = first_date(path)
     code = elements[CODE]
-    may_be_respelled = code.contains(".") | code.contains("E")
-    elements[CODE] = F.when(may_be_respelled, first_code_as_written(column, path)).otherwise(code)
+    elements[CODE] = F.when(may_be_respelled(code), first_code_as_written(path)).otherwise(code)
     return {
         "has_body": F.isnotnull(column),
         "has_daily": F.isnotnull(f"json.{path}"),
@@ -148,47 +161,72 @@ def with_first_day(rows: DataFrame, column: str, wrapped: bool = False) -> DataF
     kept = [name for name in rows.columns if name != column]
     path = "payload.daily" if wrapped else "daily"
     return (
-        with_json(spread(rows), column, _nested(path, _TIME_AS_TEXT, _MEASURES_AS_TEXT))
+        _with_arrays(rows, column, path, _TIME_AS_TEXT)
         .withColumns(_first_elements(column, path))
         .withColumns(_numbers())
         .select(*kept, computed_once(*_reading(), *_verdict()))
     )
 
 
-def _with_archive_verdict(archive: DataFrame) -> DataFrame:
-    arrays = {name: F.col(f"json.daily.{name}") for name in ARRAYS}
+def with_archive_verdict(rows: DataFrame, column: str, wrapped: bool = False) -> DataFrame:
+    """Replace a column of archive bodies by ``daily``, ``is_json``, ``problem`` and ``field``.
+
+    A body has no problem if its five arrays are present and equally long.
+    """
+    path = "payload.daily" if wrapped else "daily"
+    arrays = {name: F.col(f"json.{path}.{name}") for name in ARRAYS}
     days = F.size(arrays[TIME])
     flaws = [
-        (F.isnull("response_text"), "fetch_failed", None),
+        (F.isnull(column), "fetch_failed", None),
         (~F.col("is_json"), "invalid_json", None),
-        (F.isnull("json.daily"), "no_daily", None),
+        (F.isnull(f"json.{path}"), "no_daily", None),
         *[(arrays[name].isNull(), "missing_array", name) for name in ARRAYS],
         *[(F.size(arrays[name]) != days, "uneven_arrays", name) for name in MEASURE_ARRAYS],
     ]
     verdict = computed_once(
-        "json.daily",
+        f"json.{path}",
+        "is_json",
         first_match((holds, problem) for holds, problem, _ in flaws).alias("problem"),
         first_match((holds, array) for holds, _, array in flaws).alias("field"),
     )
-    kept = ["response_id", "city", "source"]
-    answers = spread(archive.select(*kept, "response_text"))
-    members = _nested("daily", _TIME_AS_VARIANT, _MEASURES_AS_TEXT)
-    return with_json(answers, "response_text", members).select(*kept, verdict)
+    kept = [name for name in rows.columns if name != column]
+    return _with_arrays(rows, column, path, _TIME_AS_VARIANT).select(*kept, verdict)
 
 
-def archive_days(archive: DataFrame) -> DataFrame:
-    """One row per array position of each answer whose five arrays are present and equally long."""
+def with_every_day(rows: DataFrame, column: str, wrapped: bool = False) -> DataFrame:
+    """A row per array ``position`` of the bodies without a problem, see ``with_archive_verdict``.
+
+    A day ``is_loadable`` by the same rule as the first day of a response.
+    """
+    kept = [name for name in rows.columns if name != column]
     days = F.arrays_zip(*[F.col(f"daily.{name}").alias(f"element_{name}") for name in ARRAYS])
+    is_loadable = all_of(
+        [
+            F.isnotnull(f"element_{TIME}"),
+            *[F.isnotnull(f"number_{name}") for name in TEMPERATURE_ARRAYS],
+            *[F.isnotnull(f"number_{name}") | F.isnull(f"element_{name}") for name in (RAIN, CODE)],
+        ]
+    )
     return (
-        _with_archive_verdict(archive)
+        with_archive_verdict(rows, column, wrapped)
         .where(F.isnull("problem"))
-        .select("response_id", "city", "source", F.posexplode(days).alias("position", "day"))
-        .select("response_id", "position", "city", "source", "day.*")
+        .select(*kept, F.posexplode(days).alias("position", "day"))
+        .select(*kept, "position", "day.*")
         .withColumns({f"element_{TIME}": text_only(F.col(f"element_{TIME}")), **_numbers()})
-        .select("response_id", "position", "city", "source", *_reading())
+        .select(*kept, "position", *_reading(), is_loadable.alias("is_loadable"))
     )
 
 
+def _archive_bodies(archive: DataFrame) -> DataFrame:
+    return archive.select("response_id", "city", "source", "response_text")
+
+
+def archive_days(archive: DataFrame) -> DataFrame:
+    """``with_every_day`` for the archive's answers."""
+    return with_every_day(_archive_bodies(archive), "response_text")
+
+
 def rejected_archive_responses(archive: DataFrame) -> DataFrame:
     """The answers that ``archive_days`` leaves out, each with the reason."""
-    return _with_archive_verdict(archive).where(F.isnotnull("problem")).drop("daily")
+    judged = with_archive_verdict(_archive_bodies(archive), "response_text")
+    return judged.where(F.isnotnull("problem")).drop("daily", "is_json")

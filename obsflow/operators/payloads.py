@@ -12,7 +12,13 @@ from obsflow.functions.dates import real_date
 from obsflow.functions.json_documents import body_shape, canonical_json
 from obsflow.functions.json_text import whole_number, with_json
 from obsflow.operators import loading
-from obsflow.operators.bodies import CODE, first_code_as_written, first_date, with_dates
+from obsflow.operators.bodies import (
+    CODE,
+    first_code_as_written,
+    first_date,
+    may_be_respelled,
+    with_dates,
+)
 from obsflow.operators.days import has_temperatures
 from obsflow.operators.partitioning import join_lookup, spread
 from obsflow.schemas import HIGH, KEY, MEASURES
@@ -44,9 +50,9 @@ def code_usage(responses: DataFrame, codes: DataFrame) -> DataFrame:
     code = F.get(array, 0)
     kind = F.coalesce(F.schema_of_variant(code), F.lit("VOID"))
     has_decimals = (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    spelling = F.when(kind == "BIGINT", code.cast("string")).when(
-        has_decimals, first_code_as_written("response_text")
-    )
+    whole = F.when(kind == "BIGINT", code.cast("string"))
+    is_unclear = has_decimals | may_be_respelled(whole)
+    spelling = F.when(is_unclear, first_code_as_written()).otherwise(whole)
     counts = (F.size(array) > 0) & (kind.isin("VOID", "BIGINT") | has_decimals)
     text = F.col("code_text")
     spellings = (
@@ -115,7 +121,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def date_mismatches(responses: DataFrame) -> DataFrame:
     """The requests whose body is dated differently from what was asked for."""
     asked = loading.REQUESTED_DAY
-    answered = first_date("response_text").alias("observation_date")
+    answered = first_date().alias("observation_date")
     return (
         with_dates(_bodies(responses, *asked), "response_text")
         .select("request_id", *asked, computed_once(answered))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import bodies, payloads
 from obsflow.scratch import materialize
+from obsflow.schemas import KEY, MEASURES
 from obsflow.sources.dataset import Dataset
 
 
@@ -53,7 +54,7 @@ def archive_payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Dataset(spark, data_dir).archive
     rejected = materialize(bodies.rejected_archive_responses(archive), "rejected-archive")
     rejected.createOrReplaceTempView("rejected_archive_responses")
-    return bodies.archive_days(archive).drop("code_text")
+    return bodies.archive_days(archive).select("response_id", "position", *KEY, *MEASURES)
 
 
 def archive_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

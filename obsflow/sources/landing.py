@@ -38,7 +38,7 @@ def scan_payload_lines(spark: SparkSession, folder: str, rejects_folder: str) ->
     Corrupt lines are kept verbatim in ``rejects_folder``.
     """
     lines = with_dates(spark.read.text(folder), "value", "payload.daily", "request_id bigint")
-    day = first_date("value", "payload.daily")
+    day = first_date("payload.daily")
     status = F.when(~F.col("is_json"), "corrupt").when(day.isNull(), "no_data").otherwise("ok")
     parsed = lines.select(
         "value", "json.request_id", status.alias("line_status"), day.alias("observation_date")
