@@ -6,10 +6,11 @@ small numbers with an exponent, so records are formatted with expressions and wr
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -20,14 +21,15 @@ from obsflow.operators.partitioning import spread
 from obsflow.session import concurrently
 from obsflow.sources import files
 
-# Records may span lines, so a file can't be split among readers. This keeps files small instead.
-RECORDS_PER_FILE = 250_000
+# Records may span lines, so a file can't be split among readers. This bounds it instead.
+FILE_BYTES = 256 << 20
 LINE_END = "\r\n"
 
 _FORMATS = {"string": csv_field, "double": plain_decimal, "timestamp": stamp_time}
-_RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 # The lower 33 bits of a monotonically increasing id count the rows of a task.
 _ROWS_PER_TASK = 1 << 33
+_MEASURED_RECORDS = 1_000
+_RENAMING_THREADS = 16
 
 
 def _field(name: str, kind: str) -> Column:
@@ -35,14 +37,37 @@ def _field(name: str, kind: str) -> Column:
     return F.coalesce(text, F.lit("")).alias(name)
 
 
+def _records(rows: DataFrame) -> DataFrame:
+    fields = rows.select(*[_field(name, kind) for name, kind in rows.dtypes])
+    return fields.select(F.concat_ws(",", *rows.columns).alias("value"))
+
+
+def records_in(rows: DataFrame, file_bytes: int) -> int:
+    """About how many records of ``rows`` fill a file, going by the first ones."""
+    sizes = _records(rows).select(F.octet_length("value")).take(_MEASURED_RECORDS)
+    measured_bytes = sum(size + len(LINE_END) for (size,) in sizes)
+    return max(1, file_bytes * len(sizes) // max(measured_bytes, 1))
+
+
+def _name_as_csv(spark: SparkSession, folder: str) -> None:
+    """Spark's text writer has no other extension than .txt."""
+
+    def rename(part: str) -> None:
+        files.rename(spark, f"{folder}/{part}", f"{folder}/{part.removesuffix('.txt')}.csv")
+
+    parts = [name for name in files.names_in(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, parts))
+
+
 def _write_files(rows: DataFrame, folder: str, records_per_file: int) -> int:
     header = ",".join(rows.columns)
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % records_per_file == 0
     opening = F.when(starts_file, header + LINE_END).otherwise("")
     written = Observation()
     (
-        rows.select(*[_field(name, kind) for name, kind in rows.dtypes])
-        .select(F.concat(opening, F.concat_ws(",", *rows.columns)).alias("value"))
+        _records(rows)
+        .select(F.concat(opening, "value").alias("value"))
         .observe(written, F.count("*").alias("records"))
         .write.option("maxRecordsPerFile", records_per_file)
         .text(folder, lineSep=LINE_END)
@@ -50,23 +75,23 @@ def _write_files(rows: DataFrame, folder: str, records_per_file: int) -> int:
     return written.get["records"]
 
 
-def write_csv(
-    rows: DataFrame, folder: str, name: str, records_per_file: int = RECORDS_PER_FILE
-) -> int:
+def write_csv(rows: DataFrame, folder: str, name: str, records_per_file: int | None = None) -> int:
     """Make ``rows`` the export ``name`` below ``folder``, and return their number.
 
     The files keep the order of the rows when they are taken by name. They replace an earlier
-    export only once all of them are written, and that one is kept in ``_previous``.
+    export only once all of them are written, and that one is kept in ``_previous``. Without
+    ``records_per_file``, a file takes about ``FILE_BYTES`` at most.
     """
     spark, target = rows.sparkSession, f"{folder}/{name}"
     if any(not entry.startswith(("part-", "_", ".")) for entry in files.names_in(spark, target)):
         raise FileExistsError(f"{target} holds something other than an export.")
     attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staged = f"{folder}/_staging/{attempt}"
-    row_count = _write_files(rows, staged, records_per_file)
+    row_count = _write_files(rows, staged, records_per_file or records_in(rows, FILE_BYTES))
     if not row_count:
         header = spark.range(1, numPartitions=1).select(F.lit(",".join(rows.columns)))
         header.write.mode("append").text(staged, lineSep=LINE_END)
+    _name_as_csv(spark, staged)
     if files.exists(spark, target):
         files.make_folder(spark, f"{folder}/_previous")
         files.rename(spark, target, f"{folder}/_previous/{attempt}")
@@ -74,28 +99,35 @@ def write_csv(
     return row_count
 
 
-def export_observations(observations: DataFrame, folder: str) -> int:
+def _curated_columns(observations: DataFrame) -> DataFrame:
+    return observations.select(*schemas.column_names(schemas.OBSERVATIONS))
+
+
+def export_observations(observations: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> int:
     """Export the ten columns of the curated table, and return its row count."""
-    rows = spread(observations.select(*schemas.column_names(schemas.OBSERVATIONS)))
-    return write_csv(rows, folder, "weather_observations")
+    rows = _curated_columns(observations)
+    return write_csv(spread(rows), folder, "weather_observations", records_in(rows, file_bytes))
 
 
-def export_tables(observations: DataFrame, folder: str) -> dict[str, int]:
+def export_tables(
+    observations: DataFrame, folder: str, file_bytes: int = FILE_BYTES
+) -> dict[str, int]:
     """Export the curated table and the two summaries below ``folder``; return their row counts."""
-    summaries = {
-        "monthly_weather_summary": views.monthly_summary(observations).orderBy(*views.CITY_MONTH),
-        "city_weather_dimension": views.city_dimension(observations),
+    rows = _curated_columns(observations)
+    tables = {
+        "weather_observations": spread(rows),
+        "monthly_weather_summary": views.monthly_summary(rows).orderBy(*views.CITY_MONTH),
+        "city_weather_dimension": views.city_dimension(rows),
     }
-    exports = {
-        "weather_observations": partial(export_observations, observations, folder),
-        **{name: partial(write_csv, rows, folder, name) for name, rows in summaries.items()},
-    }
-    return dict(zip(exports, concurrently(observations.sparkSession, *exports.values())))
+    # The summaries' records are shorter, and measuring them would compute them twice.
+    records = records_in(rows, file_bytes)
+    exports = [partial(write_csv, table, folder, name, records) for name, table in tables.items()]
+    return dict(zip(tables, concurrently(rows.sparkSession, *exports)))
 
 
 def read_header(spark: SparkSession, export: str) -> str:
     """The header line of the export in this folder."""
-    parts = [name for name in files.names_in(spark, export) if name.startswith("part-")]
+    parts = (name for name in files.each_name(spark, export) if name.startswith("part-"))
     return next(filter(None, (files.first_line(spark, f"{export}/{name}") for name in parts)))
 
 
@@ -109,8 +141,28 @@ def read_csv(spark: SparkSession, export: str) -> DataFrame:
     return rows.withColumn(names[-1], F.rtrim(names[-1], F.lit("\r"))).fillna("")
 
 
+def _joined_within_quotes(lines: DataFrame, quotes: Column) -> DataFrame:
+    """Put the lines of each record together. One begins after an even number of quotes."""
+    in_file = Window.partitionBy("file").orderBy("place")
+    begins = (F.sum(quotes).over(in_file) - quotes) % 2 == 0
+    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
+    return (
+        lines.withColumn("begins", begins)
+        .withColumn("record", F.count_if("begins").over(in_file))
+        .groupBy("file", "record")
+        .agg(F.array_join(pieces["line"], LINE_END).alias("line"))
+    )
+
+
 def read_records(spark: SparkSession, export: str) -> DataFrame:
-    """Every record of an export, as the ``line`` that stands in its file."""
-    records = F.regexp_extract_all("value", F.lit(_RECORD), 1)
-    numbered = spark.read.text(export, wholetext=True).select(F.posexplode(records))
-    return numbered.toDF("number", "line").where(F.col("number") > 0).select("line")
+    """Every record of an export other than its headers, as the ``line`` that stands in its file."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(export, lineSep=LINE_END).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("file"),
+        place.alias("place"),
+    )
+    quotes = F.regexp_count("line", F.lit('"'))
+    if not lines.where(F.col("line").contains('"') & (quotes % 2 == 1)).isEmpty():
+        lines = _joined_within_quotes(lines, quotes)
+    return lines.select("line").where(F.col("line") != read_header(spark, export))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
@@ -39,6 +40,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def each_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in any order, listed only as far as they are asked for."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
