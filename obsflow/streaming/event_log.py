@@ -1,20 +1,23 @@
 """What a stream has to remember for good, kept in a table instead of in its state.
 
 When no row is too late, no watermark ever frees a stream's state. A narrow Parquet table holds
-the same for far less, and an instalment reads back only the stretch of time that it concerns.
+the same for far less, and an instalment reads back only the stretches of time that it concerns.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.functions import ColumnOrName
+from obsflow.functions import ColumnOrName, any_of
 from obsflow.functions.dates import utc_month
-from obsflow.operators.partitioning import stacked
 from obsflow.warehouse.table import Table
 
+# Beyond this a filter would grow too long, and the months are read whole.
+_MAX_FILTER_SPANS = 100
+
 
 @dataclass(frozen=True)
 class TimeSpan:
@@ -39,20 +42,26 @@ class EventLog:
         self._second = F.unix_seconds(instant).alias("second")
         self.table = Table(spark, folder, f"{schema}, second bigint", utc_month(instant))
 
-    def add(self, rows: DataFrame, name: str) -> TimeSpan | None:
-        """Append rows as the load ``name``, and return the time they span, if there are any."""
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        """Append rows as the load ``name``, and return them as written."""
         self.table.append(rows.select("*", self._second), name)
-        first, last = self.table.read_load(name).agg(F.min("second"), F.max("second")).first()
-        return None if first is None else TimeSpan(first, last)
+        return self.table.read_load(name).drop("second")
+
+    def spans(self, rows: DataFrame) -> list[TimeSpan]:
+        """The time that rows of the log cover within each month. The calendar bounds the list."""
+        seconds = rows.select(self.table.period.alias("month"), self._second).dropna()
+        bounds = seconds.groupBy("month").agg(F.min("second"), F.max("second")).collect()
+        return [TimeSpan(first, last) for _, first, last in sorted(bounds)]
 
-    def read(self, span: TimeSpan | None = None) -> DataFrame:
-        if span is None:
+    def read(self, spans: Sequence[TimeSpan] | None = None) -> DataFrame:
+        """All rows, or at least those within ``spans``, from the files of their months only."""
+        if spans is None:
             return self.table.read().drop("second")
-        inside = F.col("second").between(span.first, span.last)
-        return self.table.read(span.months()).where(inside).drop("second")
-
-    def replace(self, span: TimeSpan, rows: DataFrame, name: str) -> None:
-        """Put ``rows``, which must lie within ``span``, in place of all that the span held."""
-        outside = ~F.col("second").between(span.first, span.last)
-        kept = self.table.read(span.months()).where(outside)
-        self.table.replace(stacked(kept, rows.select("*", self._second)), name, span.months())
+        rows = self.table.read(sorted({month for span in spans for month in span.months()}))
+        if 0 < len(spans) <= _MAX_FILTER_SPANS:
+            rows = rows.where(any_of(F.col("second").between(s.first, s.last) for s in spans))
+        return rows.drop("second")
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], name: str) -> None:
+        """Put each changed row in place of the one with its key, see ``Table.merge``."""
+        self.table.merge(changes.select("*", self._second), keys, name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.operators.loading import response_runs
+from obsflow.operators.partitioning import join_lookup
 from obsflow.operators.quality import STANDARD_CHECKS, Check
 from obsflow.streaming.instalments import INSTALMENT, Landing, process_available
 from obsflow.warehouse.ingest import Ingest
@@ -28,7 +29,8 @@ def _new_runs(warehouse: Warehouse, responses: DataFrame, cities: DataFrame) ->
     # The journal is sorted by request id, so only the files around the new ids are read.
     first, last = responses.agg(F.min("request_id"), F.max("request_id")).first()
     streamed = warehouse.journal.read().where(F.col("ingest").startswith(INSTALMENT))
-    earlier = streamed.where(F.col("request_id").between(first, last))
+    earlier = streamed.where(F.col("request_id").between(first, last)).select("request_id")
+    earlier = join_lookup(earlier, responses.select("request_id"), ["request_id"], "left_semi")
     # An anti join would be moved below the parsing and shuffle the bodies.
     seen = earlier.groupBy("request_id").agg(F.count("*").alias("earlier_runs"))
     return runs.join(seen, "request_id", "left").where(F.isnull("earlier_runs"))

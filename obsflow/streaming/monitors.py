@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.operators import fetches, loading, quality
 from obsflow.operators.ledger import timely_reports
-from obsflow.operators.partitioning import stacked
+from obsflow.operators.partitioning import join_lookup, stacked
 from obsflow.schemas import KEY
+from obsflow.scratch import materialized
 from obsflow.streaming.event_log import EventLog
 from obsflow.streaming.instalments import Landing, process_available
 from obsflow.warehouse.table import Table
@@ -39,18 +40,42 @@ _RUN_VERDICTS = """
 """
 
 
+def _request_log(spark: SparkSession, folder: str) -> EventLog:
+    return EventLog(spark, f"{folder}/requests", _REQUESTS, "hour_start")
+
+
+def _key_log(spark: SparkSession, folder: str) -> Table:
+    flags = [f"{check.name} boolean" for check in quality.ROW_CHECKS]
+    return Table(spark, f"{folder}/keys", _SEEN_KEYS, loading.period()).with_columns(*flags)
+
+
+def _run_log(spark: SparkSession, folder: str) -> EventLog:
+    return EventLog(spark, f"{folder}/events", _RUN_EVENTS, F.coalesce("started_at", "finished_at"))
+
+
+def logs_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The logs that a monitor keeps in its folder. They gain a load with every instalment."""
+    logs = _request_log(spark, folder).table, _key_log(spark, folder), _run_log(spark, folder).table
+    return [log for log in logs if log.loads()]
+
+
+def _concerned(logged: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+    return join_lookup(logged, arrived.select(*keys).distinct(), keys, "left_semi")
+
+
 def update_fetch_health(spark: SparkSession, landing: Landing, folder: str) -> DataFrame:
     """Requests, failed fetches, broken bodies and null temperatures per source and UTC hour.
 
-    A request may be delivered again at any time, but always with the same hour. So the hours
-    that an instalment spans are counted anew from the log of requests.
+    A request may be delivered again at any time, but always with the same hour. So the sources'
+    hours that an instalment has rows for are counted anew from the log of requests.
     """
-    requests = EventLog(spark, f"{folder}/requests", _REQUESTS, "hour_start")
+    requests, group = _request_log(spark, folder), ["source", "hour_start"]
     health = EventLog(spark, f"{folder}/health", _FETCH_HEALTH, "hour_start")
 
     def write(instalment: DataFrame, name: str) -> None:
-        if span := requests.add(instalment, name):
-            health.replace(span, fetches.hourly_health(requests.read(span)), name)
+        arrived = requests.add(instalment, name)
+        touched = _concerned(requests.read(requests.spans(arrived)), arrived, group)
+        health.merge(fetches.hourly_health(touched), group, name)
 
     process_available(fetches.classify(landing.stream(spark, schemas.RESPONSES)), folder, write)
     return health.read()
@@ -77,17 +102,18 @@ def update_quality_by_source(spark: SparkSession, landing: Landing, folder: str)
     """The five standard checks for each source, written after every instalment.
 
     A key may come again at any time, so every row's key is logged under its month, with the
-    checks that the row breaks. An instalment is compared only with the dates that it spans.
+    checks that the row breaks. An instalment is compared only with the logged rows of its keys.
     """
-    flags = [f"{check.name} boolean" for check in quality.ROW_CHECKS]
-    keys = Table(spark, f"{folder}/keys", _SEEN_KEYS, loading.period()).with_columns(*flags)
+    keys = _key_log(spark, folder)
     results = Table(spark, f"{folder}/results", _SOURCE_RESULTS)
     broken = [quality.violates(check).alias(check.name) for check in quality.ROW_CHECKS]
 
     def write(instalment: DataFrame, name: str) -> None:
         keys.append(instalment.withColumn("instalment", F.lit(name)), name)
-        span = loading.DateSpan.of(instalment)
-        added = _violations_added(span.restrict(keys.read(span.periods)), name)
+        arrived = keys.read_load(name)
+        span = loading.DateSpan.of(arrived)
+        touched = _concerned(span.restrict(keys.read(span.periods)), arrived, KEY)
+        added = _violations_added(touched, name)
         counts = stacked(results.read(), added).groupBy("source", "check_name")
         counts = counts.agg(F.sum("failed_count").alias("failed_count"))
         results.replace(counts.withColumn("status", quality.status(F.col("failed_count"))), name)
@@ -107,21 +133,22 @@ def update_run_timeouts(
     """Each RUNNING run with its earliest report from within the limit, or else ``timed_out``.
 
     A run counts as timed out until such a report arrives, which may be at any time. So runs and
-    reports are logged, and only the runs that an instalment's rows could concern are matched anew.
+    reports are logged, and only the runs that an instalment's rows name are matched anew.
     """
-    instant = F.coalesce("started_at", "finished_at")
-    events = EventLog(spark, f"{folder}/events", _RUN_EVENTS, instant)
+    events = _run_log(spark, folder)
     verdicts = EventLog(spark, f"{folder}/verdicts", _RUN_VERDICTS, "started_at")
     run_columns = ["batch_id", "city", "started_at"]
     report_columns = ["batch_id", "update_id", "status", "finished_at"]
 
     def write(instalment: DataFrame, name: str) -> None:
-        if arrived := events.add(instalment, name):
-            starts = arrived.widened(before=limit_seconds)
-            finishes = starts.widened(after=limit_seconds)
-            open_runs = events.read(starts).select(*run_columns).dropna().distinct()
+        arrived = events.add(instalment, name)
+        starts = [span.widened(before=limit_seconds) for span in events.spans(arrived)]
+        named = _concerned(events.read(starts).dropna(subset=run_columns), arrived, ["batch_id"])
+        with materialized(named.distinct(), "open-runs") as named:
+            finishes = [span.widened(after=limit_seconds) for span in events.spans(named)]
             finished = events.read(finishes).select(*report_columns).dropna()
-            verdicts.replace(starts, timely_reports(open_runs, finished, limit_seconds), name)
+            matched = timely_reports(named.select(*run_columns), finished, limit_seconds)
+            verdicts.merge(matched, ["batch_id"], name)
 
     arriving = stacked(
         runs.stream(spark, schemas.RUNS).where(F.col("status") == "RUNNING").select(*run_columns),

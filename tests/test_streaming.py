@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from obsflow import schemas
+from obsflow.operators import fetches
 from obsflow.streaming import monitors, summaries
 from obsflow.streaming.event_log import TimeSpan
 from obsflow.streaming.ingest import ingest_landed
@@ -121,6 +122,33 @@ def test_a_redelivered_request_counts_once_in_its_own_hour(spark, tmp_path):
     ]
 
 
+def test_a_year_late_row_recomputes_only_its_own_hour(spark, tmp_path, monkeypatch):
+    inbox, folder, counted = Inbox(
+        tmp_path / "landed", schemas.RESPONSES
+    ), str(tmp_path / "job"), []
+    count_hours = fetches.hourly_health
+
+    def noting_requests(requests):
+        counted.append(column(requests, "request_id"))
+        return count_hours(requests)
+
+    def request(request_id, days_ago, source="vane"):
+        return response(request_id, None, source=source, requested_at=NOON - timedelta(days_ago))
+
+    monkeypatch.setattr(fetches, "hourly_health", noting_requests)
+    inbox.deliver(request(1, 365), request(2, 365, "other"), request(3, 364), request(4, 100))
+    before = monitors.update_fetch_health(spark, inbox.landing, folder).inputFiles()
+    (log,) = monitors.logs_in(spark, folder)
+    log.compact()
+    inbox.deliver(request(5, 365), request(6, 0))
+    hours = monitors.update_fetch_health(spark, inbox.landing, folder)
+    assert counted == [[1, 2, 3, 4], [1, 5, 6]]
+    assert column(hours, "request_count", "hour_start", "source") == [1, 2, 1, 1, 1]
+    assert {
+        path.split("/")[-2] for path in set(before) & set(hours.inputFiles())
+    } == {"period=2025-07"}
+
+
 def test_reports_match_runs_in_any_order_and_across_midnight(spark, tmp_path):
     runs = Inbox(tmp_path / "runs", schemas.RUNS)
     reports = Inbox(tmp_path / "reports", schemas.RUN_UPDATES)
