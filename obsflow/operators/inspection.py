@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions import ColumnOrName
 from obsflow.functions.dates import ledger_time, stamp_time
 from obsflow.operators import views
-from obsflow.operators.ordering import with_position
+from obsflow.operators.ordering import SliceTotals, sliced
 from obsflow.operators.partitioning import stacked
 from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
 from obsflow.scratch import materialize
@@ -70,13 +70,16 @@ class Section:
 
 
 def _listing(rows: DataFrame) -> Section:
-    rows = materialize(rows, "listing")
-    return Section(rows, rows.count())
+    written = Observation()
+    rows = materialize(rows.observe(written, F.count("*").alias("rows")), "listing")
+    return Section(rows, written.get["rows"])
 
 
 def _view(rows: DataFrame, order: Sequence[str]) -> Section:
-    rows = with_position(rows, order).select("position", *rows.columns)
-    return Section(rows, rows.count())
+    slices = sliced(rows, order)
+    totals = SliceTotals(slices)
+    numbered = slices.select(totals.position().alias("position"), *rows.columns)
+    return Section(numbered, totals.count())
 
 
 def report(
