@@ -34,6 +34,10 @@ def _add_responses(
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
 
+def _add_archive(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--archive", required=required, help="folder of the archive's answers")
+
+
 def _add_jobs(parser: argparse.ArgumentParser) -> None:
     names = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in JOBS.items():
@@ -56,10 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
             parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
         return parser
 
-    parser = command(commands.ingest)
-    _add_lookups(parser)
-    _add_responses(parser, required=True)
-    parser.add_argument("--name", help="repeating a name only does what is still missing")
+    for action in [commands.ingest, commands.upsert, commands.screen, commands.load_archive]:
+        parser = command(action)
+        _add_lookups(parser)
+        add_input = _add_archive if action is commands.load_archive else _add_responses
+        add_input(parser, required=True)
+        parser.add_argument("--name", help="repeating a name only does what is still missing")
 
     parser = command(commands.daily)
     _add_lookups(parser)
@@ -87,11 +93,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     parser.add_argument("--max-bytes", type=int, help="bound on the size of one instalment")
 
-    for parser in map(command, [commands.upsert, commands.screen]):
-        _add_lookups(parser)
-        _add_responses(parser, required=True)
+    parser = command(commands.recover)
+    _add_lookups(parser)
+    _add_responses(parser, required=True)
+    _add_archive(parser, required=False)
+    parser.add_argument("--source", required=True, help="the source of runs that left no raw event")
 
-    _add_responses(command(commands.resume), required=False)
+    parser = command(commands.resume)
+    _add_responses(parser, required=False)
+    _add_archive(parser, required=False)
 
     parser = command(commands.check)
     parser.add_argument("--batch-id", help="the batch to record the results under")
@@ -104,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = command(commands.repair)
     _add_codes(parser)
-    kinds = ["null-temperatures", "duplicates", "abandoned-runs", "wording"]
+    kinds = ["null-temperatures", "duplicates", "failing-checks", "abandoned-runs", "wording"]
     parser.add_argument("damage", choices=kinds)
 
     parser = command(commands.rebuild)
@@ -114,7 +124,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = command(commands.import_tables)
     parser.add_argument("--data", required=True, help="folder with one <table>.parquet each")
 
-    command(commands.compact)
+    parser = command(commands.compact)
+    parser.add_argument("--monitor", action="append", default=[], help="also this monitor's folder")
+
+    command(commands.verify_schema)
     _add_jobs(command(commands.job))
     return root
 

@@ -11,12 +11,15 @@ from obsflow.plans.catalog import JOBS
 from obsflow.sources import csv_export, landing, service
 from obsflow.sources.dataset import Dataset
 from obsflow.sources.lookups import weather_codes
+from obsflow.streaming import monitors
 from obsflow.streaming.ingest import ingest_landed
 from obsflow.streaming.instalments import Landing
-from obsflow.warehouse import other_loads, repairs, scheduled
-from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
+from obsflow.warehouse import missing_days, other_loads, repairs, scheduled
+from obsflow.warehouse.ingest import Ingest, ingest_responses
 from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.live_backfill import backfill_live
 from obsflow.warehouse.records import record_checks
+from obsflow.warehouse.schema_contract import SchemaViolation, verify_curated
 from obsflow.warehouse.table import new_load_name
 
 Options = argparse.Namespace
@@ -47,13 +50,19 @@ def _landed(spark: SparkSession, options: Options) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(options.responses)
 
 
+def _archive(spark: SparkSession, options: Options) -> DataFrame:
+    """The archive's answers, or none if no folder was named."""
+    return spark.read.schema(schemas.ARCHIVE_RESPONSES).parquet(*filter(None, [options.archive]))
+
+
 def _answers(requests: DataFrame, cities: DataFrame, run_type: str, options: Options) -> DataFrame:
     """The responses that have landed, or else those that the service gives now."""
     if options.responses:
         return _landed(requests.sparkSession, options)
     folder = f"{options.warehouse}/fetched/{new_load_name(run_type)}"
     print(f"Landing the responses in {folder}")
-    return service.fetch(requests, cities, folder, run_type=run_type, endpoint=options.endpoint)
+    live = service.live_service(cities, options.endpoint)
+    return service.fetch(requests, live, folder, run_type=run_type)
 
 
 def _show_counts(title: str, rows: DataFrame, column: str) -> dict[str, int]:
@@ -86,18 +95,33 @@ def ingest(spark: SparkSession, options: Options) -> int:
 
 def upsert(spark: SparkSession, options: Options) -> int:
     """Load landed responses so that each key's latest one replaces what is stored."""
-    warehouse = Warehouse(spark, options.warehouse)
-    name = other_loads.upsert(warehouse, _landed(spark, options), *_lookups(spark, options))
-    written = warehouse.observations.with_columns(other_loads.ACTION).read_load(name)
-    _show_counts(name, written, "action")
-    return 0
+    done = other_loads.Upsert(Warehouse(spark, options.warehouse), options.name)
+    status = _summarise(done.run(_landed(spark, options), *_lookups(spark, options)))
+    _show_counts("rows", done.outcomes, "action")
+    return status
 
 
 def screen(spark: SparkSession, options: Options) -> int:
     """Load landed responses, but put those that would break a check in quarantine."""
-    warehouse, responses = Warehouse(spark, options.warehouse), _landed(spark, options)
-    decided = other_loads.load_with_quarantine(warehouse, responses, *_lookups(spark, options))
-    return int("QUARANTINED" in _show_counts("requests", decided, "disposition"))
+    done = other_loads.ScreenedIngest(Warehouse(spark, options.warehouse), options.name)
+    status = _summarise(done.run(_landed(spark, options), *_lookups(spark, options)))
+    _show_counts("requests", done.outcomes, "disposition")
+    return status
+
+
+def load_archive(spark: SparkSession, options: Options) -> int:
+    """Load every day that the archive's answers have and the curated table lacks."""
+    done = other_loads.ArchiveIngest(Warehouse(spark, options.warehouse), options.name)
+    return _summarise(done.run(_archive(spark, options), *_lookups(spark, options)))
+
+
+def recover(spark: SparkSession, options: Options) -> int:
+    """Backfill gaps, failed runs and pending days from landed responses, then from the archive."""
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    inputs = _landed(spark, options), _archive(spark, options), *_lookups(spark, options)
+    days = missing_days.recover(warehouse, *inputs, default_source=options.source)
+    _show_counts("days", days, "outcome")
+    return 0
 
 
 def daily(spark: SparkSession, options: Options) -> int:
@@ -120,10 +144,15 @@ def daily(spark: SparkSession, options: Options) -> int:
 
 def _run_commands(commands: DataFrame, options: Options) -> int:
     spark = commands.sparkSession
-    cities, codes = _lookups(spark, options)
-    responses = _answers(backfills.requested_days(commands), cities, "backfill", options)
-    warehouse = Warehouse(spark, options.warehouse)
-    return _summarise(scheduled.run_backfills(warehouse, commands, responses, cities, codes))
+    warehouse, (cities, codes) = Warehouse(spark, options.warehouse), _lookups(spark, options)
+    if options.responses:
+        responses = _landed(spark, options)
+        return _summarise(scheduled.run_backfills(warehouse, commands, responses, cities, codes))
+    live = service.live_service(cities, options.endpoint)
+    done = backfill_live(warehouse, commands, live, cities, codes)
+    print(f"Landed the responses in {done.landing_folder}")
+    refusals = _show_counts("refused", done.commands, "reason")
+    return _summarise(done.ingest) or int(bool(refusals))
 
 
 def backfill(spark: SparkSession, options: Options) -> int:
@@ -152,7 +181,9 @@ def stream(spark: SparkSession, options: Options) -> int:
 def resume(spark: SparkSession, options: Options) -> int:
     """Finish an ingest that stopped midway."""
     responses = _landed(spark, options) if options.responses else None
-    resumed = resume_ingest(Warehouse.existing(spark, options.warehouse), responses)
+    if options.archive:
+        responses = other_loads.as_responses(_archive(spark, options))
+    resumed = other_loads.resume_ingest(Warehouse.existing(spark, options.warehouse), responses)
     if resumed is None:
         print("No ingest is unfinished")
         return 0
@@ -178,6 +209,8 @@ def repair(spark: SparkSession, options: Options) -> int:
         case "duplicates":
             keys = repairs.deduplicate(warehouse).where("rows_removed > 0")
             print(f"keys that were repeated: {keys.count()}")
+        case "failing-checks":
+            _show_counts("rows moved", repairs.restore_gate(warehouse), "failed_checks")
         case "abandoned-runs":
             _show_counts("runs", repairs.close_abandoned_runs(warehouse), "status")
         case "wording":
@@ -187,11 +220,10 @@ def repair(spark: SparkSession, options: Options) -> int:
 
 def rebuild(spark: SparkSession, options: Options) -> int:
     """Build the curated table anew from the raw layer, in a fresh folder."""
-    raw_events = Warehouse.existing(spark, options.warehouse).raw_events.read()
-    fresh = Warehouse(spark, options.output)
+    old, fresh = Warehouse.existing(spark, options.warehouse), Warehouse(spark, options.output)
     if fresh.observations.loads():
         raise FileExistsError(f"There already is a curated table at {options.output}")
-    rebuilt = repairs.rebuild(fresh, raw_events, _codes(spark, options))
+    rebuilt = repairs.rebuild(fresh, old.raw_events.read(), _codes(spark, options), old.runs.read())
     print(f"observations: {rebuilt.count()}")
     return int("FAIL" in _show_counts("checks", fresh.quality_results.read(), "status"))
 
@@ -214,11 +246,23 @@ def report(spark: SparkSession, options: Options) -> int:
     return 0
 
 
+def verify_schema(spark: SparkSession, options: Options) -> int:
+    """Check that the curated table's files have the declared columns, types and required values."""
+    try:
+        columns = verify_curated(Warehouse.existing(spark, options.warehouse))
+    except SchemaViolation as violation:
+        print(violation)
+        return 1
+    columns.drop("added_null_count").orderBy("position").show(truncate=False)
+    return 0
+
+
 def compact(spark: SparkSession, options: Options) -> int:
     """Rewrite each table's many loads as one, and list the folders no longer in use."""
     warehouse = Warehouse.existing(spark, options.warehouse)
     warehouse.require_idle()
-    for table in warehouse.tables().values():
+    logs = [log for folder in options.monitor for log in monitors.logs_in(spark, folder)]
+    for table in [*warehouse.tables().values(), warehouse.journal, *logs]:
         table.compact()
         for folder in table.obsolete_folders():
             print(folder)

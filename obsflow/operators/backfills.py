@@ -7,15 +7,18 @@ are the result, so a command that spans centuries costs no more than any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.dates import day_count, each_day, real_date, utc_day
+from obsflow.functions.dates import day_count, each_day, now, real_date, utc_day
 from obsflow.operators import loading
 from obsflow.operators.days import by_day, has_temperatures, stretch_edges
+from obsflow.operators.ordering import with_position
 from obsflow.operators.partitioning import join_lookup, stacked
 
 # The service answers with data for the current day and this many days before it.
 HISTORY_DAYS = 35
 
 SERIES = ["city", "source"]
+# The order in which the days of several commands run.
+TURN = ["backfill_id", "requested_date"]
 
 
 def day_number(text: str) -> Column:
@@ -57,15 +60,27 @@ def requested_days(commands: DataFrame) -> DataFrame:
     return days_of(valid_ranges(commands)).drop("day")
 
 
-def within_reach(rows: DataFrame, date_column: str, commands: DataFrame) -> DataFrame:
-    """The rows dated between the first and the last day that their city and source is wanted."""
+def within_dates(responses: DataFrame, commands: DataFrame) -> DataFrame:
+    """The responses between the first and the last day of any command, as a filter on the scan."""
+    days = F.date_from_unix_date(F.min("first_day")), F.date_from_unix_date(F.max("last_day"))
+    first, last = valid_ranges(commands).agg(*[day.cast("string") for day in days]).first()
+    return responses.where(F.col("requested_date").between(first, last))
+
+
+def within_reach(
+    rows: DataFrame, date_column: str, commands: DataFrame, how: str = "left_semi"
+) -> DataFrame:
+    """The rows dated between the first and the last day that their city and source is wanted.
+
+    A semi join is moved down to the scan of the rows, while an inner one stays where it is.
+    """
     spans = (
         valid_ranges(commands)
         .groupBy(*SERIES)
         .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     )
     inside = day_number(date_column).between(F.col("first_day"), F.col("last_day"))
-    return join_lookup(rows, spans, SERIES, "left_semi", inside)
+    return join_lookup(rows, spans, SERIES, how, inside).select(*rows.columns)
 
 
 def availability(
@@ -142,13 +157,32 @@ def missing_ranges(commands: DataFrame, cities: DataFrame, observations: DataFra
     )
 
 
-def gap_ranges(observations: DataFrame) -> DataFrame:
-    """The holes between the days on which a city and source has both temperatures."""
+def holes(observations: DataFrame) -> DataFrame:
+    """The ranges of absent days between the days on which a city and source has a row."""
     next_day = F.lead("day").over(by_day(*SERIES))
     return (
-        stretch_edges(observations.where(has_temperatures()), SERIES)
+        stretch_edges(observations, SERIES)
         .withColumns({"gap_start": F.date_add("day", 1), "gap_end": F.date_sub(next_day, 1)})
         .where(F.col("ends") & (F.col("gap_start") <= F.col("gap_end")))
         .select(*SERIES, "gap_start", "gap_end")
         .withColumn("day_count", day_count("gap_start", "gap_end"))
     )
+
+
+def gap_ranges(observations: DataFrame) -> DataFrame:
+    """The holes between the days on which a city and source has both temperatures."""
+    return holes(observations.where(has_temperatures()))
+
+
+def as_commands(days: DataFrame) -> DataFrame:
+    """The fewest commands that cover these keys, which must differ and have real dates."""
+    stretch = F.col("day") - F.row_number().over(by_day(*SERIES))
+    date = "observation_date"
+    ranges = (
+        days.withColumn("day", day_number(date))
+        .withColumn("stretch", stretch)
+        .groupBy(*SERIES, "stretch")
+        .agg(F.min(date).alias("start_date"), F.max(date).alias("end_date"))
+    )
+    numbered = with_position(ranges.drop("stretch"), [*SERIES, "start_date"])
+    return numbered.withColumnRenamed("position", "backfill_id").withColumn("submitted_at", now())

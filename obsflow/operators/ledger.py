@@ -97,7 +97,8 @@ def final_states(open_runs: DataFrame, observations: DataFrame, results: DataFra
     gate's verdict. Any other has FAILED.
     """
     batches = open_runs.select("batch_id")
-    loaded = observations.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
+    theirs = join_lookup(observations.select("batch_id"), batches, ["batch_id"], "left_semi")
+    loaded = theirs.groupBy("batch_id").agg(F.count("*").alias("rows_loaded"))
     verdicts = gate_verdicts(join_lookup(results, batches, ["batch_id"], "left_semi"))
     error = (
         F.when(F.isnull("rows_loaded"), "Abandoned before loading")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import is_true
+from obsflow.functions import any_of, is_true
 from obsflow.functions.dates import year_month
 from obsflow.operators.bodies import with_first_day
 from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
@@ -18,6 +18,9 @@ from obsflow.scratch import materialize
 
 REQUESTED_DAY = ["city", "source", "requested_date"]
 
+# Bounds the length of a filter. Beyond it, neighbouring ranges are merged.
+_MAX_RANGES = 100
+
 
 def period() -> Column:
     """The partition of the curated table that a row belongs to: its month, or 'undated'."""
@@ -40,26 +43,43 @@ def reaches_key() -> Column:
 
 @dataclass(frozen=True)
 class DateSpan:
-    """The months and the range of dates that some rows fall in, to skip the rest of a table."""
+    """The months and the ranges of dates that some rows fall in, to skip the rest of a table.
+
+    Dates that begin alike form a range, so a malformed one doesn't widen those of the others.
+    """
 
     periods: list[str]
-    first: str | None
-    last: str | None
+    ranges: list[tuple[str, str]]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "DateSpan":
-        dates = rows.select("observation_date").dropna().distinct()
-        # The calendar bounds the number of months.
-        bounds = F.collect_set(period()), F.min("observation_date"), F.max("observation_date")
-        periods, first, last = dates.agg(*bounds).first()
-        return cls(sorted(periods), first, last)
+        date = F.col("observation_date")
+
+        def ranges_by(*finer: Column) -> DataFrame:
+            groups = rows.where(date.isNotNull()).groupBy(period().alias("period"), *finer)
+            return groups.agg(F.min(date).alias("low"), F.max(date).alias("high"))
+
+        found = ranges_by(F.substring(date, 1, 7)).orderBy("low").take(_MAX_RANGES + 1)
+        if len(found) > _MAX_RANGES:
+            # The calendar bounds the number of months.
+            found = sorted(ranges_by().collect())
+        step = len(found) // (_MAX_RANGES + 1) + 1
+        parts = [found[start : start + step] for start in range(0, len(found), step)]
+        ranges = [(min(r.low for r in part), max(r.high for r in part)) for part in parts]
+        return cls(sorted({row.period for row in found}), ranges)
 
     def whole_months(self, observations: DataFrame) -> DataFrame:
-        return observations.where(period().isin(self.periods))
+        date = F.col("observation_date")
+        months = observations.where(period().isin(self.periods))
+        # Malformed dates form one month together and may sort anywhere, so no range holds them.
+        if "undated" in self.periods or not 0 < len(self.periods) <= _MAX_RANGES:
+            return months
+        return months.where(any_of(date.startswith(month) for month in self.periods))
 
     def restrict(self, observations: DataFrame) -> DataFrame:
-        in_range = observations.where(F.col("observation_date").between(self.first, self.last))
-        return self.whole_months(in_range)
+        """A filter that the Parquet scan can use to skip files."""
+        inside = [F.col("observation_date").between(*bounds) for bounds in self.ranges]
+        return observations.where(any_of([F.lit(False), *inside]))
 
 
 def parse_responses(responses: DataFrame, *kept: str) -> DataFrame:
@@ -130,19 +150,19 @@ def with_current_wording(observations: DataFrame, codes: DataFrame) -> DataFrame
 
 
 def _stored_keys(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """The keys of ``rows`` that are stored. For few rows, the observations aren't shuffled."""
-    return join_lookup(observations.select(*KEY), rows.select(*KEY), KEY, "left_semi").distinct()
+    """The stored keys that ``rows`` have too. For few rows, the observations aren't shuffled."""
+    return join_lookup(observations.select(*KEY), rows.select(*KEY), KEY, "left_semi")
 
 
 def with_stored_flag(rows: DataFrame, observations: DataFrame) -> DataFrame:
     """Add ``already_stored`` to written rows that each have a different key."""
-    stored = _stored_keys(rows, observations).withColumn("already_stored", F.lit(True))
+    stored = _stored_keys(rows, observations).distinct().withColumn("already_stored", F.lit(True))
     return rows.join(stored, KEY, "left").fillna({"already_stored": False})
 
 
 def not_stored(rows: DataFrame, observations: DataFrame) -> DataFrame:
     """Of written rows that each have a different key, those whose key no observation has."""
-    return rows.join(_stored_keys(rows, observations), KEY, "left_anti")
+    return rows.join(_stored_keys(rows, observations).distinct(), KEY, "left_anti")
 
 
 def new_observations(responses: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
@@ -164,10 +184,13 @@ def preview_keys(responses: DataFrame, cities: DataFrame, observations: DataFram
 def with_key_claims(
     rows: DataFrame, observations: DataFrame, claims_key: Column, turn: Column
 ) -> DataFrame:
-    """Add ``already_stored`` and ``first_turn``, the least ``turn`` among the key's claimants."""
+    """Add ``already_stored`` and ``first_turn``, the least ``turn`` among the key's claimants.
+
+    ``rows`` should be a written table, whose size tells Spark how to pick out their stored keys.
+    """
     claims = stacked(
         rows.where(claims_key).select(*KEY, turn.alias("turn")),
-        observations.select(*KEY, F.lit(True).alias("stored")),
+        _stored_keys(rows, observations).withColumn("stored", F.lit(True)),
     )
     keys = claims.groupBy(*KEY).agg(
         F.min("turn").alias("first_turn"), F.max("stored").alias("already_stored")
@@ -192,19 +215,26 @@ def with_outcomes(runs: DataFrame, observations: DataFrame, turn: Column) -> Dat
     return claimed.withColumn("outcome", outcome).drop("first_turn", "already_stored")
 
 
-def _parse_for_runs(responses: DataFrame, *kept: str) -> DataFrame:
+def parse_for_runs(responses: DataFrame, *kept: str) -> DataFrame:
+    """``parse_responses`` with all that an ingest needs to know of a response."""
     needed = ["requested_date", "fetch_error", "body_checksum"]
     return parse_responses(with_body_checksum(responses), *needed, *kept)
 
 
 def response_runs(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """One parsed run per request, however often it was delivered."""
-    return flag_unknown_cities(_parse_for_runs(responses, "run_type").distinct(), cities)
+    return flag_unknown_cities(parse_for_runs(responses, "run_type").distinct(), cities)
 
 
 def first_answers(responses: DataFrame) -> DataFrame:
     """The earliest response for each city, source and requested date, parsed."""
-    return first_per_key(_parse_for_runs(responses), REQUESTED_DAY, "request_id")
+    return first_per_key(parse_for_runs(responses), REQUESTED_DAY, "request_id")
+
+
+def first_good_answers(responses: DataFrame) -> DataFrame:
+    """Like ``first_answers``, among the responses that are loadable and dated as requested."""
+    is_good = is_loadable() & (F.col("observation_date") == F.col("requested_date"))
+    return first_per_key(parse_for_runs(responses).where(is_good), REQUESTED_DAY, "request_id")
 
 
 def with_answers(planned: DataFrame, answers: DataFrame, cities: DataFrame) -> DataFrame:

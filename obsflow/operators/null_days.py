@@ -1,6 +1,6 @@
 """Days for which the service sent null temperatures: the damage they did and ways to fill them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.operators import loading
@@ -79,12 +79,16 @@ def days_only_null(responses: DataFrame, cities: DataFrame) -> DataFrame:
     return _null_attempts(responses, cities).where(F.col("other_attempts") == 0).select(*KEY)
 
 
-def from_archive(keys: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each key with the values of the first archive day that has both temperatures, if any."""
+def from_archive(keys: DataFrame, archive: DataFrame, usable: Column | None = None) -> DataFrame:
+    """Each key with the values of the first ``usable`` archive day, if any.
+
+    By default, a day is usable if it has both temperatures.
+    """
     answers = join_lookup(archive, keys.select(*SERIES).distinct(), SERIES, "left_semi")
-    days = join_lookup(archive_days(answers).where(has_temperatures()), keys, KEY, "left_semi")
+    days = archive_days(answers).where(has_temperatures() if usable is None else usable)
+    days = join_lookup(days, keys, KEY, "left_semi")
     firsts = first_per_key(days, KEY, F.struct("response_id", "position"))
     status = F.when(F.isnull("response_id"), "UNAVAILABLE").otherwise("FILLED")
     return keys.join(firsts, KEY, "left").select(
-        *KEY, status.alias("status"), "response_id", *MEASURES, "code_text"
+        *KEY, status.alias("status"), "response_id", "position", *MEASURES, "code_text"
     )

@@ -188,7 +188,8 @@ class Gate:
 
     A run sees the violations that were ``stored`` plus those of the rows loaded up to its own, so
     its counts are running totals and the table isn't scanned again for every run. ``runs`` are
-    cut into slices of their order, and ``loads`` tells which of them load their row.
+    cut into slices of their order, and ``loads`` tells which of them load their row. If their rows
+    are ``already_counted`` among the stored ones, all runs see the same results.
     """
 
     def __init__(
@@ -197,12 +198,14 @@ class Gate:
         loads: Column,
         stored: Mapping[str, int],
         checks: Sequence[Check] = STANDARD_CHECKS,
+        already_counted: bool = False,
     ):
         require_gateable(checks)
         self._loading_runs, self._stored = runs.where(loads), stored
         self._checks = {f"_added_{index}": check for index, check in enumerate(checks)}
+        adds_row = loads & F.lit(not already_counted)
         adds_violation = {
-            added: F.lit(False) if check is UNIQUE_KEYS else loads & violates(check)
+            added: F.lit(False) if check is UNIQUE_KEYS else adds_row & violates(check)
             for added, check in self._checks.items()
         }
         self.totals = SliceTotals(runs, adds_violation)

@@ -7,6 +7,7 @@ from obsflow.scratch import scratch_folder
 from obsflow.sources import service
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.live_backfill import backfill_live
 from obsflow.warehouse.scheduled import run_backfills
 
 
@@ -17,12 +18,34 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("backfill_id", "requested_date", "city", "known_city", "request_url")
 
 
-def live_response_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the service once for every planned city, source and day, and land bodies and errors."""
+def live_response_fetch(spark: SparkSession, data_dir: str, **calling) -> DataFrame:
+    """Call the service once for every planned city, source and day, and land bodies and errors.
+
+    ``calling`` takes the options of ``service.live_service``.
+    """
     data = Dataset(spark, data_dir)
     landing = f"{scratch_folder(spark, 'landing')}/responses"
     days = backfills.requested_days(data.backfills)
-    return service.fetch(days, data.cities, landing, run_type="backfill")
+    live = service.live_service(data.cities, **calling)
+    return service.fetch(days, live, landing, run_type="backfill")
+
+
+def fail_fast_backfill(
+    spark: SparkSession, data_dir: str, answering: service.Service | None = None
+) -> DataFrame:
+    """Backfill a copy of the curated table, refusing or stopping each command before a vain call.
+
+    Unless another service is ``answering``, the landed responses stand in for it. The view
+    refused_backfills gives the reason for each refusal.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark, observations=data.observations)
+    if answering is None:
+        wanted = backfills.within_reach(data.responses, "requested_date", data.backfills)
+        answering = service.recorded_service(wanted)
+    commands = backfill_live(warehouse, data.backfills, answering, data.cities, data.codes).commands
+    commands.dropna(subset="reason").createOrReplaceTempView("refused_backfills")
+    return commands.drop("reason")
 
 
 def backfill_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

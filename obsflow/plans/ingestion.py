@@ -1,18 +1,22 @@
 """Jobs that load landed responses into a warehouse, and the drills that prove it safe."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import ledger_time, utc_day
 from obsflow.operators import loading
 from obsflow.operators.partitioning import stacked
-from obsflow.schemas import HIGH, LOW, READING
+from obsflow.schemas import HIGH, KEY, LOW, READING
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse import other_loads, repairs
-from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
+from obsflow.warehouse import repairs
+from obsflow.warehouse.ingest import Ingest, ingest_responses
 from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.other_loads import ArchiveIngest, ScreenedIngest, Upsert, resume_ingest
 from obsflow.warehouse.records import append_responses
 from obsflow.warehouse.scheduled import run_daily
+from obsflow.warehouse.schema_contract import verify_curated
 
 DAILY_SOURCE = "gridvane"
 
@@ -37,7 +41,7 @@ def ingest_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, **data.warehouse_tables())
     ingest_responses(warehouse, data.responses, data.cities, data.codes)
-    return warehouse.observations.read().select(*READING, "request_id")
+    return warehouse.traced_observations().select(*READING, "request_id")
 
 
 def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,24 +67,24 @@ def ingest_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(*counts)
 
 
+def _rows_per_batch(runs: DataFrame, figures: Sequence[Column], **tables: DataFrame) -> DataFrame:
+    """For each batch, ``figures`` of its ledger rows and its number of rows in each table."""
+    marked = [rows.select("batch_id", F.lit(1).alias(name)) for name, rows in tables.items()]
+    counts = [F.count(name).alias(name) for name in tables]
+    return stacked(runs, *marked).groupBy("batch_id").agg(*figures, *counts).drop("batch_id")
+
+
 def _rows_per_request(warehouse: Warehouse) -> DataFrame:
-    tables = {
-        "raw_rows": warehouse.raw_events,
-        "observation_rows": warehouse.observations,
-        "quality_rows": warehouse.quality_results,
-    }
-    rows = stacked(
-        warehouse.runs.read().select("batch_id", "request_id", "status", "rows_loaded"),
-        *[table.read().select("batch_id", F.lit(1).alias(name)) for name, table in tables.items()],
-    )
-    batches = rows.groupBy("batch_id").agg(
+    raw_events, curated, runs, results = (table.read() for table in warehouse.tables().values())
+    tables = {"raw_rows": raw_events, "observation_rows": curated, "quality_rows": results}
+    figures = [
         F.max("request_id").alias("request_id"),
-        *[F.count(name).alias(name) for name in tables],
         F.count("status").alias("ledger_rows"),
         F.sum("rows_loaded").alias("rows_loaded"),
         F.bool_and(F.col("status") != "RUNNING").alias("finished"),
-    )
-    return batches.drop("batch_id")
+    ]
+    batches = _rows_per_batch(runs, figures, **tables)
+    return batches.select("request_id", *tables, "ledger_rows", "rows_loaded", "finished")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +144,8 @@ def upsert_last_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the responses into a copy of the curated table so that each key's latest one wins."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    other_loads.upsert(warehouse, data.responses, data.cities, data.codes)
-    merged = warehouse.observations.with_columns(other_loads.ACTION).read()
+    Upsert(warehouse).run(data.responses, data.cities, data.codes)
+    merged = warehouse.traced_observations("action")
     return merged.select(*READING, "request_id", "action").fillna({"action": "kept"})
 
 
@@ -149,7 +153,32 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load into a copy of the curated table, holding back the rows that would break a check."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark, observations=data.observations)
-    return other_loads.load_with_quarantine(warehouse, data.responses, data.cities, data.codes)
+    runs = ScreenedIngest(warehouse).run(data.responses, data.cities, data.codes).outcomes
+    loadable = runs.dropna(subset="disposition")
+    return loadable.select("request_id", *KEY, "disposition", "failed_checks")
+
+
+def audited_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen, update and load the archive in turn, then prove that a rebuild matches."""
+    data, is_manual = Dataset(spark, data_dir), F.col("run_type") == "manual"
+    warehouse, fresh = Warehouse.in_scratch(spark), Warehouse.in_scratch(spark)
+    ScreenedIngest(warehouse).run(data.responses.where(~is_manual), data.cities, data.codes)
+    Upsert(warehouse).run(data.responses.where(is_manual), data.cities, data.codes)
+    ArchiveIngest(warehouse).run(data.archive, data.cities, data.codes)
+    raw_events, curated, runs, _ = (table.read() for table in warehouse.tables().values())
+    rebuilt = repairs.rebuild(fresh, raw_events, data.codes, runs)
+    repairs.require_same_readings(curated, rebuilt)
+    origin = [F.max("load_mode").alias("load_mode"), F.max("request_id").alias("input_id")]
+    tables = {"ledger_rows": runs, "raw_rows": raw_events, "curated_rows": curated}
+    return _rows_per_batch(runs, origin, **tables, rebuilt_rows=rebuilt)
+
+
+def curated_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a copy of the curated table and verify its files' columns, types and nulls."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark, observations=data.observations)
+    ingest = ingest_responses(warehouse, data.responses, data.cities, data.codes)
+    return verify_curated(warehouse, ingest.name)
 
 
 def run_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:

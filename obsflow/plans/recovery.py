@@ -1,11 +1,15 @@
 """Jobs that rebuild, repair and fill the curated table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.operators import nearby, null_days
+from obsflow.operators.partitioning import join_lookup
+from obsflow.plans.ingestion import DAILY_SOURCE
+from obsflow.schemas import HIGH, KEY, LOW, PRECIPITATION
 from obsflow.scratch import scratch_folder
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse import derived, other_loads, repairs
+from obsflow.warehouse import derived, missing_days, other_loads, repairs
 from obsflow.warehouse.layout import Warehouse
 
 
@@ -43,6 +47,25 @@ def archive_fallback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the gaps, failures and null days of a copy of the warehouse from any source."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(
+        spark, observations=data.observations, raw_events=data.raw_events, runs=data.runs
+    )
+    inputs = data.responses, data.archive, data.cities, data.codes
+    return missing_days.recover(warehouse, *inputs, default_source=DAILY_SOURCE)
+
+
+def quality_gate_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rows that break a check in a copy of the curated table; name their runs."""
+    data = Dataset(spark, data_dir)
+    moved = repairs.restore_gate(Warehouse.in_scratch(spark, observations=data.observations))
+    moved = moved.select(*KEY, HIGH, LOW, PRECIPITATION, "batch_id", "failed_checks")
+    runs = data.runs.select("batch_id", "run_type", F.col("status").alias("run_status"))
+    return join_lookup(moved, runs, ["batch_id"])
+
+
 def pending_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a placeholder for every day that was skipped for null temperatures."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "placeholders")

@@ -1 +1 @@
-SELECT * FROM archive_positions
+SELECT * EXCLUDE (is_loadable) FROM archive_positions

@@ -63,6 +63,8 @@ KEY = ["city", "source", "observation_date"]
 MEASURES = [HIGH, LOW, PRECIPITATION, "weather_code"]
 READING = [*KEY, HIGH, LOW, PRECIPITATION, "weather_condition", "weather_code"]
 
+REQUIRED_IN_OBSERVATIONS = [*KEY, "batch_id"]
+
 
 def column_names(schema: str) -> list[str]:
     """The column names of one of the flat schemas above, in order."""

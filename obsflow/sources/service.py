@@ -1,10 +1,11 @@
 """Address and call the weather service: one request per city, source and day."""
 
 import sys
+import threading
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import partial
 from http.client import HTTPException
 
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions import ColumnOrName
+from obsflow.functions.dates import now
 from obsflow.functions.text import plain_decimal, url_value
 from obsflow.operators.bodies import MEASURE_ARRAYS
+from obsflow.operators.loading import REQUESTED_DAY
 from obsflow.operators.ordering import with_position
-from obsflow.operators.partitioning import join_lookup
+from obsflow.operators.partitioning import first_per_key, join_lookup
+from obsflow.scratch import materialize
 
 # Executors get the calling code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +31,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENDPOINT = "https://{source}.example/v1/forecast"
 TIME_LIMIT_SECONDS = 30
 
+# Takes rows with a city, a source and a requested date, and adds the columns of an answer to each.
+Service = Callable[[DataFrame], DataFrame]
+
+_ANSWER = ["requested_at", "request_url", "response_text", "fetch_error"]
+_CALL = "started bigint, response_text string, fetch_error string"
+_BODIES_AT_ONCE = 256
+
 
 def _query(**parameters: ColumnOrName) -> Column:
     pairs = [F.concat(F.lit(f"{name}="), url_value(value)) for name, value in parameters.items()]
@@ -66,6 +77,26 @@ def http_get(url: str, seconds: float = TIME_LIMIT_SECONDS) -> str:
     return b"".join(chunks).decode("utf-8")
 
 
+def within(seconds: float, download: Callable[[str], str], url: str) -> str:
+    """Give a download one deadline for all it does: look up, connect, follow redirects and read.
+
+    A socket's own limit starts anew with every byte, so the download gets a thread that can be
+    left behind.
+    """
+    body = Future()
+
+    def run() -> None:
+        try:
+            body.set_result(download(url))
+        except Exception as error:
+            body.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    if not wait([body], seconds).done:
+        raise TimeoutError(f"No complete answer within {seconds} s")
+    return body.result()
+
+
 def _call_service(
     download: Callable[[str], str], connections: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -80,44 +111,75 @@ def _call_service(
 
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
-            started, bodies, errors = zip(*pool.map(call, batch["request_url"].to_pylist()))
-            yield (
-                batch.append_column("started", pa.array(started, pa.int64()))
-                .append_column("response_text", pa.array(bodies, pa.string()))
-                .append_column("fetch_error", pa.array(errors, pa.string()))
-            )
+            for start in range(0, len(batch), _BODIES_AT_ONCE):
+                part = batch.slice(start, _BODIES_AT_ONCE)
+                started, bodies, errors = zip(*pool.map(call, part["request_url"].to_pylist()))
+                yield (
+                    part.append_column("started", pa.array(started, pa.int64()))
+                    .append_column("response_text", pa.array(bodies, pa.string()))
+                    .append_column("fetch_error", pa.array(errors, pa.string()))
+                )
+
+
+def live_service(
+    cities: DataFrame,
+    endpoint: str = ENDPOINT,
+    *,
+    download: Callable[[str], str] = http_get,
+    seconds: float = TIME_LIMIT_SECONDS,
+    tasks: int | None = None,
+    connections: int = 4,
+) -> Service:
+    """The service at ``endpoint``, with a limit of ``seconds`` per call.
+
+    The calls are made by ``tasks`` tasks with ``connections`` each, which bounds the load on it.
+    They are made whenever the answers are computed, so write those before using them.
+    """
+    calling = partial(_call_service, partial(within, seconds, download), connections)
+    tasks = tasks or cities.sparkSession.sparkContext.defaultParallelism
+
+    def answer(requests: DataFrame) -> DataFrame:
+        planned = with_request_url(requests, cities, endpoint).drop("known_city")
+        schema = f"{planned.schema.toDDL()}, {_CALL}"
+        answers = planned.repartition(tasks, *requests.columns).mapInArrow(calling, schema)
+        return answers.withColumn("requested_at", F.timestamp_seconds("started")).drop("started")
+
+    return answer
+
+
+def recorded_service(responses: DataFrame) -> Service:
+    """Answers each request with the first landed response for its day, without a network."""
+    recorded = responses.select("request_id", *REQUESTED_DAY, *_ANSWER)
+    firsts = first_per_key(recorded, REQUESTED_DAY, "request_id").drop("request_id")
+    firsts = materialize(firsts, "recorded-answers")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        unknown = F.when(F.isnull("requested_at"), "No response is recorded for this day")
+        defaults = {
+            "fetch_error": F.coalesce("fetch_error", unknown),
+            "requested_at": F.coalesce("requested_at", now()),
+        }
+        return join_lookup(requests, firsts, REQUESTED_DAY).withColumns(defaults)
+
+    return answer
 
 
 def fetch(
     requests: DataFrame,
-    cities: DataFrame,
+    service: Service,
     landing_folder: str,
     *,
     run_type: str,
-    endpoint: str = ENDPOINT,
     first_request_id: int = 1,
-    download: Callable[[str], str] = http_get,
-    tasks: int | None = None,
-    connections: int = 4,
 ) -> DataFrame:
     """Ask once for each city, source and requested date, and land every body or error.
 
-    The calls are made by ``tasks`` tasks with ``connections`` each, which bounds the load on the
-    service. They are written to ``landing_folder``, which must be new, before anyone reads them,
-    so that only a lost task ever repeats its calls.
+    The answers are written to ``landing_folder``, which must be new, before anyone reads them, so
+    that only a lost task ever repeats its calls.
     """
-    spark = requests.sparkSession
     day = ["requested_date", "city", "source"]
     numbered = with_position(requests.select(*day).distinct(), day)
-    planned = with_request_url(numbered, cities, endpoint).select(
-        (F.col("position") + (first_request_id - 1)).alias("request_id"), *day, "request_url"
-    )
-    answers = f"{planned.schema.toDDL()}, started bigint, response_text string, fetch_error string"
-    (
-        planned.repartition(tasks or spark.sparkContext.defaultParallelism, "request_id")
-        .mapInArrow(partial(_call_service, download, connections), answers)
-        .withColumns({"run_type": F.lit(run_type), "requested_at": F.timestamp_seconds("started")})
-        .select(*schemas.column_names(schemas.RESPONSES))
-        .write.parquet(landing_folder)
-    )
-    return spark.read.schema(schemas.RESPONSES).parquet(landing_folder)
+    request_id = (F.col("position") + (first_request_id - 1)).alias("request_id")
+    answers = service(numbered.select(request_id, *day)).withColumn("run_type", F.lit(run_type))
+    answers.select(*schemas.column_names(schemas.RESPONSES)).write.parquet(landing_folder)
+    return requests.sparkSession.read.schema(schemas.RESPONSES).parquet(landing_folder)

@@ -11,7 +11,8 @@ The later steps only copy from the journal, and each write is a load under the i
 is skipped if it exists. So an ingest that stopped anywhere can be resumed with the same ids.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from obsflow.functions import first_match, is_true
 from obsflow.functions.dates import now
 from obsflow.operators import loading, quality
-from obsflow.operators.ordering import cut_into_slices
+from obsflow.operators.ordering import SliceTotals, cut_into_slices
 from obsflow.operators.quality import STANDARD_CHECKS, Check
 from obsflow.scratch import materialized
 from obsflow.session import concurrently, in_background
@@ -40,16 +41,25 @@ def _error_message() -> Column:
         "missing_array": F.format_string("The response has no value under %s", "field"),
         "null_time": "The response has no date",
         "not_numeric": F.format_string("The response has no number under %s", "field"),
+        "uneven_arrays": F.format_string("The response has more or fewer days under %s", "field"),
+        "quarantined": F.format_string("Held in quarantine for breaking %s", "field"),
     }
     return first_match((loading.has_problem(name), text) for name, text in messages.items())
 
 
-def _loads() -> Column:
+def loads() -> Column:
+    """Whether a run of the journal adds rows to the curated table."""
     return F.col("outcome") == "LOADED"
 
 
 class Ingest:
-    """One named pass over a set of runs, gated by ``checks``."""
+    """One named pass over a set of runs, gated by ``checks``.
+
+    It adds the keys that are absent. The other modes, in ``other_loads``, decide differently and
+    write the same records.
+    """
+
+    mode = "insert"
 
     def __init__(
         self,
@@ -68,40 +78,27 @@ class Ingest:
 
     def begin(self, runs: DataFrame, order: Sequence[str], codes: DataFrame | None = None) -> None:
         """Decide on each of the parsed ``runs``, which the columns in ``order`` tell apart."""
-        warehouse, started_at = self.warehouse, now()
-        warehouse.require_idle()
-        warehouse.create()
-        codes = weather_codes(warehouse.spark) if codes is None else codes
+        codes = weather_codes(self.warehouse.spark) if codes is None else codes
         turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        entry = {
-            "ingest": F.lit(self.name),
-            "batch_id": F.uuid(),
-            "started_at": started_at,
-            "error_message": F.when(F.col("outcome") == "FAILED", _error_message()),
-            "keeps_body": is_true("is_json") & ~loading.has_problem("unknown_city"),
-        }
         with (
-            in_background(warehouse.spark, self._take_stock) as stock,
+            self._opening(order) as write_journal,
             materialized(loading.describe_codes(runs, codes), "runs") as runs,
         ):
-            stored = warehouse.observations_near(runs.where(loading.reaches_key()))
-            decided = cut_into_slices(loading.with_outcomes(runs, stored, turn), order)
-            note = {**stock.result(), "one_run_each": list(order) == ["request_id"]}
-            warehouse.journal.append(decided.withColumns(entry), self.name, note)
+            write_journal(self._decide(runs, turn))
 
     def load(self, responses: DataFrame | None = None, *, checked: bool = True) -> None:
         """Open the runs in the ledger, keep their raw bodies, add the observations and check them.
 
         Unless ``checked``, the quality results are left to ``finish``.
         """
-        gate = self._gate
 
         def add_and_check() -> None:
-            self._add_observations(gate)
+            if not self.warehouse.observations.has(self.name):
+                self._add_observations(self.outcomes.where(loads()).withColumn("updated_at", now()))
             if checked:
-                self._record_quality(gate)
+                self._record_quality(self._gate)
 
-        keep_bodies = partial(self._keep_bodies, gate, responses)
+        keep_bodies = partial(self._keep_bodies, self._totals, responses)
         concurrently(self.warehouse.spark, keep_bodies, add_and_check, self._open_ledger)
 
     def finish(self) -> None:
@@ -111,10 +108,17 @@ class Ingest:
         self._close_ledger(self._gate)
 
     def complete(self, responses: DataFrame | None = None) -> "Ingest":
-        self.load(responses)
-        self.finish()
+        if not self.warehouse.runs.has(closing_load(self.name)):
+            self.load(responses)
+            self.finish()
         return self
 
+    def run(self, responses: DataFrame, cities: DataFrame, codes: DataFrame | None) -> "Ingest":
+        """Take all three steps, or those still missing, with a run per landed request."""
+        if not self.has_begun:
+            self.begin(loading.response_runs(responses, cities), ["request_id"], codes)
+        return self.complete(responses)
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per run with its ``outcome``: LOADED, SKIPPED or FAILED, the gate aside."""
@@ -124,6 +128,31 @@ class Ingest:
         """The runs of the finished ingest as the ledger has them."""
         return self.warehouse.runs.read_load(closing_load(self.name))
 
+    @contextmanager
+    def _opening(self, order: Sequence[str]) -> Iterator[Callable[[DataFrame], None]]:
+        """Take stock while the runs are being decided. Gives the function that journals them."""
+        self.warehouse.require_idle()
+        self.warehouse.create()
+        entry = {
+            "ingest": F.lit(self.name),
+            "batch_id": F.uuid(),
+            "started_at": now(),
+            "error_message": F.when(F.col("outcome") == "FAILED", _error_message()),
+            "keeps_body": is_true("is_json") & ~loading.has_problem("unknown_city"),
+        }
+
+        def write_journal(decided: DataFrame) -> None:
+            rows = cut_into_slices(decided, order).withColumns(entry)
+            note = {"mode": self.mode, "one_run_each": list(order) == ["request_id"]}
+            self.warehouse.journal.append(rows, self.name, note | stock.result())
+
+        with in_background(self.warehouse.spark, self._take_stock) as stock:
+            yield write_journal
+
+    def _decide(self, runs: DataFrame, turn: Column) -> DataFrame:
+        stored = self.warehouse.observations_near(runs.where(loading.reaches_key()))
+        return loading.with_outcomes(runs, stored, turn)
+
     def _take_stock(self) -> dict:
         """What the ingest starts from: the checks' counts and the last ids given out.
 
@@ -139,8 +168,7 @@ class Ingest:
         else:
             violations = {check.name: 0 for check in self.checks}
         return {
-            "checks": repr(self.checks),
-            "violations": violations,
+            **self._counts_note(violations),
             "last_raw_event_id": last_id(self.warehouse.raw_events, "raw_event_id"),
             "last_check_id": last_id(self.warehouse.quality_results, "check_id"),
         }
@@ -154,7 +182,16 @@ class Ingest:
 
     @cached_property
     def _gate(self) -> quality.Gate:
-        return quality.Gate(self.outcomes, _loads(), self._stock["violations"], self.checks)
+        return quality.Gate(self.outcomes, loads(), self._stock["violations"], self.checks)
+
+    @cached_property
+    def _totals(self) -> SliceTotals:
+        return self._gate.totals
+
+    def _runs(self) -> DataFrame:
+        """The journal's rows with ``load_mode`` and the ``rows_loaded`` that they end with."""
+        ending = {"load_mode": F.lit(self.mode), "rows_loaded": loads().cast("bigint")}
+        return self.outcomes.withColumns(ending)
 
     def _open_ledger(self) -> None:
         running = {
@@ -163,22 +200,23 @@ class Ingest:
             "rows_loaded": F.lit(0).cast("bigint"),
             "error_message": F.lit(None).cast("string"),
         }
-        self.warehouse.runs.append(self.outcomes.withColumns(running), self.name)
+        self.warehouse.runs.append(self._runs().withColumns(running), self.name)
 
-    def _keep_bodies(self, gate: quality.Gate, responses: DataFrame | None) -> None:
+    def _keep_bodies(self, totals: SliceTotals, responses: DataFrame | None) -> None:
         table, base = self.warehouse.raw_events, self._stock["last_raw_event_id"]
         if table.has(self.name):
             return
         if responses is None:
             raise ValueError(f"Ingest {self.name} hasn't kept its bodies yet; pass the responses.")
-        runs = self.outcomes.where("keeps_body")
-        runs = runs.withColumn("raw_event_id", gate.totals.position() + base)
+        runs = self._runs().where("keeps_body").withColumn("raw_event_id", totals.position() + base)
         events = raw_events_of(runs, responses, self._stock["one_run_each"])
-        table.append(events, self.name, {"last_id": base + gate.totals.count()})
+        table.append(events, self.name, {"last_id": base + totals.count()})
+
+    def _counts_note(self, violations: dict[str, int]) -> dict:
+        return {"checks": repr(self.checks), "violations": violations}
 
-    def _add_observations(self, gate: quality.Gate) -> None:
-        rows = self.outcomes.where(_loads()).withColumn("updated_at", now())
-        note = {"checks": repr(self.checks), "violations": gate.violations_after()}
+    def _add_observations(self, rows: DataFrame) -> None:
+        note = self._counts_note(self._gate.violations_after())
         self.warehouse.observations.append(rows, self.name, note)
 
     def _record_quality(self, gate: quality.Gate) -> None:
@@ -189,15 +227,10 @@ class Ingest:
         self.warehouse.quality_results.append(rows, self.name, note)
 
     def _close_ledger(self, gate: quality.Gate) -> None:
-        error = F.when(_loads(), gate.message()).otherwise(F.col("error_message"))
-        status = F.when(error.isNotNull(), "FAILED").when(_loads(), "SUCCESS").otherwise("SKIPPED")
-        final = {
-            "status": status,
-            "finished_at": now(),
-            "rows_loaded": _loads().cast("bigint"),
-            "error_message": error,
-        }
-        rows = self.outcomes.withColumns(final)
+        error = F.when(loads(), gate.message()).otherwise(F.col("error_message"))
+        status = F.when(error.isNotNull(), "FAILED").when(loads(), "SUCCESS").otherwise("SKIPPED")
+        final = {"status": status, "finished_at": now(), "error_message": error}
+        rows = self._runs().withColumns(final)
         self.warehouse.runs.supersede(self.name, rows, closing_load(self.name))
 
 
@@ -216,20 +249,4 @@ def ingest_responses(
     all the same, and its run and all later loading runs are FAILED until the table is repaired.
     Calling it again with the same ``name`` only does what is still missing.
     """
-    ingest = Ingest(warehouse, name, checks)
-    if not ingest.has_begun:
-        ingest.begin(loading.response_runs(responses, cities), ["request_id"], codes)
-    return ingest.complete(responses)
-
-
-def resume_ingest(
-    warehouse: Warehouse,
-    responses: DataFrame | None = None,
-    checks: Sequence[Check] = STANDARD_CHECKS,
-) -> Ingest | None:
-    """Finish the ingest that stopped midway, if there is one, under the ids it had given out.
-
-    The responses are needed only if it stopped before their bodies were kept.
-    """
-    name = warehouse.unfinished_ingest()
-    return Ingest(warehouse, name, checks).complete(responses) if name else None
+    return Ingest(warehouse, name, checks).run(responses, cities, codes)

@@ -2,26 +2,43 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
+from obsflow.functions.dates import utc_month
 from obsflow.operators import loading
 from obsflow.operators.ordering import SLICE_COLUMNS
+from obsflow.operators.partitioning import join_lookup
 from obsflow.scratch import scratch_folder
 from obsflow.session import concurrently
 from obsflow.sources import files
-from obsflow.warehouse.table import Table, new_load_name
+from obsflow.warehouse.table import COMPACTION, Table, new_load_name
 
-# Rows that come from a landed response name it; imported rows don't.
-_REQUEST_ID = "request_id bigint"
+# Raw events and runs of an ingest name their input and its mode; imported rows don't.
+_ORIGIN = ("request_id bigint", "load_mode string")
 
 _JOURNAL = f"""
     ingest string, {SLICE_COLUMNS}, batch_id string, request_id bigint, run_type string,
     city string, source string, requested_date string, started_at timestamp, outcome string,
-    error_message string, keeps_body boolean, body_checksum bigint, observation_date string,
-    high_temperature_f double, low_temperature_f double, precipitation_inches double,
-    weather_condition string, weather_code bigint
+    error_message string, keeps_body boolean, body_checksum bigint
 """
+_DAY = (
+    "observation_date string",
+    "high_temperature_f double",
+    "low_temperature_f double",
+    "precipitation_inches double",
+    "weather_condition string",
+    "weather_code bigint",
+)
+# A run has one day, or many if it is of the archive. The rest concerns only some kinds of ingest.
+_JOURNAL_BY_MODE = (
+    *_DAY,
+    f"days array<struct<position int, {', '.join(_DAY)}>>",
+    "backfill_id bigint",
+    "disposition string",
+    "failed_checks string",
+    "action string",
+)
 
 
 class UnfinishedIngest(RuntimeError):
@@ -42,13 +59,22 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.raw_events = self.table("raw_weather_events", schemas.RAW_EVENTS, _REQUEST_ID)
+        self.raw_events = self.table("raw_weather_events", schemas.RAW_EVENTS, *_ORIGIN)
         self.observations = self.table(
-            "weather_observations", schemas.OBSERVATIONS, _REQUEST_ID, period=loading.period()
+            "weather_observations", schemas.OBSERVATIONS, period=loading.period()
+        )
+        # An archive run lists the positions in its body's arrays that it loaded.
+        self.runs = self.table(
+            "ingest_runs",
+            schemas.RUNS,
+            *_ORIGIN,
+            "source string",
+            "positions array<int>",
+            period=utc_month("started_at"),
+            in_time_order=True,
         )
-        self.runs = self.table("ingest_runs", schemas.RUNS, _REQUEST_ID)
         self.quality_results = self.table("data_quality_results", schemas.QUALITY_RESULTS)
-        self.journal = self.table("ingest_journal", _JOURNAL, "backfill_id bigint")
+        self.journal = self.table("ingest_journal", _JOURNAL, *_JOURNAL_BY_MODE)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -65,8 +91,8 @@ class Warehouse:
         warehouse.import_tables(**contents)
         return warehouse
 
-    def table(self, name: str, schema: str, *optional: str, period: Column | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, period, optional)
+    def table(self, name: str, schema: str, *optional: str, **layout) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, optional=optional, **layout)
 
     def tables(self) -> dict[str, Table]:
         """The four tables by name."""
@@ -92,9 +118,15 @@ class Warehouse:
         span = loading.DateSpan.of(rows)
         return span.restrict(self.observations.read(span.periods))
 
+    def traced_observations(self, *decisions: str) -> DataFrame:
+        """The curated table with each ingested row's ``request_id`` and other journal columns."""
+        loads = self.journal.read().where("outcome = 'LOADED'")
+        origins = loads.select("batch_id", "request_id", *decisions)
+        return join_lookup(self.observations.read(), origins, ["batch_id"])
+
     def unfinished_ingest(self) -> str | None:
         """The name of the ingest that began but never closed its runs, if there is one."""
-        begun = self.journal.loads()
+        begun = [name for name in self.journal.loads() if not name.startswith(f"{COMPACTION}-")]
         return begun[-1] if begun and not self.runs.has(closing_load(begun[-1])) else None
 
     def require_idle(self) -> None:

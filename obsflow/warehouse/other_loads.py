@@ -1,93 +1,199 @@
-"""Ways to load the curated table other than the plain ingest.
+"""The modes of an ingest other than the plain one: screened, updating and from the archive.
 
-Each writes a new load and leaves earlier files alone, so stopping one midway loses nothing.
-Every row that they write gets its own batch id and ledger row.
+Each journals its decisions, keeps every JSON body of a listed city, logs every run and records
+quality results, just as the plain ingest does, and can be resumed after a stop at any write.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.dates import now
-from obsflow.operators import loading, null_days, quality
-from obsflow.operators.partitioning import join_lookup, last_per_key, stacked
-from obsflow.schemas import KEY, MEASURES
+from obsflow.operators import bodies, loading, null_days, quality
+from obsflow.operators.ordering import SliceTotals
+from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
+from obsflow.operators.quality import STANDARD_CHECKS, Check
+from obsflow.schemas import KEY, MEASURES, READING
 from obsflow.scratch import materialize, materialized
 from obsflow.session import concurrently
+from obsflow.warehouse.ingest import Ingest, loads
 from obsflow.warehouse.layout import Warehouse
-from obsflow.warehouse.records import log_import
-from obsflow.warehouse.table import Table, new_load_name
+from obsflow.warehouse.table import Table
 
-ACTION = "action string"
 
+def quarantine_table(warehouse: Warehouse) -> Table:
+    """Rows that were held back or moved out, with their values and the checks they break."""
+    columns = f"{schemas.OBSERVATIONS}, failed_checks string"
+    return warehouse.table("quarantined_observations", columns, "request_id bigint")
 
-def _as_observations(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Describe the codes and stamp the rows. The ids are random, so write them before use."""
-    stamps = {"batch_id": F.uuid(), "updated_at": now()}
-    return loading.describe_codes(rows, codes).withColumns(stamps)
 
+class ScreenedIngest(Ingest):
+    """Checks rows before they are written, so that a bad one can't fail all later runs.
 
-def upsert(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, codes: DataFrame) -> str:
-    """Let each key's latest loadable response replace whatever is stored for it.
+    The ``disposition`` of a loadable run is PUBLISHED, SKIPPED or QUARANTINED. The last is logged
+    as FAILED and claims no key, so a later good response for the same day is still published.
+    """
 
-    Only the months concerned are rewritten. Returns the name of that load, whose optional column
-    ``ACTION`` tells which rows were 'inserted' or 'updated'.
+    mode = "screen"
+
+    def _decide(self, runs: DataFrame, turn: Column) -> DataFrame:
+        by_row = [check for check in self.checks if isinstance(check, quality.RowCheck)]
+        failed = F.when(loading.is_loadable(), quality.broken_checks(by_row))
+        held = F.isnotnull("failed_checks")
+        verdict = {
+            "problem": F.when(held, "quarantined").otherwise(F.col("problem")),
+            "field": F.coalesce("failed_checks", "field"),
+        }
+        screened = runs.withColumn("failed_checks", failed).withColumns(verdict)
+        disposition = F.when(held, "QUARANTINED").when(loads(), "PUBLISHED")
+        ending = {
+            "disposition": disposition.when(loading.is_loadable(), "SKIPPED"),
+            "outcome": F.when(held, "FAILED").otherwise(F.col("outcome")),
+        }
+        return super()._decide(screened, turn).withColumns(ending)
+
+    def _add_observations(self, rows: DataFrame) -> None:
+        held = self.outcomes.where(F.isnotnull("failed_checks")).withColumn("updated_at", now())
+        quarantine_table(self.warehouse).append(held, self.name)
+        super()._add_observations(rows)
+
+
+class _BulkIngest(Ingest):
+    """Changes the table in one step, so all its loading runs see the results after that step."""
+
+    @cached_property
+    def _totals(self) -> SliceTotals:
+        return SliceTotals(self.outcomes)
+
+    @cached_property
+    def _gate(self) -> quality.Gate:
+        after = self.warehouse.observations.note(self.name)["violations"]
+        return quality.Gate(self.outcomes, loads(), after, self.checks, already_counted=True)
+
+    def _note_after(self, added: DataFrame, removed: DataFrame) -> dict:
+        """The checks' new counts. ``removed`` are all the stored rows with an ``added`` key."""
+        more, fewer = concurrently(
+            self.warehouse.spark,
+            lambda: quality.violation_counts(added, self.checks),
+            lambda: quality.violation_counts(removed, self.checks),
+        )
+        before = self._stock["violations"]
+        return self._counts_note({name: before[name] + more[name] - fewer[name] for name in before})
+
+
+class Upsert(_BulkIngest):
+    """Lets each key's latest loadable response replace whatever is stored for it.
+
+    Only the months concerned are rewritten. A loading run's ``action`` is 'inserted' or 'updated'.
     """
-    warehouse.require_idle()
-    name, started_at = new_load_name("upsert"), now()
-    table = warehouse.observations.with_columns(ACTION)
-    latest = last_per_key(loading.loadable_responses(responses, cities), KEY, "request_id")
-    with materialized(_as_observations(latest, codes), "latest") as latest:
-        periods = table.periods_of(latest)
-        stored = warehouse.observations.read(periods)
+
+    mode = "update"
+
+    def _decide(self, runs: DataFrame, turn: Column) -> DataFrame:
+        loadable, latest_first = loading.is_loadable(), F.bitwise_not(turn)
+        stored = self.warehouse.observations_near(runs.where(loadable))
+        outcome = (
+            F.when(loadable & (latest_first == F.col("first_turn")), "LOADED")
+            .when(loadable | loading.has_problem("null_temperature"), "SKIPPED")
+            .otherwise("FAILED")
+        )
         action = F.when(F.col("already_stored"), "updated").otherwise("inserted")
-        changes = loading.with_stored_flag(latest, stored).withColumn("action", action)
-        kept = join_lookup(stored, latest.select(*KEY), KEY, "left_anti")
-        table.replace(stacked(changes, kept), name, periods)
-        log_import(warehouse.runs, latest, started_at, name)
-    return name
+        claimed = loading.with_key_claims(runs, stored, loadable, latest_first)
+        return claimed.withColumn("outcome", outcome).withColumn("action", F.when(loads(), action))
+
+    def _add_observations(self, rows: DataFrame) -> None:
+        table, keys = self.warehouse.observations, rows.select(*KEY)
+        periods = table.periods_of(rows)
+        stored = table.read(periods)
+        note = self._note_after(rows, join_lookup(stored, keys, KEY, "left_semi"))
+        kept = join_lookup(stored, keys, KEY, "left_anti")
+        table.replace(stacked(kept, rows.select(*kept.columns)), self.name, periods, note)
+
+
+def as_responses(archive: DataFrame) -> DataFrame:
+    """The archive's answers in the form of landed responses, each for its first day."""
+    return archive.select(
+        F.col("response_id").alias("request_id"),
+        F.lit("archive").alias("run_type"),
+        "city",
+        "source",
+        F.col("start_date").alias("requested_date"),
+        F.col("fetched_at").alias("requested_at"),
+        F.lit(None).cast("string").alias("request_url"),
+        "response_text",
+        F.lit(None).cast("string").alias("fetch_error"),
+    )
 
 
-def quarantine_table(warehouse: Warehouse) -> Table:
-    """Loadable responses that were held back, with their values and the checks they break."""
-    columns = f"{schemas.OBSERVATIONS}, request_id bigint, failed_checks string"
-    return warehouse.table("quarantined_observations", columns)
+class ArchiveIngest(_BulkIngest):
+    """Every archive answer is a run that may load many days. Its id is the ``request_id``."""
+
+    mode = "archive"
+
+    def add_days(
+        self, days: DataFrame, archive: DataFrame, cities: DataFrame, codes: DataFrame
+    ) -> "Ingest":
+        """Run the answers so that they load these of their ``days``, whose keys must be new."""
+        answers = as_responses(archive)
+        if not self.has_begun:
+            day = F.struct("position", "observation_date", *READING[len(KEY) :])
+            described = loading.describe_codes(days, codes)
+            by_run = described.groupBy(F.col("response_id").alias("request_id"))
+            runs = bodies.with_archive_verdict(loading.with_body_checksum(answers), "response_text")
+            runs = loading.flag_unknown_cities(runs.drop("daily"), cities)
+            runs = runs.join(by_run.agg(F.collect_list(day).alias("days")), "request_id", "left")
+            outcome = F.when(F.isnotnull("days"), "LOADED").when(loading.is_loadable(), "SKIPPED")
+            with self._opening(["request_id"]) as write_journal, materialized(runs, "runs") as runs:
+                write_journal(runs.withColumn("outcome", outcome.otherwise("FAILED")))
+        return self.complete(answers)
+
+    def run(self, archive: DataFrame, cities: DataFrame, codes: DataFrame) -> "Ingest":
+        """Add every absent day. Of several, the lowest id wins and then the lowest position."""
+        offers = loading.of_listed_cities(bodies.archive_days(archive).where("is_loadable"), cities)
+        firsts = first_per_key(offers, KEY, F.struct("response_id", "position"))
+        with materialized(firsts, "archive-days") as firsts:
+            new = loading.not_stored(firsts, self.warehouse.observations_near(firsts))
+            return self.add_days(new, archive, cities, codes)
+
+    def _runs(self) -> DataFrame:
+        loaded = F.zeroifnull(F.array_size("days")).cast("bigint")
+        ending = {"rows_loaded": loaded, "positions": F.col("days.position")}
+        return super()._runs().withColumns(ending)
 
+    def _add_observations(self, rows: DataFrame) -> None:
+        days = rows.select("city", "source", "batch_id", "updated_at", F.inline("days"))
+        self.warehouse.observations.append(days, self.name, self._note_after(days, days.limit(0)))
 
-def load_with_quarantine(
+
+MODES = {kind.mode: kind for kind in (Ingest, ScreenedIngest, Upsert, ArchiveIngest)}
+
+
+def resume_ingest(
     warehouse: Warehouse,
-    responses: DataFrame,
-    cities: DataFrame,
-    codes: DataFrame,
-    checks: Sequence[quality.RowCheck] = quality.ROW_CHECKS,
-) -> DataFrame:
-    """Check rows before they are written, so that a bad one can't fail all later runs.
+    responses: DataFrame | None = None,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+) -> Ingest | None:
+    """Finish the ingest that stopped midway, if there is one, under the ids it had given out.
 
-    Returns the ``disposition`` of each loadable request. A QUARANTINED request claims no key, so
-    a later good response for the same day is still PUBLISHED.
+    The responses are needed only if it stopped before their bodies were kept. Pass those of the
+    archive through ``as_responses``.
     """
-    warehouse.require_idle()
-    name, started_at = new_load_name("screened"), now()
-    sound, turn = F.isnull("failed_checks"), F.col("request_id")
-    wins = (turn == F.col("first_turn")) & ~F.col("already_stored")
-    disposition = F.when(~sound, "QUARANTINED").when(wins, "PUBLISHED").otherwise("SKIPPED")
-    requests = loading.loadable_responses(responses, cities).distinct()
-    screened = requests.withColumn("failed_checks", quality.broken_checks(checks))
-    with materialized(screened, "screened") as screened:
-        stored = warehouse.observations_near(screened.where(sound))
-        decided = loading.with_key_claims(screened, stored, sound, turn)
-        decided = _as_observations(decided.withColumn("disposition", disposition), codes)
-        decided = materialize(decided, "decided")
-    published = decided.where(F.col("disposition") == "PUBLISHED")
-    concurrently(
-        warehouse.spark,
-        lambda: quarantine_table(warehouse).append(decided.where(~sound), name),
-        lambda: warehouse.observations.append(published, name),
-    )
-    log_import(warehouse.runs, published, started_at, name)
-    return decided.select("request_id", *KEY, "disposition", "failed_checks")
+    name = warehouse.unfinished_ingest()
+    if not name:
+        return None
+    mode = warehouse.journal.note(name).get("mode", Ingest.mode)
+    return MODES[mode](warehouse, name, checks).complete(responses)
+
+
+def add_archive_days(
+    warehouse: Warehouse, days: DataFrame, archive: DataFrame, cities: DataFrame, codes: DataFrame
+) -> Ingest:
+    """Load some written ``bodies.archive_days``. Only the answers that they come from are run."""
+    used = archive.join(days.select("response_id").distinct(), "response_id", "left_semi")
+    return ArchiveIngest(warehouse).add_days(days, used, cities, codes)
 
 
 def fill_from_archive(
@@ -102,13 +208,9 @@ def fill_from_archive(
     Returns one row per such day that isn't stored: FILLED with its values, or UNAVAILABLE.
     """
     warehouse.require_idle()
-    name, started_at = new_load_name("archive"), now()
     keys = null_days.days_only_null(responses, cities)
     missing = loading.not_stored(keys, warehouse.observations_near(keys))
     with materialized(missing, "missing") as missing:
-        days = _as_observations(null_days.from_archive(missing, archive), codes)
-        days = materialize(days, "archive-days")
-    filled = days.where(F.col("status") == "FILLED")
-    warehouse.observations.append(filled, name)
-    log_import(warehouse.runs, filled, started_at, name)
+        days = materialize(null_days.from_archive(missing, archive), "archive-days")
+    add_archive_days(warehouse, days.where(F.col("status") == "FILLED"), archive, cities, codes)
     return days.select(*KEY, "status", "response_id", *MEASURES)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions import computed_once
 from obsflow.functions.dates import now
-from obsflow.functions.json_documents import canonical_json
+from obsflow.functions.json_documents import sorted_json
 from obsflow.functions.json_text import with_json
 from obsflow.operators.loading import REQUESTED_DAY, of_listed_cities, with_body_checksum
 from obsflow.operators.ordering import SliceTotals, sliced
@@ -30,31 +30,34 @@ def last_id(table: Table, column: str) -> int:
 
 
 def _raw_payload() -> Column:
-    """The body and its address as one JSON object with sorted keys."""
-    is_same = F.xxhash64("response_text") == F.col("body_checksum")
+    """The body and its address as one JSON object with sorted keys. It is never null."""
+    is_same = (F.col("checksum") == F.col("body_checksum")) & F.isnotnull("body")
     changed = F.format_string("The response to request %d is missing or has changed", "request_id")
-    body = F.when(is_same, F.col("response_text")).otherwise(F.raise_error(changed))
+    body = F.when(is_same, F.col("body")).otherwise(F.raise_error(changed))
     address = F.to_json(F.struct("request_url"), {"ignoreNullFields": "false"})
-    members = F.concat(F.lit('{"payload":'), body, F.lit(","))
-    return canonical_json(F.concat(members, F.substr(address, F.lit(2))))
+    return F.concat(F.lit('{"payload": '), body, F.lit(", "), F.substr(address, F.lit(2)))
 
 
 def raw_events_of(runs: DataFrame, responses: DataFrame, one_run_each: bool) -> DataFrame:
     """Give ``runs``, which have their ``raw_event_id``, the valid JSON bodies of their responses.
 
-    ``one_run_each`` says that no response serves more than one run, so that a single shuffle of
-    the bodies both removes their repeats and joins them. If not, the few that are needed are
-    picked out first, and any of them may serve a great many runs.
+    The bodies are shuffled and sorted once by request. That removes their repeats, and it also
+    joins them if there is ``one_run_each``. If not, it picks out those that are needed, which are
+    rewritten once and may then serve a great many runs.
 
     Computing the result fails if a body is missing or isn't the one that its run was decided on.
     """
     request = ["request_id"]
     bodies = responses.select("request_id", "requested_at", "request_url", "response_text")
-    if not one_run_each:
-        bodies = join_lookup(bodies, runs.select(request).distinct(), request, "left_semi")
-    bodies = never_broadcast(bodies.dropDuplicates(request))
-    join = DataFrame.join if one_run_each else join_lookup
-    return join(runs, bodies, request, "left").select(
+    rewritten = {"checksum": F.xxhash64("response_text"), "body": sorted_json("response_text")}
+    if one_run_each:
+        bodies = bodies.repartition(*request).dropDuplicates(request)
+        events = runs.join(never_broadcast(bodies), request, "left").withColumns(rewritten)
+    else:
+        needed = bodies.join(runs.select(request).distinct(), request, "left_semi")
+        bodies = needed.dropDuplicates(request).withColumns(rewritten)
+        events = join_lookup(runs, never_broadcast(bodies), request)
+    return events.select(
         *runs.columns,
         F.col("requested_at").alias("ingestion_timestamp"),
         _raw_payload().alias("raw_payload"),
@@ -124,20 +127,3 @@ def record_checks(
     failing = [check_name for _, check_name in sorted(failed)]
     _log.info("Failing checks of batch %s: %s", batch_id, ", ".join(failing) or "none")
     return CheckRun(results, failing)
-
-
-def log_import(runs: Table, observations: DataFrame, started_at: Column, name: str) -> None:
-    """Enter one run per observation that was written outside an ingest, so that it can be traced.
-
-    Like bulk imports, these runs have no raw event and no check results.
-    """
-    ledger_row = {
-        "run_type": F.lit("import"),
-        "requested_date": F.col("observation_date"),
-        "status": F.lit("SUCCESS"),
-        "started_at": started_at,
-        "finished_at": now(),
-        "rows_loaded": F.lit(1).cast("bigint"),
-        "error_message": F.lit(None).cast("string"),
-    }
-    runs.append(observations.withColumns(ledger_row), name)

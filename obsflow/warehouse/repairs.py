@@ -4,9 +4,10 @@ Each repair writes a new load and leaves earlier files alone, so stopping one mi
 nothing. Those that concern few rows rewrite only the months that hold them.
 """
 
-from datetime import timedelta
+from contextlib import ExitStack
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -15,9 +16,11 @@ from obsflow.operators import ledger, loading, quality
 from obsflow.operators.backfills import SERIES
 from obsflow.operators.days import has_temperatures
 from obsflow.operators.partitioning import join_lookup, stacked
+from obsflow.operators.replay import replayed
 from obsflow.schemas import HIGH, KEY, LOW, MEASURES, PRECIPITATION, READING
 from obsflow.scratch import materialize, materialized
 from obsflow.warehouse.layout import Warehouse
+from obsflow.warehouse.other_loads import quarantine_table
 from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.table import new_load_name
 
@@ -33,20 +36,35 @@ _FIRST_WRITER = [
 ]
 
 
-def rebuild(warehouse: Warehouse, raw_events: DataFrame, codes: DataFrame) -> DataFrame:
+def _writing_order() -> Column:
+    return F.struct(*[term for name in _FIRST_WRITER for term in (F.isnull(name), name)])
+
+
+def rebuild(
+    warehouse: Warehouse, raw_events: DataFrame, codes: DataFrame, runs: DataFrame | None = None
+) -> DataFrame:
     """Make the curated table what ``raw_events`` alone imply, and record the checks on it.
 
-    Returns the rebuilt rows with the ``raw_event_id`` each came from.
+    Without the ledger's ``runs``, every event counts as one of a plain ingest. Returns the rebuilt
+    rows with the ``raw_event_id`` each came from.
     """
     warehouse.require_idle()
     name = new_load_name("rebuild")
     table = warehouse.observations.with_columns("raw_event_id bigint")
-    rows = loading.describe_codes(loading.first_raw_events(raw_events), codes)
-    table.replace(rows.withColumn("updated_at", now()), name)
+    rows = loading.first_raw_events(raw_events) if runs is None else replayed(raw_events, runs)
+    table.replace(loading.describe_codes(rows, codes).withColumn("updated_at", now()), name)
     record_checks(warehouse, batch_id=name)
     return table.read().select(*READING, "batch_id", "raw_event_id")
 
 
+def require_same_readings(loaded: DataFrame, rebuilt: DataFrame) -> None:
+    """Fail unless two curated tables have the same keys, values, conditions and batch ids."""
+    both = stacked(loaded.withColumn("side", F.lit(1)), rebuilt.withColumn("side", F.lit(-1)))
+    balances = both.groupBy(*READING, "batch_id").agg(F.sum("side").alias("surplus"))
+    if example := balances.where(F.col("surplus") != 0).first():
+        raise RuntimeError(f"The rebuilt table differs from the loaded one, as in {example}")
+
+
 def deduplicate(warehouse: Warehouse, observations: DataFrame | None = None) -> DataFrame:
     """Rewrite the curated table with only the first writer's row of each key.
 
@@ -54,10 +72,10 @@ def deduplicate(warehouse: Warehouse, observations: DataFrame | None = None) ->
     """
     warehouse.require_idle()
     rows = warehouse.observations.read() if observations is None else observations
-    rank = F.struct(*[term for name in _FIRST_WRITER for term in (F.isnull(name), name)])
     whole_row = F.struct(*[name for name in rows.columns if name not in KEY])
     firsts = rows.groupBy(*KEY).agg(
-        F.min_by(whole_row, rank).alias("first"), (F.count("*") - 1).alias("rows_removed")
+        F.min_by(whole_row, _writing_order()).alias("first"),
+        (F.count("*") - 1).alias("rows_removed"),
     )
     table = warehouse.observations.with_columns("rows_removed bigint")
     table.replace(firsts.select(*KEY, "first.*", "rows_removed"), new_load_name("deduplicate"))
@@ -97,34 +115,76 @@ def repair_null_temperatures(
     return repairs.select(*KEY, "rows_removed", "action", "raw_event_id", *MEASURES)
 
 
+def restore_gate(warehouse: Warehouse) -> DataFrame:
+    """Move every row that breaks a standard check to quarantine, so that later runs pass again.
+
+    Of the remaining rows of a key, only the first writer's stays. Returns the moved rows as
+    written, with their ``failed_checks``. The load is named for the state that it starts from, so
+    after a stop between its two writes a second call quarantines nothing twice.
+    """
+    warehouse.require_idle()
+    table, quarantine = warehouse.observations, quarantine_table(warehouse)
+    name, broken = f"restore-{len(table.loads())}", quality.broken_checks(quality.ROW_CHECKS)
+    is_suspect = (F.count("*") > 1) | (F.count(broken) > 0)
+    keys = table.read().groupBy(*KEY).agg(is_suspect.alias("suspect")).where("suspect").select(*KEY)
+    with ExitStack() as scratch:
+        keys = scratch.enter_context(materialized(keys, "suspect-keys"))
+        periods = table.periods_of(keys)
+        stored = table.read(periods)
+        # Plain copies can only be told apart by a number of their own.
+        marks = {"number": F.monotonically_increasing_id(), "failed_checks": broken}
+        rows = join_lookup(stored, keys, KEY, "left_semi").withColumns(marks)
+        rows = scratch.enter_context(materialized(rows, "suspect-rows"))
+        stays = F.isnull("failed_checks")
+        first = F.min_by("number", F.struct(_writing_order(), "number")).alias("first")
+        repeated = F.when(F.col("number") != F.col("first"), quality.UNIQUE_KEYS.name)
+        rows = join_lookup(rows, rows.where(stays).groupBy(*KEY).agg(first), KEY)
+        rows = rows.withColumn("failed_checks", F.coalesce("failed_checks", repeated))
+        quarantine.append(rows.where(~stays), name)
+        sound = join_lookup(stored, keys, KEY, "left_anti")
+        table.replace(stacked(sound, rows.where(stays)), name, periods)
+    if failing := record_checks(warehouse, batch_id=name).failing:
+        raise quality.ChecksFailed(quality.GATE_MESSAGE + ", ".join(failing))
+    return quarantine.read_load(name).drop("request_id")
+
+
 def merge_run_updates(
     warehouse: Warehouse, updates: DataFrame, runs: DataFrame | None = None
 ) -> DataFrame:
-    """Apply finish reports to the ledger, or to ``runs`` if given, and return it as written."""
+    """Apply finish reports to the ledger, or to ``runs`` if given, and return it as written.
+
+    Of the ledger, only the months in which a reported run started are rewritten.
+    """
     warehouse.require_idle()
-    runs = warehouse.runs.read() if runs is None else runs
-    table = warehouse.runs.with_columns("applied_update_id bigint")
-    table.replace(ledger.apply_updates(runs, updates), new_load_name("reports"))
+    table, periods = warehouse.runs.with_columns("applied_update_id bigint"), None
+    if runs is None:
+        reported = updates.select("batch_id").distinct()
+        periods = table.periods_of(warehouse.runs.read().join(reported, "batch_id", "left_semi"))
+        runs = warehouse.runs.read(periods)
+    table.replace(ledger.apply_updates(runs, updates), new_load_name("reports"), periods)
     return table.read().select(*schemas.column_names(schemas.RUNS), "applied_update_id")
 
 
-def close_abandoned_runs(warehouse: Warehouse, grace: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Give a final status to the runs still RUNNING ``grace`` before the latest one started.
+def close_abandoned_runs(
+    warehouse: Warehouse, grace: timedelta = timedelta(hours=1), as_of: datetime | None = None
+) -> DataFrame:
+    """Give a final status to the runs that have been RUNNING for ``grace``, as of now by default.
 
     Returns these runs as written, see ``ledger.final_states``. When they ended stays unknown.
     """
     warehouse.require_idle()
-    runs, started = warehouse.runs.read(), F.unix_seconds("started_at")
-    latest_start = runs.agg(F.zeroifnull(F.max(started))).first()[0]
-    abandoned = (F.col("status") == "RUNNING") & (started <= latest_start - grace.total_seconds())
-    states = ledger.final_states(
-        runs.where(abandoned), warehouse.observations.read(), warehouse.quality_results.read()
-    )
-    closed = runs.where(abandoned).drop("status", "rows_loaded", "error_message")
-    closed = closed.join(states, "batch_id").withColumn("was_abandoned", F.lit(True))
+    name, latest_start = new_load_name("abandoned"), (as_of or datetime.now(UTC)) - grace
+    abandoned = (F.col("status") == "RUNNING") & (F.col("started_at") <= F.lit(latest_start))
+    periods = warehouse.runs.periods_of(warehouse.runs.read().where(abandoned))
+    runs = warehouse.runs.read(periods)
     table = warehouse.runs.with_columns("was_abandoned boolean")
-    table.replace(stacked(runs.where(~abandoned), closed), new_load_name("abandoned"))
-    return table.read().where("was_abandoned").select(*schemas.column_names(schemas.RUNS))
+    with materialized(runs.where(abandoned), "abandoned") as hanging:
+        evidence = warehouse.observations.read(), warehouse.quality_results.read()
+        closed = hanging.drop("status", "rows_loaded", "error_message")
+        closed = closed.join(ledger.final_states(hanging, *evidence), "batch_id")
+        closed = closed.withColumn("was_abandoned", F.lit(True))
+        table.replace(stacked(runs.where(~abandoned), closed), name, periods)
+    return table.read_load(name).where("was_abandoned").select(*schemas.column_names(schemas.RUNS))
 
 
 def reword_conditions(warehouse: Warehouse, codes: DataFrame) -> DataFrame:

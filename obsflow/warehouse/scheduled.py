@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.dates import now, parse_date
 from obsflow.operators import backfill_walks, backfills, loading
+from obsflow.operators.partitioning import first_per_key
 from obsflow.operators.quality import STANDARD_CHECKS, Check
 from obsflow.scratch import materialized
 from obsflow.warehouse.ingest import Ingest
@@ -87,15 +88,17 @@ def run_backfills(
     Stored days are skipped, and failing checks don't stop a range. Nothing runs for a command
     with a malformed date; ``backfills.malformed_commands`` lists those.
     """
-    ingest = Ingest(warehouse, name, checks)
+    ingest, responses = Ingest(warehouse, name, checks), backfills.within_dates(responses, commands)
     if not ingest.has_begun:
-        wanted = backfills.within_reach(responses, "requested_date", commands)
-        with materialized(loading.first_answers(wanted), "answers") as answers:
+        # The bodies are parsed where they lie, so only their values are shuffled by city.
+        parsed = loading.parse_for_runs(responses)
+        wanted = backfills.within_reach(parsed, "requested_date", commands, "inner")
+        firsts = first_per_key(wanted, loading.REQUESTED_DAY, "request_id")
+        with materialized(firsts, "answers") as answers:
             flawed = answers.where(loading.reaches_key() & ~loading.is_loadable())
             stored = warehouse.observations_near(flawed)
             runs = backfill_walks.days_run(commands, answers, stored, cities)
-            order = ["backfill_id", "requested_date"]
-            ingest.begin(runs.withColumn("run_type", F.lit("backfill")), order, codes)
+            ingest.begin(runs.withColumn("run_type", F.lit("backfill")), backfills.TURN, codes)
     return ingest.complete(responses)
 
 

@@ -21,6 +21,8 @@ from obsflow.schemas import column_names
 from obsflow.scratch import materialized
 from obsflow.sources import files
 
+COMPACTION = "compact"
+
 
 def new_load_name(purpose: str) -> str:
     return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -34,13 +36,17 @@ def _is_among(periods: Sequence[str] | None) -> Callable[[str], bool]:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """``period`` partitions the files of each load. A load may leave out ``optional`` columns."""
+    """``period`` partitions the files of each load. A load may leave out ``optional`` columns.
+
+    Rows are shuffled by period before they are written, unless they come ``in_time_order`` anyway.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     period: Column | None = None
     optional: tuple[str, ...] = ()
+    in_time_order: bool = False
 
     def with_columns(self, *columns: str) -> "Table":
         """The same table with further optional columns, each given as 'name type'."""
@@ -88,12 +94,27 @@ class Table:
         """The rows that one load wrote, even if they have been replaced since."""
         return self._read_folders(self._manifest(name)["added"])
 
+    def read_as_written(self) -> dict[str, DataFrame]:
+        """The current rows by the name of their load, with the schema that its files have."""
+        paths = {}
+        for folder in self._manifest()["folders"]:
+            name = folder.partition("/")[0].removeprefix("load-").rpartition("-")[0]
+            paths.setdefault(name, []).append(f"{self.path}/{folder}")
+        read = self.spark.read.option("recursiveFileLookup", True).parquet
+        return {name: read(*folders) for name, folders in paths.items()}
+
     def append(self, rows: DataFrame, name: str, note: dict | None = None) -> None:
         self._write(rows, name, lambda folder: False, note)
 
-    def replace(self, rows: DataFrame, name: str, periods: Sequence[str] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        name: str,
+        periods: Sequence[str] | None = None,
+        note: dict | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of the given periods, or else of the table."""
-        self._write(rows, name, _is_among(periods))
+        self._write(rows, name, _is_among(periods), note)
 
     def supersede(self, earlier: str, rows: DataFrame, name: str) -> None:
         """Put ``rows`` in place of those of an earlier load."""
@@ -116,7 +137,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the many small loads of a long history as one."""
-        self._write(self.read(), new_load_name("compact"), lambda folder: True, self.note())
+        self._write(self.read(), new_load_name(COMPACTION), lambda folder: True, self.note())
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads. They can be deleted once no job is reading or writing."""
@@ -147,8 +168,10 @@ class Table:
         if self.period is None:
             rows.select(*columns).write.parquet(path)
             return [folder]
-        # Rebalancing gives small periods one file each and splits large ones over many tasks.
-        by_period = rows.select(*columns, self.period.alias("period")).hint("rebalance", "period")
+        by_period = rows.select(*columns, self.period.alias("period"))
+        if not self.in_time_order:
+            # Rebalancing gives small periods one file each and splits large ones over many tasks.
+            by_period = by_period.hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(path)
         entries = files.names_in(self.spark, path)
         return [f"{folder}/{entry}" for entry in entries if entry.startswith("period=")]

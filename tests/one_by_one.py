@@ -90,3 +90,17 @@ class SequentialWarehouse:
                 yield command["backfill_id"], day, answer.get("request_id"), outcome
                 if outcome == "FAILED":
                     break
+
+    def backfill_live(self, commands, responses):
+        """Rows of backfill id, outcome, calls, rows loaded and the day of the error."""
+        for command in sorted(commands, key=lambda row: row["backfill_id"]):
+            first, last = real_date(command["start_date"]), real_date(command["end_date"])
+            today = command["submitted_at"].date()
+            covered = first and last and today - timedelta(35) <= first <= last <= today
+            if not covered or command["city"] not in self.cities:
+                yield command["backfill_id"], "REFUSED", 0, 0, None
+                continue
+            _, days, _, outcomes = zip(*self.backfill([command], responses))
+            stop = real_date(days[-1]) if outcomes[-1] == "FAILED" else None
+            ending = "STOPPED" if stop else "COMPLETED"
+            yield command["backfill_id"], ending, len(days), outcomes.count("LOADED"), stop

@@ -90,6 +90,17 @@ def response(request_id, text, city="Ash", day="2025-11-04", source="vane", **ot
     }
 
 
+def archive_response(response_id, text, city="Ash", source="vane"):
+    days = {"start_date": "2025-11-01", "end_date": "2025-11-30", "fetched_at": NOON}
+    return {
+        "response_id": response_id,
+        "city": city,
+        "source": source,
+        "response_text": text,
+        **days,
+    }
+
+
 def observation(day="2025-11-04", high=70.0, low=50.0, rain=0.0, city="Ash", **other):
     return {
         "city": city,

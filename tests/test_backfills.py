@@ -1,16 +1,20 @@
 """Backfills run as one job but end as if each went day by day after the other."""
 
 import random
+from datetime import date
 
 import pytest
 
 from obsflow import schemas
 from obsflow.operators import backfill_walks, backfills, lineage
-from obsflow.plans.backfills import backfill_date_ranges
+from obsflow.plans.backfills import backfill_date_ranges, fail_fast_backfill
+from obsflow.sources.service import live_service
+from obsflow.warehouse.live_backfill import backfill_live
 from obsflow.warehouse.scheduled import backfill_command, run_backfill, run_backfills
 from tests.one_by_one import SequentialWarehouse
 from tests.support import (
     ABSENT,
+    NOON,
     assert_same_rows,
     body,
     cities,
@@ -30,7 +34,7 @@ def november(day):
 
 
 def command(backfill_id, start_date, end_date, source="vane"):
-    dates = {"start_date": start_date, "end_date": end_date}
+    dates = {"start_date": start_date, "end_date": end_date, "submitted_at": NOON}
     return {"backfill_id": backfill_id, "city": "Ash", "source": source, **dates}
 
 
@@ -44,6 +48,44 @@ def test_days_and_outcomes_equal_those_of_a_sequential_walk(spark, data_dir):
     assert_same_rows(tuples(backfill_date_ranges(spark, data_dir)), expected)
 
 
+def test_a_live_backfill_ends_as_a_sequential_one(spark, data_dir):
+    model = SequentialWarehouse(
+        stored_rows(data_dir, "cities"), stored_rows(data_dir, "weather_observations")
+    )
+    expected = model.backfill_live(
+        stored_rows(data_dir, "backfill_requests"), stored_rows(data_dir, "api_responses")
+    )
+    assert_same_rows(tuples(fail_fast_backfill(spark, data_dir)), expected)
+
+
+def test_a_live_backfill_makes_no_call_after_an_error_or_a_refusal(spark, warehouse, tmp_path):
+    # The second day is flawed, but its key is the first day's, so the range goes on.
+    calls, answers = tmp_path / "calls.txt", [
+        body(november(1)),
+        body(november(1), rain=ABSENT),
+        "<html>",
+    ]
+
+    def made_up_service(url):
+        with calls.open("a") as log:
+            log.write(f"{url[-10:]}\n")
+        return answers[int(url[-1]) - 1]
+
+    ranges = [(november(1), november(5)), ("2025-09-30", november(1)), (november(5), november(6))]
+    commands = frame(spark, schemas.BACKFILLS, [command(n, *days) for n, days in enumerate(ranges)])
+    listed = cities(spark, "Ash")
+    done = backfill_live(
+        warehouse, commands, live_service(listed, download=made_up_service), listed
+    )
+    assert calls.read_text().split() == [november(1), november(2), november(3)]
+    assert tuples(done.commands.orderBy("backfill_id")) == [
+        (0, "STOPPED", 3, 1, date(2025, 11, 3), None),
+        (1, "REFUSED", 0, 0, None, "PARTIAL"),
+        (2, "REFUSED", 0, 0, None, "PARTIAL"),
+    ]
+    assert [table.read().count() for table in warehouse.tables().values()] == [2, 1, 3, 5]
+
+
 def test_a_flawed_day_is_skipped_only_if_an_earlier_run_loaded_its_key(spark, warehouse):
     # Most bodies are dated on another day, so backfills decide how far later ones get.
     dice, sources = random.Random(3), ["a", "b", "c", "d"]

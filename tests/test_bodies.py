@@ -4,10 +4,15 @@ import json
 import random
 from decimal import Decimal
 
-from obsflow.functions.json_documents import canonical_json
+from obsflow.functions.json_documents import MAX_DEPTH, canonical_json
 from obsflow.operators.bodies import with_first_day
+from obsflow.operators.payloads import canonical_bodies, code_usage
 from obsflow.plans.ingestion import raw_event_append
 from obsflow.plans.payloads import canonical_payloads
+from obsflow.sources.lookups import weather_codes
+from obsflow.warehouse import repairs
+from obsflow.warehouse.ingest import ingest_responses
+from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.records import append_responses
 from tests.one_by_one import NOT_JSON, parse
 from tests.support import (
@@ -22,6 +27,7 @@ from tests.support import (
     response,
     responses,
     stored_rows,
+    tuples,
 )
 
 
@@ -88,8 +94,49 @@ def test_quoted_numbers_count_and_one_bad_array_spoils_no_other(spark):
 
 def test_a_code_keeps_its_spelling(spark):
     spellings = {"61.0": 61, "7.50": None, "6.1e1": 61, "-4": -4, "9007199254740993": 2**53 + 1}
+    spellings |= {"-0": 0, "0": 0}
     texts = [body().replace("[81]", f"[ {spelling} ]") for spelling in spellings]
-    assert parsed(spark, texts, "code_text", "weather_code") == list(spellings.items())
+    texts += [text.replace("weather_code", r"weather\u005fcode") for text in texts]
+    assert parsed(spark, texts, "code_text", "weather_code") == list(spellings.items()) * 2
+    landed = responses(spark, *[response(number, text) for number, text in enumerate(texts)])
+    usage = code_usage(landed, weather_codes(spark)).select("code_text", "request_count")
+    assert dict(tuples(usage)) == dict.fromkeys(spellings, 2)
+
+
+def with_member(value, day):
+    return f'{body(f"2025-11-{day:02d}")[:-1]}, {value}}}'
+
+
+UNUSUAL_TEXTS = [
+    ('{}],"items":[' + body(), "invalid_json"),
+    ('{}],"items":[{},' + body(), "invalid_json"),
+    (with_member('"daily": 5', 1), "no_daily"),
+    (body()[:-2] + ', "time": 5}}', "missing_array"),
+    (with_member('"deep": ' + "[" * 1200 + "0.10" + "]" * 1200, 2), None),
+    (with_member('"deep": ' + "[" * 1200 + "]" * 1199, 3), "invalid_json"),
+    (with_member('"deep": ' + "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1), 4), None),
+    (with_member('"deep": ' + "[" * MAX_DEPTH + "]" * MAX_DEPTH, 5), "invalid_json"),
+    (with_member('"long": ' + "7" * 1200, 6), None),
+    (with_member('"long": ' + "7" * 9000, 7), None),
+    (with_member('"vast": 1e' + "9" * 30, 8), None),
+    (with_member(f'"{"n" * 60_000}": 1', 9), None),
+    (body("2025-11-10").replace("[81]", "[7.50]").replace("_code", r"\u005fcode"), None),
+    (body("2025-11-11").replace("93.1", "93.1" + "0" * 1200), None),
+]
+
+
+def test_all_readers_agree_on_unusual_texts_and_a_rebuild_equals_their_ingest(spark, warehouse):
+    texts, problems = zip(*UNUSUAL_TEXTS)
+    assert parsed(spark, texts, "problem") == [(problem,) for problem in problems]
+    valid = [number for number, problem in enumerate(problems) if problem != "invalid_json"]
+    landed = responses(spark, *[response(number, text) for number, text in enumerate(texts)])
+    assert column(canonical_bodies(landed), "request_id") == valid
+    ingest_responses(warehouse, landed, cities(spark, "Ash"))
+    raw_events, curated = warehouse.raw_events.read(), warehouse.observations.read()
+    assert column(raw_events.dropna(subset="raw_payload"), "request_id") == valid
+    assert curated.count() == problems.count(None)
+    rebuilt = repairs.rebuild(Warehouse.in_scratch(spark), raw_events, weather_codes(spark))
+    repairs.require_same_readings(curated, rebuilt)
 
 
 def test_escapes_repeated_members_and_other_blocks_do_not_mislead(spark):

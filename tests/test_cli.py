@@ -6,7 +6,7 @@ import pytest
 from obsflow.cli import main
 from obsflow.plans.catalog import JOBS
 from tests.awkward import write_dataset
-from tests.support import body, response
+from tests.support import archive_response, body, response
 
 
 def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
@@ -14,6 +14,7 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     tables = {
         "cities": [{"city": "Ash", "latitude": 1.0, "longitude": 2.0, "timezone": "UTC"}],
         "api_responses": [response(n, text, day=f"2025-11-0{n}") for n, text in days.items()],
+        "archive_responses": [archive_response(1, body("2025-11-05"))],
     }
     data = write_dataset(tmp_path, tables)
     inputs = f"--cities {data}/cities.parquet --responses {data}/api_responses.parquet"
@@ -39,7 +40,21 @@ def test_a_week_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert outcome(f"rebuild --output {data}/rebuilt") == (1, "1 FAIL, 4 PASS")
     assert run(f"rebuild --output {data}/warehouse")[0] == 2
     assert outcome(f"screen {inputs}") == (1, "1 QUARANTINED, 2 SKIPPED")
-    assert outcome(f"upsert {inputs}") == (0, "3 updated")
+    assert outcome(f"upsert {inputs}") == (1, "3 updated")
+    assert outcome("repair failing-checks") == (0, "1 precipitation_not_negative")
+    archive = f"--archive {data}/archive_responses.parquet"
+    assert outcome(f"load-archive --cities {data}/cities.parquet {archive}") == (0, "1 SUCCESS")
+    assert outcome(f"recover {inputs} --source vane") == (0, "1 LIVE, 1 PENDING")
+    assert run("verify-schema")[0] == 0
+
+
+def test_a_live_backfill_beyond_the_history_is_refused_without_a_call(spark, tmp_path, capsys):
+    (tmp_path / "cities.csv").write_text("city,latitude,longitude,timezone\nAsh,1,2,UTC\n")
+    options = f"--warehouse {tmp_path}/warehouse --cities {tmp_path}/cities.csv"
+    span = "--source vane --city Ash --start-date 2001-01-01 --end-date 2001-01-09"
+    assert main(f"backfill {options} {span} --endpoint file:none".split()) == 1
+    shown = capsys.readouterr().out
+    assert "refused: 1 UNAVAILABLE" in shown and shown.endswith(": none\n")
 
 
 def test_a_mistyped_warehouse_is_not_exported_as_empty(spark, tmp_path, capsys):

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from obsflow.operators import lineage, loading
 from obsflow.operators.quality import STANDARD_CHECKS, GroupCheck, RowCheck
 from obsflow.sources.dataset import Dataset
-from obsflow.warehouse.ingest import Ingest, ingest_responses, resume_ingest
+from obsflow.warehouse.ingest import Ingest, ingest_responses
 from obsflow.warehouse.layout import UnfinishedIngest, Warehouse
+from obsflow.warehouse.other_loads import resume_ingest
 from obsflow.warehouse.records import record_checks
 from obsflow.warehouse.scheduled import run_daily
 from obsflow.warehouse.table import Table

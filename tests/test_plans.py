@@ -13,7 +13,19 @@ from obsflow.operators.partitioning import join_lookup
 from obsflow.plans.catalog import JOBS
 from obsflow.scratch import materialized, shared_folder
 from obsflow.sources.dataset import Dataset
-from tests.support import column, final_plan, settings, tuples
+from obsflow.warehouse.records import raw_events_of
+from tests.support import (
+    body,
+    cities,
+    column,
+    final_plan,
+    observation,
+    observations,
+    response,
+    responses,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -52,6 +64,40 @@ def test_the_curated_table_is_filtered_before_any_of_it_moves(spark, sample_dir,
     assert "LeftSemi" in steps_above[-1]
 
 
+def test_an_ingest_of_one_city_shuffles_no_other_keys(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    landed = responses(spark, response(1, body("2024-03-05")), response(2, body("unknown")))
+    with materialized(loading.response_runs(landed, cities(spark, "Ash")), "runs") as runs:
+        stored = loading.DateSpan.of(runs).restrict(data.observations)
+        lines = final_plan(loading.with_outcomes(runs, stored, F.col("request_id"))).splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "weather_observations" in line]
+    steps_above = [line for line in lines[:scan] if "Exchange" in line or "Join" in line]
+    assert "BroadcastHashJoin" in steps_above[-1] and "LeftSemi" in steps_above[-1]
+    pushed = lines[scan].partition("PushedFilters")[2]
+    assert "LessThanOrEqual(observation_date,2024-03-05)" in pushed
+    assert "GreaterThanOrEqual(observation_date,unknown)" in pushed
+
+
+def test_a_span_of_very_many_dates_stays_short_and_loses_none(spark):
+    days = [f"{year}-01-05" for year in range(1700, 2000)] + [f"{n}?" for n in range(300)]
+    rows = observations(spark, *map(observation, days))
+    span = loading.DateSpan.of(rows)
+    assert len(span.ranges) <= 101 and len(
+        span.periods
+    ) == 301 and span.restrict(rows).count() == 600
+
+
+@pytest.mark.parametrize("one_run_each", [True, False])
+def test_landed_bodies_are_shuffled_and_sorted_once(spark, awkward_dir, as_if_large, one_run_each):
+    data = Dataset(spark, awkward_dir)
+    with materialized(loading.response_runs(data.responses, data.cities), "runs") as runs:
+        plan = final_plan(raw_events_of(runs.where("is_json"), data.responses, one_run_each))
+    before_rewriting = plan[plan.index("ArrowEvalPython") :].partition("FileScan")[0]
+    assert before_rewriting.count("Exchange") == before_rewriting.count("Sort [") == 1
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == (2 if one_run_each else 4)
+
+
 def test_the_monthly_summary_reads_five_columns_and_shuffles_once(spark, sample_dir, as_if_large):
     plan = final_plan(JOBS["monthly_weather_summary"](spark, sample_dir))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan

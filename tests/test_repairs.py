@@ -36,7 +36,12 @@ def rows_added(warehouse, kept):
 
 
 def assert_traceable(warehouse, rows):
-    assert column(rows, "batch_id") == column(warehouse.runs.read(), "batch_id") != []
+    """The ledger counts exactly these rows, and each of their runs has its raw event."""
+    loading_runs = warehouse.runs.read().where("rows_loaded > 0").select("batch_id", "rows_loaded")
+    assert_same_rows(tuples(rows.groupBy("batch_id").count()), tuples(loading_runs))
+    assert loading_runs.join(
+        warehouse.raw_events.read(), "batch_id"
+    ).count() == loading_runs.count() > 0
 
 
 def test_a_rebuild_from_the_raw_layer_equals_what_the_ingests_loaded(spark, warehouse, awkward_dir):
@@ -66,15 +71,16 @@ def test_deduplicating_twice_removes_nothing_more(filled, data):
 
 
 def test_an_upsert_stamps_its_rows_and_changes_no_value_twice(filled, data):
-    other_loads.upsert(filled, data.responses, data.cities, data.codes)
+    other_loads.Upsert(filled).run(data.responses, data.cities, data.codes)
     once = curated(filled)
     assert_traceable(filled, once.exceptAll(data.observations))
-    other_loads.upsert(filled, data.responses, data.cities, data.codes)
+    other_loads.Upsert(filled).run(data.responses, data.cities, data.codes)
     assert_same_rows(tuples(curated(filled).select(*READING)), tuples(once.select(*READING)))
 
 
 def test_quarantine_raises_no_violation_count(filled, data):
-    decided = other_loads.load_with_quarantine(filled, data.responses, data.cities, data.codes)
+    screened = other_loads.ScreenedIngest(filled)
+    decided = screened.run(data.responses, data.cities, data.codes).outcomes
     assert quality.violation_counts(curated(filled)) == quality.violation_counts(data.observations)
     held_back = column(other_loads.quarantine_table(filled).read(), "request_id")
     assert held_back == column(decided.where("disposition = 'QUARANTINED'"), "request_id") != []

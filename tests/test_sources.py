@@ -3,14 +3,20 @@
 import csv
 import io
 import json
+import threading
+import time
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from obsflow.plans.backfills import live_response_fetch
 from obsflow.sources import csv_export, landing, service
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.ingest import ingest_responses
+from tests.awkward import write_dataset
 from tests.support import NOON, body, cities, column, dicts, frame, response, tuples
 
 SCHEMA = "number bigint, name string, value double"
@@ -65,6 +71,30 @@ def test_the_monthly_export_is_ordered_across_its_files(spark, sample_dir, tmp_p
     assert len(keys) == counts["monthly_weather_summary"]
 
 
+def test_parts_end_in_csv_and_are_sized_by_bytes(spark, sample_dir, tmp_path):
+    observations = Dataset(spark, sample_dir).observations
+    csv_export.export_observations(observations, str(tmp_path), file_bytes=200_000)
+    parts = list((tmp_path / "weather_observations").glob("part-*"))
+    assert {part.suffix for part in parts} == {".csv"}
+    assert 180_000 < max(part.stat().st_size for part in parts) < 300_000
+
+
+def test_payload_lines_are_counted_by_status_and_date(spark, tmp_path):
+    # The last two lines are made up to be corrupt.
+    good, dateless = f'{{"request_id": 1, "payload": {body()}}}', '{"request_id": 2, "payload": []}'
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "lines.json").write_text(
+        "\n".join([good, good, dateless, good[:-1], "<p>"])
+    )
+    counts = landing.scan_payload_lines(spark, str(tmp_path / "landed"), str(tmp_path / "rejects"))
+    assert tuples(counts.orderBy("line_status")) == [
+        ("corrupt", None, 2, None),
+        ("no_data", None, 1, 1),
+        ("ok", "2025-11-04", 2, 1),
+    ]
+    assert "".join(file_texts(tmp_path / "rejects")).splitlines() == [good[:-1], "<p>"]
+
+
 def test_corrupt_landing_lines_are_set_aside_verbatim(spark, tmp_path):
     # The last three lines are made up to be unusable.
     good = json.dumps(response(0, body()), default=lambda instant: instant.isoformat())
@@ -94,7 +124,8 @@ def test_each_day_is_fetched_once_and_errors_land_too(spark, tmp_path, warehouse
         [{"city": city, "source": "vane", "requested_date": day} for city, day in wanted],
     )
     listed, folder = cities(spark, "Ash"), str(tmp_path / "landed")
-    landed = service.fetch(requests, listed, folder, run_type="manual", download=made_up_service)
+    live = service.live_service(listed, download=made_up_service)
+    landed = service.fetch(requests, live, folder, run_type="manual")
     runs = dicts(ingest_responses(warehouse, landed, listed).ledger_rows().orderBy("request_id"))
     assert [run["error_message"] for run in runs] == [
         None,
@@ -113,3 +144,39 @@ def test_a_download_is_given_up_after_its_time_limit(tmp_path):
     assert service.http_get(answer.as_uri()) == '"é"'
     with pytest.raises(TimeoutError):
         service.http_get(answer.as_uri(), seconds=0)
+
+
+@pytest.mark.parametrize("stalls_in", ["headers", "body"])
+def test_a_stalling_server_is_given_up_on_time(monkeypatch, stalls_in):
+    released = threading.Event()
+
+    def made_up_connection(url, timeout):
+        if stalls_in == "headers":
+            released.wait(20)
+        return nullcontext(SimpleNamespace(read1=lambda: released.wait(20) and b""))
+
+    monkeypatch.setattr("urllib.request.urlopen", made_up_connection)
+    started = time.monotonic()
+    with pytest.raises(TimeoutError):
+        service.within(0.2, service.http_get, "https://vane.example")
+    assert time.monotonic() - started < 5
+    released.set()
+
+
+def test_the_fetch_job_lands_bodies_and_timeouts(spark, tmp_path):
+    days = {"start_date": "2025-11-01", "end_date": "2025-11-02"}
+    tables = {
+        "cities": [{"city": "Ash", "latitude": 1.0, "longitude": 2.0, "timezone": "UTC"}],
+        "backfill_requests": [{"backfill_id": 1, "city": "Ash", "source": "vane", **days}],
+    }
+
+    def made_up_service(url):
+        time.sleep(60 if url.endswith("02") else 0)
+        return "{}"
+
+    data = write_dataset(tmp_path, tables)
+    landed = live_response_fetch(spark, data, download=made_up_service, seconds=1)
+    assert tuples(landed.orderBy("request_id").select("response_text", "fetch_error")) == [
+        ("{}", None),
+        (None, "TimeoutError: No complete answer within 1 s"),
+    ]
