@@ -1,21 +1,39 @@
-"""Every job that has a statement in SQL returns the same rows as that statement."""
+"""Every job returns the columns that its readers rely on, and the rows that its SQL states."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from obsflow.plans import sql
 from obsflow.plans.catalog import JOBS
 from tests.support import assert_matches_sql, run_side_by_side
 
 STATEMENTS = sql.statements()
+COLUMNS = dict(
+    entry.split(":")
+    for entry in Path(__file__).with_name("result_columns.txt").read_text().split("\n\n")
+)
+
+
+def assert_declared_columns(name, schema):
+    found = [[field.name, field.dataType.simpleString()] for field in schema]
+    assert found == [column.split() for column in COLUMNS[name].split(",")]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     items = [item for item in request.session.items if item.module is request.module]
-    selected = {item.callspec.params["name"] for item in items}
+    selected = {item.callspec.params.get("name") for item in items} - {None}
     return run_side_by_side(spark, {name: JOBS[name] for name in sorted(selected)}, data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(results, data_dir, name):
     assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)
+    assert_declared_columns(name, from_arrow_schema(results[name].result().schema))
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_a_job_without_sql_returns_its_declared_columns(spark, empty_dir, job):
+    assert_declared_columns(job, JOBS[job](spark, empty_dir).schema)
