@@ -65,8 +65,8 @@ def _best_splits(bins, node, nodes: int, gradients, curvatures) -> tuple[np.ndar
 def fit_forest(samples: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> Forest:
     """Minimise the logistic loss by Newton steps. Without samples every probability is a half."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    inner = (trees, 2**depth - 1)
-    forest = Forest(prior, np.zeros(inner, int), np.full(inner, np.inf), np.zeros((trees, 2**depth)))
+    inner, outer = (trees, 2**depth - 1), (trees, 2**depth)
+    forest = Forest(prior, np.zeros(inner, int), np.full(inner, np.inf), np.zeros(outer))
     if not len(labels):
         return forest
     edges = np.array([_bin_edges(values) for values in samples.T])

@@ -138,9 +138,10 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     slack = F.ceil(size / 2)
     begin = F.greatest(F.min(position - F.col("last_offset") - slack), F.lit(0))
     end = F.max(position - F.col("first_offset") + size + slack)
+    band = F.floor((position - F.col("first_offset")) / size).alias("band")
     return (
         join_lookup(passages.select("passage", F.inline("hits")), seeds, ["gram"], "inner")
-        .groupBy("passage", "item", F.floor((position - F.col("first_offset")) / size).alias("band"))
+        .groupBy("passage", "item", band)
         .agg(begin.alias("begin"), (end - begin).alias("length"))
     )
 

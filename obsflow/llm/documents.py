@@ -5,12 +5,13 @@
   result of its own document. Where order matters, lower ids come first and null ids last; equal
   ids are ordered by a hash of their texts.
 - Other columns are left out or carried in a struct, so their names can't clash with anything.
+- Texts are processed whole however long they are, and a table without rows gives none.
 """
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import CHUNK_BYTES, slices
@@ -23,6 +24,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 _LAST_ID = (1 << 63) - 1
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.decontamination import find_contamination
-from obsflow.llm.documents import in_fold, texts_of
+from obsflow.llm.documents import in_fold, read_table, texts_of
 from obsflow.llm.language_id import identify_languages, train_language_profiles
 from obsflow.llm.line_dedup import remove_repeated_lines
 from obsflow.llm.lm_scoring import score_documents
@@ -30,10 +30,6 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
     """The score of a classifier that has seen the labels of four fifths of the documents."""
     return quality_score(train_quality_classifier(docs, labels.where(~in_fold(0, 5))))

@@ -2,7 +2,7 @@
 
 A text is a unit vector of its hashed byte n-grams. Document frequencies are counted over all
 training texts. The centroids come from spherical k-means on a bounded sample of each language, so
-that its scripts and registers get one each. Identifying is a column expression and shuffles nothing.
+that its scripts and registers get one each. Identifying shuffles nothing.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.arrays import offsets_of, owners
 from obsflow.llm.batches import Batches, flat_bytes, flat_lists, lists, text_chunks
-from obsflow.llm.documents import per_text, whole_text
+from obsflow.llm.documents import per_text, texts_of, whole_text
 from obsflow.operators.partitioning import spread
 
 UNDETERMINED = "und"
@@ -169,19 +169,20 @@ def _nearest(profiles: LanguageProfiles, texts: pa.Array) -> pa.Array:
     cosines = _vectors(profiles.weights, texts) @ profiles.centroids.T
     best = cosines.argmax(axis=1)
     similarity = np.clip(cosines.max(axis=1), 0, 1).astype(np.float64)
-    columns = [pa.array(profiles.languages).take(best), similarity, similarity < profiles.floors[best]]
+    is_far = similarity < profiles.floors[best]
+    columns = [pa.array(profiles.languages).take(best), similarity, is_far]
     return pa.StructArray.from_arrays(columns, ["nearest", "similarity", "is_far"])
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """A row per input row: ``doc_id``, the ``nearest`` language and its cosine ``similarity``.
 
-    ``lang`` is that language too, or ``und`` if the text is too far from it. Ties go to the language
-    that sorts first. A text that is null or has no letter is ``und`` in both, with a similarity of 0;
-    so is every text if the profiles were trained on no rows.
+    ``lang`` is that language too, or ``und`` if the text is too far from it. Ties go to the
+    language that sorts first. A text that is null or has no letter is ``und`` in both, with a
+    similarity of 0; so is every text if the profiles were trained on no rows.
     """
     verdict = per_text(partial(_nearest, profiles), _VERDICT, _CHUNK_BYTES).alias("verdict")
-    judged = spread(docs.select("doc_id", "text")).select("doc_id", _has_letter().alias("legible"), verdict)
+    judged = texts_of(docs).select("doc_id", _has_letter().alias("legible"), verdict)
     legible, nearest = F.col("legible"), F.col("verdict.nearest")
     return judged.select(
         "doc_id",

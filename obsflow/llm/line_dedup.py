@@ -13,6 +13,7 @@ the join small, and none loses a match:
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,8 @@ def _segment_keys(words: np.ndarray, offsets: np.ndarray, edits: int, min_words:
     begin = (origin + shorter * segment // (edits + 1))[wanted]
     end = (origin + shorter * (segment + 1) // (edits + 1))[wanted]
     role = mix((shorter * (edits + 1) + segment)[wanted])
-    return lists((prefix[end] - prefix[begin]) * unscale[begin] + role, offsets_of(wanted.sum(axis=1)))
+    keys = (prefix[end] - prefix[begin]) * unscale[begin] + role
+    return lists(keys, offsets_of(wanted.sum(axis=1)))
 
 
 def _describe_lines(edits: int, min_words: int, batches: Batches) -> Batches:
@@ -71,7 +73,7 @@ def _describe_lines(edits: int, min_words: int, batches: Batches) -> Batches:
         hashes, filled = words.hashes(), np.flatnonzero(np.diff(words.offsets))
         offsets = np.append(words.offsets[filled], len(hashes))
         data, bounds = hashes.tobytes(), (8 * offsets).tolist()
-        digests = [xxhash.xxh3_128_digest(data[begin:end]) for begin, end in zip(bounds, bounds[1:])]
+        digests = [xxhash.xxh3_128_digest(data[begin:end]) for begin, end in pairwise(bounds)]
         counts = lines.value_lengths().to_numpy()
         yield extended(
             chunk.select(KEY),

@@ -83,9 +83,9 @@ def _add_up(mass: int, batches: Batches) -> Batches:
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A row per input row, whatever its id, with the log10 probability of its whole text.
 
-    ``score`` is that of the model, and ``unigram_score`` that of its lowest order, which adds one to
-    every count and reserves one for unknown words. ``n_tokens`` includes the end, so a null or empty
-    text has one. ``n_known`` counts the tokens seen in training.
+    ``score`` is that of the model, and ``unigram_score`` that of its lowest order, which adds one
+    to every count and reserves one for unknown words. ``n_tokens`` includes the end, so a null or
+    empty text has one. ``n_known`` counts the tokens seen in training.
     """
     share = docs.sparkSession.sparkContext.broadcast
     # A task that is run again must cut the same blocks, in whatever order its rows arrive.

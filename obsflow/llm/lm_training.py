@@ -171,7 +171,8 @@ def _edge_totals(shards: DataFrame, smoothing: Smoothing) -> DataFrame:
     """``count`` and ``passed_on`` over all shards for each ``gram`` that several of them hold."""
     sums = [F.sum(name).alias(name) for name in ("count", "passed_on")]
     totals = shards.select(F.inline("edges")).groupBy("gram").agg(*sums)
-    to_parents = totals.where((F.size("gram") > 1) & (F.col("count") >= smoothing.min_count)).select(
+    is_kept_child = (F.size("gram") > 1) & (F.col("count") >= smoothing.min_count)
+    to_parents = totals.where(is_kept_child).select(
         F.slice("gram", 1, F.size("gram") - 1).alias("gram"),
         (F.col("count") - smoothing.discount).alias("passed_on"),
     )
@@ -184,7 +185,9 @@ def _with_totals(shards: DataFrame, totals: DataFrame) -> DataFrame:
     return shards.select("shard", "levels").join(wanted.groupBy("shard").agg(edges), "shard")
 
 
-def _write_shards(bounds: Broadcast, smoothing: Smoothing, folder: str, batches: Batches) -> Batches:
+def _write_shards(
+    bounds: Broadcast, smoothing: Smoothing, folder: str, batches: Batches
+) -> Batches:
     for row in rows_of(batches):
         levels = [CountedLevel(*level) for level in unpack(row["levels"])]
         indexes = _edge_nodes(bounds.value, row["shard"])

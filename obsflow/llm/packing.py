@@ -8,10 +8,11 @@ from collections import defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.batches import Batches, extended
+from obsflow.llm.batches import Batches
 from obsflow.llm.workspace import lasting_table
 
 # A sequence's id is its lane above these bits and its number within the lane in them.
@@ -65,7 +66,7 @@ def _pack_lanes(capacity: int, max_open: int, batches: Batches) -> Batches:
             places.append(packer.place(length))
         numbers, offsets = np.array(places).T
         ids = lanes << _SEQUENCE_BITS | numbers
-        yield extended(batch.select(["row"]), np.arange(len(batch)), sequence_id=ids, offset=offsets)
+        yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
 
 
 def pack_pieces(

@@ -52,7 +52,7 @@ def _located(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         return F.struct(F.lit(kind.name).alias("kind"), zipped.alias("pieces"))
 
     so_far = Window.partitionBy(*KEY, "kind").orderBy("index")
-    end = F.sum(F.col("gap") + F.length(value)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.sum(F.col("gap") + F.length(value)).over(so_far)
     return (
         texts.select(*KEY, F.inline(F.array(*map(pieces, kinds))))
         .select(*KEY, "kind", F.posexplode("pieces").alias("index", "piece"))
@@ -72,10 +72,11 @@ def _generalised(term: Column, policy: Policy) -> Column:
 
 def _recurring(entities: DataFrame, policy: Policy) -> DataFrame:
     """The mentions of the entities that enough texts have for any term to be tied to them."""
-    mentions = entities.withColumn("entity", F.concat_ws(":", "kind", F.lower("value")))
+    entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
+    mentions = entities.select(*KEY, entity, "start", "end")
     counts = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("texts"))
     recurring = counts.where(F.col("texts") >= policy.min_texts).select("entity")
-    return join_lookup(mentions, recurring, ["entity"], "semi").select(*KEY, "entity", "start", "end")
+    return join_lookup(mentions, recurring, ["entity"], "semi")
 
 
 def _join_near(terms: DataFrame, spans: DataFrame, reach: int, how: str) -> DataFrame:
@@ -116,7 +117,9 @@ def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     return texts.select(F.explode(forms).alias("form")).groupBy("form").agg(with_form)
 
 
-def _disclosing(texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
+def _disclosing(
+    texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy
+) -> DataFrame:
     """The pairs of ``entity`` and ``form`` in which the form tells too much about the entity."""
     pairs = near.groupBy("entity", "form").agg(
         F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")
@@ -139,8 +142,8 @@ def _term_spans(
     mentions = work.table(mentions, "mentions")
     terms = work.table(_free_terms(holders.join(mentions, KEY, "semi"), entities, policy), "terms")
     forms = F.explode(F.array_compact(F.array("term", "general"))).alias("form")
-    near = _join_near(terms, mentions, policy.reach, "inner").select(*KEY, "copies", "entity", forms)
-    near = work.table(near.distinct(), "neighbours")
+    near = _join_near(terms, mentions, policy.reach, "inner")
+    near = work.table(near.select(*KEY, "copies", "entity", forms).distinct(), "neighbours")
     disclosing = _disclosing(texts, mentions, near, policy)
     risky = join_lookup(near, disclosing, ["entity", "form"], "semi").select(*KEY, "form")
     risky = work.table(risky.distinct(), "risky-forms")
@@ -149,7 +152,8 @@ def _term_spans(
     return (
         terms.join(risky.toDF(*KEY, "term"), [*KEY, "term"], "semi")
         .join(classes, [*KEY, "general"], "left")
-        .select(*KEY, F.lit(TERM.name).alias("kind"), "start", "end", replacement.alias("replacement"))
+        .select(*KEY, "start", "end", replacement.alias("replacement"))
+        .withColumn("kind", F.lit(TERM.name))
     )
 
 
@@ -185,11 +189,11 @@ def _edited(wide_text: Column) -> Column:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """A row per input row: ``doc_id``, its ``spans`` and the sanitised ``text``.
 
-    A span has a ``kind`` (email, ip, card, phone or term), a ``start`` and an exclusive ``end`` in code
-    points of the original. Spans are ordered by start, then by kind as listed; those of entities
-    may overlap. An entity is replaced by its kind in brackets. Documents without an entity are left
-    alone, and a null text comes back empty. Repeated rows get the same result and add no evidence
-    towards ``min_texts``.
+    A span has a ``kind`` (email, ip, card, phone or term), a ``start`` and an exclusive ``end`` in
+    code points of the original. Spans are ordered by start, then by kind as listed; those of
+    entities may overlap. An entity is replaced by its kind in brackets. Documents without an entity
+    are left alone, and a null text comes back empty. Repeated rows get the same result and add no
+    evidence towards ``min_texts``.
     """
     texts = keyed_texts(docs)
     with Workspace() as work:
@@ -203,10 +207,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             _term_spans(work, texts, holders, entities, policy),
         )
         edits = lasting_table(_edits_by_document(spans), "sanitising-edits")
-    spans = F.transform(
-        "edits", lambda edit: F.struct(*[edit[name].alias(name) for name in ("kind", "start", "end")])
-    )
+    fields = ["kind", "start", "end"]
+    spans = F.transform("edits", lambda edit: F.struct([edit[name].alias(name) for name in fields]))
     edited = F.when(F.isnotnull("edits"), let(F.encode("text", "UTF-32"), _edited))
     return texts.join(edits, KEY, "left").select(
-        "doc_id", F.coalesce(spans, F.array()).alias("spans"), F.coalesce(edited, "text").alias("text")
+        "doc_id",
+        F.coalesce(spans, F.array()).alias("spans"),
+        F.coalesce(edited, "text").alias("text"),
     )

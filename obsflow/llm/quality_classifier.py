@@ -81,7 +81,8 @@ def _line_statistics(texts: pa.Array) -> list[np.ndarray]:
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """A row per text: its mix of characters, and the length and repetition of words and lines."""
-    return np.column_stack([_byte_shares(texts), *_word_statistics(texts), *_line_statistics(texts)])
+    columns = [_byte_shares(texts), *_word_statistics(texts), *_line_statistics(texts)]
+    return np.column_stack(columns)
 
 
 def _statistics_as_lists(texts: pa.Array) -> pa.Array:

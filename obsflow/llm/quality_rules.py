@@ -31,7 +31,7 @@ _REPEAT_WINDOW = 5
 class Rule:
     """Rejects a document in which one measure is too large for another.
 
-    The cutoff for their ratio falls geometrically, from ``mild`` at level 1 to ``strict`` at the top.
+    The ratio's cutoff falls geometrically, from ``mild`` at level 1 to ``strict`` at the top.
     """
 
     name: str
@@ -44,11 +44,13 @@ class Rule:
         """The lowest level that rejects a document; above the top if none does."""
         ratio = F.try_divide(self.measure, self.per)
         steps = (LEVELS - 1) * F.log(ratio / self.mild) / math.log(self.strict / self.mild)
-        return F.when(ratio > self.strict, F.greatest(F.floor(steps) + 2, F.lit(1))).otherwise(LEVELS + 1)
+        level = F.greatest(F.floor(steps) + 2, F.lit(1))
+        return F.when(ratio > self.strict, level).otherwise(LEVELS + 1)
 
     def cutoff(self, level: Column) -> Column:
         """Null at level 0, which rejects nothing."""
-        return F.when(level > 0, self.mild * F.pow(self.strict / self.mild, (level - 1) / (LEVELS - 1)))
+        progress = (level - 1) / (LEVELS - 1)
+        return F.when(level > 0, self.mild * F.pow(self.strict / self.mild, progress))
 
 
 RULES = (
@@ -78,14 +80,14 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    numbered = F.transform(windows, lambda w, start: F.struct(w.alias("window"), start.alias("start")))
+    numbered = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
     covered = let(let(F.sort_array(numbered), _repeated_starts), _covered_words)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
 
 def _n_repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)))
+    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, _REPEAT_WINDOW)))
     return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, _words_in_repeats)).otherwise(0)
 
 
@@ -125,7 +127,9 @@ def _first_level(rules: Sequence[Rule]) -> Column:
     return F.least(F.lit(LEVELS + 1), *[rule.first_level() for rule in rules])
 
 
-def _rejections_by_level(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _rejections_by_level(
+    measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
     """For each stratum and level, the good and the bad holdout documents that it rejects."""
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = verdicts.agg((F.max("quality") == 1).alias("good"))
@@ -157,7 +161,7 @@ def calibrate(
     confidence: float = 0.95,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """Each labelled stratum's ``level`` and ``cutoffs``, with the counts and ``p_value`` behind them.
+    """Each labelled stratum's ``level`` and ``cutoffs``, with their counts and ``p_value``.
 
     With ``confidence``, no stratum's cutoffs reject more than ``max_false_rejection`` of its good
     documents that pass the base rules. Of equally good levels the mildest is taken, and level 0 if
@@ -167,14 +171,15 @@ def calibrate(
     counts = lasting_table(_rejections_by_level(measured, labels, rules), "rejections")
     strata = counts.where(F.col("level") == 0).count()
     p_value = p_value_below(F.col("good_rejected"), F.col("n_good"), max_false_rejection)
-    # Rejections only grow with the level, so the levels that pass are those before the first failure.
+    # Rejections only grow with the level, so those that pass all precede the first failure.
     certified = F.col("p_value") <= (1 - confidence) / max(strata, 1)
     errors = F.col("good_rejected") - F.col("bad_rejected")
+    best_first = Window.partitionBy("stratum").orderBy(errors, "level")
     cutoffs = F.struct(*[rule.cutoff(F.col("level")).alias(rule.name) for rule in rules])
     return (
         counts.withColumn("p_value", p_value)
         .where(certified | (F.col("level") == 0))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("stratum").orderBy(errors, "level")))
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
         .select(*counts.columns, "p_value", cutoffs.alias("cutoffs"))
     )
@@ -190,9 +195,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """A row per input row: its measures, its stratum's ``level``, ``broken_rules`` and ``kept``.
 
-    ``labels`` (``doc_id``, ``quality``) are the holdout for ``calibrate``. Null and empty texts measure
-    0 and fail the base rules. Null is a stratum like any other. A stratum with too few labels
-    stays at level 0, where only the base rules apply.
+    ``labels`` (``doc_id``, ``quality``) are the holdout for ``calibrate``. Null and empty texts
+    measure 0 and fail the base rules. Null is a stratum like any other. A stratum with too few
+    labels stays at level 0, where only the base rules apply.
     """
     measured = lasting_table(measure_documents(docs, stratum), "measures")
     levels = calibrate(measured, labels, max_false_rejection, confidence, rules)

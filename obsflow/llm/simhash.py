@@ -152,7 +152,9 @@ def near_duplicate_groups(
     return join_lookup(groups, names, ["group"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: its first document, with all columns.
 
     Of rows that are equal in id and text, one stays too.

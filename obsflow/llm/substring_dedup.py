@@ -128,7 +128,7 @@ def _list_undecided_runs(window: int, batches: Batches) -> Batches:
 
 
 def _narrowed(runs: DataFrame, window: int, width: int) -> DataFrame:
-    """Cut runs to at most ``width`` windows, bucketed by all the bytes that those have in common."""
+    """Cut runs to at most ``width`` windows, bucketed by the bytes that those have in common."""
     lead = F.col("lead")
     last_lead = lead - F.length("content") + window
     low = F.col("low")
@@ -183,7 +183,8 @@ def _unique_in_buckets(window: int, batches: Batches) -> Batches:
             is_unique[alone, lead[alone] - before] = True
         run, edges = np.nonzero(np.diff(is_unique, axis=1, prepend=False, append=False))
         edges = edges + first[run]
-        yield extended(runs.select(KEY), run[::2], windows=edges[::2] << _POSITION_BITS | edges[1::2])
+        windows = edges[::2] << _POSITION_BITS | edges[1::2]
+        yield extended(runs.select(KEY), run[::2], windows=windows)
 
 
 def _repeated_spans(unique: list[int], size: int, window: int) -> list[tuple[int, int]]:

@@ -85,13 +85,15 @@ class _Encoder:
             cuts.append(spaces[_is_seam(data, spaces)].astype(np.int32))
         cuts = np.sort(np.concatenate(cuts))
         words = binaries(data, cuts).dictionary_encode()
-        codes, first_words = words.indices.to_numpy(), np.searchsorted(cuts, offsets.astype(np.int32))
+        codes = words.indices.to_numpy()
+        first_words = np.searchsorted(cuts, offsets.astype(np.int32))
         ids, id_offsets = self._encode_words(words.dictionary)
         for part in slices(texts):
             bounds = first_words[part.start : part.stop + 1]
             own = codes[bounds[0] : bounds[-1]]
             lengths = id_offsets[own + 1] - id_offsets[own]
-            yield part, ids[ranges(id_offsets[own], lengths)], offsets_of(lengths)[bounds - bounds[0]]
+            text_offsets = offsets_of(lengths)[bounds - bounds[0]]
+            yield part, ids[ranges(id_offsets[own], lengths)], text_offsets
 
 
 def _cut_pieces(tokenizer: Broadcast, end_id: int, max_tokens: int, batches: Batches) -> Batches:
@@ -114,11 +116,12 @@ def _cut_pieces(tokenizer: Broadcast, end_id: int, max_tokens: int, batches: Bat
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
-    """Each row's ids, followed by ``end_id``, in pieces of ``max_tokens``; the first may be shorter.
+    """Each row's ids and then ``end_id``, in pieces of ``max_tokens``; the first may be shorter.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. Returns ``doc_id``,
-    ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` as little-endian unsigned
-    32-bit integers. A null or empty text is ``end_id`` alone, and repeated rows repeat their pieces.
+    ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` as little-endian
+    unsigned 32-bit integers. A null or empty text is ``end_id`` alone, and repeated rows repeat
+    their pieces.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     settings = definition, _works_word_by_word(json.loads(definition))

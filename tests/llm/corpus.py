@@ -51,7 +51,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\r\n\n\v\f"),
         (903, "One"),
-        (904, "ÀÉ 😀 x y ﻿z\x00 日本語のテキスト"),
+        (904, "ÀÉ 😀\u00a0x\u2003y \ufeffz\x00 日本語のテキスト"),
         (905, prose("long", 120_000)),
         (906, "x" * 30_000),
         (907, prose("twice", 60)),

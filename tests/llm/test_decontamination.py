@@ -42,8 +42,18 @@ def test_copies_are_found_however_edited_or_frequent_and_other_texts_are_clean(s
         8: " ".join(sorted(words)),
         **{number: popular for number in range(100, 400)},
     }
-    rows = [(n, f"{prose(n, 50)} {passage} {prose(-n - 0.5, 50)}") for n, passage in passages.items()]
-    items = [(1, item), (1, item), (2, long_item), (None, popular), (4, None), (5, ""), (6, "ka lo")]
+    rows = [
+        (n, f"{prose(n, 50)} {passage} {prose(-n - 0.5, 50)}") for n, passage in passages.items()
+    ]
+    items = [
+        (1, item),
+        (1, item),
+        (2, long_item),
+        (None, popular),
+        (4, None),
+        (5, ""),
+        (6, "ka lo"),
+    ]
     result = dicts(find_contamination(documents(spark, rows + odd_rows()), benchmark(spark, items)))
     found = {row["doc_id"]: row for row in result if row["contaminated"]}
     assert len(result) == len(rows + odd_rows()) and found.keys() == passages.keys() - {7, 8}
@@ -51,12 +61,18 @@ def test_copies_are_found_however_edited_or_frequent_and_other_texts_are_clean(s
     assert found[1]["matches"] == found[2]["matches"] == verbatim
     assert found[3]["similarity"] == (30 * MATCH + 9 * MISMATCH) / (40 * MATCH)
     assert [match["item_id"] for match in found[6]["matches"]] == [None, 1]
-    assert {(r["similarity"], len(r["matches"])) for r in result if not r["contaminated"]} == {(0, 0)}
+    assert {
+        (r["similarity"], len(r["matches"])) for r in result if not r["contaminated"]
+    } == {(0, 0)}
 
 
 @pytest.mark.parametrize(
     "texts, items, expected",
-    [([], ["a b c d"], []), (["a b c d"], [], [False]), (["a b c d"] * 2, ["A b c d."], [True] * 2)],
+    [
+        ([], ["a b c d"], []),
+        (["a b c d"], [], [False]),
+        (["a b c d"] * 2, ["A b c d."], [True] * 2),
+    ],
 )
 def test_the_smallest_tables(spark, texts, items, expected):
     docs = documents(spark, [(None, text) for text in texts])

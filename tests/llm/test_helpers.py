@@ -21,7 +21,7 @@ def test_sorting_is_stable_also_where_only_the_low_bits_differ(values):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab é\n\x00 ", max_size=30), min_size=1))
+@given(st.lists(st.text("ab é\n\x00\u00a0", max_size=30), min_size=1))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     texts = [*texts, "a" * 70, "a" * 69 + "b", "a" * 70]
     words = split_words(pa.array(["unused", *texts])[1:])

@@ -32,7 +32,9 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample_dir, rows):
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(sample_dir, "labels")}
     result = tuples(jobs.quality_scores(spark, sample_dir))
     assert_same_rows([row[:2] for row in result], [(n, fold(n, 5) == 0) for n, _ in rows])
-    assert mean(truth[n] == predicted for n, held, _, predicted in result if held and n in truth) > 0.97
+    assert mean(
+        truth[n] == predicted for n, held, _, predicted in result if held and n in truth
+    ) > 0.97
 
 
 def test_repeated_substrings(spark, sample_dir, rows):
@@ -57,7 +59,9 @@ def test_verbatim_benchmark_items_are_all_found(spark, sample_dir, rows):
 
 def test_no_line_is_left_twice(spark, sample_dir, rows):
     def lines(texts):
-        return [tuple(words) for text in texts for words in map(words_of, text.split("\n")) if words]
+        return [
+            tuple(words) for text in texts for words in map(words_of, text.split("\n")) if words
+        ]
 
     left = lines(row["text"] for row in dicts(jobs.deduplicated_lines(spark, sample_dir)))
     distinct = set(lines(text for _, text in rows))

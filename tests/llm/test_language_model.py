@@ -73,7 +73,12 @@ def test_quantising_keeps_probabilities_within_a_tenth():
 
 @pytest.mark.parametrize(
     "order, smoothing, shard_tokens",
-    [(3, Smoothing(), 1 << 20), (3, Smoothing(), 128), (2, Smoothing(), 999), (4, Smoothing(0.5, 1), 500)],
+    [
+        (3, Smoothing(), 1 << 20),
+        (3, Smoothing(), 128),
+        (2, Smoothing(), 999),
+        (4, Smoothing(0.5, 1), 500),
+    ],
 )
 def test_scores_are_those_of_brute_force_for_any_sharding(spark, order, smoothing, shard_tokens):
     rows = [(n, prose(n, n % 60, ["a", "B"]).replace(" a", " the a")) for n in range(200)]
@@ -85,7 +90,9 @@ def test_scores_are_those_of_brute_force_for_any_sharding(spark, order, smoothin
     assert_same_rows(tuples(result), brute_force(training, rows, order, smoothing))
 
 
-@pytest.mark.parametrize("training, rows", [(odd_rows(), odd_rows()), ([], [(1, "a b")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(
+    "training, rows", [(odd_rows(), odd_rows()), ([], [(1, "a b")]), ([(1, "a")], [])]
+)
 def test_odd_rows_and_empty_tables(spark, tmp_path, training, rows):
     model = train_language_model(documents(spark, training), folder=str(tmp_path / "my model"))
     result = score_documents(documents(spark, rows), model).drop("perplexity")
@@ -93,7 +100,9 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, training, rows):
 
 
 def test_familiar_word_order_is_less_perplexing(spark):
-    model = train_language_model(documents(spark, [(n, f"the cat sat on mat {n}") for n in range(20)]))
+    model = train_language_model(
+        documents(spark, [(n, f"the cat sat on mat {n}") for n in range(20)])
+    )
     docs = documents(spark, [(1, "the cat sat on mat"), (2, "mat on sat cat the")])
     familiar, scrambled = column(score_documents(docs, model), "perplexity", "doc_id")
     assert 10 * familiar < scrambled

@@ -45,7 +45,9 @@ def test_dense_random_lines_go_as_by_comparing_all_pairs(spark, many_partitions,
         return " ".join(draw.choices("abcd"[: 2 + edits], k=draw.randint(0, 9)))
 
     rows = [(number, "\n".join(line() for _ in range(6))) for number in range(70)]
-    assert_same_rows(deduplicated(spark, rows, edits, min_words), brute_force(rows, edits, min_words))
+    assert_same_rows(
+        deduplicated(spark, rows, edits, min_words), brute_force(rows, edits, min_words)
+    )
 
 
 def test_the_earliest_line_stays_and_odd_rows_are_unchanged(spark):

@@ -36,7 +36,7 @@ def assert_gapless(pieces, size):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name):
     draw = random.Random(3)
-    parts = [*" \n\t\x1c\x85  àß日😀.1'", " ", " ", "'s", "word", "<|endoftext|>"]
+    parts = [*" \n\t\x1c\x85\u00a0\u2003àß日😀.1'", " ", " ", "'s", "word", "<|endoftext|>"]
     rows = [(n, "".join(draw.choices(parts, k=n % 40))) for n in range(800)] + odd_rows()
     result = token_pieces(documents(spark, rows), tokenizer_file(name), end_id=2, max_tokens=16)
     assert_same_rows(tuples(result), brute_force(rows, tokenizer_file(name), 16))
@@ -61,7 +61,9 @@ def test_sequences_are_nearly_full_and_give_their_pieces_back(spark, many_partit
     assert assert_gapless(placed, 64) <= 1.02 * sum(piece["length"] for piece in placed) / 64
     ids = {row["sequence_id"]: row["ids"] for row in dicts(assemble_sequences(packed))}
     assert all(ids[p["sequence_id"]][4 * p["offset"] :].startswith(p["ids"]) for p in placed)
-    assert_same_rows(tuples(pack_pieces(pieces.repartition(5), 64, lane_pieces=700)), tuples(packed))
+    assert_same_rows(
+        tuples(pack_pieces(pieces.repartition(5), 64, lane_pieces=700)), tuples(packed)
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -46,18 +46,38 @@ def replaced(text):
 
 def test_entities_are_those_of_the_plain_patterns(spark, many_partitions):
     draw = random.Random(4)
-    parts = [*" .-+@\n(😀﻿é01", "ab", "a@b.cd", "10.0.0.255", "256", "4111 1111 1111 1111", "+1 555 010"]
+    parts = [
+        *" .-+@\n(😀\ufeffé01",
+        "ab",
+        "a@b.cd",
+        "10.0.0.255",
+        "256",
+        "4111 1111 1111 1111",
+        "+1 555 010",
+    ]
     rows = [(n, "".join(draw.choices(parts, k=n % 25))) for n in range(1000, 2500)]
-    rows += [(1, "a@b.c_d@e.f"), (1, "a@b.c_d@e.f"), (None, "1.2.3.4.5.6.7.8"), (2, "0" * 30 + "1.2.3.4")]
+    rows += [
+        (1, "a@b.c_d@e.f"),
+        (1, "a@b.c_d@e.f"),
+        (None, "1.2.3.4.5.6.7.8"),
+        (2, "0" * 30 + "1.2.3.4"),
+    ]
     rows += odd_rows()
     result = sanitise(documents(spark, rows), Policy(min_texts=10_000))
-    assert_same_rows(tuples(result), [(n, entities(text), replaced(text or "")) for n, text in rows])
+    assert_same_rows(
+        tuples(result), [(n, entities(text), replaced(text or "")) for n, text in rows]
+    )
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
 def test_endless_runs_and_lists_of_entities_are_no_problem(spark):
     directory = " ".join(f"user{n}@example.org" for n in range(5000))
-    rows = [(1, "7" * 300_000 + " a@b.c"), (2, "a@b" + ".c" * 100_000), (3, directory), (4, directory + " ")]
+    rows = [
+        (1, "7" * 300_000 + " a@b.c"),
+        (2, "a@b" + ".c" * 100_000),
+        (3, directory),
+        (4, directory + " "),
+    ]
     result = {row[0]: row[2] for row in tuples(sanitise(documents(spark, rows)))}
     assert result[1].endswith("7 [EMAIL]") and result[2] == "[EMAIL]"
     assert result[3] + " " == result[4] == "[EMAIL] " * 5000

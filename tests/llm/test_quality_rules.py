@@ -17,7 +17,9 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)})
+    repeated = len(
+        {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
+    )
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -29,7 +31,9 @@ def test_measures_are_those_of_brute_force_and_need_no_python(spark):
     result = apply_quality_rules(docs, labels(spark, [])).select("doc_id", *MEASURES, "kept")
     expected = [(doc_id, *measures(text)) for doc_id, text in rows]
     assert_same_rows(tuples(result), [(*row, not row[-1]) for row in expected])
-    assert not re.search("Python|Arrow|Pandas", final_plan(measure_documents(docs.limit(1), "lang")))
+    assert not re.search(
+        "Python|Arrow|Pandas", final_plan(measure_documents(docs.limit(1), "lang"))
+    )
 
 
 def test_p_values_are_exact_binomial_tails(spark):
@@ -52,8 +56,12 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
     known = labels(spark, [(row[0], row[3]) for row in rows] * 2 + [(None, 1), (1, None)])
     kept = dict(tuples(apply_quality_rules(docs, known).select("doc_id", "kept")))
     assert all(kept[doc_id] for doc_id, _, _, label in rows if label)
-    assert {lang for doc_id, _, lang, label in rows if kept[doc_id] and not label} == {"markup", "scarce"}
-    chosen = {row["stratum"]: row for row in dicts(calibrate(measure_documents(docs, "lang"), known))}
+    assert {
+        lang for doc_id, _, lang, label in rows if kept[doc_id] and not label
+    } == {"markup", "scarce"}
+    chosen = {
+        row["stratum"]: row for row in dicts(calibrate(measure_documents(docs, "lang"), known))
+    }
     assert chosen["scarce"]["level"] == 0 and chosen["scarce"]["cutoffs"]["symbols"] is None
     assert chosen["markup"]["level"] < chosen["plain"]["level"] == chosen[None]["level"]
     assert chosen["plain"]["p_value"] == pytest.approx(0.95**150)
@@ -62,7 +70,11 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
 @pytest.mark.parametrize("strata, certified", [(1, True), (2, False)])
 def test_more_strata_need_more_evidence(spark, strata, certified):
     # 60 good documents without a rejection have a p-value of 0.046.
-    rows = [(100 * s + n, text, str(s), label) for s in range(strata) for n, text, label in good_and_junk(80)]
+    rows = [
+        (100 * s + n, text, str(s), label)
+        for s in range(strata)
+        for n, text, label in good_and_junk(80)
+    ]
     measured = measure_documents(documents(spark, [row[:3] for row in rows]), "lang")
     chosen = dicts(calibrate(measured, labels(spark, [(row[0], row[3]) for row in rows])))
     assert [row["level"] > 0 for row in chosen] == [certified] * strata

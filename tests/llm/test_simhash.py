@@ -35,14 +35,23 @@ def brute_force(rows):
 
 def test_fingerprints_and_groups_are_those_of_brute_force(spark):
     text = prose(1, 2000)
-    rows = [(3, text), (2, text.upper()), (1, f"new {text}"), (4, "a b c d e"), (5, "A\tb"), *odd_rows()]
+    rows = [
+        (3, text),
+        (2, text.upper()),
+        (1, f"new {text}"),
+        (4, "a b c d e"),
+        (5, "A\tb"),
+        *odd_rows(),
+    ]
     result = tuples(near_duplicate_groups(documents(spark, rows)))
     assert_same_rows([(a, value % 2**64, b) for a, value, b in result], brute_force(rows))
     assert sorted(row[0] for row in result if row[2] == 1) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("distance, block_size", [(4, 1024), (4, 3), (1, 3), (6, 1024)])
-def test_chains_and_crowds_are_grouped_as_by_all_pairs(spark, many_partitions, distance, block_size):
+def test_chains_and_crowds_are_grouped_as_by_all_pairs(
+    spark, many_partitions, distance, block_size
+):
     draw = random.Random(distance)
     prints = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(10))]
     for _ in range(300):
@@ -51,7 +60,9 @@ def test_chains_and_crowds_are_grouped_as_by_all_pairs(spark, many_partitions, d
     table = pa.table({"fingerprint": np.array(prints, np.uint64).view(np.int64)})
     result = tuples(hamming_groups(spark.createDataFrame(table), distance, block_size))
     groups = grouped((group, value % 2**64) for value, group in result).values()
-    assert len(result) == len(prints) and set(map(frozenset, groups)) == components(prints, distance)
+    assert len(result) == len(prints) and set(
+        map(frozenset, groups)
+    ) == components(prints, distance)
 
 
 def test_no_rows_give_none(spark):

@@ -35,7 +35,8 @@ def test_suffixes_are_sorted_exactly_even_if_hashes_collide(options):
     ordered = [suffixes[index] for index in np.argsort(result.places)]
     assert ordered == sorted(suffixes)
     assert result.shared[1:].tolist() == [
-        len(commonprefix([a[1], b[1]])) if a[0] == b[0] else -1 for a, b in zip(ordered, ordered[1:])
+        len(commonprefix([a[1], b[1]])) if a[0] == b[0] else -1
+        for a, b in zip(ordered, ordered[1:])
     ]
 
 
@@ -57,7 +58,9 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
     ]
     result = tuples(remove_repeated_substrings(documents(spark, rows)))
     assert_same_rows(result, brute_force(rows, 200))
-    assert {row[0]: row[3] for row in result if row[2] and row[0] < 10} == {1: b"<>", 2: b"[]", 8: b""}
+    assert {
+        row[0]: row[3] for row in result if row[2] and row[0] < 10
+    } == {1: b"<>", 2: b"[]", 8: b""}
 
 
 @pytest.mark.parametrize("max_bucket_runs", [2, 512])
