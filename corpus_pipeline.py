@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.decontamination import drop_contaminated
-from obsflow.llm.jobs import MIN_QUALITY, learned_quality, packing_plan, read_table
+from obsflow.llm.documents import read_table
+from obsflow.llm.jobs import MIN_QUALITY, learned_quality, packing_plan
 from obsflow.llm.line_dedup import remove_repeated_lines
 from obsflow.llm.simhash import drop_near_duplicates
 from obsflow.llm.workspace import Workspace, lasting_table
