@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import Batches, flat_lists, lists, rows_of, text_chunks
@@ -30,7 +30,8 @@ from obsflow.llm.ngram_blocks import (
     unpack,
 )
 from obsflow.llm.ngram_trie import CountedLevel, node_starts, write_trie
-from obsflow.llm.workspace import Workspace
+from obsflow.llm.workspace import Workspace, shuffle_tasks
+from obsflow.operators.ordering import with_position
 from obsflow.operators.partitioning import stacked
 from obsflow.scratch import scratch_folder
 from obsflow.sources import files
@@ -67,6 +68,13 @@ class Smoothing(NamedTuple):
         return np.where(counts >= self.min_count, counts - self.discount, 0.0)
 
 
+def dealt_to_shards(parcels: DataFrame, destination: Column) -> DataFrame:
+    """Give the tasks their destinations in turn. A hash would give some several and others none."""
+    tasks = shuffle_tasks(parcels)
+    task = F.pmod(destination, F.lit(tasks)).cast("int")
+    return parcels.repartitionById(tasks, task).sortWithinPartitions("shard")
+
+
 def _sample_grams(order: int, stride: int, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         grams, _ = text_grams(chunk["text"], order)
@@ -81,8 +89,7 @@ def _shard_bounds(work: Workspace, texts: DataFrame, order: int, shard_tokens: i
     sample = texts.mapInArrow(partial(_sample_grams, order, stride), "gram array<bigint>")
     sample = work.table(sample, "gram-sample")
     step = max(_SAMPLES_PER_SHARD, sample.count() // _MAX_SHARDS + 1)
-    numbered = sample.orderBy("gram").withColumn("number", F.monotonically_increasing_id())
-    picked = numbered.where(F.col("number") % step == step - 1).toArrow()
+    picked = with_position(sample, ["gram"]).where(F.col("position") % step == 0).toArrow()
     quantiles = flat_lists(picked["gram"].combine_chunks())[0].reshape(-1, order)
     extremes = [[0] * order, [MAX_LABEL] + [0] * (order - 1)]
     first, *later = np.unique(np.vstack([extremes, quantiles]), axis=0).T
@@ -224,7 +231,7 @@ def train_language_model(
         bounds = spark.sparkContext.broadcast(edges)
         parcels = texts.mapInArrow(partial(_count_blocks, bounds), "shard bigint, parcel binary")
         parcels = stacked(parcels, spark.range(len(edges[0]) - 1).toDF("shard"))
-        parcels = parcels.repartition("shard").sortWithinPartitions("shard")
+        parcels = dealt_to_shards(parcels, F.col("shard"))
         counted = parcels.mapInArrow(partial(_count_shards, bounds, smoothing), _COUNTED_SHARDS)
         shards = work.table(counted, "counted-shards")
         totals = work.table(_edge_totals(shards, smoothing), "shard-edges")

@@ -21,6 +21,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a table that a result may still read after its operator has returned."""
     with _releasing_shuffles(rows.sparkSession):
