@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from obsflow.llm.arrays import ranges
 from obsflow.llm.batches import Batches, rows_of, text_chunks
 from obsflow.llm.documents import KEY, keyed_texts
-from obsflow.llm.lm_training import BLOCK_BYTES, LanguageModel
+from obsflow.llm.lm_training import BLOCK_BYTES, LanguageModel, dealt_to_shards
 from obsflow.llm.ngram_blocks import by_shard, distinct_grams, pack, text_grams, unpack
 from obsflow.llm.ngram_trie import PROBABILITIES, Findings, Trie
+from obsflow.llm.workspace import lasting_table
+from obsflow.operators.partitioning import stacked
 
 _PARCELS = "block bigint, shard bigint, parcel binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -80,24 +82,32 @@ def _add_up(mass: int, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), **scores})
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """A row per input row, whatever its id, with the log10 probability of its whole text.
-
-    ``score`` is that of the model, and ``unigram_score`` that of its lowest order, which adds one
-    to every count and reserves one for unknown words. ``n_tokens`` includes the end, so a null or
-    empty text has one. ``n_known`` counts the tokens seen in training.
-    """
-    share = docs.sparkSession.sparkContext.broadcast
+def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    share = texts.sparkSession.sparkContext.broadcast
     # A task that is run again must cut the same blocks, in whatever order its rows arrive.
-    texts = keyed_texts(docs).sortWithinPartitions(*KEY).select("doc_id", "text")
-    destination = F.when(F.col("shard") == _LAYOUT, F.col("block")).otherwise(F.col("shard"))
+    texts = texts.sortWithinPartitions(*KEY).select("doc_id", "text")
+    questions = texts.mapInArrow(partial(_ask, share(model.bounds)), _PARCELS)
+    destination = F.when(F.col("shard") == _LAYOUT, F.xxhash64("block")).otherwise(F.col("shard"))
     return (
-        texts.mapInArrow(partial(_ask, share(model.bounds)), _PARCELS)
-        .repartition(destination)
-        .sortWithinPartitions("shard")
+        dealt_to_shards(questions, destination)
         .mapInArrow(partial(_answer, model.folder, share(model.shard_files)), _PARCELS)
         .repartition("block")
         .sortWithinPartitions("block", "shard")
         .mapInArrow(partial(_add_up, model.tokens + model.vocabulary + 1), _SCORES)
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
+    """A row per input row, whatever its id, with the log10 probability of its whole text.
+
+    ``score`` is that of the model, and ``unigram_score`` that of its lowest order, which adds one
+    to every count and reserves one for unknown words. ``n_tokens`` includes the end, so a null or
+    empty text has one. ``n_known`` counts the tokens seen in training.
+
+    The lookups shuffle about twice the size of the text. The rows are scored in ``waves``, one
+    after the other, so that only a share of that is on disk at any time.
+    """
+    texts, wave = keyed_texts(docs), F.pmod(F.xxhash64(*KEY), F.lit(waves))
+    parts = [lasting_table(_scores(texts.where(wave == n), model), "scores") for n in range(waves)]
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return stacked(*parts).withColumn("perplexity", perplexity)
