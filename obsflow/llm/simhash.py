@@ -22,9 +22,9 @@ from obsflow.llm.arrays import ranges
 from obsflow.llm.batches import Batches, whole_groups
 from obsflow.llm.documents import KEY, keyed_rows, keyed_texts, per_text
 from obsflow.llm.words import split_words
-from obsflow.llm.workspace import Workspace, lasting_table
+from obsflow.llm.workspace import Workspace, lasting_table, shuffle_tasks
 from obsflow.operators.components import connected_components
-from obsflow.operators.partitioning import join_lookup, spread
+from obsflow.operators.partitioning import join_lookup
 
 _SEED = 42
 _SEGMENT_BITS = 32
@@ -123,7 +123,9 @@ def hamming_groups(rows: DataFrame, max_distance: int = 4, block_size: int = 102
     """
     with Workspace() as work:
         distinct = work.table(rows.select("fingerprint").distinct(), "fingerprints")
-        tiles = _in_tiles(work, _table_entries(spread(distinct), max_distance), block_size)
+        # Each fingerprint becomes dozens of entries, so the size of the files is no guide.
+        distinct = distinct.repartition(shuffle_tasks(rows), "fingerprint")
+        tiles = _in_tiles(work, _table_entries(distinct, max_distance), block_size)
         tiles = tiles.repartition("tile").sortWithinPartitions("tile")
         links = tiles.mapInArrow(partial(_spanning_links, max_distance), "a bigint, b bigint")
         labels = connected_components(work.table(links.distinct(), "links"))
