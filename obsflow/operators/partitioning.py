@@ -14,15 +14,16 @@ _WORTH_A_TASK_BYTES = 64 << 10
 def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for costly per-row work on an input too small to be split among them.
 
-    Larger inputs are returned as they are, so this never shuffles more than a few megabytes of
-    files per core.
+    Larger inputs, and those with a file for every core, are returned as they are. So this never
+    shuffles more than a few megabytes of files per core.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def join_lookup(
