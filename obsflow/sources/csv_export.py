@@ -37,14 +37,9 @@ def _field(name: str, kind: str) -> Column:
     return F.coalesce(text, F.lit("")).alias(name)
 
 
-def _records(rows: DataFrame) -> DataFrame:
-    fields = rows.select(*[_field(name, kind) for name, kind in rows.dtypes])
-    return fields.select(F.concat_ws(",", *rows.columns).alias("value"))
-
-
 def records_in(rows: DataFrame, file_bytes: int) -> int:
     """About how many records of ``rows`` fill a file, going by the first ones."""
-    sizes = _records(rows).select(F.octet_length("value")).take(_MEASURED_RECORDS)
+    sizes = rows.select(F.octet_length(F.concat_ws(",", *rows.columns))).take(_MEASURED_RECORDS)
     measured_bytes = sum(size + len(LINE_END) for (size,) in sizes)
     return max(1, file_bytes * len(sizes) // max(measured_bytes, 1))
 
@@ -66,8 +61,8 @@ def _write_files(rows: DataFrame, folder: str, records_per_file: int) -> int:
     opening = F.when(starts_file, header + LINE_END).otherwise("")
     written = Observation()
     (
-        _records(rows)
-        .select(F.concat(opening, "value").alias("value"))
+        rows.select(*[_field(name, kind) for name, kind in rows.dtypes])
+        .select(F.concat(opening, F.concat_ws(",", *rows.columns)).alias("value"))
         .observe(written, F.count("*").alias("records"))
         .write.option("maxRecordsPerFile", records_per_file)
         .text(folder, lineSep=LINE_END)
