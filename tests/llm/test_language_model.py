@@ -99,6 +99,13 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, training, rows):
     assert_same_rows(tuples(result), brute_force(training, rows))
 
 
+def test_one_frequent_context_is_spread_over_even_shards(spark, many_partitions, tmp_path):
+    docs = documents(spark, [(n, f"the {n} the {n}") for n in range(4000)])
+    train_language_model(docs, folder=str(tmp_path), shard_tokens=3333)
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.trie")]
+    assert len(sizes) >= 5 and max(sizes) < 0.35 * sum(sizes)
+
+
 def test_familiar_word_order_is_less_perplexing(spark):
     model = train_language_model(
         documents(spark, [(n, f"the cat sat on mat {n}") for n in range(20)])
