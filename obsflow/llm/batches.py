@@ -46,11 +46,10 @@ def whole_groups(batches: Batches, key: str) -> Batches:
     yield from rest
 
 
-def rows_of(batches: Batches) -> Iterator[dict]:
+def rows_of(batches: Batches) -> Iterator[pa.StructScalar]:
     """One row at a time, for rows that are large."""
     for batch in batches:
-        for index in range(len(batch)):
-            yield from batch.slice(index, 1).to_pylist()
+        yield from batch.to_struct_array()
 
 
 def extended(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:

@@ -5,8 +5,6 @@ per block. The findings return to the block, which interpolates them token by to
 """
 
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +12,33 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.arrays import ranges
-from obsflow.llm.batches import Batches, rows_of, text_chunks
+from obsflow.llm.arrays import offsets_of, ranges
+from obsflow.llm.batches import Batches, text_chunks
 from obsflow.llm.documents import KEY, keyed_texts
 from obsflow.llm.lm_training import BLOCK_BYTES, LanguageModel, dealt_to_shards
-from obsflow.llm.ngram_blocks import by_shard, distinct_grams, pack, text_grams, unpack
+from obsflow.llm.ngram_blocks import by_shard, distinct_grams, text_grams
 from obsflow.llm.ngram_trie import PROBABILITIES, Findings, Trie
+from obsflow.llm.parcels import PARCEL, bundles_by, cuts_of, pack, unpack
 from obsflow.llm.workspace import lasting_table
 from obsflow.operators.partitioning import stacked
 
-_PARCELS = "block bigint, shard bigint, parcel binary"
+_PARCELS = f"block bigint, shard bigint, parcel {PARCEL}"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
-# In place of a shard: the parcel that says which n-gram stands where in the block's texts.
-_LAYOUT = -1
+# In place of shards: the parcels that list a block's texts, and the n-gram at each of their tokens.
+_LAYOUT = [-2, -1]
+
+
+def _packed_layout(ids: pa.Array, offsets: np.ndarray, places: np.ndarray) -> list[pa.Array]:
+    is_null = ids.is_null().cast(pa.uint8()).to_numpy()
+    # Bytes of equal significance compress best side by side.
+    planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return [pack([ids.fill_null(0).to_numpy(), is_null, np.diff(offsets)]), pack(planes)]
+
+
+def _unpacked_layout(parcels: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    ids, is_null, sizes = unpack(parcels[:1])
+    places = np.column_stack(unpack(parcels[1:])).view("<u4").ravel()
+    return pa.array(ids, mask=is_null.astype(bool)), offsets_of(sizes), places
 
 
 def _ask(bounds: Broadcast, batches: Batches) -> Batches:
@@ -34,24 +46,30 @@ def _ask(bounds: Broadcast, batches: Batches) -> Batches:
     for block, texts in enumerate(text_chunks(batches, BLOCK_BYTES), first_block):
         grams, offsets = text_grams(texts["text"], len(bounds.value))
         grams, places = distinct_grams(grams)
-        # Bytes of equal significance compress best side by side.
-        planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
-        parcels = {_LAYOUT: pack((texts["doc_id"].to_pylist(), offsets, planes))}
-        for shard, rows in by_shard(grams, bounds.value):
-            parcels[shard] = pack([labels[rows] for labels in grams])
+        shards, cuts = by_shard(grams, bounds.value)
+        layout = _packed_layout(texts["doc_id"], offsets, places)
         yield pa.record_batch(
-            {"block": [block] * len(parcels), "shard": [*parcels], "parcel": [*parcels.values()]}
+            {
+                "block": np.full(len(layout) + len(shards), block),
+                "shard": np.append(_LAYOUT, shards),
+                "parcel": pa.concat_arrays([*layout, pack(grams, cuts)]),
+            }
         )
 
 
+def _answered(trie: Trie, questions: pa.RecordBatch) -> pa.RecordBatch:
+    found = trie.look_up(unpack(questions["parcel"]))
+    answers = pack([found.counts, *found.shares, *found.backoffs], cuts_of(questions["parcel"]))
+    return questions.drop_columns("parcel").append_column("parcel", answers)
+
+
 def _answer(folder: str, shard_files: Broadcast, batches: Batches) -> Batches:
-    for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
-        if shard != _LAYOUT:
+    for shard, bundles in bundles_by(batches, "shard"):
+        if shard in _LAYOUT:
+            yield from bundles
+        else:
             trie = Trie(f"{folder}/{shard_files.value[shard]}")
-        for row in rows:
-            if shard != _LAYOUT:
-                row["parcel"] = pack(tuple(trie.look_up(unpack(row["parcel"]))))
-            yield pa.RecordBatch.from_pylist([row])
+            yield from (_answered(trie, questions) for questions in bundles)
 
 
 def _text_scores(found: Findings, places: np.ndarray, offsets: np.ndarray, mass: int) -> dict:
@@ -75,11 +93,12 @@ def _text_scores(found: Findings, places: np.ndarray, offsets: np.ndarray, mass:
 
 
 def _add_up(mass: int, batches: Batches) -> Batches:
-    for _, rows in groupby(rows_of(batches), itemgetter("block")):
-        (ids, offsets, planes), *answers = (unpack(row["parcel"]) for row in rows)
-        found = Findings(*(np.concatenate(parts, axis=-1) for parts in zip(*answers)))
-        scores = _text_scores(found, planes.T.copy().view("<u4").ravel(), offsets, mass)
-        yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), **scores})
+    for _, bundles in bundles_by(batches, "block"):
+        parcels = pa.concat_arrays([bundle["parcel"] for bundle in bundles])
+        ids, offsets, places = _unpacked_layout(parcels[: len(_LAYOUT)])
+        counts, *codes = unpack(parcels[len(_LAYOUT) :])
+        found = Findings(counts, *np.split(np.array(codes), 2))
+        yield pa.record_batch({"doc_id": ids, **_text_scores(found, places, offsets, mass)})
 
 
 def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,7 +106,8 @@ def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
     # A task that is run again must cut the same blocks, in whatever order its rows arrive.
     texts = texts.sortWithinPartitions(*KEY).select("doc_id", "text")
     questions = texts.mapInArrow(partial(_ask, share(model.bounds)), _PARCELS)
-    destination = F.when(F.col("shard") == _LAYOUT, F.xxhash64("block")).otherwise(F.col("shard"))
+    shard = F.col("shard")
+    destination = F.when(shard.isin(_LAYOUT), F.xxhash64("block")).otherwise(shard)
     return (
         dealt_to_shards(questions, destination)
         .mapInArrow(partial(_answer, model.folder, share(model.shard_files)), _PARCELS)

@@ -6,10 +6,7 @@ reach across one of its bounds; their totals are added up in between.
 """
 
 import uuid
-from collections.abc import Iterable
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +17,9 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.batches import Batches, flat_lists, lists, rows_of, text_chunks
 from obsflow.llm.documents import texts_of
-from obsflow.llm.ngram_blocks import (
-    MAX_LABEL,
-    Grams,
-    by_shard,
-    distinct_grams,
-    pack,
-    text_grams,
-    unpack,
-)
+from obsflow.llm.ngram_blocks import MAX_LABEL, Grams, by_shard, distinct_grams, text_grams
 from obsflow.llm.ngram_trie import CountedLevel, node_starts, write_trie
+from obsflow.llm.parcels import PARCEL, bundles_by, pack, unpack
 from obsflow.llm.workspace import Workspace, shuffle_tasks
 from obsflow.operators.ordering import with_position
 from obsflow.operators.partitioning import stacked
@@ -42,7 +32,7 @@ _SAMPLES_PER_SHARD = 64
 # Bounds the list of shards that every task gets. Beyond it, shards grow instead.
 _MAX_SHARDS = 1 << 20
 _COUNTED_SHARDS = (
-    "shard bigint, levels binary, tokens bigint, inner_words bigint,"
+    f"shard bigint, levels array<{PARCEL}>, tokens bigint, inner_words bigint,"
     " edges array<struct<gram:array<bigint>,count:bigint,passed_on:double>>"
 )
 _EDGE = pa.struct({"gram": pa.list_(pa.int64()), "count": pa.int64(), "passed_on": pa.float64()})
@@ -99,13 +89,9 @@ def _shard_bounds(work: Workspace, texts: DataFrame, order: int, shard_tokens: i
 def _count_blocks(bounds: Broadcast, batches: Batches) -> Batches:
     for block in text_chunks(batches, BLOCK_BYTES):
         grams, places = distinct_grams(text_grams(block["text"], len(bounds.value))[0])
-        columns = [*grams, np.bincount(places)]
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "parcel": pack([column[rows] for column in columns])}
-                for shard, rows in by_shard(grams, bounds.value)
-            ]
-        )
+        shards, cuts = by_shard(grams, bounds.value)
+        parcels = pack([*grams, np.bincount(places)], cuts)
+        yield pa.record_batch({"shard": shards, "parcel": parcels})
 
 
 def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -114,11 +100,11 @@ def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [*grams, np.bincount(places, counts).astype(np.int64)]
 
 
-def _added_up(edges: Grams, parcels: Iterable[bytes]) -> list[np.ndarray]:
+def _added_up(edges: Grams, bundles: Batches) -> list[np.ndarray]:
     """The columns of a shard's n-grams and their counts. Its bounds are the first and last row."""
     parts, waiting = [[*edges, np.zeros(2, np.int64)]], 0
-    for parcel in parcels:
-        parts.append(unpack(parcel))
+    for parcels in filter(len, (bundle["parcel"].drop_null() for bundle in bundles)):
+        parts.append(unpack(parcels))
         waiting += len(parts[-1][0])
         if waiting > max(len(parts[0][0]), 1 << 21):
             parts, waiting = [_merged(parts)], 0
@@ -150,10 +136,20 @@ def _edge_nodes(bounds: Grams, shard: int) -> dict[tuple[int, ...], int]:
     }
 
 
+def _packed_levels(levels: list[CountedLevel]) -> pa.Array:
+    parcels = [pack([*columns, passed_on.view(np.int64)]) for *columns, passed_on in levels]
+    return lists(pa.concat_arrays(parcels), np.array([0, len(levels)]))
+
+
+def _unpacked_levels(parcels: pa.Array) -> list[CountedLevel]:
+    levels = (unpack(parcels[depth : depth + 1]) for depth in range(len(parcels)))
+    return [CountedLevel(*columns, passed_on.view(np.float64)) for *columns, passed_on in levels]
+
+
 def _count_shards(bounds: Broadcast, smoothing: Smoothing, batches: Batches) -> Batches:
-    for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
+    for shard, bundles in bundles_by(batches, "shard"):
         own_bounds = [labels[shard : shard + 2] for labels in bounds.value]
-        *grams, counts = _added_up(own_bounds, (row["parcel"] for row in rows if row["parcel"]))
+        *grams, counts = _added_up(own_bounds, bundles)
         levels = _pruned_levels(grams, counts, smoothing)
         edges = [
             {
@@ -166,7 +162,7 @@ def _count_shards(bounds: Broadcast, smoothing: Smoothing, batches: Batches) ->
         yield pa.record_batch(
             {
                 "shard": [shard],
-                "levels": [pack([tuple(level) for level in levels])],
+                "levels": _packed_levels(levels),
                 "tokens": [counts.sum()],
                 "inner_words": [len(levels[0].counts[1:-1])],
                 "edges": pa.array([edges], pa.list_(_EDGE)),
@@ -196,15 +192,15 @@ def _write_shards(
     bounds: Broadcast, smoothing: Smoothing, folder: str, batches: Batches
 ) -> Batches:
     for row in rows_of(batches):
-        levels = [CountedLevel(*level) for level in unpack(row["levels"])]
-        indexes = _edge_nodes(bounds.value, row["shard"])
-        for edge in row["edges"]:
+        shard, levels = row["shard"].as_py(), _unpacked_levels(row["levels"].values)
+        indexes = _edge_nodes(bounds.value, shard)
+        for edge in row["edges"].as_py():
             level, index = levels[len(edge["gram"]) - 1], indexes[tuple(edge["gram"])]
             level.counts[index], level.passed_on[index] = edge["count"], edge["passed_on"]
         # Each attempt of a task writes its own file, and only a finished one gets it listed.
-        name = f"{row['shard']}-{uuid.uuid4().hex[:12]}.trie"
+        name = f"{shard}-{uuid.uuid4().hex[:12]}.trie"
         write_trie(f"{folder}/{name}", levels, [smoothing.kept(level.counts) for level in levels])
-        yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "file": name}])
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name}])
 
 
 def train_language_model(
@@ -229,7 +225,7 @@ def train_language_model(
     with Workspace() as work:
         edges = _shard_bounds(work, texts, order, shard_tokens)
         bounds = spark.sparkContext.broadcast(edges)
-        parcels = texts.mapInArrow(partial(_count_blocks, bounds), "shard bigint, parcel binary")
+        parcels = texts.mapInArrow(partial(_count_blocks, bounds), f"shard bigint, parcel {PARCEL}")
         parcels = stacked(parcels, spark.range(len(edges[0]) - 1).toDF("shard"))
         parcels = dealt_to_shards(parcels, F.col("shard"))
         counted = parcels.mapInArrow(partial(_count_shards, bounds, smoothing), _COUNTED_SHARDS)

@@ -1,17 +1,14 @@
-"""The n-grams of a block of texts, sorted and dealt to the shards of a model as packed parcels.
+"""The n-grams of a block of texts, sorted and dealt to the shards of a model.
 
 N-grams are held as columns of labels. The first word has a 63-bit hash. A later one only needs to
 differ from the other successors of its context and has a 32-bit hash.
 """
 
-import pickle
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from obsflow.llm.arrays import dense_ranks, offsets_of
 from obsflow.llm.batches import slices
@@ -24,14 +21,6 @@ MAX_LABEL = (1 << 63) - 1
 _END = 1
 
 
-def pack(value: Any) -> bytes:
-    return zstandard.compress(pickle.dumps(value, pickle.HIGHEST_PROTOCOL), 3)
-
-
-def unpack(parcel: bytes) -> Any:
-    return pickle.loads(zstandard.decompress(parcel))
-
-
 def text_grams(texts: pa.Array, order: int) -> tuple[Grams, np.ndarray]:
     """The n-gram that starts at each token, and the texts' offsets in them.
 
@@ -65,9 +54,12 @@ def _sortable(grams: Grams) -> np.ndarray:
     return rows.view(f"S{8 * len(grams)}").ravel()
 
 
-def by_shard(grams: Grams, bounds: Grams) -> Iterator[tuple[int, slice]]:
-    """The rows of sorted n-grams for each shard. Shard i reaches from bound i to bound i + 1."""
+def by_shard(grams: Grams, bounds: Grams) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted n-grams fall in, and the offsets of their rows.
+
+    Shard i reaches from bound i to bound i + 1.
+    """
     cuts = np.searchsorted(_sortable(grams), _sortable(bounds))
     cuts[-1] = len(grams[0])
-    for shard in np.flatnonzero(np.diff(cuts)).tolist():
-        yield shard, slice(cuts[shard], cuts[shard + 1])
+    shards = np.flatnonzero(np.diff(cuts))
+    return shards, np.append(cuts[shards], cuts[-1])

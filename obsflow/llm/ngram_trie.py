@@ -126,7 +126,7 @@ class Trie:
         ]
 
     def look_up(self, grams: Sequence[np.ndarray]) -> Findings:
-        """Descend along sorted n-grams, visiting each distinct prefix once."""
+        """Descend along the n-grams, visiting a prefix once for all neighbours that share it."""
         size, deepest = len(grams[0]), len(grams) - 1
         counts = np.zeros(size, np.int64)
         shares = np.full((deepest, size), _IMPOSSIBLE, np.uint8)

@@ -3,9 +3,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from obsflow.llm.arrays import dense_ranks, mix, sorting_order
+from obsflow.llm.arrays import dense_ranks, mix, offsets_of, sorting_order
 from obsflow.llm.batches import slices, whole_groups
 from obsflow.llm.bloom import bloom_filter
+from obsflow.llm.parcels import bundles_by, cuts_of, pack, unpack
 from obsflow.llm.words import split_words
 from obsflow.llm.workspace import Workspace
 from obsflow.sources import files
@@ -41,6 +42,24 @@ def test_groups_are_never_split_between_batches():
     assert recut == [[1], [2, 2, 2], [3, 3]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 300), min_size=2))
+def test_any_stretch_of_parcels_gives_its_rows_back(sizes):
+    cuts = offsets_of(sizes)
+    columns = [mix(np.arange(cuts[-1])).astype(kind) for kind in (np.int64, np.uint8, np.uint32)]
+    parcels = pack(columns, cuts)
+    assert cuts_of(parcels).tolist() == cuts.tolist()
+    for result, original in zip(unpack(parcels[1:]), columns, strict=True):
+        np.testing.assert_array_equal(result, original[cuts[1] :], strict=True)
+
+
+def test_bundles_hold_one_key_and_a_bounded_number_of_rows():
+    parcels = pack([np.zeros(1 << 20, np.uint8)], np.arange(9) << 17)
+    batch = pa.record_batch({"key": [1] * 7 + [2], "parcel": parcels})
+    groups = bundles_by([batch[:5], batch[5:]], "key")
+    assert [(key, list(map(len, rows))) for key, rows in groups] == [(1, [2, 2, 1, 2]), (2, [1])]
+
+
 def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark):
     hashes = mix(np.arange(100_000))
     held = bloom_filter(spark.createDataFrame(pa.table({"key": hashes[:500]})), "key")
