@@ -1,7 +1,8 @@
 """Pack pieces of documents into training sequences by bounded-space online best-fit.
 
 Pieces are dealt into lanes by a hash, and each lane streams through one packer from its longest
-piece down. The result depends on the pieces alone, so a task that is run again repeats it.
+piece down. A row with very many copies is shared among lanes. The result depends on the pieces
+alone, so a task that is run again repeats it.
 """
 
 from collections import defaultdict
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import Batches
-from obsflow.llm.workspace import lasting_table
+from obsflow.llm.workspace import lasting_table, shuffle_tasks
+from obsflow.operators.partitioning import join_lookup, stacked
 
 # A sequence's id is its lane above these bits and its number within the lane in them.
 _SEQUENCE_BITS = 32
+# The copies of a row go to a lane in portions, of which this many would fill it.
+_PORTIONS_PER_LANE = 8
 
 
 class BestFit:
@@ -69,6 +73,22 @@ def _pack_lanes(capacity: int, max_open: int, batches: Batches) -> Batches:
         yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
 
 
+def _in_lanes(rows: DataFrame, lanes: int, portion: int) -> DataFrame:
+    """Add a ``lane``. A row with more than a ``portion`` of copies goes to several, counted."""
+    copies = F.count("*").alias("copies")
+    crowded = rows.groupBy("hash").agg(copies).where(F.col("copies") > portion).select("hash")
+    crowded = lasting_table(crowded, "crowded-pieces")
+    turn = F.col("turn")
+    portions = rows.withColumns({"copies": F.lit(1), "turn": F.lit(0)})
+    if not crowded.isEmpty():
+        counted = join_lookup(rows, crowded, ["hash"], "semi").groupBy(*rows.columns).agg(copies)
+        turns = F.explode(F.sequence(F.lit(0), F.ceil(F.col("copies") / portion) - 1))
+        size = F.least(F.col("copies") - turn * portion, F.lit(portion))
+        shared = counted.withColumn("turn", turns).withColumn("copies", size)
+        portions = stacked(join_lookup(portions, crowded, ["hash"], "anti"), shared)
+    return portions.withColumn("lane", (F.pmod("hash", F.lit(lanes)) + turn) % lanes).drop("turn")
+
+
 def pack_pieces(
     pieces: DataFrame, max_tokens: int, open_bins: int = 8192, lane_pieces: int = 32_768
 ) -> DataFrame:
@@ -82,10 +102,13 @@ def pack_pieces(
     lanes = pieces.count() // lane_pieces + 1
     rows = pieces.select(F.struct("*").alias("row"), "length").withColumn("hash", F.xxhash64("row"))
     placed = rows.select("row", F.col("hash").alias("sequence_id"), F.col("hash").alias("offset"))
+    tasks = min(lanes, shuffle_tasks(pieces))
     return (
-        rows.withColumn("lane", F.pmod("hash", F.lit(lanes)))
-        .repartition(lanes, "lane")
+        _in_lanes(rows, lanes, max(lane_pieces // _PORTIONS_PER_LANE, 1))
+        .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .sortWithinPartitions("lane", F.desc("length"), "hash")
+        .select("row", "length", "lane")
         .mapInArrow(partial(_pack_lanes, max_tokens, open_bins), placed.schema)
         .select("row.*", "sequence_id", "offset")
     )

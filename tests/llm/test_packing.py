@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,18 @@ def test_sequences_are_nearly_full_and_give_their_pieces_back(spark, many_partit
     )
 
 
+def test_the_copies_of_one_row_are_shared_among_lanes(spark, many_partitions):
+    rows = [(n, n % 60 + 1) for n in range(2000)] + [(None, 7)] * 2003
+    pieces = spark.createDataFrame(rows, "doc_id bigint, length bigint")
+    packed = pack_pieces(pieces, 64, lane_pieces=500)
+    placed = dicts(packed)
+    assert_same_rows([(piece["doc_id"], piece["length"]) for piece in placed], rows)
+    assert assert_gapless(placed, 64) <= 1.03 * sum(length for _, length in rows) / 64
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in placed).values()) < 600
+    again = pack_pieces(pieces.repartition(5), 64, lane_pieces=500)
+    assert_same_rows(tuples(again), tuples(packed))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_file(), 2, 8), 8)
