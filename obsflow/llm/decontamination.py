@@ -4,7 +4,8 @@ Rare word n-grams of the items are seeds. They are joined to the passages of the
 them, and Smith-Waterman alignment scores each item against the surroundings of its seeds.
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
 chance. How often the n-gram itself occurs plays no part, so an item that has leaked into a great
-many documents keeps its seeds. Case and punctuation are ignored.
+many documents keeps its seeds. Wording that many items have in common is rare in none of them.
+Case and punctuation are ignored, and each Chinese or Japanese character counts as a word.
 """
 
 import string
@@ -28,6 +29,7 @@ from obsflow.operators.partitioning import join_lookup
 
 _SEPARATORS = ~byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _SEPARATORS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _PASSAGES = (
     f"{KEY_SCHEMA}, first_word bigint, words array<bigint>,"
     " hits array<struct<gram:bigint,position:bigint>>"
@@ -39,13 +41,18 @@ class Criteria:
     """What makes a seed, and how good an alignment must be to count as a copy.
 
     Seeds are n-grams of ``seed_words`` that carry ``seed_bits`` of information, and in any case
-    the rarer half of each item's n-grams. A copy scores at least as much as ``min_similarity`` of
-    the item would verbatim. That is raised to ``min_words`` (or to the whole of a shorter item) and
-    lowered to ``enough_words``, so that an excerpt of a long item counts as well.
+    the rarer half of each item's n-grams. One that stands in ``template_items`` or more is part of
+    a template. It seeds the items that have no wording more their own, and the shortest item that
+    has it, through which a copy of the template alone is still found.
+
+    A copy scores at least as much as ``min_similarity`` of the item would verbatim. That is raised
+    to ``min_words`` (or to the whole of a shorter item) and lowered to ``enough_words``, so that an
+    excerpt of a long item counts as well.
     """
 
     seed_words: int = 3
     seed_bits: float = 22.0
+    template_items: int = 64
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -53,7 +60,8 @@ class Criteria:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATORS_BEYOND_ASCII, " ")
-    words = split_words(plain, _SEPARATORS)
+    spaced = pc.replace_substring_regex(plain, _UNSPACED_SCRIPTS, r" \0 ")
+    words = split_words(spaced, _SEPARATORS)
     return words.hashes(), words.offsets
 
 
@@ -70,7 +78,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return (
         benchmark.select("item_id", "text")
         .distinct()
-        .select(F.monotonically_increasing_id().alias("item"), "item_id", parsed.alias("parsed"))
+        .select(F.xxhash64("item_id", "text").alias("item"), "item_id", parsed.alias("parsed"))
         .select("item", "item_id", "parsed.*", F.size("parsed.item_words").alias("size"))
     )
 
@@ -99,15 +107,21 @@ def _grams_with_bits(work: Workspace, texts: DataFrame, items: DataFrame, size:
     return grams.where(F.isnotnull("gram"))
 
 
-def _seeds(grams: DataFrame, min_bits: float) -> DataFrame:
+def _seeds(grams: DataFrame, criteria: Criteria) -> DataFrame:
     """An item's rare n-grams, each once with the first and last offset at which it stands."""
-    rarest_first = Window.partitionBy("item").orderBy(F.desc("bits"))
-    return (
-        grams.withColumn("rank", F.percent_rank().over(rarest_first))
-        .where((F.col("bits") >= min_bits) | (F.col("rank") <= 0.5))
-        .groupBy("item", "size", "gram")
-        .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    offsets = F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    grams = grams.groupBy("item", "size", "gram").agg(*offsets, F.max("bits").alias("bits"))
+    holders = grams.groupBy("gram").agg(
+        F.greatest(F.count("*"), F.lit(criteria.template_items - 1)).alias("holders"),
+        F.min(F.struct("size", "item"))["item"].alias("shortest"),
     )
+    item = Window.partitionBy("item")
+    rank = F.percent_rank().over(item.orderBy("holders", F.desc("bits")))
+    is_own = F.col("holders") == F.min("holders").over(item)
+    is_rare = F.col("bits") >= criteria.seed_bits
+    is_seed = is_own & (is_rare | (rank <= 0.5)) | is_rare & (F.col("item") == F.col("shortest"))
+    marked = join_lookup(grams, holders, ["gram"]).withColumn("is_seed", is_seed)
+    return marked.where("is_seed").select("item", "size", "gram", "first_offset", "last_offset")
 
 
 def _cut_passages(seeds: BloomFilter, seed_words: int, reach: int, batches: Batches) -> Batches:
@@ -133,26 +147,27 @@ def _cut_passages(seeds: BloomFilter, seed_words: int, reach: int, batches: Batc
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The stretches in which an item may lie, with half its length to spare on either side."""
+    """Each ``stretch`` in which an item may lie, with half its length to spare on either side."""
     position, size = F.col("position"), F.col("size")
     slack = F.ceil(size / 2)
     begin = F.greatest(F.min(position - F.col("last_offset") - slack), F.lit(0))
     end = F.max(position - F.col("first_offset") + size + slack)
     band = F.floor((position - F.col("first_offset")) / size).alias("band")
+    stretch = F.slice("words", F.col("begin") + 1, F.col("length")).alias("stretch")
     return (
         join_lookup(passages.select("passage", F.inline("hits")), seeds, ["gram"], "inner")
         .groupBy("passage", "item", band)
         .agg(begin.alias("begin"), (end - begin).alias("length"))
+        .join(passages, "passage")
+        .select(*KEY, "item", (F.col("first_word") + F.col("begin")).alias("origin"), stretch)
     )
 
 
 def _aligned(candidates: DataFrame, criteria: Criteria) -> DataFrame:
     """Each document's best alignment with each item that it copies."""
-    size, score = F.col("size"), F.col("alignment.score")
+    size, origin, score = F.col("size"), F.col("origin"), F.col("alignment.score")
     share = F.least(size * criteria.min_similarity, F.lit(criteria.enough_words))
     needed = MATCH * F.greatest(share, F.least(size, F.lit(criteria.min_words)))
-    stretch = F.slice("words", F.col("begin") + 1, F.col("length"))
-    origin = F.col("first_word") + F.col("begin")
     match = F.struct(
         (score / (MATCH * size)).alias("similarity"),
         "item_id",
@@ -160,7 +175,7 @@ def _aligned(candidates: DataFrame, criteria: Criteria) -> DataFrame:
         (origin + F.col("alignment.end")).alias("end_word"),
     )
     return (
-        candidates.withColumn("alignment", local_alignment("item_words", stretch))
+        candidates.withColumn("alignment", local_alignment("item_words", "stretch"))
         .where(score >= needed)
         .groupBy(*KEY, "item")
         .agg(F.max(match).alias("match"))
@@ -173,13 +188,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
     with Workspace() as work:
         items = work.table(_items(benchmark, criteria.seed_words), "benchmark-items")
         grams = _grams_with_bits(work, texts.select("text"), items, criteria.seed_words)
-        seeds = work.table(_seeds(grams, criteria.seed_bits), "seeds")
+        seeds = work.table(_seeds(grams, criteria), "seeds")
         reach = 2 * (items.agg(F.max("size")).first()[0] or 0)
         cut = partial(_cut_passages, bloom_filter(seeds, "gram"), criteria.seed_words, reach)
         number = F.monotonically_increasing_id().alias("passage")
         passages = work.table(texts.mapInArrow(cut, _PASSAGES).select("*", number), "passages")
-        candidates = _candidates(passages, seeds).join(passages, "passage")
-        matches = _aligned(join_lookup(candidates, items, ["item"], "inner"), criteria)
+        candidates = join_lookup(_candidates(passages, seeds), items, ["item"], "inner")
+        matches = _aligned(candidates, criteria)
         best_first = F.sort_array(F.collect_list("match"), asc=False).alias("matches")
         return lasting_table(matches.groupBy(*KEY).agg(best_first), "benchmark-matches")
 

@@ -66,6 +66,32 @@ def test_copies_are_found_however_edited_or_frequent_and_other_texts_are_clean(s
     } == {(0, 0)}
 
 
+def test_a_template_does_not_pair_every_document_with_every_item(spark):
+    template = prose("template", 20)
+    items = [(n, f"{template} {prose(f'question {n}', 6 if n == 9 else 10)}") for n in range(200)]
+    passages = {**dict.fromkeys(range(100), template), 100: items[150][1], 101: ""}
+    rows = [(n, f"{prose(n, 400)} {passage}") for n, passage in passages.items()]
+    result = dicts(find_contamination(documents(spark, rows), benchmark(spark, items)))
+    found = {row["doc_id"]: [match["item_id"] for match in row["matches"]] for row in result}
+    assert all(9 in found[n] and len(found[n]) < 20 for n in range(100))
+    assert found[100][0] == 150 and found[101] == []
+
+
+def test_items_that_are_all_alike_are_all_found(spark):
+    item = prose("item", 20)
+    docs = documents(spark, [(1, f"{prose(1, 50)} {item}")])
+    (result,) = dicts(find_contamination(docs, benchmark(spark, enumerate([item] * 100))))
+    assert sorted(match["item_id"] for match in result["matches"]) == list(range(100))
+
+
+def test_copies_are_found_in_scripts_without_spaces(spark):
+    # A made-up question.
+    item = "一列火车每小时行驶八十公里它三个半小时能行驶多远"
+    texts = [f"请看下题{item}答案如下", item.replace("八十", "六百"), "这列火车今天晚点了三个小时"]
+    result = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert sorted(row[:2] for row in tuples(result)) == [(0, True), (1, True), (2, False)]
+
+
 @pytest.mark.parametrize(
     "texts, items, expected",
     [
