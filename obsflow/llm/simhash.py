@@ -6,6 +6,10 @@ segments (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-i
 half that radius, so two such segments meet in a cell. For 4 bits that takes 66 entries, where
 probing from one side would take over a thousand. Within a cell the complete distances are verified,
 and only a spanning forest of the links leaves the task.
+
+A crowded cell is first searched within blocks of bounded size, which connects nearly all of a crowd
+of near copies. Links within that group could add nothing, so only the members outside it are then
+compared with the whole cell.
 """
 
 from functools import partial
@@ -74,16 +78,28 @@ def _table_entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _in_tiles(work: Workspace, entries: DataFrame, block_size: int) -> DataFrame:
-    """Deal a crowded cell into blocks, and give each pair of its blocks a tile of their own."""
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = work.table(sizes.where(F.col("blocks") > 1), "crowded-cells")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), blocks)
+
+
+def _unsettled_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which any two members of a cell meet, unless both are in its largest ``group``.
+
+    A tile is a pair of blocks. The ``outer`` blocks come first and hold the other groups.
+    """
+    groups = members.groupBy("cell", "group").count()
+    cells = groups.groupBy("cell").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.ceil(F.max("count") / block_size).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("outer"),
+    )
+    inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
+    own = F.when(is_inside, outer + _block(inner)).otherwise(_block(outer))
+    partners = F.when(is_inside, outer).otherwise(outer + inner)
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        join_lookup(entries, crowded, ["cell"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        join_lookup(members, cells.where(outer > 0), ["cell"], "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(tile.alias("tile"), "fingerprint")
     )
 
@@ -115,6 +131,16 @@ def _spanning_links(max_distance: int, batches: Batches) -> Batches:
         yield pa.record_batch({"a": distinct[linked], "b": distinct[roots[linked]]})
 
 
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(partial(_spanning_links, max_distance), "a bigint, b bigint").distinct()
+
+
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    labelled = join_lookup(rows, labels.toDF(column, "_label"), [column])
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def hamming_groups(rows: DataFrame, max_distance: int = 4, block_size: int = 1024) -> DataFrame:
     """Add a ``group`` that is equal for rows whose ``fingerprint`` a chain of links connects.
 
@@ -125,12 +151,21 @@ def hamming_groups(rows: DataFrame, max_distance: int = 4, block_size: int = 102
         distinct = work.table(rows.select("fingerprint").distinct(), "fingerprints")
         # Each fingerprint becomes dozens of entries, so the size of the files is no guide.
         distinct = distinct.repartition(shuffle_tasks(rows), "fingerprint")
-        tiles = _in_tiles(work, _table_entries(distinct, max_distance), block_size)
-        tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-        links = tiles.mapInArrow(partial(_spanning_links, max_distance), "a bigint, b bigint")
-        labels = connected_components(work.table(links.distinct(), "links"))
-        labelled = join_lookup(rows, labels.toDF("fingerprint", "group"), ["fingerprint"])
-        grouped = labelled.withColumn("group", F.coalesce("group", "fingerprint"))
+        entries = _table_entries(distinct, max_distance)
+        sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        crowded = work.table(sizes.where(F.col("blocks") > 1), "crowded-cells")
+        tile = F.xxhash64("cell", _block(F.coalesce("blocks", F.lit(1)))).alias("tile")
+        blocks = join_lookup(entries, crowded, ["cell"]).select(tile, "fingerprint")
+        labels = connected_components(work.table(_links(blocks, max_distance), "links"))
+        labels = work.table(labels, "groups")
+        grouped = _relabelled(rows.withColumn("group", F.col("fingerprint")), "group", labels)
+        if not crowded.isEmpty():
+            members = join_lookup(entries, crowded, ["cell"], "semi")
+            members = members.withColumn("group", F.col("fingerprint"))
+            members = work.table(_relabelled(members, "group", labels), "crowds")
+            links = _links(_unsettled_tiles(members, block_size), max_distance)
+            bridges = work.table(_relabelled(_relabelled(links, "a", labels), "b", labels), "links")
+            grouped = _relabelled(grouped, "group", connected_components(bridges))
         return lasting_table(grouped, "hamming-groups")
 
 

@@ -65,5 +65,16 @@ def test_chains_and_crowds_are_grouped_as_by_all_pairs(
     ) == components(prints, distance)
 
 
+def test_a_fingerprint_with_one_link_into_a_dense_crowd_joins_it(spark):
+    crowd = [1 << a | 1 << b for a in range(20) for b in range(20)]
+    # Each is 4 bits from one member, and further from the rest and from each other.
+    fringe = [3 << 2 * n | 15 << 20 + 4 * n for n in range(3)]
+    stranger = 0xFFF << 20
+    table = pa.table({"fingerprint": [*crowd, *fringe, stranger]})
+    result = tuples(hamming_groups(spark.createDataFrame(table), block_size=2))
+    groups = grouped((group, value) for value, group in result).values()
+    assert sorted(map(set, groups), key=len) == [{stranger}, {*crowd, *fringe}]
+
+
 def test_no_rows_give_none(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
