@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown from histograms and stored as flat arrays."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -62,8 +63,14 @@ def _best_splits(bins, node, nodes: int, gradients, curvatures) -> tuple[np.ndar
     return feature, np.where(gains.max(axis=1) > 1e-9, last_bin, _BINS - 1)
 
 
-def fit_forest(samples: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> Forest:
-    """Minimise the logistic loss by Newton steps. Without samples every probability is a half."""
+def fit_forest(
+    samples: np.ndarray, labels: np.ndarray, trees: int, depth: int, feature_share: float = 1.0
+) -> Forest:
+    """Minimise the logistic loss by Newton steps. Without samples every probability is a half.
+
+    Each tree sees a ``feature_share`` of the features, drawn with a fixed seed. The forest then
+    can't rest on one feature that happens to separate the samples and ignore the other evidence.
+    """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     inner, outer = (trees, 2**depth - 1), (trees, 2**depth)
     forest = Forest(prior, np.zeros(inner, int), np.full(inner, np.inf), np.zeros(outer))
@@ -71,14 +78,15 @@ def fit_forest(samples: np.ndarray, labels: np.ndarray, trees: int, depth: int)
         return forest
     edges = np.array([_bin_edges(values) for values in samples.T])
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, samples.T)])
-    margins = np.full(len(labels), prior)
+    margins, draw = np.full(len(labels), prior), np.random.default_rng(0)
     for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
         predicted = _sigmoid(margins)
         gradients, curvatures = predicted - labels, predicted * (1 - predicted)
+        visible = np.sort(draw.permutation(len(edges))[: math.ceil(feature_share * len(edges))])
         node = np.zeros(len(labels), np.int64)
         for nodes in (2**level for level in range(depth)):
-            feature, last_bin = _best_splits(bins, node, nodes, gradients, curvatures)
-            level = slice(nodes - 1, 2 * nodes - 1)
+            best, last_bin = _best_splits(bins[:, visible], node, nodes, gradients, curvatures)
+            feature, level = visible[best], slice(nodes - 1, 2 * nodes - 1)
             features[level], thresholds[level] = feature, edges[feature, last_bin]
             node = 2 * node + (bins[np.arange(len(node)), feature[node]] > last_bin[node])
         weights = np.bincount(node, curvatures, len(leaves)) + _L2_PENALTY

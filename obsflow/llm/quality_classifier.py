@@ -91,13 +91,19 @@ def _statistics_as_lists(texts: pa.Array) -> pa.Array:
 
 
 def train_quality_classifier(
-    docs: DataFrame, labels: DataFrame, max_samples: int = 40_000, trees: int = 60, depth: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    max_samples: int = 40_000,
+    trees: int = 60,
+    depth: int = 4,
+    feature_share: float = 0.5,
 ) -> Forest:
     """Fit trees that tell ``labels.quality`` (1 good, 0 bad) from the texts of ``docs``.
 
     At most ``max_samples`` labelled documents are used, picked by a hash of their ids. Labels
     with a null, another value or no document are ignored. Repeated rows count once, and a document
-    with both labels counts once for each. With no label left, every score is 0.5.
+    with both labels counts once for each. With no label left, every score is 0.5. Each tree sees
+    a ``feature_share`` of the statistics.
     """
 
     def sample(rows: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def train_quality_classifier(
         examples = sample(labelled.select("doc_id", "quality", statistics)).toArrow()
     values, _ = flat_lists(examples["statistics"].combine_chunks())
     samples = values.reshape(max(len(examples), 1), -1)
-    return fit_forest(samples, examples["quality"].to_numpy(), trees, depth)
+    return fit_forest(samples, examples["quality"].to_numpy(), trees, depth, feature_share)
 
 
 def quality_score(forest: Forest) -> Column:

@@ -26,6 +26,17 @@ def test_trees_learn_an_interaction_and_are_walked_as_one_by_one():
     assert scores[:50] == pytest.approx([walked(forest, row) for row in samples[2000:2050]])
 
 
+def test_one_misleading_feature_is_outvoted_by_the_others():
+    truth = np.arange(400) % 2
+    samples = truth[:, None] + np.random.default_rng(2).random((400, 8)) / 2
+    misleading = np.eye(8) * 1.25
+    whole = fit_forest(samples, truth, trees=60, depth=2)
+    drawn = fit_forest(samples, truth, trees=60, depth=2, feature_share=0.25)
+    assert whole.probabilities(misleading).max() > 0.9
+    assert drawn.probabilities(misleading).max() < 0.3
+    assert ((drawn.probabilities(samples) > 0.5) == truth).all()
+
+
 def test_unlabelled_junk_is_recognised_and_odd_rows_are_scored(spark):
     rows = list(good_and_junk(400))
     docs = documents(spark, [row[:2] for row in rows] + odd_rows())
