@@ -59,6 +59,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", mild=40.0, strict=12.0),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", mild=0.9, strict=0.4),
     Rule("repeated_words", "n_repeat_words", "n_words", mild=0.2, strict=0.15),
+    Rule("stuttering", "n_stutters", "n_words", mild=0.8, strict=0.2),
 )
 
 
@@ -91,11 +92,16 @@ def _n_repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, _words_in_repeats)).otherwise(0)
 
 
+def _n_stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1)))
+
+
 def measure_documents(docs: DataFrame, stratum: str) -> DataFrame:
     """``doc_id``, ``stratum`` and the measures of each whole text, computed within its row.
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal
     an earlier one, and ``n_repeat_words`` the words in five-word windows that occur twice or more.
+    ``n_stutters`` counts the words that equal the one before, which short runs hide from windows.
     ``base_failed`` marks texts that are too short or too repetitive for any stratum.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
@@ -107,6 +113,7 @@ def measure_documents(docs: DataFrame, stratum: str) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _n_repeat_words(words),
+        "n_stutters": _n_stutters(words),
     }
     parts = computed_once(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),

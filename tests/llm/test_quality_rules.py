@@ -67,6 +67,20 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
     assert chosen["plain"]["p_value"] == pytest.approx(0.95**150)
 
 
+def test_doubled_words_are_rejected_though_no_window_repeats(spark):
+    def doubled(text):
+        return " ".join(f"{word} {word}" for word in text.split())
+
+    rows = [(n, prose(n, 20) if n % 4 else doubled(prose(n, 20))) for n in range(200)]
+    rows.append((201, f"it was very very good {prose(201, 20)}"))
+    known = labels(spark, [(n, int(n % 4 > 0)) for n in range(120)])
+    result = apply_quality_rules(documents(spark, rows), known)
+    assert_same_rows(
+        tuples(result.select("doc_id", "base_failed", "broken_rules", "kept")),
+        [(n, False, [] if n % 4 else ["stuttering"], n % 4 > 0) for n, _ in rows],
+    )
+
+
 @pytest.mark.parametrize("strata, certified", [(1, True), (2, False)])
 def test_more_strata_need_more_evidence(spark, strata, certified):
     # 60 good documents without a rejection have a p-value of 0.046.
