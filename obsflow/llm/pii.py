@@ -22,6 +22,8 @@ from obsflow.operators.partitioning import join_lookup, stacked
 TERM = Kind("term", r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+")
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+# Bounds what is broadcast. With ever more wanted forms the filter passes more, but it loses none.
+_FORM_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -105,29 +107,39 @@ def _free_terms(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFr
     return free.withColumn("general", _generalised(F.col("term"), policy))
 
 
-def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``form``, a term or a class of terms, the documents of the corpus that have it."""
+def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
+    """For each wanted ``form``, a term or a class of terms, the documents of the corpus with it.
+
+    Only forms that share a hash bucket with a wanted one are shuffled, not the whole vocabulary.
+    """
 
     def with_classes(terms: Column) -> Column:
         classes = F.transform(terms, lambda term: _generalised(term, policy))
         return F.concat(terms, F.array_distinct(classes))
 
     forms = let(F.array_distinct(TERM.matches(F.lower("text"))), with_classes)
-    with_form = F.count("*").alias("with_form")
-    return texts.select(F.explode(forms).alias("form")).groupBy("form").agg(with_form)
+    bucket = F.pmod(F.xxhash64("form"), F.lit(_FORM_BUCKETS)).alias("bucket")
+    return (
+        texts.select(F.explode(forms).alias("form"))
+        .select("form", bucket)
+        .join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "semi")
+        .groupBy("form")
+        .agg(F.count("*").alias("with_form"))
+    )
 
 
 def _disclosing(
-    texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy
+    work: Workspace, texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy
 ) -> DataFrame:
     """The pairs of ``entity`` and ``form`` in which the form tells too much about the entity."""
     pairs = near.groupBy("entity", "form").agg(
         F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")
     )
+    pairs = work.table(pairs.where(F.col("texts") >= policy.min_texts), "co-occurrences")
+    frequencies = _document_frequencies(texts, pairs, policy)
     holders = mentions.select(*KEY, "entity", "copies").distinct()
     entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    pairs = join_lookup(pairs.where(F.col("texts") >= policy.min_texts), entities, ["entity"])
-    pairs = join_lookup(pairs, _document_frequencies(texts, policy), ["form"], "inner")
+    pairs = join_lookup(join_lookup(pairs, entities, ["entity"]), frequencies, ["form"], "inner")
     information = F.log2(texts.count() / F.col("with_entity"))
     disclosed = information + F.log2(F.col("together") / F.col("with_form"))
     too_much = (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
@@ -144,7 +156,7 @@ def _term_spans(
     forms = F.explode(F.array_compact(F.array("term", "general"))).alias("form")
     near = _join_near(terms, mentions, policy.reach, "inner")
     near = work.table(near.select(*KEY, "copies", "entity", forms).distinct(), "neighbours")
-    disclosing = _disclosing(texts, mentions, near, policy)
+    disclosing = _disclosing(work, texts, mentions, near, policy)
     risky = join_lookup(near, disclosing, ["entity", "form"], "semi").select(*KEY, "form")
     risky = work.table(risky.distinct(), "risky-forms")
     classes = risky.toDF(*KEY, "general").withColumn("discloses", F.lit(True))

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from obsflow.llm import pii
 from obsflow.llm.pii import Policy, sanitise
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, tuples
@@ -83,7 +86,12 @@ def test_endless_runs_and_lists_of_entities_are_no_problem(spark):
     assert result[3] + " " == result[4] == "[EMAIL] " * 5000
 
 
-def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_terms_that_disclose_an_entity_are_generalised_or_removed(
+    spark, monkeypatch, filter_is_full
+):
+    if filter_is_full:
+        monkeypatch.setattr(pii, "_FORM_BUCKETS", 1)
     filler = ". " * 200
     rows = [
         (1, f"Ask Zephyrine of Marlowick at z@example.org{filler}Quillfeather zephyrine"),
