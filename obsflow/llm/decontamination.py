@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.alignment import MATCH, local_alignment
@@ -48,6 +48,9 @@ class Criteria:
     A copy scores at least as much as ``min_similarity`` of the item would verbatim. That is raised
     to ``min_words`` (or to the whole of a shorter item) and lowered to ``enough_words``, so that an
     excerpt of a long item counts as well.
+
+    An item of more than ``part_words`` is covered by parts of that length which overlap by half.
+    Each is sought like an item of its own, so no alignment grows with the length of an item.
     """
 
     seed_words: int = 3
@@ -56,6 +59,7 @@ class Criteria:
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    part_words: int = 512
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,15 +75,27 @@ def _words_and_grams(seed_words: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["item_words", "grams"])
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _items(benchmark: DataFrame, seed_words: int, part_words: int) -> DataFrame:
+    """An ``item`` for each part of each ``whole`` item."""
     parsed = per_text(
         partial(_words_and_grams, seed_words), "item_words array<bigint>, grams array<bigint>"
     )
+
+    def part(start: Column) -> Column:
+        return F.struct(
+            F.xxhash64("whole", start).alias("item"),
+            F.slice("parsed.item_words", start + 1, part_words).alias("item_words"),
+            F.slice("parsed.grams", start + 1, part_words - seed_words + 1).alias("grams"),
+        )
+
+    last = F.greatest(F.size("parsed.item_words") - part_words, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(part_words // 2)), F.array(last))
     return (
         benchmark.select("item_id", "text")
         .distinct()
-        .select(F.xxhash64("item_id", "text").alias("item"), "item_id", parsed.alias("parsed"))
-        .select("item", "item_id", "parsed.*", F.size("parsed.item_words").alias("size"))
+        .select(F.xxhash64("item_id", "text").alias("whole"), "item_id", parsed.alias("parsed"))
+        .select("whole", "item_id", F.inline(F.transform(starts, part)))
+        .withColumn("size", F.size("item_words"))
     )
 
 
@@ -177,7 +193,7 @@ def _aligned(candidates: DataFrame, criteria: Criteria) -> DataFrame:
     return (
         candidates.withColumn("alignment", local_alignment("item_words", "stretch"))
         .where(score >= needed)
-        .groupBy(*KEY, "item")
+        .groupBy(*KEY, "whole")
         .agg(F.max(match).alias("match"))
     )
 
@@ -186,7 +202,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
     """The key of each contaminated document, and its ``matches`` from the best down."""
     texts = keyed_texts(docs).drop("doc_id")
     with Workspace() as work:
-        items = work.table(_items(benchmark, criteria.seed_words), "benchmark-items")
+        items = _items(benchmark, criteria.seed_words, criteria.part_words)
+        items = work.table(items, "benchmark-items")
         grams = _grams_with_bits(work, texts.select("text"), items, criteria.seed_words)
         seeds = work.table(_seeds(grams, criteria), "seeds")
         reach = 2 * (items.agg(F.max("size")).first()[0] or 0)
@@ -207,6 +224,7 @@ def find_contamination(
     Returns ``doc_id``, ``contaminated``, the best ``similarity`` (1 for a verbatim copy, 0 for a
     clean document) and ``matches``. A match has the similarity, the ``item_id`` and the document's
     aligned words from ``start_word`` to before ``end_word``; of equally good places, the last.
+    The match of a long item is that of its best part, see ``Criteria``.
     Null and empty documents are clean, as all are against an empty benchmark. Items with fewer
     words than a seed match nothing, and repeated items count once.
     """

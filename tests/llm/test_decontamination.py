@@ -77,6 +77,19 @@ def test_a_template_does_not_pair_every_document_with_every_item(spark):
     assert found[100][0] == 150 and found[101] == []
 
 
+def test_excerpts_are_found_anywhere_in_a_very_long_item(spark):
+    words = [f"word{n}" for n in range(30_001)]
+    starts = [0, *range(240, 270), *range(495, 520), len(words) - 13]
+    rows = [(n, f"{prose(n, 20)} {' '.join(words[n : n + 13])}") for n in starts]
+    rows += [(-1, " ".join(words)), (-2, " ".join(words[505:517]))]
+    items = benchmark(spark, [(1, " ".join(words))])
+    result = dicts(find_contamination(documents(spark, rows), items))
+    found = {row["doc_id"]: row["matches"] for row in result}
+    for n in starts:
+        assert [(match["start_word"], match["end_word"]) for match in found[n]] == [(20, 33)]
+    assert [match["similarity"] for match in found[-1]] == [1.0] and found[-2] == []
+
+
 def test_items_that_are_all_alike_are_all_found(spark):
     item = prose("item", 20)
     docs = documents(spark, [(1, f"{prose(1, 50)} {item}")])
