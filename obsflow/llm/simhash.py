@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.arrays import ranges
@@ -28,7 +28,7 @@ from obsflow.llm.documents import KEY, keyed_rows, keyed_texts, per_text
 from obsflow.llm.words import split_words
 from obsflow.llm.workspace import Workspace, lasting_table, shuffle_tasks
 from obsflow.operators.components import connected_components
-from obsflow.operators.partitioning import join_lookup
+from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
 
 _SEED = 42
 _SEGMENT_BITS = 32
@@ -189,15 +189,32 @@ def near_duplicate_groups(
     return join_lookup(groups, names, ["group"]).select("doc_id", "fingerprint", "component_id")
 
 
+def _with_surplus_rows(groups: DataFrame) -> DataFrame:
+    """The keys of the documents that lose rows. One that ``is_first`` in its group keeps a row."""
+    key, rows = F.struct(*KEY), F.count("*").alias("rows")
+    firsts = groups.groupBy("group").agg(F.min(key).alias("first"), rows)
+    firsts = firsts.where(F.col("rows") > 1).drop("rows")
+    return (
+        join_lookup(groups, firsts, ["group"], "inner")
+        .groupBy(*KEY, (key == F.col("first")).alias("is_first"))
+        .agg(rows)
+        .where(~F.col("is_first") | (F.col("rows") > 1))
+        .drop("rows")
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: its first document, with all columns.
 
-    Of rows that are equal in id and text, one stays too.
+    Of rows that are equal in id and text, one stays too. The rows are joined to a list of those
+    that go, so the texts aren't shuffled if that is small enough for Spark to broadcast.
     """
     groups = _keyed_groups(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("group").agg(F.min(F.struct(*KEY)).alias("key")).select("key.*")
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    once = keyed_rows(docs).withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(firsts, KEY, "semi").select("document.*")
+    surplus, rows = lasting_table(_with_surplus_rows(groups), "near-duplicates"), keyed_rows(docs)
+    kept, repeated = join_lookup(rows, surplus, KEY, "anti"), surplus.where("is_first")
+    if not repeated.isEmpty():
+        copies = join_lookup(rows, repeated, KEY, "semi")
+        kept = stacked(kept, first_per_key(copies, KEY, "doc_key"))
+    return kept.select("document.*")

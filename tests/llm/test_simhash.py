@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from obsflow.llm.simhash import hamming_groups, near_duplicate_groups
+from obsflow.llm.simhash import drop_near_duplicates, hamming_groups, near_duplicate_groups
+from obsflow.llm.workspace import lasting_table
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
-from tests.support import assert_same_rows, grouped, tuples
+from tests.support import assert_same_rows, final_plan, grouped, settings, tuples
 
 
 def fingerprint(text):
@@ -76,5 +77,21 @@ def test_a_fingerprint_with_one_link_into_a_dense_crowd_joins_it(spark):
     assert sorted(map(set, groups), key=len) == [{stranger}, {*crowd, *fringe}]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_one_row_of_each_group_stays(spark, broadcast_limit):
+    a, b, c, d = (prose(name, 50) for name in "abcd")
+    staying = [(1, a), (4, b), (4, c), (None, d)]
+    going = [(1, a), (2, a.upper()), (2, a.upper()), (None, b), *[(None, d)] * 500]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = tuples(drop_near_duplicates(documents(spark, going + staying)))
+    assert_same_rows(kept, tuples(documents(spark, staying)))
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    docs = lasting_table(documents(spark, [(n, prose(n % 9, 50)) for n in range(10)]), "documents")
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in final_plan(kept) and kept.count() == 9
+
+
 def test_no_rows_give_none(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
