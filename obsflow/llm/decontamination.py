@@ -4,7 +4,7 @@ Rare word n-grams of the items are seeds. They are joined to the passages of the
 them, and Smith-Waterman alignment scores each item against the surroundings of its seeds.
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
 chance. How often the n-gram itself occurs plays no part, so an item that has leaked into a great
-many documents keeps its seeds. Wording that many items have in common is rare in none of them.
+many documents keeps its seeds, and wording that many items have in common seeds them all.
 Case and punctuation are ignored, and each Chinese or Japanese character counts as a word.
 """
 
@@ -25,7 +25,7 @@ from obsflow.llm.bloom import BloomFilter, bloom_filter
 from obsflow.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, per_text
 from obsflow.llm.words import byte_set, ngrams, split_words
 from obsflow.llm.workspace import Workspace, lasting_table
-from obsflow.operators.partitioning import join_lookup
+from obsflow.operators.partitioning import join_lookup, spread
 
 _SEPARATORS = ~byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _SEPARATORS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -41,9 +41,7 @@ class Criteria:
     """What makes a seed, and how good an alignment must be to count as a copy.
 
     Seeds are n-grams of ``seed_words`` that carry ``seed_bits`` of information, and in any case
-    the rarer half of each item's n-grams. One that stands in ``template_items`` or more is part of
-    a template. It seeds the items that have no wording more their own, and the shortest item that
-    has it, through which a copy of the template alone is still found.
+    the rarer half of each item's n-grams. An item's seeds don't depend on the other items.
 
     A copy scores at least as much as ``min_similarity`` of the item would verbatim. That is raised
     to ``min_words`` (or to the whole of a shorter item) and lowered to ``enough_words``, so that an
@@ -55,7 +53,6 @@ class Criteria:
 
     seed_words: int = 3
     seed_bits: float = 22.0
-    template_items: int = 64
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -127,16 +124,8 @@ def _seeds(grams: DataFrame, criteria: Criteria) -> DataFrame:
     """An item's rare n-grams, each once with the first and last offset at which it stands."""
     offsets = F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     grams = grams.groupBy("item", "size", "gram").agg(*offsets, F.max("bits").alias("bits"))
-    holders = grams.groupBy("gram").agg(
-        F.greatest(F.count("*"), F.lit(criteria.template_items - 1)).alias("holders"),
-        F.min(F.struct("size", "item"))["item"].alias("shortest"),
-    )
-    item = Window.partitionBy("item")
-    rank = F.percent_rank().over(item.orderBy("holders", F.desc("bits")))
-    is_own = F.col("holders") == F.min("holders").over(item)
-    is_rare = F.col("bits") >= criteria.seed_bits
-    is_seed = is_own & (is_rare | (rank <= 0.5)) | is_rare & (F.col("item") == F.col("shortest"))
-    marked = join_lookup(grams, holders, ["gram"]).withColumn("is_seed", is_seed)
+    rank = F.percent_rank().over(Window.partitionBy("item").orderBy(F.desc("bits")))
+    marked = grams.withColumn("is_seed", (F.col("bits") >= criteria.seed_bits) | (rank <= 0.5))
     return marked.where("is_seed").select("item", "size", "gram", "first_offset", "last_offset")
 
 
@@ -175,31 +164,50 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
         .groupBy("passage", "item", band)
         .agg(begin.alias("begin"), (end - begin).alias("length"))
         .join(passages, "passage")
-        .select(*KEY, "item", (F.col("first_word") + F.col("begin")).alias("origin"), stretch)
+        .select("passage", "item", "begin", stretch)
     )
 
 
 def _aligned(candidates: DataFrame, criteria: Criteria) -> DataFrame:
-    """Each document's best alignment with each item that it copies."""
-    size, origin, score = F.col("size"), F.col("origin"), F.col("alignment.score")
+    """The alignments that are good enough for a copy, with their place in their passage."""
+    size, begin, score = F.col("size"), F.col("begin"), F.col("alignment.score")
     share = F.least(size * criteria.min_similarity, F.lit(criteria.enough_words))
     needed = MATCH * F.greatest(share, F.least(size, F.lit(criteria.min_words)))
+    return (
+        candidates.withColumn("alignment", local_alignment("item_words", "stretch"))
+        .where(score >= needed)
+        .select(
+            "passage",
+            "whole",
+            "item_id",
+            (score / (MATCH * size)).alias("similarity"),
+            (begin + F.col("alignment.start")).alias("start"),
+            (begin + F.col("alignment.end")).alias("end"),
+        )
+    )
+
+
+def _best_per_item(places: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each document's best alignment with each item that one of its passages copies."""
     match = F.struct(
-        (score / (MATCH * size)).alias("similarity"),
+        "similarity",
         "item_id",
-        (origin + F.col("alignment.start")).alias("start_word"),
-        (origin + F.col("alignment.end")).alias("end_word"),
+        (F.col("first_word") + F.col("start")).alias("start_word"),
+        (F.col("first_word") + F.col("end")).alias("end_word"),
     )
     return (
-        candidates.withColumn("alignment", local_alignment("item_words", "stretch"))
-        .where(score >= needed)
+        places.select(*KEY, "first_word", "passage")
+        .join(copies, "passage")
         .groupBy(*KEY, "whole")
         .agg(F.max(match).alias("match"))
     )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
-    """The key of each contaminated document, and its ``matches`` from the best down."""
+    """The key of each contaminated document, and its ``matches`` from the best down.
+
+    A passage is paired with items and aligned once, however many documents have it.
+    """
     texts = keyed_texts(docs).drop("doc_id")
     with Workspace() as work:
         items = _items(benchmark, criteria.seed_words, criteria.part_words)
@@ -208,10 +216,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
         seeds = work.table(_seeds(grams, criteria), "seeds")
         reach = 2 * (items.agg(F.max("size")).first()[0] or 0)
         cut = partial(_cut_passages, bloom_filter(seeds, "gram"), criteria.seed_words, reach)
-        number = F.monotonically_increasing_id().alias("passage")
-        passages = work.table(texts.mapInArrow(cut, _PASSAGES).select("*", number), "passages")
+        digest = F.struct(*(F.xxhash64(F.lit(half), "words") for half in range(2))).alias("passage")
+        places = work.table(texts.mapInArrow(cut, _PASSAGES).select("*", digest), "passage-places")
+        passages = places.select("passage", "words", "hits").dropDuplicates(["passage"])
+        passages = spread(work.table(passages, "passages"))
         candidates = join_lookup(_candidates(passages, seeds), items, ["item"], "inner")
-        matches = _aligned(candidates, criteria)
+        matches = _best_per_item(places, _aligned(candidates, criteria))
         best_first = F.sort_array(F.collect_list("match"), asc=False).alias("matches")
         return lasting_table(matches.groupBy(*KEY).agg(best_first), "benchmark-matches")
 

@@ -66,17 +66,43 @@ def test_copies_are_found_however_edited_or_frequent_and_other_texts_are_clean(s
     } == {(0, 0)}
 
 
-def test_a_template_does_not_pair_every_document_with_every_item(spark):
+def test_a_copy_of_a_shared_passage_matches_every_item_that_has_it(spark):
     template = prose("template", 20)
     items = [(n, f"{template} {prose(f'question {n}', 6 if n == 9 else 10)}") for n in range(200)]
     passages = {**dict.fromkeys(range(100), template), 100: items[150][1], 101: ""}
     rows = [(n, f"{prose(n, 400)} {passage}") for n, passage in passages.items()]
     result = dicts(find_contamination(documents(spark, rows), benchmark(spark, items)))
     found = {row["doc_id"]: [match["item_id"] for match in row["matches"]] for row in result}
-    assert all(9 in found[n] and len(found[n]) < 20 for n in range(100))
+    assert all(sorted(found[n]) == list(range(200)) for n in range(101))
+    assert all(found[n][0] == 9 for n in range(100))
     assert found[100][0] == 150 and found[101] == []
 
 
+@pytest.mark.parametrize("count", [63, 64, 130])
+def test_items_with_a_common_stem_match_as_by_brute_force(spark, count):
+    stem = " ".join(f"stem{i}" for i in range(7))
+    endings = [" ".join(f"item{n}word{i}" for i in range(15)) for n in range(count)]
+    items = [(n, f"{stem} {ending}") for n, ending in enumerate(endings)]
+    # No three words of an ending stay in a row, so only the stem leads to these copies.
+    copied = [items[n][1].split(" ", 5) for n in (0, 7, 7, count - 1)]
+    passages = [" ".join([*head, edited(rest, 3)]) for *head, rest in copied] + [stem]
+    rows = [
+        (n, f"{prose(n, 5 + n)} {prose('before', 60)} {passage} {prose('after', 60)}")
+        for n, passage in enumerate(passages)
+    ]
+    expected = {
+        (doc_id, score / (22 * MATCH), item_id, 65 + doc_id, 87 + doc_id)
+        for doc_id, text in rows
+        for item_id, item in items
+        if (score := best_score(item.split(), text.split())) >= 11 * MATCH
+    }
+    docs = documents(spark, [*rows, (99, prose("other words", 5000))])
+    result = dicts(find_contamination(docs, benchmark(spark, items)))
+    found = [(row["doc_id"], *match.values()) for row in result for match in row["matches"]]
+    assert sorted(found) == sorted(expected)
+    assert {row["doc_id"] for row in result if row["contaminated"]} == {0, 1, 2, 3}
+
+
 def test_excerpts_are_found_anywhere_in_a_very_long_item(spark):
     words = [f"word{n}" for n in range(30_001)]
     starts = [0, *range(240, 270), *range(495, 520), len(words) - 13]
