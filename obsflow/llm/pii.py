@@ -1,7 +1,7 @@
 """Sanitise personal data, and the terms that give it away, with built-in functions only.
 
 The protected entities are the addresses and numbers that ``pii_patterns`` finds. Knowing that a
-document is about entity c is worth IC(c) = -log p(c) bits, and a term t near it discloses
+document is about entity c is worth IC(c) = -log p(c) bits, and a term t in it discloses
 PMI(c; t) = log p(c, t) / (p(c) p(t)) of them (Sánchez and Batet, "C-sanitized: a privacy model for
 document redaction and sanitization", 2016). The probabilities are shares of all documents.
 A term that discloses too much is generalised to its first letters, or removed if those do too.
@@ -24,19 +24,19 @@ TERM = Kind("term", r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+")
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 # Bounds what is broadcast. With ever more wanted forms the filter passes more, but it loses none.
 _FORM_BUCKETS = 1 << 20
+_BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
 class Policy:
     """A term is sanitised if it discloses ``max_disclosure`` of an entity's information or more.
 
-    The two occur together if they are at most ``reach`` characters apart. They must do so in
+    The two occur together if a document has both, however far apart. They must do so in
     ``min_texts`` different texts, since one text says nothing about a rare word. A generalisation
     keeps ``kept_letters``.
     """
 
     max_disclosure: float = 0.9
-    reach: int = 200
     min_texts: int = 2
     kept_letters: int = 3
 
@@ -72,37 +72,48 @@ def _generalised(term: Column, policy: Policy) -> Column:
     return F.when(F.length(term) > policy.kept_letters, first_letters)
 
 
-def _recurring(entities: DataFrame, policy: Policy) -> DataFrame:
-    """The mentions of the entities that enough texts have for any term to be tied to them."""
+def _recurring(entities: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """The documents of each ``entity`` that enough texts have for any term to be tied to it.
+
+    Entities that stand in just the same documents are disclosed by the same terms, so one of them
+    stands for all. A repeated list of addresses thus doesn't pair each with all of its terms.
+    """
     entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
-    mentions = entities.select(*KEY, entity, "start", "end")
-    counts = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("texts"))
-    recurring = counts.where(F.col("texts") >= policy.min_texts).select("entity")
-    return join_lookup(mentions, recurring, ["entity"], "semi")
+    mentions = entities.select(*KEY, entity).distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *KEY)) for half in range(2)))
+    recurring = (
+        mentions.groupBy("entity")
+        .agg(F.count_distinct("text_key").alias("texts"), digest.alias("documents"))
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("documents")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity")
+    )
+    mentions = join_lookup(mentions, recurring, ["entity"], "semi")
+    return mentions.join(holders.select(*KEY, "copies"), KEY)
 
 
-def _join_near(terms: DataFrame, spans: DataFrame, reach: int, how: str) -> DataFrame:
-    """Join terms to the spans of their document within ``reach``; -1 asks for an overlap.
+def _overlapping(terms: DataFrame, spans: DataFrame) -> DataFrame:
+    """The terms that overlap a span of their document.
 
     The join is by blocks of characters, so a long document doesn't pair all with all.
     """
-    width = max(reach, 256)
 
     def blocks(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
+        return F.explode(F.sequence(F.floor(start / _BLOCK_CHARS), F.floor(end / _BLOCK_CHARS)))
 
     low, high = F.col("low"), F.col("high")
-    spans = spans.withColumns({"low": F.col("start") - reach, "high": F.col("end") + reach})
-    spans = spans.withColumn("block", blocks(low, high)).drop("start", "end")
+    spans = spans.withColumnsRenamed({"start": "low", "end": "high"})
+    spans = spans.withColumn("block", blocks(low, high))
     terms = terms.withColumn("block", blocks(F.col("start"), F.col("end")))
-    near = (F.col("end") >= low) & (F.col("start") <= high)
-    return join_lookup(terms, spans, [*KEY, "block"], how, near).drop("block")
+    overlap = (F.col("end") > low) & (F.col("start") < high)
+    return join_lookup(terms, spans, [*KEY, "block"], "semi", overlap).drop("block")
 
 
 def _free_terms(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
     """The terms that are no part of an entity, each with its ``general`` form."""
     terms = _located(texts, [TERM]).select(*KEY, "start", "end", F.lower("value").alias("term"))
-    parts = _join_near(terms, entities.select(*KEY, "start", "end"), -1, "semi")
+    parts = _overlapping(terms, entities.select(*KEY, "start", "end"))
     free = terms.join(parts.select(*KEY, "start"), [*KEY, "start"], "anti")
     return free.withColumn("general", _generalised(F.col("term"), policy))
 
@@ -129,16 +140,15 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -
 
 
 def _disclosing(
-    work: Workspace, texts: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy
+    work: Workspace, texts: DataFrame, mentions: DataFrame, paired: DataFrame, policy: Policy
 ) -> DataFrame:
     """The pairs of ``entity`` and ``form`` in which the form tells too much about the entity."""
-    pairs = near.groupBy("entity", "form").agg(
+    pairs = paired.groupBy("entity", "form").agg(
         F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")
     )
     pairs = work.table(pairs.where(F.col("texts") >= policy.min_texts), "co-occurrences")
     frequencies = _document_frequencies(texts, pairs, policy)
-    holders = mentions.select(*KEY, "entity", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     pairs = join_lookup(join_lookup(pairs, entities, ["entity"]), frequencies, ["form"], "inner")
     information = F.log2(texts.count() / F.col("with_entity"))
     disclosed = information + F.log2(F.col("together") / F.col("with_form"))
@@ -149,15 +159,13 @@ def _disclosing(
 def _term_spans(
     work: Workspace, texts: DataFrame, holders: DataFrame, entities: DataFrame, policy: Policy
 ) -> DataFrame:
-    """All occurrences of a term in the documents where it stands near an entity it discloses."""
-    mentions = _recurring(entities, policy).join(holders.select(*KEY, "copies"), KEY)
-    mentions = work.table(mentions, "mentions")
+    """All occurrences of a term in the documents that have an entity it discloses."""
+    mentions = work.table(_recurring(entities, holders, policy), "mentions")
     terms = work.table(_free_terms(holders.join(mentions, KEY, "semi"), entities, policy), "terms")
     forms = F.explode(F.array_compact(F.array("term", "general"))).alias("form")
-    near = _join_near(terms, mentions, policy.reach, "inner")
-    near = work.table(near.select(*KEY, "copies", "entity", forms).distinct(), "neighbours")
-    disclosing = _disclosing(work, texts, mentions, near, policy)
-    risky = join_lookup(near, disclosing, ["entity", "form"], "semi").select(*KEY, "form")
+    paired = work.table(terms.select(*KEY, forms).distinct(), "forms").join(mentions, KEY)
+    disclosing = _disclosing(work, texts, mentions, paired, policy)
+    risky = join_lookup(paired, disclosing, ["entity", "form"], "semi").select(*KEY, "form")
     risky = work.table(risky.distinct(), "risky-forms")
     classes = risky.toDF(*KEY, "general").withColumn("discloses", F.lit(True))
     replacement = F.coalesce(F.when(F.isnull("discloses"), F.col("general")), F.lit("[REDACTED]"))

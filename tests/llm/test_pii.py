@@ -101,15 +101,30 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(
         *((n, f"Ask at the market of {prose(n, 5)} what it is") for n in range(10, 200)),
     ]
     result = {row[0]: row[1:] for row in tuples(sanitise(documents(spark, rows)))}
-    assert result[1][1] == f"Ask [REDACTED] of mar* at [EMAIL]{filler}Quillfeather [REDACTED]"
+    assert result[1][1] == f"Ask [REDACTED] of mar* at [EMAIL]{filler}qui* [REDACTED]"
     assert [tuple(span.values()) for span in result[2][0]] == [
         ("email", 0, 13),
         ("term", 17, 26),
         ("term", 30, 39),
+        ("term", 439, 451),
     ]
     assert result[3][1] == "Ask Oddbjorn at [EMAIL]"
     assert all(result[doc_id] == ([], text) for doc_id, text in rows[4:])
 
 
+def test_terms_are_tied_to_the_entities_of_their_document_at_any_distance(spark):
+    body = "and so on " * 500
+    rows = [
+        (1, f"Zephyrine {body}z@example.org 10.0.0.7"),
+        (2, f"Zephyrine Oddbjorn {body}z@example.org 10.0.0.7 o@example.org"),
+        (3, f"Oddbjorn Wendeline {body}o@example.org"),
+        *((n, "and so on") for n in range(10, 200)),
+    ]
+    result = {row[0]: row[2] for row in tuples(sanitise(documents(spark, rows)))}
+    assert result[1] == f"[REDACTED] {body}[EMAIL] [IP]"
+    assert result[2] == f"[REDACTED] [REDACTED] {body}[EMAIL] [IP] [EMAIL]"
+    assert result[3] == f"[REDACTED] Wendeline {body}[EMAIL]"
+
+
 def test_no_rows_give_none(spark):
     assert sanitise(documents(spark, [])).isEmpty()
