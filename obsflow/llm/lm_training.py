@@ -52,7 +52,7 @@ class Smoothing(NamedTuple):
     """Absolute discounting. N-grams seen less than ``min_count`` times are left to the backoff."""
 
     discount: float = 0.75
-    min_count: int = 2
+    min_count: int = 1
 
     def kept(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts >= self.min_count, counts - self.discount, 0.0)

@@ -78,6 +78,9 @@ def test_quantising_keeps_probabilities_within_a_tenth():
         (3, Smoothing(), 128),
         (2, Smoothing(), 999),
         (4, Smoothing(0.5, 1), 500),
+        (3, Smoothing(min_count=2), 1 << 20),
+        (3, Smoothing(min_count=2), 128),
+        (2, Smoothing(min_count=2), 999),
     ],
 )
 def test_scores_are_those_of_brute_force_for_any_sharding(spark, order, smoothing, shard_tokens):
@@ -106,6 +109,13 @@ def test_one_frequent_context_is_spread_over_even_shards(spark, many_partitions,
     assert len(sizes) >= 5 and max(sizes) < 0.35 * sum(sizes)
 
 
+def test_word_order_seen_only_once_is_learned(spark):
+    model = train_language_model(documents(spark, [(1, "the cat sat on mat")]))
+    docs = documents(spark, [(1, "the cat sat on mat"), (2, "mat on sat cat the")])
+    seen, scrambled = column(score_documents(docs, model), "perplexity", "doc_id")
+    assert 2 * seen < scrambled
+
+
 def test_familiar_word_order_is_less_perplexing(spark):
     model = train_language_model(
         documents(spark, [(n, f"the cat sat on mat {n}") for n in range(20)])
