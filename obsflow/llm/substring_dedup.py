@@ -5,7 +5,8 @@ of that length with the lowest hash, so equal windows have equal anchors at equa
 is a stretch of consecutive windows with one anchor.
 
 1. Anchors are counted. The windows of an anchor that occurs once are unique.
-2. The other runs meet in a bucket per anchor. Crowded buckets are split by more of their bytes.
+2. The other runs meet in a bucket per anchor. In a crowded bucket equal runs become one, and if it
+   stays crowded it is split by more of their bytes.
 3. In a bucket, the suffixes that start at the anchors are sorted, and so are the reversed
    prefixes that end there. Two windows are equal if they agree far enough in both orders.
 4. Documents are told which of their windows are unique, and lose the others. Copies need no
@@ -127,6 +128,13 @@ def _list_undecided_runs(window: int, batches: Batches) -> Batches:
         )
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """One row for all equal runs of a bucket."""
+    # Where a run comes from only matters if it has no copy.
+    origin = [F.min(name).alias(name) for name in (*KEY, "first")]
+    return runs.groupBy("bucket", "lead", "content").agg(*origin, F.sum("copies").alias("copies"))
+
+
 def _narrowed(runs: DataFrame, window: int, width: int) -> DataFrame:
     """Cut runs to at most ``width`` windows, bucketed by the bytes that those have in common."""
     lead = F.col("lead")
@@ -144,23 +152,25 @@ def _narrowed(runs: DataFrame, window: int, width: int) -> DataFrame:
         F.substring("content", skipped + 1, length).alias("content"),
         "copies",
     )
-    # Where a run comes from only matters if it has no copy.
-    origin = [F.min(name).alias(name) for name in (*KEY, "first")]
-    return pieces.groupBy("bucket", "lead", "content").agg(*origin, F.sum("copies").alias("copies"))
+    return _merged(pieces)
 
 
 def _in_bounded_buckets(
     work: Workspace, runs: DataFrame, window: int, max_runs: int
 ) -> Iterator[DataFrame]:
-    """Narrow the runs of crowded buckets, in the end to a bucket for each distinct window."""
-    for width in (math.isqrt(window), 1):
+    """Narrow the runs of crowded buckets, in the end to a bucket for each distinct window.
+
+    Copies are merged first, so that a run is cut once however many documents have it.
+    """
+    cuts = [partial(_narrowed, window=window, width=width) for width in (math.isqrt(window), 1)]
+    for thin_out in (_merged, *cuts):
         runs = work.table(runs, "runs")
         sizes = runs.groupBy("bucket").count()
         crowded = work.table(sizes.where(F.col("count") > max_runs).select("bucket"), "crowded")
         if crowded.isEmpty():
             break
         yield join_lookup(runs, crowded, ["bucket"], "anti")
-        runs = _narrowed(join_lookup(runs, crowded, ["bucket"], "semi"), window, width)
+        runs = thin_out(join_lookup(runs, crowded, ["bucket"], "semi"))
     yield runs
 
 

@@ -5,6 +5,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from obsflow.llm import substring_dedup
 from obsflow.llm.substring_dedup import remove_repeated_substrings
 from obsflow.llm.suffix_sort import sort_suffixes
 from tests.llm.corpus import documents, edited, odd_rows, prose
@@ -72,6 +73,20 @@ def test_splitting_crowded_buckets_changes_nothing(spark, many_partitions, max_b
     assert_same_rows(tuples(result), brute_force(rows, 40))
 
 
+def test_copies_in_many_tasks_are_merged_and_not_cut_into_pieces(spark, monkeypatch):
+    narrowed, runs_cut = substring_dedup._narrowed, []
+
+    def counting(runs, window, width):
+        runs_cut.append(runs.count())
+        return narrowed(runs, window, width)
+
+    monkeypatch.setattr(substring_dedup, "_narrowed", counting)
+    rows = [(n, prose(1, 300)) for n in range(400)] + [(400, prose(2, 300))]
+    result = remove_repeated_substrings(documents(spark, rows).repartition(16), max_bucket_runs=4)
+    assert_same_rows(tuples(result), brute_force(rows, 200))
+    assert runs_cut == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
 def test_corpora_without_a_window(spark, rows):
     result = remove_repeated_substrings(documents(spark, rows))
