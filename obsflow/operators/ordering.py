@@ -5,9 +5,11 @@ one row of totals per slice comes back to work out where the next slice starts.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,36 @@ from obsflow.scratch import materialize
 SLICE_COLUMNS = "slice int, place bigint"
 
 
+def _with_places(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return ranges.sortWithinPartitions(*order).withColumns(places)
+
+
 def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice`` and ``place``, which rises with ``order`` and has no gaps within a slice.
 
     The slice bounds come from a sample, so the result must be written before it is used.
     """
-    return (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
+    return _with_places(rows.repartitionByRange(*order), order)
+
+
+def cut_like(rows: DataFrame, number: str, written: DataFrame) -> DataFrame:
+    """``cut_into_slices`` by a ``number`` that has the same values in a ``written`` table.
+
+    The bounds come from that table, with a slice for each of its files. Sampling ``rows`` for them
+    would compute those twice.
+    """
+    files = max(len(written.inputFiles()), 1)
+    shares = [(index + 1) / files for index in range(files)]
+    ends = written.agg(F.percentile_approx(number, shares, 100 * files)).first()[0] or []
+    bounds = sorted(set(map(float, ends[:-1])))
+    if not bounds:
+        return cut_into_slices(rows, [number])
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol="slice")
+    value = F.coalesce(F.col(number).cast("double"), F.lit(-math.inf))
+    ranged = ranges.transform(rows.withColumn("_value", value)).drop("_value")
+    dealt = ranged.repartitionById(len(bounds) + 1, F.col("slice").cast("int"))
+    return _with_places(dealt.drop("slice"), [number])
 
 
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from obsflow.operators.bodies import with_every_day, with_first_day
 from obsflow.operators.loading import is_loadable
 from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
 from obsflow.schemas import KEY, MEASURES
+from obsflow.scratch import materialize
 
 
 def replayed(raw_events: DataFrame, runs: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def replayed(raw_events: DataFrame, runs: DataFrame) -> DataFrame:
     events = raw_events.select(event, "batch_id", "city", "source", "load_mode", "raw_payload")
 
     was_held = (mode == "screen") & (F.col("status") == "FAILED") & (F.col("rows_loaded") == 0)
-    held = runs.where(was_held).select("batch_id", F.lit(True).alias("held"))
+    # Once written, few held runs are known to be few, and the events aren't shuffled to meet them.
+    held = materialize(runs.where(was_held).select("batch_id", F.lit(True).alias("held")), "held")
     singles = with_first_day(events.where(mode != "archive"), "raw_payload", wrapped=True)
     singles = singles.where(is_loadable()).join(held, "batch_id", "left").where(F.isnull("held"))
 

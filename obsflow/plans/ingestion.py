@@ -169,8 +169,8 @@ def audited_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = repairs.rebuild(fresh, raw_events, data.codes, runs)
     repairs.require_same_readings(curated, rebuilt)
     origin = [F.max("load_mode").alias("load_mode"), F.max("request_id").alias("input_id")]
-    tables = {"ledger_rows": runs, "raw_rows": raw_events, "curated_rows": curated}
-    return _rows_per_batch(runs, origin, **tables, rebuilt_rows=rebuilt)
+    tables = {"raw_rows": raw_events, "curated_rows": curated, "rebuilt_rows": rebuilt}
+    return _rows_per_batch(runs, [*origin, F.count("status").alias("ledger_rows")], **tables)
 
 
 def curated_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from obsflow.functions import first_match, is_true
 from obsflow.functions.dates import now
 from obsflow.operators import loading, quality
-from obsflow.operators.ordering import SliceTotals, cut_into_slices
+from obsflow.operators.ordering import SliceTotals, cut_into_slices, cut_like
 from obsflow.operators.quality import STANDARD_CHECKS, Check
 from obsflow.scratch import materialized
 from obsflow.session import concurrently, in_background
@@ -84,7 +84,7 @@ class Ingest:
             self._opening(order) as write_journal,
             materialized(loading.describe_codes(runs, codes), "runs") as runs,
         ):
-            write_journal(self._decide(runs, turn))
+            write_journal(runs, self._decide(runs, turn))
 
     def load(self, responses: DataFrame | None = None, *, checked: bool = True) -> None:
         """Open the runs in the ledger, keep their raw bodies, add the observations and check them.
@@ -129,8 +129,11 @@ class Ingest:
         return self.warehouse.runs.read_load(closing_load(self.name))
 
     @contextmanager
-    def _opening(self, order: Sequence[str]) -> Iterator[Callable[[DataFrame], None]]:
-        """Take stock while the runs are being decided. Gives the function that journals them."""
+    def _opening(self, order: Sequence[str]) -> Iterator[Callable[[DataFrame, DataFrame], None]]:
+        """Take stock while the runs are being decided.
+
+        Gives the function that journals them, which takes them as written and as decided.
+        """
         self.warehouse.require_idle()
         self.warehouse.create()
         entry = {
@@ -141,10 +144,14 @@ class Ingest:
             "keeps_body": is_true("is_json") & ~loading.has_problem("unknown_city"),
         }
 
-        def write_journal(decided: DataFrame) -> None:
-            rows = cut_into_slices(decided, order).withColumns(entry)
-            note = {"mode": self.mode, "one_run_each": list(order) == ["request_id"]}
-            self.warehouse.journal.append(rows, self.name, note | stock.result())
+        def write_journal(runs: DataFrame, decided: DataFrame) -> None:
+            one_run_each = list(order) == ["request_id"]
+            if one_run_each:
+                rows = cut_like(decided, "request_id", runs)
+            else:
+                rows = cut_into_slices(decided, order)
+            note = {"mode": self.mode, "one_run_each": one_run_each}
+            self.warehouse.journal.append(rows.withColumns(entry), self.name, note | stock.result())
 
         with in_background(self.warehouse.spark, self._take_stock) as stock:
             yield write_journal

@@ -147,7 +147,7 @@ class ArchiveIngest(_BulkIngest):
             runs = runs.join(by_run.agg(F.collect_list(day).alias("days")), "request_id", "left")
             outcome = F.when(F.isnotnull("days"), "LOADED").when(loading.is_loadable(), "SKIPPED")
             with self._opening(["request_id"]) as write_journal, materialized(runs, "runs") as runs:
-                write_journal(runs.withColumn("outcome", outcome.otherwise("FAILED")))
+                write_journal(runs, runs.withColumn("outcome", outcome.otherwise("FAILED")))
         return self.complete(answers)
 
     def run(self, archive: DataFrame, cities: DataFrame, codes: DataFrame) -> "Ingest":

@@ -9,7 +9,7 @@ from obsflow import schemas
 from obsflow.operators import lineage, quality
 from obsflow.sources.lookups import weather_codes
 from obsflow.warehouse import missing_days, other_loads, repairs
-from obsflow.warehouse.ingest import ingest_responses
+from obsflow.warehouse.ingest import Ingest, ingest_responses
 from obsflow.warehouse.layout import Warehouse
 from obsflow.warehouse.schema_contract import SchemaViolation, verify_curated
 from obsflow.warehouse.table import Table
@@ -181,3 +181,23 @@ def test_a_finish_report_leaves_the_files_of_other_months_alone(spark, warehouse
     merged = repairs.merge_run_updates(warehouse, frame(spark, schemas.RUN_UPDATES, [report]))
     assert column(merged, "status", "batch_id") == ["RUNNING", "SUCCESS"]
     assert warehouse.runs.read(["2025-07"]).inputFiles() == july != []
+
+
+def test_each_run_is_decided_once_and_numbered_in_order(spark, warehouse, many_partitions):
+    decisions = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(outcome):
+        decisions.add(1)
+        return outcome
+
+    class CountingIngest(Ingest):
+        def _decide(self, runs, turn):
+            return super()._decide(runs, turn).withColumn("outcome", counted("outcome"))
+
+    ids = [-5, *range(1, 60), *range(2**62, 2**62 + 40)]
+    landed = responses(spark, *[response(request_id, body()) for request_id in ids])
+    ingest = CountingIngest(warehouse).run(landed, cities(spark, "Ash"), None)
+    assert decisions.value == len(ids) and len(set(column(ingest.outcomes, "slice"))) > 1
+    events = warehouse.raw_events.read().select("raw_event_id", "request_id")
+    assert sorted(tuples(events)) == list(enumerate(ids, start=1))
