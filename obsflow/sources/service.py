@@ -21,7 +21,7 @@ from obsflow.functions.text import plain_decimal, url_value
 from obsflow.operators.bodies import MEASURE_ARRAYS
 from obsflow.operators.loading import REQUESTED_DAY
 from obsflow.operators.ordering import with_position
-from obsflow.operators.partitioning import first_per_key, join_lookup
+from obsflow.operators.partitioning import first_per_key, join_lookup, never_broadcast
 from obsflow.scratch import materialize
 
 # Executors get the calling code with the task, so the package need not be installed on them.
@@ -159,7 +159,11 @@ def recorded_service(responses: DataFrame) -> Service:
             "fetch_error": F.coalesce("fetch_error", unknown),
             "requested_at": F.coalesce("requested_at", now()),
         }
-        return join_lookup(requests, firsts, REQUESTED_DAY).withColumns(defaults)
+        # The written days have a known size, so Spark can pick out their answers during the scan
+        # instead of shuffling every recorded body for every round of requests.
+        days = materialize(requests.select(*REQUESTED_DAY), "requested-days")
+        wanted = join_lookup(firsts, days, REQUESTED_DAY, "left_semi")
+        return join_lookup(requests, never_broadcast(wanted), REQUESTED_DAY).withColumns(defaults)
 
     return answer
 
