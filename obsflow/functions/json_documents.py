@@ -119,20 +119,46 @@ def _write(value: Any) -> str:
         return _write_piecewise(value)
 
 
+def _plain_sorter() -> Callable[[str], str | None]:
+    """Sorts the keys of a valid text without escapes, at no Python call per number; else None.
+
+    Numbers pass through as strings between two NULs, which no string of such a text can hold.
+    """
+    marked = "\0%s\0".__mod__
+    reader = json.JSONDecoder(parse_float=marked, parse_int=marked, parse_constant=_reject_constant)
+
+    def sort_keys(text: str) -> str | None:
+        if "\\" in text or len(text) > 2 * MAX_DEPTH:
+            return None
+        try:
+            return _encode(reader.decode(text)).replace(r'"\u0000', "").replace(r'\u0000"', "")
+        except (ValueError, RecursionError):
+            return None
+
+    return sort_keys
+
+
 def _per_document(
     convert: Callable[[Any], str | None],
     read_float: Callable = _float_as_written,
     read_integer: Callable = _integer_as_written,
     max_depth: int = MAX_DEPTH,
+    make_shortcut: Callable[[], Callable[[str], str | None]] | None = None,
 ) -> Callable[..., Column]:
-    """A function of texts that applies ``convert`` to their values; null for invalid ones."""
+    """A function of texts that applies ``convert`` to their values; null for invalid ones.
+
+    A shortcut gives the same result straight from a text, or None where it doesn't apply.
+    """
 
     def convert_batch(texts: pa.Array) -> pa.Array:
         hooks = {"parse_float": read_float, "parse_constant": _reject_constant}
         plain = json.JSONDecoder(**hooks)
         careful = json.JSONDecoder(**hooks, parse_int=read_integer)
+        shortcut = make_shortcut() if make_shortcut else None
 
         def convert_one(text: str) -> str | None:
+            if shortcut and (result := shortcut(text)):
+                return result
             is_plain = len(text) < _LONGEST_TOKEN and not _NEGATIVE_ZERO.search(text)
             try:
                 value = (plain if is_plain else careful).decode(text)
@@ -154,7 +180,7 @@ def canonical_json(text: Column | str) -> Column:
 
 def sorted_json(text: Column | str) -> Column:
     """Like ``canonical_json``, but every number stays as it was written."""
-    return _per_document(_write)(text)
+    return _per_document(_write, make_shortcut=_plain_sorter)(text)
 
 
 def _within_limits(value: Any, levels: int = _DECLARED_DEPTH) -> Any:
