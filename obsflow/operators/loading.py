@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsflow.functions import any_of, is_true
 from obsflow.functions.dates import year_month
 from obsflow.operators.bodies import with_first_day
-from obsflow.operators.partitioning import first_per_key, join_lookup, stacked
+from obsflow.operators.partitioning import first_per_key, is_far_smaller, join_lookup, stacked
 from obsflow.schemas import KEY, MEASURES
 from obsflow.scratch import materialize
 
@@ -54,10 +54,12 @@ class DateSpan:
     @classmethod
     def of(cls, rows: DataFrame) -> "DateSpan":
         date = F.col("observation_date")
+        dates = rows.select(date).dropna().distinct()
 
         def ranges_by(*finer: Column) -> DataFrame:
-            groups = rows.where(date.isNotNull()).groupBy(period().alias("period"), *finer)
-            return groups.agg(F.min(date).alias("low"), F.max(date).alias("high"))
+            groups = dates.groupBy(period().alias("period"), *finer)
+            # Without the count, the optimizer drops ``distinct`` and sorts all rows by month.
+            return groups.agg(F.min(date).alias("low"), F.max(date).alias("high"), F.count("*"))
 
         found = ranges_by(F.substring(date, 1, 7)).orderBy("low").take(_MAX_RANGES + 1)
         if len(found) > _MAX_RANGES:
@@ -187,14 +189,21 @@ def with_key_claims(
     """Add ``already_stored`` and ``first_turn``, the least ``turn`` among the key's claimants.
 
     ``rows`` should be a written table, whose size tells Spark how to pick out their stored keys.
+    That takes a join, which pays only if the rows are few; otherwise all keys meet in one grouping.
     """
+    stored = observations.select(*KEY)
+    if is_far_smaller(rows.select(*KEY), stored):
+        stored = _stored_keys(rows, observations)
     claims = stacked(
-        rows.where(claims_key).select(*KEY, turn.alias("turn")),
-        _stored_keys(rows, observations).withColumn("stored", F.lit(True)),
+        rows.select(*KEY, F.when(claims_key, turn).alias("turn"), F.lit(False).alias("stored")),
+        stored.withColumn("stored", F.lit(True)),
     )
     keys = claims.groupBy(*KEY).agg(
-        F.min("turn").alias("first_turn"), F.max("stored").alias("already_stored")
+        F.min("turn").alias("first_turn"),
+        F.max("stored").alias("already_stored"),
+        F.min("stored").alias("only_stored"),
     )
+    keys = keys.where(~F.col("only_stored")).drop("only_stored")
     return join_lookup(rows, keys, KEY).fillna({"already_stored": False})
 
 

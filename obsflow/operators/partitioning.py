@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 # Spark doesn't split files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 64 << 10
+_FAR_SMALLER = 8
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_far_smaller(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether, going by their files, ``rows`` can match only a small part of the ``others``."""
+    return _estimated_bytes(rows) * _FAR_SMALLER < _estimated_bytes(others)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -20,7 +30,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _estimated_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     is_small = tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < cores else rows

@@ -126,3 +126,14 @@ def test_intermediate_tables_live_in_the_shared_folder_and_are_removed(spark):
         written = Path(urlsplit(rows.inputFiles()[0]).path)
         assert written.is_relative_to(shared) and rows.count() == 3
     assert shared.is_dir() and not written.exists()
+
+
+def test_a_large_instalment_meets_the_stored_keys_in_one_join(spark, as_if_large):
+    bodies = [body("2025-11-01"), body("2025-11-02"), body("2025-11-02"), "<html>"]
+    landed = responses(spark, *[response(number, text) for number, text in enumerate(bodies)])
+    stored = observations(spark, observation("2025-11-01"), observation("2025-11-09"))
+    with materialized(loading.response_runs(landed, cities(spark, "Ash")), "runs") as runs:
+        decided = loading.with_outcomes(runs, stored, F.col("request_id"))
+        assert final_plan(decided).count("Join") == 1
+        outcomes = column(decided, "outcome", "request_id")
+    assert outcomes == ["SKIPPED", "LOADED", "SKIPPED", "FAILED"]
