@@ -28,7 +28,7 @@ LINE_END = "\r\n"
 _FORMATS = {"string": csv_field, "double": plain_decimal, "timestamp": stamp_time}
 # The lower 33 bits of a monotonically increasing id count the rows of a task.
 _ROWS_PER_TASK = 1 << 33
-_MEASURED_RECORDS = 1_000
+_STRETCH_RECORDS = 1_024
 _RENAMING_THREADS = 16
 
 
@@ -38,10 +38,17 @@ def _field(name: str, kind: str) -> Column:
 
 
 def records_in(rows: DataFrame, file_bytes: int) -> int:
-    """About how many records of ``rows`` fill a file, going by the first ones."""
-    sizes = rows.select(F.octet_length(F.concat_ws(",", *rows.columns))).take(_MEASURED_RECORDS)
-    measured_bytes = sum(size + len(LINE_END) for (size,) in sizes)
-    return max(1, file_bytes * len(sizes) // max(measured_bytes, 1))
+    """About how many records of ``rows`` fill a file, going by the stretch with the longest."""
+    size = F.octet_length(F.concat_ws(",", *rows.columns)) + len(LINE_END)
+    stretch = F.floor(F.monotonically_increasing_id() / _STRETCH_RECORDS)
+    records, most_bytes = (
+        rows.select(size.alias("size"), stretch.alias("stretch"))
+        .groupBy("stretch")
+        .agg(F.count("*").alias("records"), F.sum("size").alias("bytes"))
+        .agg(F.max("records"), F.max("bytes"))
+        .first()
+    )
+    return max(1, file_bytes * records // most_bytes) if records else 1
 
 
 def _name_as_csv(spark: SparkSession, folder: str) -> None:
@@ -100,8 +107,8 @@ def _curated_columns(observations: DataFrame) -> DataFrame:
 
 def export_observations(observations: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> int:
     """Export the ten columns of the curated table, and return its row count."""
-    rows = _curated_columns(observations)
-    return write_csv(spread(rows), folder, "weather_observations", records_in(rows, file_bytes))
+    rows = spread(_curated_columns(observations))
+    return write_csv(rows, folder, "weather_observations", records_in(rows, file_bytes))
 
 
 def export_tables(
@@ -115,7 +122,7 @@ def export_tables(
         "city_weather_dimension": views.city_dimension(rows),
     }
     # The summaries' records are shorter, and measuring them would compute them twice.
-    records = records_in(rows, file_bytes)
+    records = records_in(tables["weather_observations"], file_bytes)
     exports = [partial(write_csv, table, folder, name, records) for name, table in tables.items()]
     return dict(zip(tables, concurrently(rows.sparkSession, *exports)))
 

@@ -17,7 +17,18 @@ from obsflow.sources import csv_export, landing, service
 from obsflow.sources.dataset import Dataset
 from obsflow.warehouse.ingest import ingest_responses
 from tests.awkward import write_dataset
-from tests.support import NOON, body, cities, column, dicts, frame, response, tuples
+from tests.support import (
+    NOON,
+    body,
+    cities,
+    column,
+    dicts,
+    frame,
+    observation,
+    observations,
+    response,
+    tuples,
+)
 
 SCHEMA = "number bigint, name string, value double"
 NAMES = ["plain", "a,b", 'say "hi"', " spaced ", "one\r\ntwo", "one\ntwo", "cr\r", "", None, "#雨\\"]
@@ -79,6 +90,16 @@ def test_parts_end_in_csv_and_are_sized_by_bytes(spark, sample_dir, tmp_path):
     assert 180_000 < max(part.stat().st_size for part in parts) < 300_000
 
 
+def test_parts_keep_their_size_when_later_records_are_longer(spark, tmp_path):
+    rows = [observation(city="Ash")] * 2_000 + [observation(city="Long" * 200)] * 2_000
+    stored = observations(spark, *rows).coalesce(1)
+    stored.write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    assert csv_export.export_observations(stored, str(tmp_path), file_bytes=200_000) == 4_000
+    sizes = [part.stat().st_size for part in (tmp_path / "weather_observations").glob("part-*")]
+    assert 180_000 < max(sizes) < 210_000
+
+
 def test_payload_lines_are_counted_by_status_and_date(spark, tmp_path):
     # The last two lines are made up to be corrupt.
     good, dateless = f'{{"request_id": 1, "payload": {body()}}}', '{"request_id": 2, "payload": []}'
