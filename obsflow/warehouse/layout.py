@@ -1,6 +1,7 @@
 """The tables of a warehouse folder."""
 
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +9,14 @@ from obsflow import schemas
 from obsflow.functions.dates import utc_month
 from obsflow.operators import loading
 from obsflow.operators.ordering import SLICE_COLUMNS
-from obsflow.operators.partitioning import join_lookup
+from obsflow.operators.partitioning import join_lookup, stacked
 from obsflow.scratch import scratch_folder
 from obsflow.session import concurrently
 from obsflow.sources import files
 from obsflow.warehouse.table import COMPACTION, Table, new_load_name
 
+_IMPORT = "import"
+
 # Raw events and runs of an ingest name their input and its mode; imported rows don't.
 _ORIGIN = ("request_id bigint", "load_mode string")
 
@@ -107,7 +110,7 @@ class Warehouse:
     def import_tables(self, **contents: DataFrame) -> None:
         """Add existing rows as they are, to ``raw_events``, ``observations`` and so on."""
         self.require_idle()
-        name = new_load_name("import")
+        name = new_load_name(_IMPORT)
         writes = [partial(getattr(self, key).append, rows, name) for key, rows in contents.items()]
         concurrently(self.spark, self.create, *writes)
 
@@ -122,7 +125,13 @@ class Warehouse:
         """The curated table with each ingested row's ``request_id`` and other journal columns."""
         loads = self.journal.read().where("outcome = 'LOADED'")
         origins = loads.select("batch_id", "request_id", *decisions)
-        return join_lookup(self.observations.read(), origins, ["batch_id"])
+        names = self.observations.loads()
+        imports = list(takewhile(lambda name: name.startswith(f"{_IMPORT}-"), names))
+        if not imports or not set(imports).isdisjoint(self.journal.loads()):
+            return join_lookup(self.observations.read(), origins, ["batch_id"])
+        # Rows that were there before any ingest can't have its batch ids, and skip the join.
+        imported, later = self.observations.read_split_at(imports[-1])
+        return stacked(join_lookup(later, origins, ["batch_id"]), imported)
 
     def unfinished_ingest(self) -> str | None:
         """The name of the ingest that began but never closed its runs, if there is one."""

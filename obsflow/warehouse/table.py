@@ -94,6 +94,12 @@ class Table:
         """The rows that one load wrote, even if they have been replaced since."""
         return self._read_folders(self._manifest(name)["added"])
 
+    def read_split_at(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those written up to that load, and those written since."""
+        folders, earlier = set(self._manifest()["folders"]), set(self._manifest(name)["folders"])
+        before, since = sorted(folders & earlier), sorted(folders - earlier)
+        return self._read_folders(before), self._read_folders(since)
+
     def read_as_written(self) -> dict[str, DataFrame]:
         """The current rows by the name of their load, with the schema that its files have."""
         paths = {}
